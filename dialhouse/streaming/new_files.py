@@ -1,0 +1,44 @@
+"""Handing each file of a stream to a batch job once."""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+
+
+def process_batches(
+    stream: DataFrame,
+    progress: str,
+    handle: Callable[[DataFrame, int], None],
+    *,
+    every: timedelta | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Call ``handle(batch, number)`` on everything that is new since the progress saved in ``progress``.
+
+    Returns once it has caught up or, given ``every``, keeps looking at that interval until stopped.
+    A batch counts as done only when ``handle`` has returned. After a stop it is handed over again with
+    the same files and number, so ``handle`` must be safe to repeat.
+    """
+    failures: list[Exception] = []
+
+    def handle_and_keep_failure(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch, number)
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_keep_failure)
+    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        # Spark reduces a Python error to its text; callers want to catch the error itself.
+        if failures:
+            raise failures[0] from None
+        raise
+    finally:
+        query.stop()
