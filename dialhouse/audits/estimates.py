@@ -1,14 +1,14 @@
-"""Cheap looks at a very large contact feed. Tasks exchange sketches of fixed size, never keys."""
+"""Cheap looks at a very large contact feed, in one scan each. Tasks exchange sketches of fixed size, never keys."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
-from dialhouse.functions.times import instant
-from dialhouse.operators.fields import Field
-from dialhouse.sources.windows import PARTITION_DAY
+from dialhouse.functions.logic import total
+from dialhouse.sources.windows import partition_day, partition_hour
 
 # The keys that loads and reports group by, and the flat column of each.
 WATCHED_KEYS = {"contact": contacts.ID, "queue": "queue_arn", "caller": "customer_endpoint_address"}
@@ -17,61 +17,58 @@ WATCHED_KEYS = {"contact": contacts.ID, "queue": "queue_arn", "caller": "custome
 _SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 10_000
+_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
+# A frequent-items sketch with n counters is off by less than 3 / n of the rows.
+_COUNTERS_PER_HOT_KEY = 30
+
+_HOUR, _DAY = 3600, 86_400
 
 
 def daily_coverage(records: DataFrame) -> DataFrame:
     """Rows and estimated distinct contacts and callers per day partition, and over ``all`` of them."""
     keys = {"approx_contacts": WATCHED_KEYS["contact"], "approx_callers": WATCHED_KEYS["caller"]}
+    sketches = (F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items())
     days = (
-        contacts.flatten(records, list(keys.values()), carry=[f"{PARTITION_DAY} AS partition_day"])
+        contacts.flatten(records, list(keys.values()), carry=[partition_day().alias("partition_day")])
         .groupBy("partition_day")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"hll_sketch_agg({key}, {_SKETCH_BITS}) AS {name}") for name, key in keys.items()),
-        )
-    )
-    each = days.selectExpr("partition_day", "row_count", *(f"hll_sketch_estimate({name}) AS {name}" for name in keys))
-    overall = days.selectExpr(
-        "'all'", "coalesce(sum(row_count), 0)", *(f"hll_sketch_estimate(hll_union_agg({name}))" for name in keys)
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
-    return each.union(overall)
+    overall = days.agg(F.lit("all"), total("row_count"), *map(F.hll_union_agg, keys))
+    return days.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in keys})
 
 
 def delivery_lag(records: DataFrame) -> DataFrame:
     """Per channel, the seconds from a version's update time to the end of the hour in which it arrived."""
-    updated = Field.row(records.schema).child("LastUpdateTimestamp").as_instant(date_alone=True)
-    arrival_hour = instant(f"concat({PARTITION_DAY}, 'T', hour, ':00:00Z')")
-    lag = f"unix_seconds({arrival_hour}) + 3600 - unix_seconds({updated}) AS lag"
+    lag = F.unix_seconds(partition_hour()) + _HOUR - F.unix_seconds(contacts.update_instant(records))
     channels = (
-        contacts.flatten(records, ["channel"], carry=[lag])
+        contacts.flatten(records, ["channel"], carry=[lag.alias("lag")])
         .groupBy("channel")
         .agg(
-            F.expr("count(lag) AS row_count"),
-            F.expr("count_if(lag > 24 * 3600) AS over_day_count"),
-            F.expr("max(lag) AS max_lag"),
-            F.expr(f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS lags"),
+            F.count("lag").alias("row_count"),
+            F.count_if(F.col("lag") > _DAY).alias("over_day_count"),
+            F.max("lag").alias("max_lag"),
+            F.percentile_approx("lag", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("lags"),
         )
     )
-    quantiles = ("lags[0] AS p50_lag", "lags[1] AS p95_lag", "lags[2] AS p99_lag")
-    return channels.where("row_count > 0").selectExpr("*", *quantiles).drop("lags")
+    quantiles = {name: F.get("lags", place) for place, name in enumerate(_QUANTILES)}
+    return channels.where("row_count > 0").withColumns(quantiles).drop("lags")
 
 
 def hot_keys(records: DataFrame, share: float = 0.01, keys: Mapping[str, str] = WATCHED_KEYS) -> DataFrame:
     """The values of each key that are on at least ``share`` of all rows, and so skew every shuffle by it.
 
-    A frequent-items sketch names candidates: it misses no hot value and holds at most ``2 / share`` per
-    key, which bounds the broadcast. A second scan counts just those, lumping all other values together.
+    Counts are off by at most a tenth of that share. The cut is made somewhat below it, so that no hot
+    value is missed, while values under two thirds of it never appear.
     """
-    values = contacts.flatten(records, list(keys.values())).toDF(*keys)
-    sketches = values.freqItems(list(keys), share / 2).toDF(*keys)
-    candidates = sketches.unpivot([], list(keys), "key_name", "found").selectExpr(
-        "key_name", "explode(found) AS key_value", "true AS is_candidate"
+    least_share = 0.8 * share
+    most_values, counters = math.ceil(1 / least_share), math.ceil(_COUNTERS_PER_HOT_KEY / share)
+    sketches = contacts.flatten(records, list(keys.values())).agg(
+        F.count("*").alias("all_rows"),
+        *(F.expr(f"approx_top_k({column}, {most_values}, {counters})").alias(name) for name, column in keys.items()),
     )
-    counts = (
-        values.unpivot([], list(keys), "key_name", "key_value")
-        .join(F.broadcast(candidates), ["key_name", "key_value"], "left")
-        .groupBy("key_name", F.expr("IF(is_candidate, key_value, NULL) AS key_value"))
-        .agg(F.expr("count(*) AS approx_rows"))
+    return (
+        sketches.unpivot("all_rows", list(keys), "key_name", "frequent")
+        .select("*", F.inline("frequent").alias("key_value", "approx_rows"))
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("all_rows") * least_share))
+        .select("key_name", "key_value", "approx_rows")
     )
-    shares = counts.selectExpr("*", "approx_rows / sum(approx_rows) OVER (PARTITION BY key_name) AS share")
-    return shares.where(F.col("key_value").isNotNull() & (F.col("share") >= share)).drop("share")

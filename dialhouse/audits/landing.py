@@ -3,7 +3,7 @@
 These audits take lines as ``LandingFolder.read`` gives them, with a ``feed`` column added.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.functions.json_text import is_json_object, json_member_types
@@ -11,40 +11,42 @@ from dialhouse.functions.paths import is_dated, is_side_file, path_day
 from dialhouse.functions.text import repaired_utf8
 from dialhouse.functions.times import local_time
 from dialhouse.sources.landing import CORRUPT_KINDS, LOOKBACK_DAYS, line_kind
-from dialhouse.sources.windows import PARTITION_DAY
-
-_SIDE_FILE = is_side_file("source_file")
-_ACCEPTED = f"NOT {_SIDE_FILE} AND {is_dated('source_file')}"
-_KIND = line_kind(is_json_object("line_text"))
+from dialhouse.sources.windows import DAY_KEYS, partition_day
+from dialhouse.storage import escape_glob
 
 
 def stage_metrics(lines: DataFrame) -> DataFrame:
     """One row that counts every line of a feed as excluded, blank, corrupt, undated or written."""
-    fates = lines.selectExpr(f"IF({_SIDE_FILE}, 'excluded', {_KIND}) AS kind", f"{is_dated('source_file')} AS dated")
-    return fates.selectExpr(
-        "count(*) AS total_lines",
-        "count_if(kind = 'excluded') AS excluded_lines",
-        "count_if(kind = 'blank') AS blank_lines",
-        f"count_if(kind IN {CORRUPT_KINDS}) AS corrupt_lines",
-        "count_if(kind = 'record') AS raw_records",
-        "count_if(kind = 'record' AND NOT dated) AS undated_records",
-        "count_if(kind = 'record' AND dated) AS written_records",
+    fate = F.when(is_side_file("source_file"), "excluded").otherwise(line_kind(is_json_object("line_text")))
+    kind, dated = F.col("kind"), F.col("dated")
+    return lines.withColumns({"kind": fate, "dated": is_dated("source_file")}).agg(
+        F.count("*").alias("total_lines"),
+        F.count_if(kind == "excluded").alias("excluded_lines"),
+        F.count_if(kind == "blank").alias("blank_lines"),
+        F.count_if(kind.isin(*CORRUPT_KINDS)).alias("corrupt_lines"),
+        F.count_if(kind == "record").alias("raw_records"),
+        F.count_if((kind == "record") & ~dated).alias("undated_records"),
+        F.count_if((kind == "record") & dated).alias("written_records"),
     )
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Every file with the partition its path gives, and whether preprocessing takes it."""
-    verdict = f"CASE WHEN {_SIDE_FILE} THEN 'excluded' WHEN {_ACCEPTED} THEN 'accepted' ELSE 'undated' END"
-    files = lines.groupBy("feed", "source_file").agg(F.expr("count(*) AS line_count"))
-    return files.selectExpr("feed", "source_file", f"{verdict} AS verdict", *path_day("source_file"), "line_count")
+    return (
+        lines.groupBy("feed", "source_file")
+        .agg(F.count("*").alias("line_count"))
+        .withColumns({"verdict": _verdict(), **path_day("source_file")})
+        .select("feed", "source_file", "verdict", *DAY_KEYS, "line_count")
+    )
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be read as records, with their place and the reason, so they can be sent again."""
     return (
-        lines.where(f"NOT {_SIDE_FILE}")
-        .selectExpr("feed", "source_file", "line_no", f"{_KIND} AS reason", "line_text", "line_bytes")
-        .where(f"reason IN {CORRUPT_KINDS}")
+        lines.where(~is_side_file("source_file"))
+        .withColumn("reason", line_kind(is_json_object("line_text")))
+        .where(F.col("reason").isin(*CORRUPT_KINDS))
+        .select("feed", "source_file", "line_no", "reason", "line_text", "line_bytes")
     )
 
 
@@ -52,48 +54,61 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Append the corrupt lines to a Parquet folder, and return all that the folder then holds."""
     corrupt = corrupt_lines(lines)
     corrupt.hint("rebalance").write.mode("append").parquet(folder)
-    return lines.sparkSession.read.schema(corrupt.schema).parquet(folder)
+    return lines.sparkSession.read.schema(corrupt.schema).parquet(escape_glob(folder))
 
 
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """The badly encoded lines made loadable, with the number of bytes that became question marks."""
-    added = "regexp_count(repaired_text, '[?]') - regexp_count(decode(line_bytes, 'ISO-8859-1'), '[?]')"
+
+    def question_marks(text: Column | str) -> Column:
+        return F.regexp_count(text, F.lit("[?]")).cast("bigint")
+
+    added = question_marks("repaired_text") - question_marks(F.decode("line_bytes", "ISO-8859-1"))
     return (
-        lines.where(f"line_bytes IS NOT NULL AND NOT {_SIDE_FILE}")
-        .selectExpr("*", f"{repaired_utf8('line_bytes')} AS repaired_text")
-        .selectExpr("feed", "source_file", "line_no", "repaired_text", f"bigint({added}) AS replaced_bytes")
+        lines.where(F.isnotnull("line_bytes") & ~is_side_file("source_file"))
+        .withColumn("repaired_text", repaired_utf8("line_bytes"))
+        .select("feed", "source_file", "line_no", "repaired_text", added.alias("replaced_bytes"))
     )
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """Which top-level fields arrive with which JSON types, how often, and from when to when."""
-    fields = lines.where(_ACCEPTED).selectExpr("feed", "line_text", *path_day("source_file"))
+    """Which top-level fields arrive with which JSON types, how often, and from when to when.
+
+    Fields are counted per day first, since the least and greatest of a text cost a sort where a count
+    does not.
+    """
+    accepted = lines.where(_verdict() == "accepted").withColumns(path_day("source_file"))
     return (
-        fields.selectExpr("*", f"inline({json_member_types('line_text')})")
-        .groupBy("feed", "field_name", "json_type", F.expr(f"{PARTITION_DAY} AS path_date"))
+        accepted.select("feed", *DAY_KEYS, F.inline(json_member_types("line_text")))
+        .groupBy("feed", "field_name", "json_type", *DAY_KEYS)
         .count()
         .groupBy("feed", "field_name", "json_type")
         .agg(
-            F.expr("sum(count) AS record_count"),
-            F.expr("min(path_date) AS first_day"),
-            F.expr("max(path_date) AS last_day"),
+            F.sum("count").alias("record_count"),
+            F.min(partition_day()).alias("first_day"),
+            F.max(partition_day()).alias("last_day"),
         )
     )
 
 
 def missed_files(lines: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The acceptable files that no scheduled run reads, and why; only a run over the whole folder does."""
-    reason = f"""CASE
-        WHEN days_late IS NULL THEN 'impossible_date'
-        WHEN NOT startswith(source_file, concat_ws('/', feed, year, month, day, '')) THEN 'outside_day_folder'
-        WHEN days_late > {lookback_days} THEN 'late' END AS reason"""
-    days_late = f"datediff(to_date({local_time('landed_at')}), try_cast({PARTITION_DAY} AS date)) AS days_late"
+    day_folder = F.concat_ws("/", "feed", *DAY_KEYS, F.lit(""))
+    reason = (
+        F.when(F.isnull("days_late"), "impossible_date")
+        .when(~F.startswith("source_file", day_folder), "outside_day_folder")
+        .when(F.col("days_late") > lookback_days, "late")
+    )
     return (
-        lines.where(_ACCEPTED)
+        lines.where(_verdict() == "accepted")
         .groupBy("feed", "source_file")
-        .agg(F.expr("max(landed_at) AS landed_at"), F.expr("count(*) AS line_count"))
-        .selectExpr("*", *path_day("source_file"))
-        .selectExpr("*", days_late)
-        .selectExpr("feed", "source_file", reason, "landed_at", "days_late", "line_count")
-        .where("reason IS NOT NULL")
+        .agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("line_count"))
+        .withColumns(path_day("source_file"))
+        .withColumn("days_late", F.datediff(F.to_date(local_time("landed_at")), partition_day().try_cast("date")))
+        .select("feed", "source_file", reason.alias("reason"), "landed_at", "days_late", "line_count")
+        .where(F.isnotnull("reason"))
     )
+
+
+def _verdict() -> Column:
+    return F.when(is_side_file("source_file"), "excluded").when(is_dated("source_file"), "accepted").otherwise("undated")

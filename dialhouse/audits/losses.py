@@ -2,46 +2,47 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts
-from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, CALL_DATA_ATTRIBUTE, CONTACT_COLUMNS
+from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, CONTACT_COLUMNS, DOCUMENT_KEYS
 from dialhouse.functions.json_text import json_members
-from dialhouse.functions.text import cleaned, identifier, literal
+from dialhouse.functions.text import cleaned
 from dialhouse.operators.fields import Field
+from dialhouse.operators.ranking import row_hash
 from dialhouse.operators.schema import text_columns
-from dialhouse.sources.windows import DAY_KEYS, PARTITION_DAY
+from dialhouse.quoting import identifier
+from dialhouse.sources.windows import DAY_KEYS, partition_day
 
 _CAST_LOSSES = "array<struct<column_name string, filled_count bigint, lost_count bigint, least_lost_value string>>"
 
 
-def quality_counts(records: DataFrame, business_id: str) -> DataFrame:
+def quality_counts(records: DataFrame, business_id: Column) -> DataFrame:
     """One row that splits a feed's rows into those without an id, duplicates, and those a load stages."""
-    counts = records.selectExpr(f"{business_id} AS id").selectExpr(
-        "count(*) AS source_rows", "count(id) AS valid_rows", "count(DISTINCT id) AS staged_rows"
-    )
-    return counts.selectExpr(
-        "source_rows",
-        "source_rows - valid_rows AS missing_id_rows",
-        "valid_rows",
-        "valid_rows - staged_rows AS duplicates_removed",
-        "staged_rows",
+    rows, valid, staged = F.count("*"), F.count("id"), F.count_distinct("id")
+    return records.select(business_id.alias("id")).agg(
+        rows.alias("source_rows"),
+        (rows - valid).alias("missing_id_rows"),
+        valid.alias("valid_rows"),
+        (valid - staged).alias("duplicates_removed"),
+        staged.alias("staged_rows"),
     )
 
 
 def contested_analyses(records: DataFrame) -> DataFrame:
     """The analysis chosen for each contact, with how many rows and different contents it was chosen from."""
     choice = [*DAY_KEYS, "source_file", "row_hash", "version"]
-    contents = analytics.identified(records).selectExpr("*", f"{analytics.ROW_HASH} AS row_hash")
     return (
-        contents.groupBy(analytics.ID, *choice)
+        analytics.identified(records)
+        .withColumn("row_hash", row_hash(analytics.HASHED_COLUMNS))
+        .groupBy(analytics.ID, *choice)
         .count()
         .groupBy(analytics.ID)
         .agg(
-            F.expr(f"max(struct({', '.join(choice)})) AS chosen"),
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS distinct_rows"),
+            F.max(F.struct(*choice)).alias("chosen"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
         )
         .select("*", "chosen.*")
         .select(analytics.ID, *DAY_KEYS, "source_file", "version", "row_hash", "row_count", "distinct_rows")
@@ -50,34 +51,34 @@ def contested_analyses(records: DataFrame) -> DataFrame:
 
 def cast_losses(records: DataFrame) -> DataFrame:
     """For each contact field that arrives as text but is stored typed, how many values become null."""
-    row = Field.row(records.schema)
-    typed = (column for column in CONTACT_COLUMNS if column.sql_type != "string")
-    texts = {column.name: cleaned(field.sql) for column in typed if (field := row.at(column.source)).is_text}
-    readings = records.selectExpr(
-        *(f"{text} AS filled_{name}" for name, text in texts.items()),
-        *(f"IF({contacts.value_of(records, name)} IS NULL, {text}, NULL) AS lost_{name}" for name, text in texts.items()),
-    )
-    totals = ", ".join(f"struct('{name}', count(filled_{name}), count(lost_{name}), min(lost_{name}))" for name in texts)
-    return readings.agg(F.expr(f"cast(array({totals}) AS {_CAST_LOSSES}) AS totals")).selectExpr("inline(totals)")
+    row = Field.row(records)
+    readings, totals = {}, []
+    for column in CONTACT_COLUMNS:
+        if column.sql_type != "string" and (field := row.at(column.source)).is_text:
+            filled, lost = f"filled_{column.name}", f"lost_{column.name}"
+            readings[filled] = cleaned(field.column)
+            readings[lost] = F.when(F.isnull(contacts.value_of(records, column.name)), readings[filled])
+            totals.append(F.struct(F.lit(column.name), F.count(filled), F.count(lost), F.min(lost)))
+    counted = records.withColumns(readings).agg(F.array(*totals).cast(_CAST_LOSSES).alias("totals"))
+    return counted.select(F.inline("totals"))
 
 
 def unmapped_attributes(records: DataFrame) -> DataFrame:
     """The attribute keys that have no column, with their use, and the known key they may be a typo of."""
-    known = ", ".join(map(literal, (*ATTRIBUTE_KEYS, CALL_DATA_ATTRIBUTE)))
-    attributes = json_members(Field.row(records.schema).child("Attributes").as_json())
-    by_lower_case = ", ".join(f"{literal(key.lower())}, {literal(key)}" for key in ATTRIBUTE_KEYS)
-    lower_case = f"translate(attribute_key, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    uses = records.selectExpr(
-        f"explode(array_except(map_keys({attributes}), array({known}))) AS attribute_key",
-        f"{contacts.business_id(records)} AS contact_id",
-        f"{PARTITION_DAY} AS partition_day",
+    keys = F.map_keys(json_members(Field.row(records).child("attributes").as_json()))
+    by_lower_case = F.map_from_arrays(F.lit([key.lower() for key in ATTRIBUTE_KEYS]), F.lit(list(ATTRIBUTE_KEYS)))
+    lower_case = F.translate("attribute_key", string.ascii_uppercase, string.ascii_lowercase)
+    uses = records.select(
+        F.explode(F.array_except(keys, F.lit(list(DOCUMENT_KEYS["attributes"])))).alias("attribute_key"),
+        contacts.business_id(records).alias("contact_id"),
+        partition_day().alias("partition_day"),
     )
     return uses.groupBy("attribute_key").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT contact_id) AS contact_count"),
-        F.expr("min(partition_day) AS first_day"),
-        F.expr("max(partition_day) AS last_day"),
-        F.expr(f"try_element_at(map({by_lower_case}), {lower_case}) AS known_as"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("contact_id").alias("contact_count"),
+        F.min("partition_day").alias("first_day"),
+        F.max("partition_day").alias("last_day"),
+        F.try_element_at(by_lower_case, lower_case).alias("known_as"),
     )
 
 
@@ -89,6 +90,10 @@ def width_overflows(rows: DataFrame, table_columns: DataFrame, *identifying: str
     names = text_columns(rows)
     limits = table_columns.where(F.col("column_name").isin(names)).groupBy("column_name")
     one_row_per_column = F.broadcast(limits.agg(F.min("max_bytes").alias("max_bytes")))
-    lengths = ", ".join(f"{literal(name)}, bigint(octet_length({identifier(name)}))" for name in names)
-    measured = rows.selectExpr(*identifying, f"stack({len(names)}, {lengths}) AS (column_name, byte_length)")
-    return measured.join(one_row_per_column, "column_name").where("byte_length > max_bytes")
+    lengths = F.map_from_arrays(F.lit(names), F.array(*(F.octet_length(identifier(name)) for name in names)))
+    return (
+        rows.select(*identifying, F.explode(lengths).alias("column_name", "byte_length"))
+        .join(one_row_per_column, "column_name")
+        .where(F.col("byte_length") > F.col("max_bytes"))
+        .withColumn("byte_length", F.col("byte_length").cast("bigint"))
+    )

@@ -12,41 +12,41 @@ from dialhouse.functions.text import cleaned
 from dialhouse.operators.joins import join_skewed
 from dialhouse.operators.merge import newest_wins
 from dialhouse.operators.ranking import keep_greatest
+from dialhouse.operators.schema import union_labelled
 
 
 def merge_preview(records: DataFrame, target: DataFrame) -> DataFrame:
     """Whether a full contact load would insert, update or keep each contact of the source."""
-    incoming = contacts.latest_updates(contacts.flatten(records, [ID, UPDATED])).alias("incoming")
-    meetings = join_skewed(target.select(ID, UPDATED).alias("stored"), incoming, ID, "left")
-    effects = meetings.groupBy(ID).agg(
-        F.expr(f"max(stored.{UPDATED}) AS stored_timestamp"),
-        F.expr("count(*) AS stored_rows"),
-        F.expr(f"count_if({newest_wins(ID, UPDATED).replaces}) AS replaced"),
+    incoming = contacts.latest_updates(contacts.flatten(records, [ID, UPDATED]))
+    verdicts = newest_wins(ID, UPDATED).verdicts(target.select(ID, UPDATED), incoming)
+    effects = verdicts.groupBy(ID).agg(
+        F.max(UPDATED).alias("stored_timestamp"),
+        F.count("*").alias("target_rows"),
+        F.count_if("replaced").alias("rows_replaced"),
     )
-    return incoming.join(effects, ID, "left").selectExpr(
-        ID,
-        "CASE WHEN stored_rows IS NULL THEN 'insert' WHEN replaced > 0 THEN 'update' ELSE 'keep' END AS action",
-        f"{UPDATED} AS incoming_timestamp",
-        "stored_timestamp",
-        "coalesce(stored_rows, 0) AS target_rows",
-        "coalesce(replaced, 0) AS rows_replaced",
+    action = F.when(F.isnull("target_rows"), "insert").when(F.col("rows_replaced") > 0, "update").otherwise("keep")
+    return (
+        incoming.withColumnRenamed(UPDATED, "incoming_timestamp")
+        .join(effects, ID, "left")
+        .select(ID, action.alias("action"), "incoming_timestamp", "stored_timestamp", "target_rows", "rows_replaced")
+        .fillna(0, ["target_rows", "rows_replaced"])
     )
 
 
 def upsert_regressions(records: DataFrame, target: DataFrame) -> DataFrame:
     """The evaluations that the unconditional upsert would set back to an older revision."""
-    incoming = evaluations.current(records).alias("incoming")
-    stored = keep_greatest(target.where(f"{SUBMITTED} IS NOT NULL"), [evaluations.ID], [SUBMITTED, SCORE])
+    incoming = evaluations.current(records, SUBMITTED, SCORE, "source_file").alias("incoming")
+    stored = keep_greatest(target.where(F.isnotnull(SUBMITTED)), [evaluations.ID], [SUBMITTED, SCORE]).alias("stored")
+    stored_time, incoming_time = F.col(f"stored.{SUBMITTED}"), F.col(f"incoming.{SUBMITTED}")
     return (
-        stored.alias("stored")
-        .join(incoming, evaluations.ID)
-        .where(f"incoming.{SUBMITTED} IS NULL OR incoming.{SUBMITTED} < stored.{SUBMITTED}")
-        .selectExpr(
+        stored.join(incoming, evaluations.ID)
+        .where(incoming_time.isNull() | (incoming_time < stored_time))
+        .select(
             evaluations.ID,
-            f"stored.{SUBMITTED} AS stored_submit_timestamp",
-            f"incoming.{SUBMITTED} AS incoming_submit_timestamp",
-            f"stored.{SCORE} AS stored_score",
-            f"incoming.{SCORE} AS incoming_score",
+            stored_time.alias("stored_submit_timestamp"),
+            incoming_time.alias("incoming_submit_timestamp"),
+            F.col(f"stored.{SCORE}").alias("stored_score"),
+            F.col(f"incoming.{SCORE}").alias("incoming_score"),
             "incoming.source_file",
         )
     )
@@ -55,10 +55,10 @@ def upsert_regressions(records: DataFrame, target: DataFrame) -> DataFrame:
 def orphans(evaluation_records: DataFrame, analytics_records: DataFrame, *contact_sources: DataFrame) -> DataFrame:
     """The evaluations and analyses that name no contact, or one that none of the sources holds."""
     known = reduce(DataFrame.union, (contacts.flatten(source, [ID]) for source in contact_sources)).distinct()
-    evaluated = evaluations.current(evaluation_records).selectExpr(
-        "'evaluations' AS feed", f"{evaluations.ID} AS record_id", f"{cleaned(ID)} AS {ID}"
-    )
-    analysed = analytics.identified(analytics_records).select(ID).distinct().selectExpr("'analytics'", ID, ID)
-    return join_skewed(evaluated.union(analysed), known, ID, "left_anti").selectExpr(
-        "feed", "record_id", ID, f"IF({ID} IS NULL, 'no_contact_id', 'unknown_contact') AS reason"
+    evaluated = evaluations.current(evaluation_records, ID).select(evaluations.ID, cleaned(ID))
+    analysed = analytics.identified(analytics_records).select(ID).distinct().select(ID, ID)
+    mentions = union_labelled(
+        "feed", {"evaluations": evaluated.toDF("record_id", ID), "analytics": analysed.toDF("record_id", ID)}
     )
+    reason = F.when(F.isnull(ID), "no_contact_id").otherwise("unknown_contact")
+    return join_skewed(mentions, known, ID, "left_anti").select("feed", "record_id", ID, reason.alias("reason"))

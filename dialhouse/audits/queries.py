@@ -1,13 +1,11 @@
 """The feed audits, run on a snapshot."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.audits import estimates, landing, losses, previews
 from dialhouse.audits.trace import trace
 from dialhouse.feeds import analytics, contacts, evaluations
+from dialhouse.operators.schema import union_labelled
 from dialhouse.session import scratch_folder
 from dialhouse.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables
 
@@ -17,18 +15,14 @@ STUCK_CONTACT = "7c1d0a11-57c4-4c0d-9e11-00000000a11e"
 _LANDING_TABLES = {"evaluations": "evaluation_files", "analytics": "analytics_files"}
 
 
-def _labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS {column}", "*") for name, rows in parts.items()))
-
-
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _labelled("feed", {feed: read_table(spark, sf_dir, name) for feed, name in _LANDING_TABLES.items()})
+    return union_labelled("feed", {feed: read_table(spark, sf_dir, name) for feed, name in _LANDING_TABLES.items()})
 
 
 def preprocess_stage_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw line of both file feeds, counted as excluded, blank, corrupt, undated or written."""
     metrics = {feed: landing.stage_metrics(read_table(spark, sf_dir, name)) for feed, name in _LANDING_TABLES.items()}
-    return _labelled("feed", metrics)
+    return union_labelled("feed", metrics)
 
 
 def source_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +58,7 @@ def load_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         name: losses.quality_counts(records, feed.business_id(records))
         for (name, feed), records in zip(feeds.items(), sources)
     }
-    return _labelled("feed", counts)
+    return union_labelled("feed", counts)
 
 
 def analytics_dedup_row_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +69,8 @@ def analytics_dedup_row_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cast_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The values that the contact load turns into null, column by column, in both layouts."""
     layouts = ("contact_records", "contact_archive")
-    return _labelled("source_table", {name: losses.cast_losses(read_table(spark, sf_dir, name)) for name in layouts})
+    per_layout = {name: losses.cast_losses(read_table(spark, sf_dir, name)) for name in layouts}
+    return union_labelled("source_table", per_layout)
 
 
 def attribute_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +110,8 @@ def trace_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def safe_log_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten rows of the staged analytics batch, without any conversation content."""
-    return analytics.safe_sample(analytics.current(read_table(spark, sf_dir, "analytics_records"), SNAPSHOT_TIME))
+    staged = analytics.current(read_table(spark, sf_dir, "analytics_records"), run_time=SNAPSHOT_TIME)
+    return analytics.safe_sample(staged)
 
 
 def approx_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

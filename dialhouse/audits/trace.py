@@ -1,14 +1,14 @@
 """Following one contact through the load, to see at which stage a value goes missing."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
 from dialhouse.feeds.contacts import HANDLING_COLUMNS, ID, UPDATED
-from dialhouse.functions.text import cleaned, literal
+from dialhouse.functions.text import cleaned
 from dialhouse.operators.fields import Field
 from dialhouse.operators.ranking import keep_greatest
+from dialhouse.operators.schema import union_labelled
 from dialhouse.session import materialize
 
 
@@ -17,26 +17,26 @@ def trace(records: DataFrame, contact_id: str, rows_per_stage: int = 200) -> Dat
 
     Every stage is worked out over all the contact's rows; the limit only shortens what is shown.
     """
-    row, wanted = Field.row(records.schema), literal(contact_id.strip(" "))
+    row, contact_id = Field.row(records), contact_id.strip(" ")
     # Parquet can skip data for "contains", but not for a comparison of trimmed text.
-    might_match = f"contains({row.child('ContactId').as_text()}, {wanted})"
-    own = records.where(f"{might_match} AND {contacts.business_id(records)} = {wanted}")
+    might_match = row.child("ContactId").as_text().contains(contact_id)
+    own = records.where(might_match & (contacts.business_id(records) == contact_id))
     origin = [
-        f"{row.child('row_id').as_type('bigint')} AS row_id",
-        f"{cleaned(row.child('LastUpdateTimestamp').as_text())} AS update_text",
+        row.child("row_id").as_type("bigint").alias("row_id"),
+        cleaned(row.child("LastUpdateTimestamp").as_text()).alias("update_text"),
     ]
     copies = materialize(contacts.ranked_copies(own, *HANDLING_COLUMNS, "source_file", carry=origin))
 
-    def stage(name: str, rows: DataFrame, by: str = UPDATED) -> DataFrame:
+    def first_rows(rows: DataFrame, by: str = UPDATED) -> DataFrame:
         order = [by, "source_file", "row_id"]
+        place = F.row_number().over(Window.partitionBy(ID).orderBy(*order)).alias("place")
         shown = rows.orderBy(*order).limit(rows_per_stage)
-        place = f"row_number() OVER (PARTITION BY {ID} ORDER BY {', '.join(order)}) AS place"
-        return shown.selectExpr(f"'{name}' AS stage", place, "row_id", UPDATED, *HANDLING_COLUMNS, "source_file")
-
-    stages = [
-        stage("source", copies, by="update_text"),
-        stage("flattened", copies),
-        stage("versions", keep_greatest(copies, [UPDATED], ["copy_rank"])),
-        stage("latest", keep_greatest(copies, [ID], [UPDATED, "copy_rank"])),
-    ]
-    return reduce(DataFrame.union, stages)
+        return shown.select(place, "row_id", UPDATED, *HANDLING_COLUMNS, "source_file")
+
+    stages = {
+        "source": first_rows(copies, by="update_text"),
+        "flattened": first_rows(copies),
+        "versions": first_rows(keep_greatest(copies, [UPDATED], ["copy_rank"])),
+        "latest": first_rows(keep_greatest(copies, [ID], [UPDATED, "copy_rank"])),
+    }
+    return union_labelled("stage", stages)

@@ -1,9 +1,12 @@
 """The contact centre's clock. Sources speak UTC; people and the contact table use local time."""
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta, timezone
 
-LOCAL_OFFSET_HOURS = 2
-LOCAL_ZONE = timezone(timedelta(hours=LOCAL_OFFSET_HOURS))
+LOCAL_OFFSET = timedelta(hours=2)
+LOCAL_ZONE = timezone(LOCAL_OFFSET)
 
 
 def in_utc(moment: datetime | None = None) -> datetime:
@@ -11,3 +14,11 @@ def in_utc(moment: datetime | None = None) -> datetime:
     if moment is None:
         return datetime.now(UTC)
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+@contextmanager
+def timed(seconds: dict[str, float], stage: str) -> Iterator[None]:
+    """Add the time that the block takes to ``seconds[stage]``."""
+    start = time.monotonic()
+    yield
+    seconds[stage] = seconds.get(stage, 0) + time.monotonic() - start

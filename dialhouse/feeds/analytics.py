@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dialhouse.clock import in_utc
 from dialhouse.feeds.documents import FileFeed, json_column, metadata_text
-from dialhouse.functions.json_text import json_fields
+from dialhouse.functions.json_text import json_fields, json_value
 from dialhouse.functions.text import cleaned
-from dialhouse.functions.times import instant_literal
 from dialhouse.operators.fields import Field
 from dialhouse.operators.ranking import keep_first, keep_greatest, row_hash
 from dialhouse.operators.schema import lowercase_columns
 from dialhouse.sources.windows import DAY_KEYS
-from dialhouse.warehouse.table import TableLayout
+from dialhouse.warehouse.layout import TableLayout
 
 ID = "contact_id"
 
@@ -35,24 +35,27 @@ FIELDS = {
 JSON_COLUMNS = tuple(field.lower() for field, kind in FIELDS.items() if kind == "json")
 TEXT_COLUMNS = tuple(field.lower() for field, kind in FIELDS.items() if kind == "text")
 COLUMNS = (*(field.lower() for field in FIELDS), "source_file", ID, "processed_at", *DAY_KEYS)
+HASHED_COLUMNS = tuple(column for column in COLUMNS if column != "processed_at")
 
 # The only columns that may appear in a log: none of them holds anything a customer said.
 LOGGABLE_COLUMNS = (
-    *("accountid", "channel", "jobstatus", "languagecode", "version"),
-    *("source_file", ID, "processed_at", *DAY_KEYS),
+    "accountid",
+    "channel",
+    "jobstatus",
+    "languagecode",
+    "version",
+    "source_file",
+    ID,
+    "processed_at",
+    *DAY_KEYS,
 )
 
-ROW_HASH = row_hash(column for column in COLUMNS if column != "processed_at")
-TARGET = TableLayout(
-    "analytics_target",
-    ", ".join(f"{name} {'timestamp_ltz' if name == 'processed_at' else 'string'}" for name in COLUMNS),
-)
+TARGET = TableLayout("analytics_target", dict.fromkeys(COLUMNS, "string") | {"processed_at": "timestamp_ltz"})
 FILES = FileFeed("analytics", tuple(FIELDS), keeps_source_file=False)
 
 
-def business_id(records: DataFrame) -> str:
-    customer = Field.row(records.schema).child("customermetadata").as_json()
-    return cleaned(f"{json_fields(customer, ['ContactId'])}.ContactId")
+def business_id(records: DataFrame) -> Column:
+    return cleaned(json_value(Field.row(records).child("customermetadata").as_json(), "ContactId"))
 
 
 def target_form(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -61,32 +64,37 @@ def target_form(records: DataFrame, run_time: datetime | None = None) -> DataFra
     ``contact_id`` and ``source_file`` (the recording that was analysed) come from the customer metadata.
     """
     records = lowercase_columns(records)
-    row = Field.row(records.schema)
+    row = Field.row(records)
     customer = json_fields(metadata_text(row, "customermetadata"), ["ContactId", "InputS3Uri"])
     values = {
-        **{name: row.child(name).as_type("string") for name in (*TEXT_COLUMNS, *DAY_KEYS)},
+        **{name: row.child(name).as_text() for name in (*TEXT_COLUMNS, *DAY_KEYS)},
         **{name: json_column(row, name) for name in JSON_COLUMNS},
-        "source_file": "_customer.InputS3Uri",
+        "source_file": F.col("_customer.InputS3Uri"),
         ID: cleaned("_customer.ContactId"),
-        "processed_at": instant_literal(in_utc(run_time)),
+        "processed_at": F.lit(in_utc(run_time)),
     }
-    parsed = records.selectExpr("*", f"{customer} AS _customer")
-    return parsed.selectExpr(*(f"{values[name]} AS {name}" for name in COLUMNS))
+    return records.withColumn("_customer", customer).select(*(values[name].alias(name) for name in COLUMNS))
 
 
 def identified(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The records that name a contact, in target form."""
-    return target_form(records, run_time).where(f"{ID} IS NOT NULL")
+    return target_form(records, run_time).where(F.isnotnull(ID))
+
 
+def current(records: DataFrame, *values: Column | str, run_time: datetime | None = None) -> DataFrame:
+    """One analysis per contact: of its last day, then the greatest recording, then the greatest hash.
 
-def current(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """One analysis per contact: of its last day, then the greatest recording, then the greatest hash."""
-    return keep_greatest(identified(records, run_time), [ID], [*DAY_KEYS, "source_file", ROW_HASH])
+    With ``values``, only these and the id are returned. They are computed before the analyses are
+    compared, so that no transcript is shuffled for the sake of a few figures in it.
+    """
+    rank = F.struct(*DAY_KEYS, "source_file", row_hash(HASHED_COLUMNS)).alias("_rank")
+    analyses = identified(records, run_time).select(rank, *((ID, *values) if values else COLUMNS))
+    return keep_greatest(analyses, [ID], ["_rank"]).drop("_rank")
 
 
 def first_delivered(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """What inserting one day after another would leave: the best analysis of each contact's first day."""
-    order = [*DAY_KEYS, "source_file DESC NULLS LAST", f"{ROW_HASH} DESC"]
+    order = [*DAY_KEYS, F.desc_nulls_last("source_file"), row_hash(HASHED_COLUMNS).desc()]
     return keep_first(identified(records, run_time), [ID], order)
 
 

@@ -8,7 +8,15 @@ from typing import NamedTuple
 
 
 class ContactColumn(NamedTuple):
-    """``kind`` says how the value is read; ``source`` is a dotted field path or steps into a document."""
+    """A flat column. Its ``kind`` says how it is read from its ``source``.
+
+    text, time, bigint, double, boolean: a single value at a dotted field path.
+    json: a list or struct at a dotted field path, kept whole as JSON text.
+    key: a value in one of the ``DOCUMENT_KEYS``, given as the document, its key and any further steps.
+    level: a name at a dotted path below ``HIERARCHY_PATH``.
+    references: a JSON list of objects, in the first of the named columns that the source has.
+    run_time: the time of the load, which has no source.
+    """
 
     name: str
     kind: str
@@ -16,7 +24,7 @@ class ContactColumn(NamedTuple):
 
     @property
     def sql_type(self) -> str:
-        if self.kind == "time":
+        if self.kind in ("time", "run_time"):
             return "timestamp_ntz"
         return self.kind if self.kind in ("bigint", "double", "boolean") else "string"
 
@@ -57,6 +65,14 @@ TAG_KEYS = (
     "aws:connect:systemEndpoint",
 )
 
+# The JSON documents in a record, and the keys that are read from each.
+DOCUMENT_KEYS = {
+    "attributes": (*ATTRIBUTE_KEYS, CALL_DATA_ATTRIBUTE),
+    "call_data": CALL_DATA_KEYS,
+    "tags": TAG_KEYS,
+    "segmentattributes": ("connect:Subtype", "connect:Purpose"),
+}
+
 # The agent hierarchy, from the top: level number and column.
 LEVEL_COLUMNS = {level: f"agent_hierarchy_level_{level}_group_name" for level in range(1, 6)}
 HIERARCHY_PATH = "Agent.HierarchyGroups"
@@ -79,7 +95,8 @@ def _keys(prefix: str, document: str, keys: tuple[str, ...]) -> list[ContactColu
 
 
 def _purpose(name: str, key: str) -> ContactColumn:
-    return ContactColumn(name, "segment", ("connect:Purpose", "ValueMap", key, "ValueList", 0, "ValueString"))
+    steps = ("connect:Purpose", "ValueMap", key, "ValueList", 0, "ValueString")
+    return ContactColumn(name, "key", ("segmentattributes", *steps))
 
 
 CONTACT_COLUMNS = (
@@ -116,7 +133,7 @@ CONTACT_COLUMNS = (
     *_keys("attribute_", "attributes", ATTRIBUTE_KEYS),
     *_keys("call_data_", "call_data", CALL_DATA_KEYS),
     *_keys("tag_", "tags", TAG_KEYS),
-    ContactColumn("segment_connect_subtype", "segment", ("connect:Subtype", "ValueString")),
+    ContactColumn("segment_connect_subtype", "key", ("segmentattributes", "connect:Subtype", "ValueString")),
     _purpose("segment_purpose_analytics_reference", "analytics"),
     _purpose("segment_purpose_contact_search_reference", "contact-attributes-search"),
     *_fields("", "", "LastPausedTimestamp:time LastResumedTimestamp:time"),
@@ -126,18 +143,14 @@ CONTACT_COLUMNS = (
     *_fields("contact_lens_redaction_", f"{_ANALYSIS}.RedactionConfiguration", "Entities:json"),
     *_fields("contact_lens_", _ANALYSIS, "SummaryConfiguration:json"),
     ContactColumn("quality_agent_audio_issues", "json", "QualityMetrics.Agent.Audio.PotentialQualityIssues"),
-    ContactColumn(
-        "quality_customer_audio_issues", "json", "QualityMetrics.Customer.Audio.PotentialQualityIssues"
-    ),
+    ContactColumn("quality_customer_audio_issues", "json", "QualityMetrics.Customer.Audio.PotentialQualityIssues"),
     *_fields("", "", "MediaStreams:json Recordings:json"),
     ContactColumn("references_data", "references", ("references_json", "References")),
     ContactColumn("source_file", "text", "source_file"),
-    ContactColumn("etl_loaded_timestamp", "time", "_run_time"),
+    ContactColumn("etl_loaded_timestamp", "run_time", ""),
     *(ContactColumn(name, "level", f"Level{level}.GroupName") for level, name in LEVEL_COLUMNS.items()),
 )
 
 JSON_COLUMNS = tuple(column.name for column in CONTACT_COLUMNS if column.kind in ("json", "references"))
-KEY_COLUMNS = tuple(column.name for column in CONTACT_COLUMNS if column.kind in ("key", "segment"))
-SOURCE_TIME_COLUMNS = tuple(
-    column.name for column in CONTACT_COLUMNS if column.kind == "time" and column.source != "_run_time"
-)
+KEY_COLUMNS = tuple(column.name for column in CONTACT_COLUMNS if column.kind == "key")
+SOURCE_TIME_COLUMNS = tuple(column.name for column in CONTACT_COLUMNS if column.kind == "time")

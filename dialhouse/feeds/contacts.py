@@ -6,40 +6,32 @@ A *version* is a contact id with one update time. Of a version's copies the most
 and a contact's *current* row is that copy of its newest version.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dialhouse.clock import in_utc
+from dialhouse.clock import LOCAL_ZONE, in_utc
 from dialhouse.feeds.contact_columns import (
-    ATTRIBUTE_KEYS,
     CALL_DATA_ATTRIBUTE,
-    CALL_DATA_KEYS,
     CONTACT_COLUMNS,
+    DOCUMENT_KEYS,
     HIERARCHY_PATH,
     LEVEL_COLUMNS,
-    TAG_KEYS,
 )
-from dialhouse.functions.json_text import (
-    first_json_object,
-    is_json_object,
-    json_at,
-    json_fields,
-    string_valued_objects,
-)
-from dialhouse.functions.text import cleaned, identifier
-from dialhouse.functions.times import instant_literal, local_time
+from dialhouse.functions.json_text import first_json_object, json_at, json_fields, string_valued_objects
+from dialhouse.functions.text import cleaned
+from dialhouse.functions.times import local_time, wall_clock
 from dialhouse.operators.fields import Field
-from dialhouse.operators.ranking import filled_count, keep_greatest, row_hash
-from dialhouse.warehouse.table import TableLayout
+from dialhouse.operators.ranking import content_rank, filled_count, keep_greatest
+from dialhouse.warehouse.layout import TableLayout
 
 ID = "contact_id"
 UPDATED = "last_update_timestamp"
 
-# Late copies of a version often lack these; completeness is how many of them a copy has.
+# Late copies of a version often lack these; a copy's completeness is how many of them it has.
 HANDLING_COLUMNS = (
     "agent_arn",
     "agent_username",
@@ -48,7 +40,6 @@ HANDLING_COLUMNS = (
     "queue_name",
     "queue_duration",
 )
-COMPLETENESS = filled_count(HANDLING_COLUMNS)
 
 # Enough of a stored row to tell which delivery it came from and when it was loaded.
 SUMMARY_COLUMNS = (ID, UPDATED, *HANDLING_COLUMNS, "source_file", "etl_loaded_timestamp")
@@ -56,65 +47,61 @@ SUMMARY_COLUMNS = (ID, UPDATED, *HANDLING_COLUMNS, "source_file", "etl_loaded_ti
 COLUMNS = {column.name: column for column in CONTACT_COLUMNS}
 TARGET = TableLayout(
     "contact_target",
-    ", ".join(f"{column.name} {column.sql_type}" for column in CONTACT_COLUMNS),
+    {column.name: column.sql_type for column in CONTACT_COLUMNS},
     required=(ID,),
-    cluster_by=f"to_date({UPDATED})",
+    cluster_by=f"date_trunc('hour', {UPDATED})",
 )
 
 _GROUP = StructType([StructField("GroupName", StringType())])
 _HIERARCHY = StructType([StructField(f"Level{level}", _GROUP) for level in LEVEL_COLUMNS])
 
 
-def value_of(records: DataFrame, column: str) -> str:
-    """The SQL for one flat column. Keys and segment values also need the columns that ``flatten`` adds."""
-    row = Field.row(records.schema)
+def value_of(records: DataFrame, column: str, run_time: datetime | None = None) -> Column:
+    """One flat column of the records. Only ``flatten`` can give those that are keys of a document."""
+    row = Field.row(records)
     _, kind, source = COLUMNS[column]
     match kind:
         case "text":
-            return cleaned(row.at(source).as_type("string"))
+            return cleaned(row.at(source).as_text())
         case "time":
             return local_time(row.at(source).as_instant(date_alone=True))
         case "json":
             field = row.at(source)
-            return f"coalesce({field.as_json()}, 'null')" if field.is_nested else "'null'"
+            return F.coalesce(field.as_json(), F.lit("null")) if field.is_nested else F.lit("null")
         case "references":
-            return f"coalesce({string_valued_objects(row.child(*source).as_json())}, 'null')"
+            return F.coalesce(string_valued_objects(row.child(*source).as_json()), F.lit("null"))
         case "key":
-            document, key = source
-            return cleaned(f"_{document}.{identifier(key)}")
-        case "segment":
-            return cleaned(json_at("_segments", *source))
+            document, key, *steps = source
+            member = f"_{document}.`{key}`"
+            return cleaned(json_at(member, *steps) if steps else member)
         case "level":
-            return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_type("string"))
+            return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_text())
+        case "run_time":
+            return wall_clock(in_utc(run_time).astimezone(LOCAL_ZONE))
         case _:
             return row.at(source).as_type(kind)
 
 
-def business_id(records: DataFrame) -> str:
+def business_id(records: DataFrame) -> Column:
     return value_of(records, ID)
 
 
+def update_instant(records: DataFrame) -> Column:
+    """The update time as an instant, where the flat form has it on the local wall clock."""
+    return Field.row(records).at(COLUMNS[UPDATED].source).as_instant(date_alone=True)
+
+
 def flatten(
     records: DataFrame,
     columns: Sequence[str] = tuple(COLUMNS),
     *,
     run_time: datetime | None = None,
-    carry: Sequence[str] = (),
+    carry: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """The flat form of every record, after any ``carry`` expressions over the source's own columns."""
-    row = Field.row(records.schema)
-    if any(COLUMNS[column].kind in ("key", "segment") for column in columns):
-        # Each document is parsed once here, however many columns are then taken from it.
-        segments = row.child("SegmentAttributes").as_json()
-        records = records.selectExpr(
-            "*",
-            f"{json_fields(row.child('Attributes').as_json(), (*ATTRIBUTE_KEYS, CALL_DATA_ATTRIBUTE))} AS _attributes",
-            f"{json_fields(row.child('Tags').as_json(), TAG_KEYS)} AS _tags",
-            f"IF({is_json_object(segments)}, {segments}, NULL) AS _segments",
-        ).selectExpr("*", f"{json_fields(f'_attributes.{CALL_DATA_ATTRIBUTE}', CALL_DATA_KEYS)} AS _call_data")
-    if "etl_loaded_timestamp" in columns:
-        records = records.selectExpr("*", f"{instant_literal(in_utc(run_time))} AS _run_time")
-    return records.selectExpr(*carry, *(f"{value_of(records, column)} AS {column}" for column in columns))
+    """The flat form of every record, after any ``carry`` values taken from the source's own columns."""
+    if any(COLUMNS[column].kind == "key" for column in columns):
+        records = _with_parsed_documents(records)
+    return records.select(*carry, *(value_of(records, column, run_time).alias(column) for column in columns))
 
 
 def target_rows(records: DataFrame, *, latest_only: bool, run_time: datetime | None = None) -> DataFrame:
@@ -122,16 +109,16 @@ def target_rows(records: DataFrame, *, latest_only: bool, run_time: datetime | N
 
     The records are ranked before they are flattened, so no JSON is parsed for a copy that loses.
     """
-    keyed = records.selectExpr("*", f"{business_id(records)} AS _id", f"{value_of(records, UPDATED)} AS _updated")
-    per, first_by = (["_id"], ["_updated"]) if latest_only else (["_id", "_updated"], [])
-    best = keep_greatest(keyed.where("_id IS NOT NULL"), per, [*first_by, copy_rank(records)])
+    keyed = records.withColumns({"_id": business_id(records), "_updated": update_instant(records)})
+    keys, first_by = (["_id"], ["_updated"]) if latest_only else (["_id", "_updated"], [])
+    best = keep_greatest(keyed.where(F.isnotnull("_id")), keys, [*first_by, _copy_rank(records)])
     return flatten(best, run_time=run_time)
 
 
-def ranked_copies(records: DataFrame, *columns: str, carry: Sequence[str] = ()) -> DataFrame:
+def ranked_copies(records: DataFrame, *columns: str, carry: Sequence[Column | str] = ()) -> DataFrame:
     """The version, ``copy_rank`` and the given flat columns of every record that has a contact id."""
     columns = tuple(dict.fromkeys((ID, UPDATED, *columns)))
-    return flatten(records, columns, carry=[*carry, f"{copy_rank(records)} AS copy_rank"]).where(f"{ID} IS NOT NULL")
+    return flatten(records, columns, carry=[*carry, _copy_rank(records).alias("copy_rank")]).where(F.isnotnull(ID))
 
 
 def current(records: DataFrame, *columns: str) -> DataFrame:
@@ -141,29 +128,42 @@ def current(records: DataFrame, *columns: str) -> DataFrame:
 
 def latest_updates(contacts: DataFrame) -> DataFrame:
     """The greatest update time of every contact in a flat table."""
-    return contacts.where(f"{ID} IS NOT NULL").groupBy(ID).agg(F.max(UPDATED).alias(UPDATED))
+    return contacts.where(F.isnotnull(ID)).groupBy(ID).agg(F.max(UPDATED).alias(UPDATED))
 
 
-def copy_rank(records: DataFrame) -> str:
-    """What makes one copy of a version better than another: completeness, file, then place in storage.
+def with_levels(contacts: DataFrame, names: Mapping[int, str] = LEVEL_COLUMNS) -> DataFrame:
+    """Flat rows with the columns ``names`` set to the level names in ``agent_hierarchy_groups``."""
+    groups = _hierarchy(Field.row(contacts).child("agent_hierarchy_groups"))
+    levels = {name: cleaned(f"_levels.Level{level}.GroupName") for level, name in names.items()}
+    return contacts.withColumn("_levels", groups.column).withColumns(levels).drop("_levels")
 
-    A source without ``row_id`` is ranked by content last, so that a retried task picks the same copy.
-    """
-    place = Field.row(records.schema).child("row_id")
-    completeness = filled_count(value_of(records, column) for column in HANDLING_COLUMNS)
-    last_resort = place.sql if place.exists else row_hash(records.columns)
-    return f"struct({completeness}, {value_of(records, 'source_file')}, {last_resort})"
 
+def _with_parsed_documents(records: DataFrame) -> DataFrame:
+    """Parse each document once, however many columns are then taken from it."""
+    row = Field.row(records)
+    documents = {
+        f"_{name}": json_fields(row.child(name).as_json(), DOCUMENT_KEYS[name])
+        for name in ("attributes", "tags", "segmentattributes")
+    }
+    call_data = json_fields(f"_attributes.{CALL_DATA_ATTRIBUTE}", DOCUMENT_KEYS["call_data"])
+    return records.withColumns(documents).withColumn("_call_data", call_data)
 
-def with_levels(contacts: DataFrame, names: dict[int, str] = LEVEL_COLUMNS) -> DataFrame:
-    """Flat rows with the columns ``names`` set to the level names in ``agent_hierarchy_groups``."""
-    parsed = contacts.selectExpr("*", f"{_hierarchy(Field.text('agent_hierarchy_groups')).sql} AS _levels")
-    levels = {name: F.expr(cleaned(f"_levels.Level{level}.GroupName")) for level, name in names.items()}
-    return parsed.withColumns(levels).drop("_levels")
+
+def _copy_rank(records: DataFrame) -> Column:
+    """What makes one copy of a version better than another: completeness, file, then place in storage.
+
+    A source without ``row_id`` is ranked by content last.
+    """
+    place = Field.row(records).child("row_id")
+    return F.struct(
+        filled_count(value_of(records, column) for column in HANDLING_COLUMNS),
+        value_of(records, "source_file"),
+        place.column if place.exists else content_rank(records),
+    )
 
 
 def _hierarchy(groups: Field) -> Field:
     """The struct of levels, whether the source holds it as it is, first in a list, or as JSON."""
     if isinstance(groups.first().data_type, StructType) or not groups.exists:
         return groups.first()
-    return Field(f"({first_json_object(groups.as_json(), _HIERARCHY.simpleString())})", _HIERARCHY)
+    return Field(_HIERARCHY, base=first_json_object(groups.as_json(), _HIERARCHY.simpleString()))

@@ -30,13 +30,11 @@ _REFERENCES = f"""coalesce(CASE
 
 def _flat_value(column: ContactColumn) -> str:
     _, kind, source = column
-    if column.name == "etl_loaded_timestamp":
+    if kind == "run_time":
         return LOCAL_RUN_TIME
     if kind == "key":
         document = json_value("attributes", "callData") if source[0] == "call_data" else source[0]
-        return clean(json_value(document, source[1]))
-    if kind == "segment":
-        return clean(json_value("segmentattributes", *source))
+        return clean(json_value(document, *source[1:]))
     by_kind = {
         "text": clean(f"r.{source}"),
         "time": f"{utc_time(f'r.{source}', date_alone=True)} + INTERVAL 2 HOUR",

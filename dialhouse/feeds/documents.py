@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from dialhouse.functions.text import unless_blank
@@ -31,17 +32,17 @@ class FileFeed:
         return StructType([*known, unknown, *(StructField(name, StringType()) for name in origin)])
 
 
-def json_column(row: Field, name: str) -> str:
+def json_column(row: Field, name: str) -> Column:
     """A semi-structured column as JSON text: null if it is blank, absent or of a type that cannot be one."""
     field = row.child(name)
     if field.is_text:
-        return unless_blank(field.sql)
+        return unless_blank(field.column)
     if field.exists and not field.is_nested:
         log.warning("column %s is %s, not JSON; it is loaded as null", name, field.data_type.simpleString())
     return field.as_json()
 
 
-def metadata_text(row: Field, name: str) -> str:
+def metadata_text(row: Field, name: str) -> Column:
     """The JSON text of the column that a feed's typed columns are taken from."""
     field = row.child(name)
     if not field.exists:

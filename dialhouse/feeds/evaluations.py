@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dialhouse.clock import in_utc
 from dialhouse.feeds.contact_columns import snake_case
 from dialhouse.feeds.documents import FileFeed, json_column, metadata_text
 from dialhouse.functions.json_text import json_at, json_fields
 from dialhouse.functions.text import cleaned, real_number
-from dialhouse.functions.times import instant_literal
 from dialhouse.operators.fields import Field
-from dialhouse.operators.ranking import keep_greatest, row_hash
+from dialhouse.operators.ranking import keep_greatest
 from dialhouse.operators.schema import lowercase_columns
 from dialhouse.sources.windows import DAY_KEYS
-from dialhouse.warehouse.table import TableLayout
+from dialhouse.warehouse.layout import TableLayout
 
 ID = "evaluation_id"
 SCORE = "evaluation_score_percentage"
@@ -62,63 +62,86 @@ COLUMN_TYPES = {
     "processed_at": "timestamp_ltz",
     **dict.fromkeys(DAY_KEYS, "string"),
 }
-TARGET = TableLayout(
-    "evaluation_target",
-    ", ".join(f"{name} {sql_type}" for name, sql_type in COLUMN_TYPES.items()),
-    required=(ID,),
-    cluster_by="concat(year, month, day)",
-)
+TARGET = TableLayout("evaluation_target", COLUMN_TYPES, required=(ID,), cluster_by="concat(year, month, day)")
 FILES = FileFeed("evaluations", ("schemaVersion", "evaluationId", *JSON_COLUMNS), keeps_source_file=True)
 
+# What makes one revision later than another, and what makes one delivery later than another.
+_BY_REVISION = (SUBMITTED, STARTED, *DAY_KEYS, "source_file")
+_BY_DELIVERY = (*DAY_KEYS, SUBMITTED, STARTED, "source_file")
 
-def business_id(records: DataFrame) -> str:
-    return cleaned(Field.row(records.schema).child("evaluationid", ID).as_type("string"))
 
+def business_id(records: DataFrame) -> Column:
+    return cleaned(Field.row(records).child("evaluationid", ID).as_text())
 
-def target_form(records: DataFrame, run_time: datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Every record as the 33 target columns, after any ``carry`` columns of the source.
+
+def target_form(
+    records: DataFrame,
+    columns: Sequence[str] = tuple(COLUMN_TYPES),
+    *,
+    run_time: datetime | None = None,
+    carry: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Every record as the 33 target columns or some of them, after any ``carry`` values of the source.
 
     The batch's schema decides how: names may be in any case, columns may be missing, and metadata may
     be JSON text or a struct. Unreadable values become null, and text other than the id stays as it is.
     """
     records = lowercase_columns(records)
-    row = Field.row(records.schema)
-    metadata = json_fields(metadata_text(row, "metadata"), METADATA_KEYS)
-    values = {
-        "schema_version": row.child("schemaversion", "schema_version").as_type("string"),
-        ID: business_id(records),
-        **{
-            METADATA_COLUMNS[key]: Field.text(f"_fields.{key}").as_type(sql_type)
-            for key, sql_type in METADATA_KEYS.items()
-        },
-        SCORE: f"coalesce({', '.join(real_number(f'_wrapped.`{w}`') for w in NUMBER_WRAPPERS)},"
-        f" {real_number('_percentage')})",
-        **{name: json_column(row, name) for name in JSON_COLUMNS},
-        **{name: row.child(name).as_type("string") for name in ("source_file", *DAY_KEYS)},
-        "processed_at": instant_literal(in_utc(run_time)),
-    }
-    wrapped = json_fields("IF(startswith(_percentage, '{'), _percentage, NULL)", NUMBER_WRAPPERS)
-    return (
-        records.selectExpr("*", f"{metadata} AS _fields")
-        .selectExpr("*", f"{json_at('_fields.score', 'percentage')} AS _percentage")
-        .selectExpr("*", f"{wrapped} AS _wrapped")
-        .selectExpr(*carry, *(f"{values[name]} AS {name}" for name in COLUMN_TYPES))
-    )
-
-
-def current(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The latest revision of every evaluation, in target form: by submit time, start time, then delivery."""
-    return _one_per_id(records, run_time, [SUBMITTED, STARTED, *DAY_KEYS])
+    keys = {column: key for key, column in METADATA_COLUMNS.items() if column in columns}
+    if keys:
+        records = records.withColumn("_keys", json_fields(metadata_text(Field.row(records), "metadata"), keys.values()))
+    if SCORE in columns:
+        records = _with_score(records)
+    row = Field.row(records)
+
+    def value(column: str) -> Column:
+        if column == ID:
+            return business_id(records)
+        if column == SCORE:
+            return F.col(SCORE)
+        if column == "processed_at":
+            return F.lit(in_utc(run_time))
+        if column in JSON_COLUMNS:
+            return json_column(row, column)
+        if column in keys:
+            return row.at(f"_keys.{keys[column]}").as_type(COLUMN_TYPES[column])
+        return row.child(column, column.replace("_", "")).as_text()
+
+    return records.select(*carry, *(value(column).alias(column) for column in columns))
+
+
+def current(records: DataFrame, *columns: str, run_time: datetime | None = None) -> DataFrame:
+    """The latest revision of every evaluation in target form, or only its id and the given columns."""
+    return _one_per_id(records, _BY_REVISION, (ID, *columns) if columns else tuple(COLUMN_TYPES), run_time)
 
 
 def last_delivered(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """What loading one day after another would leave: the latest revision of each id's last day."""
-    return _one_per_id(records, run_time, [*DAY_KEYS, SUBMITTED, STARTED])
+    return _one_per_id(records, _BY_DELIVERY, tuple(COLUMN_TYPES), run_time)
+
+
+def _with_score(records: DataFrame) -> DataFrame:
+    """Add the first readable one of the wrapped percentages, or else the bare percentage."""
+    percentage = F.col("_percentage")
+    wrapped = json_fields(F.when(percentage.startswith("{"), percentage), NUMBER_WRAPPERS)
+    candidates = [*(f"_wrapped.{wrapper}" for wrapper in NUMBER_WRAPPERS), percentage]
+    return (
+        records.withColumn("_percentage", json_at("_keys.score", "percentage"))
+        .withColumn("_wrapped", wrapped)
+        .withColumn(SCORE, F.coalesce(*map(real_number, candidates)))
+    )
 
 
-def _one_per_id(records: DataFrame, run_time: datetime | None, ranking: list[str]) -> DataFrame:
-    """Ties go to the later file, then to the later ``row_id`` or, if the source has none, by content."""
-    place = ["row_id"] if Field.row(records.schema).child("row_id").exists else []
-    by_content = [SCORE, "contact_id", row_hash(["schema_version", *JSON_COLUMNS])]
-    revisions = target_form(records, run_time, carry=place).where(f"{ID} IS NOT NULL")
-    return keep_greatest(revisions, [ID], [*ranking, "source_file", *(place or by_content)]).drop(*place)
+def _one_per_id(
+    records: DataFrame, ranking: Sequence[str], columns: Sequence[str], run_time: datetime | None
+) -> DataFrame:
+    """Ties go to the later ``row_id`` or, if the source has none, are broken by content."""
+    row = Field.row(records)
+    if row.child("row_id").exists:
+        last_resort = row.child("row_id").column
+    else:
+        ranking = (*ranking, SCORE, "contact_id")
+        last_resort = F.xxhash64(*(row.child(field).as_text() for field in FILES.fields))
+    needed = tuple(dict.fromkeys((*columns, *ranking)))
+    revisions = target_form(records, needed, run_time=run_time, carry=[last_resort.alias("_last_resort")])
+    return keep_greatest(revisions.where(F.isnotnull(ID)), [ID], [*ranking, "_last_resort"]).select(*columns)

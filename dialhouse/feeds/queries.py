@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.feeds import contacts, evaluations
 from dialhouse.feeds.contact_columns import JSON_COLUMNS, KEY_COLUMNS, LEVEL_COLUMNS, SOURCE_TIME_COLUMNS
+from dialhouse.operators.schema import union_labelled
 from dialhouse.sources.snapshot import read_table
 
 
@@ -25,14 +26,14 @@ def contact_local_times(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contact_hierarchy_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The agent's five hierarchy names of every contact record, in the present and the archived layout."""
     columns = (contacts.ID, *LEVEL_COLUMNS.values())
-    present, archived = (
-        contacts.flatten(read_table(spark, sf_dir, name), columns, carry=[f"'{name}' AS source_table", "row_id"])
+    layouts = {
+        name: contacts.flatten(read_table(spark, sf_dir, name), columns, carry=["row_id"])
         for name in ("contact_records", "contact_archive")
-    )
-    return present.union(archived)
+    }
+    return union_labelled("source_table", layouts)
 
 
 def evaluation_metadata_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed metadata of every delivered revision of every evaluation."""
-    revisions = evaluations.target_form(read_table(spark, sf_dir, "evaluation_records"), carry=["row_id"])
-    return revisions.selectExpr("row_id", evaluations.ID, *evaluations.METADATA_COLUMNS.values())
+    columns = (evaluations.ID, *evaluations.METADATA_COLUMNS.values())
+    return evaluations.target_form(read_table(spark, sf_dir, "evaluation_records"), columns, carry=["row_id"])

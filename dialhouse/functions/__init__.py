@@ -1,7 +1,6 @@
 """Rules for single values: text, numbers, times, JSON and landing paths.
 
-Each function takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` or ``F.expr``.
-The rules therefore nest freely, work in plain SQL too, and a 137-column projection reaches the JVM in
-one call. They use built-in functions only, turn bad input into null in place of an error, and do not
-depend on the session's time zone or ANSI mode.
+Like Spark's own functions, each takes a column or its name and returns a column. They use built-in
+expressions only, turn bad input into null in place of an error, and depend neither on the session's
+time zone nor on its ANSI mode.
 """

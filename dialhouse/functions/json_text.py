@@ -4,97 +4,118 @@ Keys match exactly. Read as a string, a JSON string gives its content and any ot
 JSON. Text that is not exactly one well-formed value gives null as a whole, never a partial result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from dialhouse.functions.text import identifier, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_COMPACT = (
-    "map('ignoreNullFields', 'true', 'timeZone', 'UTC',"
-    f" 'timestampFormat', {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")})"
-)
-_STRING_TOKEN = literal(r'"((?:[^"\\]++|\\.)*+)"')
+from dialhouse.quoting import identifier
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_COMPACT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-def _once(value: str, name: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
-
-def _strings_marked(text: str) -> str:
-    """JSON with an ``s`` at the start of every string, so that a parsed value still shows its type."""
-    return f"""regexp_replace({text}, {_STRING_TOKEN}, '"s$1"')"""
+# The type of a marked value (see ``_strings_marked``) by its first character; any other is a number.
+_TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def compact_json(value: str) -> str:
+def compact_json(value: Column | str) -> Column:
     """A struct, list or map as JSON without white space or null struct fields."""
-    return f"to_json({value}, {_COMPACT})"
+    return F.to_json(value, _COMPACT)
 
 
-def parsed(text: str, sql_type: str) -> str:
+def parsed(text: Column | str, sql_type: str) -> Column:
     """The text as a value of ``sql_type``, or null if it is broken or has another shape.
 
     ``from_json`` alone stops after the first value and salvages what it can of a cut-off one. Parsing
     the text as the first half of a two-element list makes it read to the end and accept all or nothing.
     """
-    pair = f"from_json(concat('[', {text}, ',null]'), {literal(f'array<{sql_type}>')}, {_STRICT})"
-    return _once(pair, "pair", "IF(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
+
+    def first_half(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & F.isnull(F.get(pair, 1)), F.get(pair, 0))
+
+    paired = F.concat(F.lit("["), text, F.lit(",null]"))
+    return _computed_once(F.from_json(paired, f"array<{sql_type}>", _STRICT), first_half)
 
 
-def json_fields(text: str, keys: Iterable[str]) -> str:
+def json_fields(text: Column | str, keys: Iterable[str]) -> Column:
     """The given keys of an object as a struct of strings, in one parse that skips all other keys."""
-    return parsed(text, f"struct<{', '.join(f'{identifier(key)}: string' for key in keys)}>")
+    fields = ", ".join(f"{identifier(key)}: string" for key in keys)
+    return parsed(text, f"struct<{fields}>")
 
 
-def json_members(text: str) -> str:
+def json_members(text: Column | str) -> Column:
     """All members of an object as a map of strings."""
     return parsed(text, "map<string, string>")
 
 
-def is_json_object(text: str) -> str:
+def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one well-formed object."""
-    return f"{json_fields(text, ['_'])} IS NOT NULL"
+    return F.isnotnull(json_fields(text, ["_"]))
 
 
-def json_at(text: str, *steps: str | int) -> str:
+def json_at(text: Column | str, *steps: str | int) -> Column:
     """The value reached through keys and list positions. The text must be known to be well formed."""
+    if any("'" in step for step in steps if isinstance(step, str)):
+        raise ValueError(f"a JSON path cannot name a key with an apostrophe: {steps}")
     path = "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in steps)
-    return f"get_json_object({text}, {literal('$' + path)})"
+    return F.get_json_object(text, "$" + path)
 
 
-def json_objects(text: str, struct_type: str) -> str:
+def json_value(text: Column | str, key: str, *steps: str | int) -> Column:
+    """The value of an object's ``key`` or, with ``steps``, a value further down."""
+    member = json_fields(text, [key])[key]
+    return json_at(member, *steps) if steps else member
+
+
+def json_objects(text: Column | str, struct_type: str) -> Column:
     """The elements of a list as structs, with null for each element that is not an object.
 
     A regular list takes one parse. Only one that holds stray values is taken apart element by element.
     """
-    one_by_one = (
-        f"zip_with({parsed(text, 'array<string>')}, from_json({_strings_marked(text)}, 'array<string>'),"
-        f" (item, marked) -> IF(startswith(marked, '{{'), from_json(item, {literal(struct_type)}), NULL))"
+    one_by_one = F.zip_with(
+        parsed(text, "array<string>"),
+        F.from_json(_strings_marked(text), "array<string>"),
+        lambda item, marked: F.when(marked.startswith("{"), F.from_json(item, struct_type)),
     )
-    return f"coalesce({parsed(text, f'array<{struct_type}>')}, {one_by_one})"
+    return F.coalesce(parsed(text, f"array<{struct_type}>"), one_by_one)
 
 
-def first_json_object(text: str, struct_type: str) -> str:
+def first_json_object(text: Column | str, struct_type: str) -> Column:
     """An object, or the first element of a list, as a struct. Members of another shape are null."""
-    return (
-        f"CASE WHEN {text} RLIKE {literal(r'\A\s*\[')} THEN get({json_objects(text, struct_type)}, 0)"
-        f" WHEN {is_json_object(text)} THEN from_json({text}, {literal(struct_type)}) END"
-    )
+    is_list = F.regexp_like(text, F.lit(r"\A\s*\["))
+    irregular = F.when(is_json_object(text), F.from_json(text, struct_type))
+    alone = F.coalesce(parsed(text, struct_type), irregular)
+    return F.when(is_list, F.get(json_objects(text, struct_type), 0)).otherwise(alone)
 
 
-def string_valued_objects(text: str) -> str:
+def string_valued_objects(text: Column | str) -> Column:
     """A list of objects rewritten with every non-null member as a string; null for any other shape."""
-    rewritten = "IF(forall(items, item -> item IS NOT NULL), to_json(items), NULL)"
-    return _once(parsed(text, "array<map<string, string>>"), "items", rewritten)
+    objects = parsed(text, "array<map<string, string>>")
+    return _computed_once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.to_json(items)))
 
 
-def json_member_types(text: str) -> str:
+def json_member_types(text: Column | str) -> Column:
     """The members of an object as a list of ``(field_name, json_type)``, each name once."""
-    json_type = (
-        "CASE coalesce(left(marked[name], 1), '') WHEN '' THEN 'null' WHEN 's' THEN 'string'"
-        " WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'"
-        " ELSE 'number' END"
+
+    def described(name: Column, value: Column) -> Column:
+        json_type, start = F.when(F.isnull(value), "null"), F.left(value, F.lit(1))
+        for character, type_name in _TYPE_BY_START.items():
+            json_type = json_type.when(start == character, type_name)
+        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.otherwise("number").alias("json_type"))
+
+    return _computed_once(
+        json_members(_strings_marked(text)),
+        lambda members: F.transform(F.array_distinct(F.map_keys(members)), lambda name: described(name, members[name])),
     )
-    described = f"named_struct('field_name', substr(name, 2), 'json_type', {json_type})"
-    members = f"transform(array_distinct(map_keys(marked)), name -> {described})"
-    return _once(json_members(_strings_marked(text)), "marked", members)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where Spark would repeat it, as in a filter."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _strings_marked(text: Column | str) -> Column:
+    """JSON with an ``s`` at the start of every string, so that a parsed value still shows its type."""
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')

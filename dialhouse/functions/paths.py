@@ -1,8 +1,10 @@
 """What the path of a landing file says about it. Folder names match whole, and case matters."""
 
 import re
+from collections.abc import Iterable
 
-from dialhouse.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What else lies in a landing folder: working folders, recordings, earlier output and job markers.
 SIDE_FOLDERS = (
@@ -20,27 +22,27 @@ SIDE_ENDINGS = (".wav", ".WAV", ".mp3", ".MP3", ".flac", ".FLAC", ".parquet", ".
 SIDE_NAMES = ("_SUCCESS",)
 
 # A dated path ends in /YYYY/MM/DD/name.json.
-_DATED_PATH = literal(r"/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json\z")
+_DATED_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json\z"
 
 
-def _any_of(words: tuple[str, ...]) -> str:
-    return f"({'|'.join(map(re.escape, words))})"
+def _one_of(words: Iterable[str]) -> str:
+    return "(?:" + "|".join(map(re.escape, words)) + ")"
 
 
-def is_side_file(path: str, more_folders: tuple[str, ...] = ()) -> str:
+def is_side_file(path: Column | str, more_folders: Iterable[str] = ()) -> Column:
     """Whether the file is something other than a delivery of records, or lies under ``more_folders``."""
-    folders, endings, names = map(_any_of, (SIDE_FOLDERS + more_folders, SIDE_ENDINGS, SIDE_NAMES))
-    return f"{path} RLIKE " + literal(rf"(\A|/)({folders}/|{names}\z)|{endings}\z")
+    folders, endings, names = map(_one_of, ((*SIDE_FOLDERS, *more_folders), SIDE_ENDINGS, SIDE_NAMES))
+    return F.regexp_like(F.concat(F.lit("/"), path), F.lit(rf"/(?:{folders}/|{names}\z)|{endings}\z"))
 
 
-def is_dated(path: str) -> str:
+def is_dated(path: Column | str) -> Column:
     """Whether the path gives a day partition. The digits need not be a real date."""
-    return f"{path} RLIKE {_DATED_PATH}"
+    return F.regexp_like(path, F.lit(_DATED_PATH))
 
 
-def path_day(path: str) -> list[str]:
-    """The ``year``, ``month`` and ``day`` columns of a path, zeros kept; nulls if it is not dated."""
-    return [
-        f"nullif(regexp_extract({path}, {_DATED_PATH}, {group}), '') AS {key}"
+def path_day(path: Column | str) -> dict[str, Column]:
+    """The ``year``, ``month`` and ``day`` of a path, zeros kept; nulls if it is not dated."""
+    return {
+        key: F.nullif(F.regexp_extract(path, _DATED_PATH, group), F.lit(""))
         for group, key in enumerate(("year", "month", "day"), start=1)
-    ]
+    }

@@ -1,5 +1,10 @@
 """Cleaning text and reading numbers and flags from it. Only U+0020 counts as padding."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dialhouse.functions.logic import as_column
+
 # The spellings of a flag, in any letter case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
@@ -15,65 +20,53 @@ _UTF8_SEQUENCES = (
     r"[\xF1-\xF3][\x80-\xBF]{3}",
     r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
 )
+_UP_TO_BAD_BYTE = r"\G((?:" + "|".join(_UTF8_SEQUENCES) + r")*+)[\x80-\xFF]"
 
 
-def literal(value: str) -> str:
-    """A Python string as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
-    return f"'{escaped}'"
-
-
-def identifier(name: str) -> str:
-    """A column or field name quoted so that dots, colons and spaces are ordinary characters."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def spells(text: str, pattern: str) -> str:
-    """Whether the whole text, padding aside, matches a regular expression."""
-    return f"{text} RLIKE " + literal(rf"\A *(?:{pattern}) *\z")
+def spells(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only spaces; null for null."""
-    return f"trim({text}) = ''"
+    return F.trim(text) == ""
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: Column | str) -> Column:
     """The text without padding, and null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+    return F.nullif(F.trim(text), F.lit(""))
 
 
-def unless_blank(text: str) -> str:
+def unless_blank(text: Column | str) -> Column:
     """The text exactly as it is, but null if it is blank."""
-    return f"IF({is_blank(text)}, NULL, {text})"
+    return F.when(F.trim(text) != "", as_column(text))
 
 
-def whole_number(text: str, sql_type: str = "bigint") -> str:
+def whole_number(text: Column | str, sql_type: str = "bigint") -> Column:
     """A plain signed decimal cut toward zero. Exponents and overflow give null."""
-    return (
-        f"CASE WHEN {spells(text, r'[+-]?\d+(\.\d*)?')}"
-        f" THEN try_cast(substring_index(trim({text}), '.', 1) AS {sql_type})"
-        f" WHEN {spells(text, r'[+-]?\.\d+')} THEN 0 END"
-    )
+    text = F.trim(text)
+    before_point = F.substring_index(text, ".", 1).try_cast(sql_type)
+    return F.when(spells(text, r"[+-]?\d+(\.\d*)?"), before_point).when(spells(text, r"[+-]?\.\d+"), 0)
 
 
-def real_number(text: str) -> str:
+def real_number(text: Column | str) -> Column:
     """A decimal with an optional exponent. Unlike a cast, this refuses ``NaN``, ``inf`` and ``1d``."""
-    return f"IF({spells(text, r'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')}, try_cast({text} AS double), NULL)"
+    text = F.trim(text)
+    return F.when(spells(text, r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"), text.try_cast("double"))
 
 
-def flag(text: str) -> str:
+def flag(text: Column | str) -> Column:
     """A boolean from any of its usual spellings."""
-    yes, no = (spells(text, f"(?i){'|'.join(words)}") for words in (TRUE_WORDS, FALSE_WORDS))
-    return f"CASE WHEN {yes} THEN true WHEN {no} THEN false END"
+    yes, no = (spells(F.trim(text), "(?i)" + "|".join(words)) for words in (TRUE_WORDS, FALSE_WORDS))
+    return F.when(yes, True).when(no, False)
 
 
-def repaired_utf8(raw_bytes: str) -> str:
+def repaired_utf8(raw_bytes: Column | str) -> Column:
     """Bytes read as UTF-8, with one ``?`` for each byte that belongs to no well-formed sequence.
 
     ``make_valid_utf8`` would put one three-byte mark in place of several bytes, and so change the
     length that a warehouse column is measured in.
     """
-    up_to_bad_byte = literal(rf"\G((?:{'|'.join(_UTF8_SEQUENCES)})*+)[\x80-\xFF]")
-    repaired = f"regexp_replace(decode({raw_bytes}, 'ISO-8859-1'), {up_to_bad_byte}, '$1?')"
-    return f"cast(encode({repaired}, 'ISO-8859-1') AS string)"
+    repaired = F.regexp_replace(F.decode(raw_bytes, "ISO-8859-1"), _UP_TO_BAD_BYTE, "$1?")
+    return F.encode(repaired, "ISO-8859-1").cast("string")

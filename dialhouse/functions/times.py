@@ -1,43 +1,50 @@
-"""Reading time text as instants, and putting instants on the local wall clock."""
+"""Reading time text as instants, and moving between instants and wall-clock times."""
 
 from datetime import datetime
 
-from dialhouse.clock import LOCAL_OFFSET_HOURS, in_utc
-from dialhouse.functions.text import spells
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-LOCAL_SHIFT = f"INTERVAL {LOCAL_OFFSET_HOURS} HOURS"
+from dialhouse.clock import LOCAL_OFFSET
+from dialhouse.functions.logic import as_column
+from dialhouse.functions.text import spells
 
 # The parts of an ISO 8601 time as the feeds write it.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d:?\d\d)"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d:?\d\d)"
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
 
 
-def instant(text: str, *, date_alone: bool = False) -> str:
+def instant(text: Column | str, *, date_alone: bool = False) -> Column:
     """The instant that a date, clock time and optional zone spell. No zone means UTC.
 
     Placeholders and impossible dates give null. So does a date without a clock time, unless
     ``date_alone`` accepts it as midnight UTC.
     """
-    endings = {_DATE + _CLOCK + _ZONE: "", _DATE + _CLOCK: "Z"}
+    text = F.trim(text)
+    left_out = F.when(spells(text, _DATE + _CLOCK + _ZONE), "").when(spells(text, _DATE + _CLOCK), "Z")
     if date_alone:
-        endings[_DATE] = "T00:00:00Z"
-    ending = " ".join(f"WHEN {spells(text, shape)} THEN '{missing}'" for shape, missing in endings.items())
-    return f"try_cast(concat(trim({text}), CASE {ending} END) AS timestamp_ltz)"
+        left_out = left_out.when(spells(text, _DATE), "T00:00:00Z")
+    return F.concat(text, left_out).try_cast("timestamp_ltz")
 
 
-def instant_literal(moment: datetime) -> str:
-    """A Python time as a SQL instant."""
-    return f"TIMESTAMP_LTZ'{in_utc(moment).isoformat()}'"
+def wall_clock(moment: datetime) -> Column:
+    """What a Python time's clock shows, as a constant without a zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def local_time(moment: str) -> str:
+def local_time(moment: Column | str) -> Column:
     """An instant as local wall-clock time. Counting from the epoch keeps the session's zone out of it."""
-    return f"timestampadd(MICROSECOND, unix_micros({moment}), {_EPOCH} + {LOCAL_SHIFT})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), wall_clock(_EPOCH + LOCAL_OFFSET))
 
 
-def utc_instant(wall_clock: str) -> str:
+def utc_instant(utc_time: Column | str) -> Column:
     """The instant at which a UTC wall clock shows the given time."""
-    return f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {wall_clock}))"
+    return F.concat(as_column(utc_time).cast("string"), F.lit("Z")).try_cast("timestamp_ltz")
+
+
+def clock_seconds(time: Column | str) -> Column:
+    """A wall-clock time as whole seconds since that clock showed 1970-01-01."""
+    return (as_column(time) - wall_clock(_EPOCH)).cast("bigint")

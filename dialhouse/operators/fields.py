@@ -4,33 +4,39 @@ All choices are made from the schema while the plan is built, so drift costs not
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialhouse.functions.json_text import compact_json
-from dialhouse.functions.text import flag, identifier, real_number, whole_number
+from dialhouse.functions.text import flag, real_number, whole_number
 from dialhouse.functions.times import instant, utc_instant
+from dialhouse.quoting import identifier
 
 
-def _null(sql_type: str) -> str:
-    return f"cast(NULL AS {sql_type})"
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Field:
-    """A place in a source row: the SQL that reaches it and the type it has there."""
+    """A place in a source row and the type it has there. ``path`` starts at the row, or else at ``base``."""
 
-    sql: str
     data_type: T.DataType
+    path: tuple[str, ...] = ()
+    base: Column | None = None
 
     @classmethod
-    def row(cls, schema: T.StructType) -> "Field":
+    def row(cls, rows: DataFrame) -> "Field":
         """The source row itself, from which all other fields are reached."""
-        return cls("", schema)
+        return cls(rows.schema)
 
-    @classmethod
-    def text(cls, sql: str) -> "Field":
-        return cls(sql, T.StringType())
+    @property
+    def column(self) -> Column:
+        if not self.exists:
+            return F.lit(None)
+        if self.base is None:
+            return F.col(".".join(map(identifier, self.path)))
+        return reduce(getitem, self.path, self.base)
 
     @property
     def exists(self) -> bool:
@@ -45,58 +51,49 @@ class Field:
         return isinstance(self.data_type, (T.StructType, T.ArrayType, T.MapType, T.VariantType))
 
     def child(self, *names: str) -> "Field":
-        """The struct field with the first of ``names`` that exists, in any case; exact case wins."""
+        """The struct field with the first of ``names`` that exists, in any case; absent if none does."""
         members = self.data_type.fields if isinstance(self.data_type, T.StructType) else []
         for name in names:
-            alike = [member for member in members if member.name.lower() == name.lower()]
-            if alike:
-                member = max(alike, key=lambda candidate: candidate.name == name)
-                parent = f"{self.sql}." if self.sql else ""
-                return Field(parent + identifier(member.name), member.dataType)
-        return ABSENT
+            for member in members:
+                if member.name.lower() == name.lower():
+                    return Field(member.dataType, (*self.path, member.name), self.base)
+        return Field(T.NullType())
 
     def at(self, path: str) -> "Field":
         """The field at a dotted path; absent if a step is missing or runs through a non-struct."""
-        name, _, rest = path.partition(".")
-        return self.child(name).at(rest) if rest else self.child(name)
+        return reduce(Field.child, path.split("."), self)
 
     def first(self) -> "Field":
         """The first element of a list; any other field stands for itself."""
         if isinstance(self.data_type, T.ArrayType):
-            return Field(f"get({self.sql}, 0)", self.data_type.elementType)
+            return Field(self.data_type.elementType, base=F.get(self.column, 0))
         return self
 
-    def as_text(self) -> str:
+    def as_text(self) -> Column:
         if self.is_text:
-            return self.sql
-        return compact_json(self.sql) if self.is_nested else f"cast({self.sql} AS string)"
+            return self.column
+        return compact_json(self.column) if self.is_nested else self.column.cast("string")
 
-    def as_json(self) -> str:
+    def as_json(self) -> Column:
         """JSON text, whether the source parsed it already or not; null for a number, flag or time."""
-        return self.as_text() if self.is_text or self.is_nested else _null("string")
+        return self.as_text() if self.is_text or self.is_nested else F.lit(None).cast("string")
 
-    def as_instant(self, *, date_alone: bool = False) -> str:
-        if isinstance(self.data_type, T.TimestampType):
-            return self.sql
+    def as_instant(self, *, date_alone: bool = False) -> Column:
+        if isinstance(self.data_type, (T.TimestampType, T.NullType)):
+            return self.column.cast("timestamp_ltz")
         if isinstance(self.data_type, T.TimestampNTZType):
-            return utc_instant(self.sql)
-        return instant(self.as_text(), date_alone=date_alone) if self.exists else _null("timestamp_ltz")
+            return utc_instant(self.column)
+        return instant(self.as_text(), date_alone=date_alone)
 
-    def as_type(self, sql_type: str) -> str:
+    def as_type(self, sql_type: str) -> Column:
         """The value as a string, int, bigint, double, boolean or timestamp_ltz; null if unreadable."""
-        if not self.exists:
-            return _null(sql_type)
         if sql_type == "string":
             return self.as_text()
         if sql_type == "timestamp_ltz":
             return self.as_instant()
-        if self.data_type.simpleString() == sql_type:
-            return self.sql
+        number_to_number = isinstance(self.data_type, T.NumericType) and sql_type != "boolean"
+        if number_to_number or not self.exists or self.data_type.simpleString() == sql_type:
+            return self.column.try_cast(sql_type)
         if sql_type == "boolean":
             return flag(self.as_text())
-        if isinstance(self.data_type, T.NumericType):
-            return f"try_cast({self.sql} AS {sql_type})"
         return real_number(self.as_text()) if sql_type == "double" else whole_number(self.as_text(), sql_type)
-
-
-ABSENT = Field("NULL", T.NullType())

@@ -4,7 +4,7 @@ Both algorithms need a number of passes that grows with the logarithm of the lon
 only groupings and joins, so no node's neighbours are ever gathered in one place.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.operators.joins import join_skewed
@@ -20,12 +20,12 @@ class _Passes:
         self._storage = Storage(spark, self._root)
         self._folders: list[WorkFolder] = []
 
-    def save(self, rows: DataFrame, counting: str) -> tuple[DataFrame, int]:
+    def save(self, rows: DataFrame, counting: Column) -> tuple[DataFrame, int]:
         """The rows as stored, and how many of them meet the condition ``counting``."""
-        self._folders.append(WorkFolder(self._storage, self._root))
+        self._folders.append(self._storage.work_folder(self._root))
         seen = Observation()
-        stored = materialize(rows.observe(seen, F.expr(f"count_if({counting}) AS n")), self._folders[-1].path)
-        return stored, seen.get["n"]
+        stored = materialize(rows.observe(seen, F.count_if(counting).alias("rows")), self._folders[-1].path)
+        return stored, seen.get["rows"]
 
     def discard_earlier(self) -> None:
         while len(self._folders) > 1:
@@ -36,27 +36,27 @@ def walk_to_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, at most one per node, up to a node that has none.
 
     Returns ``(node, root, hops)`` for each linked node, with nulls where the walk never ends. Each pass
-    doubles the distance covered, and finished walks take no part in later passes.
+    doubles the distance covered, and finished walks are never written again.
     """
-    passes = _Passes(links.sparkSession)
-    has_parent = links.selectExpr("node AS root", "true AS goes_on")
-    first_steps = join_skewed(links.selectExpr("node", "parent AS root"), has_parent, "root", "left").selectExpr(
-        "node", "root", "1L AS hops", "goes_on IS NULL AS ended"
+    passes, ended = _Passes(links.sparkSession), F.col("ended")
+    has_parent = links.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
+    first_steps = join_skewed(links, has_parent, "parent", "left").select(
+        "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("hops"), F.isnull("goes_on").alias("ended")
     )
-    walks, unfinished = passes.save(first_steps, "NOT ended")
-    finished = walks.where("ended")
+    walks, unfinished = passes.save(first_steps, ~ended)
+    finished = walks.where(ended)
     while unfinished:
-        going = walks.where("NOT ended")
+        going = walks.where(~ended)
         onward = finished.unionByName(going).toDF("root", "next_root", "more_hops", "ends")
-        doubled = join_skewed(going, onward, "root").selectExpr(
-            "node", "next_root AS root", "hops + more_hops AS hops", "ends AS ended"
+        doubled = join_skewed(going, onward, "root").select(
+            "node", "next_root", F.col("hops") + F.col("more_hops"), "ends"
         )
-        walks, still_unfinished = passes.save(doubled, "NOT ended")
+        walks, still_unfinished = passes.save(doubled.toDF(*walks.columns), ~ended)
         # The shortest unfinished walk that has an end always reaches it in the next pass.
         if still_unfinished == unfinished:
             break
-        finished, unfinished = finished.unionByName(walks.where("ended")), still_unfinished
-    endless = walks.where("NOT ended").select("node")
+        finished, unfinished = finished.unionByName(walks.where(ended)), still_unfinished
+    endless = walks.where(~ended).select("node")
     return finished.drop("ended").unionByName(endless, allowMissingColumns=True)
 
 
@@ -68,9 +68,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014); the number of links never grows along the way.
     """
     passes = _Passes(links.sparkSession)
-    links = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS leader")
+    links = links.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("leader")
+    )
     while True:
-        links, moved = passes.save(_link_lesser_neighbours(_link_greater_neighbours(links)), "moved")
+        links, moved = passes.save(_link_lesser_neighbours(_link_greater_neighbours(links)), F.col("moved"))
         passes.discard_earlier()
         links = links.drop("moved")
         if not moved:
@@ -79,18 +81,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _link_greater_neighbours(links: DataFrame) -> DataFrame:
     """Point each link at its leader's own least leader, if it has one."""
-    above = links.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("above"))
-    relinked = join_skewed(links, above, "leader", "left").selectExpr(
-        "node", "coalesce(above, leader) AS leader", "above IS NOT NULL AS moved"
+    above = links.groupBy("node").agg(F.min("leader")).toDF("leader", "above")
+    return (
+        join_skewed(links, above, "leader", "left")
+        .groupBy("node", F.coalesce("above", "leader").alias("leader"))
+        .agg(F.bool_or(F.isnotnull("above")).alias("moved"))
     )
-    return relinked.groupBy("node", "leader").agg(F.max("moved").alias("moved"))
 
 
 def _link_lesser_neighbours(links: DataFrame) -> DataFrame:
     """Leave each node only its least leader, and put its other leaders under that one."""
-    least = links.groupBy("node").agg(F.min("leader").alias("least"), F.max("moved").alias("any_moved"))
-    return join_skewed(links, least, "node", "left").selectExpr(
-        "IF(leader = least, node, leader) AS node",
-        "least AS leader",
-        "moved OR any_moved OR leader <> least AS moved",
+    least = links.groupBy("node").agg(F.min("leader").alias("least"), F.bool_or("moved").alias("any_moved"))
+    stays = F.col("leader") == F.col("least")
+    return join_skewed(links, least, "node", "left").select(
+        F.when(stays, F.col("node")).otherwise(F.col("leader")).alias("node"),
+        F.col("least").alias("leader"),
+        (F.col("moved") | F.col("any_moved") | ~stays).alias("moved"),
     )

@@ -1,33 +1,33 @@
-"""Numbering the versions of a key and giving each its period of validity."""
+"""Numbering the events of a key, and finding the one that follows each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialhouse.functions.times import clock_seconds
 
-def with_periods(versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Add ``version_no`` (from 1) and ``valid_to`` (the next version's time, null for the last).
 
-    ``versions`` has one row per non-null key and wall-clock time. It is read twice.
+def in_sequence(events: DataFrame, key: str, time: str) -> DataFrame:
+    """Add each event's ``place`` among those of its key, from 1, and ``next_time``, null for the last.
 
-    A window over the key alone would sort all versions of a stuck key in one task. Versions are
-    numbered within their hour instead, and the hours are stitched together from one row each.
+    ``events`` has one row per non-null key and wall-clock time. It is read twice.
+
+    A window over the key alone would sort all events of a hot key in one task. Events are numbered
+    within their minute instead, and the minutes are stitched together from one narrow row each.
     """
-    versions = versions.withColumn("_hour", F.expr(f"unix_date(to_date({time})) * 24 + hour({time})"))
-    across = f"(PARTITION BY {key} ORDER BY _hour)"
-    within = f"(PARTITION BY {key}, _hour ORDER BY {time})"
-    hours = (
-        versions.groupBy(key, "_hour")
-        .agg(F.count("*").alias("_versions"), F.min(time).alias("_opens"))
-        .selectExpr(
+    events = events.withColumn("_minute", F.floor(clock_seconds(time) / 60))
+    across, within = Window.partitionBy(key).orderBy("_minute"), Window.partitionBy(key, "_minute").orderBy(time)
+    minutes = (
+        events.groupBy(key, "_minute")
+        .agg(F.count("*").alias("_events"), F.min(time).alias("_opens"))
+        .select(
             key,
-            "_hour",
-            f"sum(_versions) OVER {across} - _versions AS _earlier",
-            f"lead(_opens) OVER {across} AS _next_opens",
+            "_minute",
+            (F.sum("_events").over(across) - F.col("_events")).alias("_earlier"),
+            F.lead("_opens").over(across).alias("_next_opens"),
         )
     )
-    numbered = versions.join(hours, [key, "_hour"]).selectExpr(
-        "*",
-        f"_earlier + row_number() OVER {within} AS version_no",
-        f"coalesce(lead({time}) OVER {within}, _next_opens) AS valid_to",
-    )
-    return numbered.drop("_hour", "_earlier", "_next_opens")
+    sequence = {
+        "place": F.col("_earlier") + F.row_number().over(within),
+        "next_time": F.coalesce(F.lead(time).over(within), "_next_opens"),
+    }
+    return events.join(minutes, [key, "_minute"]).withColumns(sequence).drop("_minute", "_earlier", "_next_opens")

@@ -10,7 +10,9 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_JOB_HAS)
 
 
-def join_skewed(rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which a hot key of ``rows`` is split over many tasks.
 
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle and the next

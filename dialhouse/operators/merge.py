@@ -1,8 +1,8 @@
 """The four ways in which a batch can meet stored rows.
 
 Every rule inserts incoming rows whose key is not stored and deletes nothing; they differ in which
-stored rows an incoming row replaces. Incoming keys must be unique. Stored keys may repeat: each
-repeat is judged on its own and stays a row of its own. Applying a batch twice equals applying it once.
+stored rows an incoming row replaces. Stored keys may repeat: each repeat is judged on its own and stays
+a row of its own. Applying a batch twice equals applying it once.
 """
 
 from dataclasses import dataclass
@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.operators.joins import join_skewed
+from dialhouse.operators.ranking import keep_greatest
 
 
 @dataclass(frozen=True)
 class MergeRule:
     """Rows meet on ``keys``: a business key that is never null, and any others, where null matches null.
 
-    ``replaces`` is a condition over the ``compared`` columns of a ``stored`` and an ``incoming`` row.
-    Without one, stored rows never change.
+    ``replaces`` is a condition on the ``version`` of a ``stored`` and an ``incoming`` row; without one,
+    stored rows never change. Conditions are standard SQL, so that Spark and an external warehouse apply
+    the very same rule. A batch has one row per key unless the rule expects ``several_versions``.
     """
 
     keys: tuple[str, ...]
     replaces: str | None = None
-    compared: tuple[str, ...] = ()
+    version: str | None = None
+    several_versions: bool = False
 
     @property
     def same_key(self) -> str:
@@ -31,36 +34,52 @@ class MergeRule:
         alike = (f"(stored.{key} IS NOT DISTINCT FROM incoming.{key})" for key in others)
         return " AND ".join([f"stored.{business_key} = incoming.{business_key}", *alike])
 
-    def _deciding_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.keys, *self.compared)
-
-    def _join(self, stored: DataFrame, incoming: DataFrame, how: str, where: str | None = None) -> DataFrame:
-        condition = F.expr(f"{self.same_key} AND ({where or self.replaces or 'false'})")
-        return join_skewed(stored.alias("stored"), incoming.alias("incoming"), condition, how)
-
-    def outdated(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The stored rows that the batch replaces."""
-        return self._join(stored, self._deciding_columns(incoming), "left_semi")
+    @property
+    def deciding_columns(self) -> tuple[str, ...]:
+        """All that has to be read of a row to decide what becomes of it."""
+        return (*self.keys, self.version) if self.version else self.keys
+
+    def incoming(self, batch: DataFrame) -> DataFrame:
+        """The batch with one row per key, as the other methods take it."""
+        return keep_greatest(batch, self.keys, [self.version]) if self.several_versions else batch
+
+    def verdicts(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The stored rows, with whether each is ``matched`` by an incoming row and ``replaced`` by it."""
+        arrivals = incoming.select(*self.deciding_columns).alias("incoming")
+        meetings = join_skewed(stored.alias("stored"), arrivals, F.expr(self.same_key), "left")
+        matched = F.isnotnull(f"incoming.{self.keys[0]}")
+        replaced = matched & F.expr(self.replaces or "false").eqNullSafe(True)
+        return meetings.select("stored.*", matched.alias("matched"), replaced.alias("replaced"))
 
     def updated(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """All stored rows, each outdated one exchanged for the incoming row."""
-        kept = self._join(stored, self._deciding_columns(incoming), "left_anti")
-        replacements = self._join(self._deciding_columns(stored), incoming, "inner").select("incoming.*")
-        return kept.unionByName(replacements)
+        """All stored rows, each outdated one exchanged for the incoming row.
+
+        Each join has only the deciding columns on one side, which is therefore often small enough to
+        be broadcast where whole rows would not be.
+        """
+        outdated = f"{self.same_key} AND ({self.replaces or 'false'})"
+        kept = _join(stored, incoming.select(*self.deciding_columns), outdated, "left_anti")
+        replacements = _join(stored.select(*self.deciding_columns), incoming, outdated, "inner")
+        return kept.unionByName(replacements.select("incoming.*"))
 
     def absent(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The incoming rows whose key is not stored.
 
         The stored keys are first narrowed to the batch's, so a small batch never shuffles a large table.
         """
-        known = self._join(stored.select(*self.keys), incoming.select(*self.keys), "left_semi", "true").distinct()
+        known = _join(stored.select(*self.keys), incoming.select(*self.keys), self.same_key, "left_semi").distinct()
         return incoming.alias("incoming").join(known.alias("stored"), F.expr(self.same_key), "left_anti")
 
-    def merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The whole table as the batch would leave it."""
+        incoming = self.incoming(batch)
         return self.updated(stored, incoming).unionByName(self.absent(stored, incoming))
 
 
+def _join(stored: DataFrame, incoming: DataFrame, condition: str, how: str) -> DataFrame:
+    return join_skewed(stored.alias("stored"), incoming.alias("incoming"), F.expr(condition), how)
+
+
 def insert_absent(key: str) -> MergeRule:
     """Add new keys and never touch a stored row."""
     return MergeRule((key,))
@@ -76,6 +95,7 @@ def upsert(key: str) -> MergeRule:
     return MergeRule((key,), "true")
 
 
-def newest_wins(key: str, version: str) -> MergeRule:
-    """Replace a stored row only if its version is null or strictly earlier than the incoming one."""
-    return MergeRule((key,), f"stored.{version} IS NULL OR stored.{version} < incoming.{version}", (version,))
+def newest_wins(key: str, version: str, *, several_versions: bool = False) -> MergeRule:
+    """Replace a stored row only if its version is null or strictly earlier than the newest incoming one."""
+    is_outdated = f"stored.{version} IS NULL OR stored.{version} < incoming.{version}"
+    return MergeRule((key,), is_outdated, version, several_versions)

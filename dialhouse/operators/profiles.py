@@ -1,0 +1,17 @@
+"""Counting many conditions in a single scan."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def count_per_label(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """``(label, rows)`` for each labelled condition that any row meets.
+
+    Every task keeps one counter per condition, so the rows are neither unpivoted nor shuffled.
+    """
+    labels = F.array(*map(F.lit, conditions)).cast("array<string>")
+    counts = F.array(*map(F.count_if, conditions.values())).cast("array<bigint>")
+    totals = rows.agg(F.map_from_arrays(labels, counts).alias("totals"))
+    return totals.select(F.explode("totals").alias("label", "rows")).where("rows > 0")

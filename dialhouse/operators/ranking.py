@@ -1,34 +1,45 @@
 """Choosing one whole row out of several that share a key."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.functions.json_text import compact_json
-from dialhouse.functions.text import identifier
+from dialhouse.quoting import identifier
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest ``ranking`` expressions, compared in turn; null is lowest."""
-    return keep_first(rows, keys, [f"{value} DESC NULLS LAST" for value in ranking])
+def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str]) -> DataFrame:
+    """Per key, the row with the greatest ``ranking`` values, compared in turn; null is lowest."""
+    return keep_first(rows, keys, [F.desc_nulls_last(value) for value in ranking])
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the first row under the given ``ORDER BY`` terms. Null is a key like any other.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Per key, the first row in the given order. Null is a key like any other.
 
     Spark plans this filter as a group limit on both sides of the shuffle. Each task therefore sends
     on one row per key, and a key that holds a third of the table costs no more than any other.
     """
-    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def filled_count(values: Iterable[str]) -> str:
+def filled_count(values: Iterable[Column | str]) -> Column:
     """How many of the values are not null."""
-    return " + ".join(f"cast({value} IS NOT NULL AS int)" for value in values)
+    return reduce(add, (F.isnotnull(value).cast("int") for value in values))
 
 
-def row_hash(columns: Iterable[str]) -> str:
-    """The SHA-256 of the columns as one compact JSON object: a tie-break that no retry can change."""
-    return f"sha2({compact_json(f'struct({", ".join(map(identifier, columns))})')}, 256)"
+def row_hash(columns: Iterable[str]) -> Column:
+    """The SHA-256 of the columns as one compact JSON object, which any other system can recompute."""
+    return F.sha2(compact_json(F.struct(*columns)), 256)
+
+
+def content_rank(rows: DataFrame) -> Column:
+    """A cheap last tie-break that depends on a row's content alone, so that no retry can change the winner."""
+
+    def hashable(name: str, sql_type: str) -> Column | str:
+        return compact_json(name) if "map<" in sql_type or "variant" in sql_type else name
+
+    return F.xxhash64(*(hashable(identifier(name), sql_type) for name, sql_type in rows.dtypes))

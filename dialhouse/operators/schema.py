@@ -1,12 +1,14 @@
 """Bringing a batch's columns in line with a fixed layout."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dialhouse.functions.text import identifier
+from dialhouse.quoting import identifier
 
 
 def lowercase_columns(rows: DataFrame) -> DataFrame:
@@ -24,16 +26,23 @@ def align(rows: DataFrame, schema: StructType) -> DataFrame:
     if list(present.items()) == [(field.name, field.dataType) for field in schema]:
         return rows
 
-    def column(field: StructField) -> str:
+    def column(field: StructField) -> Column | str:
         name = identifier(field.name)
         if present.get(field.name) == field.dataType:
             return name
-        return f"cast({name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
+        value = F.col(name) if field.name in present else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
 
-    return rows.selectExpr(*map(column, schema))
+    return rows.select(*map(column, schema))
 
 
 def text_columns(rows: DataFrame, except_for: Iterable[str] = ()) -> list[str]:
     """The names of the string columns, in the table's order."""
     skipped = set(except_for)
     return [f.name for f in rows.schema if isinstance(f.dataType, StringType) and f.name not in skipped]
+
+
+def union_labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables of one layout as one, with a first column that says which part a row is from."""
+    labelled = (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
+    return reduce(DataFrame.unionByName, labelled)

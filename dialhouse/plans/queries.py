@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.feeds import analytics, contacts, evaluations
+from dialhouse.operators.ranking import filled_count
 from dialhouse.plans.contact_load import backfill_contacts, load_and_verify, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
 from dialhouse.plans.traceability import write_traceable_batches
@@ -57,33 +58,34 @@ def _loaded_afresh(records: DataFrame, **options: bool) -> Table:
 def contacts_load_initial(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the flat contact table from the whole history, with one current row per contact."""
     target = _loaded_afresh(read_table(spark, sf_dir, "contact_records"), latest_only=True)
-    return target.read().selectExpr(*REBUILD_COLUMNS)
+    return target.read().select(*REBUILD_COLUMNS)
 
 
 def contacts_load_drifted_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same load on the archive, whose fields are missing, differently cased or differently typed."""
     target = _loaded_afresh(read_table(spark, sf_dir, "contact_archive"), latest_only=True)
-    return target.read().selectExpr(*ARCHIVE_COLUMNS)
+    return target.read().select(*ARCHIVE_COLUMNS)
 
 
 def contacts_stage_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run: the staging table with the best copy of every version, and how complete each is."""
-    staging = _loaded_afresh(read_table(spark, sf_dir, "contact_records"), staging_only=True).staging()
-    return staging.read().selectExpr(*contacts.SUMMARY_COLUMNS, f"{contacts.COMPLETENESS} AS completeness")
+    staging = _loaded_afresh(read_table(spark, sf_dir, "contact_records"), staging_only=True).staging
+    completeness = filled_count(contacts.HANDLING_COLUMNS).alias("completeness")
+    return staging.read().select(*contacts.SUMMARY_COLUMNS, completeness)
 
 
 def contacts_backfill_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contact table after the 48 hours of an outage have been loaded again."""
     target = copy_of_target(spark, sf_dir, contacts.TARGET)
     backfill_contacts(read_table(spark, sf_dir, "contact_records"), target, OUTAGE_START, 48, run_time=SNAPSHOT_TIME)
-    return target.read().selectExpr(*contacts.SUMMARY_COLUMNS)
+    return target.read().select(*contacts.SUMMARY_COLUMNS)
 
 
 def contacts_append_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contact table after every version that it lacked has been appended."""
     records, target = read_table(spark, sf_dir, "contact_records"), copy_of_target(spark, sf_dir, contacts.TARGET)
     load_contacts(records, target, initial_load=True, keep_versions=True, run_time=SNAPSHOT_TIME)
-    return target.read().selectExpr(*contacts.SUMMARY_COLUMNS)
+    return target.read().select(*contacts.SUMMARY_COLUMNS)
 
 
 def contacts_load_and_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ def evaluations_load_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The evaluation table after the evaluations that it lacked have been inserted."""
     target = copy_of_target(spark, sf_dir, evaluations.TARGET)
     records = read_table(spark, sf_dir, "evaluation_records")
-    load_evaluations(records, target, initial_load=True, insert_only=True, run_time=SNAPSHOT_TIME)
+    load_evaluations(records, target, initial_load=True, mode="insert-only", run_time=SNAPSHOT_TIME)
     return target.read()
 
 

@@ -1,71 +1,49 @@
-"""The course that every load takes: prepare a batch, put it in staging, merge it into the target."""
+"""The course that every load takes: find the new rows, prepare a batch, stage it and merge it."""
 
 import logging
-import time
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dialhouse.clock import timed
 from dialhouse.operators.merge import MergeRule
 from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.new_files import process_batches
 from dialhouse.sources.windows import PartitionWindow
-from dialhouse.streaming.new_files import process_batches
-from dialhouse.warehouse.table import Table
+from dialhouse.warehouse.target import Inspection, LoadReport, Target
 
 log = logging.getLogger(__name__)
 
 type Source = DataFrame | FeedFolder
 
 
-@dataclass
-class LoadReport:
-    """What a run did, over all its batches. ``seconds`` holds the time spent in each stage."""
-
-    source_rows: int = 0
-    missing_id_rows: int = 0
-    staged_rows: int = 0
-    wrote: bool = False
-    seconds: dict[str, float] = field(default_factory=lambda: defaultdict(float))
-
-    @property
-    def duplicates_removed(self) -> int:
-        return self.source_rows - self.missing_id_rows - self.staged_rows
-
-    @contextmanager
-    def timing(self, stage: str) -> Iterator[None]:
-        start = time.monotonic()
-        yield
-        self.seconds[stage] += time.monotonic() - start
-
-    def summary(self, detailed: bool = True) -> str:
-        stages = ", ".join(f"{stage} {seconds:.1f} s" for stage, seconds in self.seconds.items())
-        details = f" of {self.source_rows} read, {self.missing_id_rows} without id, {self.duplicates_removed} duplicates"
-        return f"{self.staged_rows} rows staged{details if detailed else ''} ({stages or 'nothing new'})"
+def switch(value: bool | str) -> bool:
+    """A job switch. Only true and false pass, so that a typo cannot start a full reload."""
+    word = str(value).strip().lower()
+    if word not in ("true", "false"):
+        raise ValueError(f"a switch must be true or false, not {value!r}")
+    return word == "true"
 
 
 @dataclass(frozen=True)
 class StagedLoad:
     """One way of loading one feed.
 
-    ``business_id`` gives the SQL for a source row's id, and ``prepare`` turns source rows into the rows
-    to stage. ``before_staging`` and ``before_merge`` may inspect the source rows and the staged rows,
-    and stop the run by raising. ``to_merge`` reduces the staged rows to one per key of ``rule``.
-    Without a rule, the run ends once staging is filled.
+    ``business_id`` gives a source row's id, and ``prepare`` turns source rows into the rows to stage.
+    ``before_staging`` sees the source rows and ``before_merge`` the staged ones. Without a ``rule``,
+    the run ends once staging is filled.
     """
 
-    target: Table
-    business_id: Callable[[DataFrame], str]
+    target: Target
+    business_id: Callable[[DataFrame], Column]
     prepare: Callable[[DataFrame], DataFrame]
     rule: MergeRule | None
-    before_staging: Callable[[DataFrame], None] | None = None
-    before_merge: Callable[[DataFrame], None] | None = None
-    to_merge: Callable[[DataFrame], DataFrame] | None = None
-    empties_staging: bool = False
+    before_staging: Inspection | None = None
+    before_merge: Inspection | None = None
+    empty_staging: bool = False
     detailed_metrics: bool = True
 
     def run(self, source: Source, window: PartitionWindow | None, *, reread: bool = False) -> LoadReport:
@@ -74,16 +52,12 @@ class StagedLoad:
         Of a folder, only the files that the target has not had yet are read, unless ``reread`` is set.
         """
         log.info("%s: reading %s", self.target.name, window or "all partitions")
-        if isinstance(source, FeedFolder):
-            if not reread:
-                return self.follow(source, window)
-            batch = source.read(window)
-        else:
-            batch = source.where(window.condition()) if window else source
-        report = LoadReport()
-        if batch is not None:
-            self._load_batch(batch, report)
-        return report
+        if not isinstance(source, FeedFolder):
+            return self.load_batch(source.where(window.condition()) if window else source)
+        if not reread:
+            return self.follow(source, window)
+        batch = source.read(window)
+        return LoadReport() if batch is None else self.load_batch(batch)
 
     def follow(
         self,
@@ -93,46 +67,38 @@ class StagedLoad:
         files_per_batch: int | None = None,
         every: timedelta | None = None,
     ) -> LoadReport:
-        """Load the folder's new files. They count as processed only once their merge is published."""
-        report = LoadReport()
+        """Load the folder's new files. They count as processed only once their merge is committed."""
+        total = LoadReport()
+
+        def handle(batch: DataFrame, _: int) -> None:
+            nonlocal total
+            total += self.load_batch(batch)
+
         stream = source.stream(window, files_per_batch, retry_every=every)
         if stream is not None:
-            self.target.refresh()
-            progress = self.target.progress_folder(source.path)
-            process_batches(stream, progress, lambda batch, _: self._load_batch(batch, report), every=every)
-        return report
-
-    def _load_batch(self, batch: DataFrame, report: LoadReport) -> None:
-        business_id = self.business_id(batch)
-        with report.timing("read"):
-            usable = not batch.where(f"{business_id} IS NOT NULL").isEmpty()
-        if usable:
-            self._stage_and_merge(batch, business_id, report)
-        else:
+            process_batches(stream, self.target.progress_folder(source.path), handle, every=every)
+        return total
+
+    def load_batch(self, batch: DataFrame) -> LoadReport:
+        """Load some source rows. If none of them has an id, no table is touched."""
+        seconds, has_id = {}, F.isnotnull(self.business_id(batch))
+        with timed(seconds, "read"):
+            unusable = batch.where(has_id).isEmpty()
+        if unusable:
             rows = batch.count()
-            report.source_rows += rows
-            report.missing_id_rows += rows
+            report = LoadReport(source_rows=rows, missing_id_rows=rows, seconds=seconds)
+        else:
+            report = LoadReport(seconds=seconds) + self._stage_and_merge(batch, has_id)
         log.info("%s: %s", self.target.name, report.summary(self.detailed_metrics))
+        return report
 
-    def _stage_and_merge(self, batch: DataFrame, business_id: str, report: LoadReport) -> None:
+    def _stage_and_merge(self, batch: DataFrame, has_id: Column) -> LoadReport:
         if self.before_staging:
             self.before_staging(batch)
-        self.target.refresh()
-        staging, seen = self.target.staging(), Observation()
-        with report.timing("stage"):
-            # The counts ride along with the write, and so cost no pass of their own.
-            counted = batch.observe(seen, F.expr("count(*) AS total"), F.expr(f"count({business_id}) AS usable"))
-            report.staged_rows += staging.replace(self.prepare(counted))
-        report.source_rows += seen.get["total"]
-        report.missing_id_rows += seen.get["total"] - seen.get["usable"]
-        report.wrote = True
-        if self.rule is None:
-            return
-
-        staged = staging.read()
-        if self.before_merge:
-            self.before_merge(staged)
-        with report.timing("merge"):
-            self.target.merge(self.to_merge(staged) if self.to_merge else staged, self.rule)
-        if self.empties_staging:
-            staging.empty()
+        # The counts ride along with the write, and so cost no pass of their own.
+        seen = Observation()
+        counted = batch.observe(seen, F.count("*").alias("source_rows"), F.count_if(~has_id).alias("missing_id_rows"))
+        loaded = self.target.load(
+            self.prepare(counted), self.rule, before_merge=self.before_merge, empty_staging=self.empty_staging
+        )
+        return LoadReport(**seen.get) + loaded

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
+from dialhouse.functions.logic import total
+from dialhouse.functions.times import wall_clock
 from dialhouse.session import materialize, scratch_folder
+from dialhouse.storage import escape_glob
 
 FEATURES = ("queue_name", "channel", "initiation_method", "hour_of_day", "part_of_day", "on_weekend")
 
@@ -22,16 +25,17 @@ _PRIOR_STRENGTH = 4.0
 def queued_contacts(contact_records: DataFrame) -> DataFrame:
     """The current contacts that entered a queue, with the model's features and whether no agent answered."""
     known_on_arrival = ("initiation_timestamp", "queue_name", "channel", "initiation_method")
+    hour = F.hour("initiation_timestamp")
     return (
         contacts.current(contact_records, *known_on_arrival, "agent_arn")
-        .where("queue_name IS NOT NULL AND initiation_timestamp IS NOT NULL")
-        .selectExpr(
+        .dropna(subset=["queue_name", "initiation_timestamp"])
+        .select(
             contacts.ID,
             *known_on_arrival,
-            "string(hour(initiation_timestamp)) AS hour_of_day",
-            "string(hour(initiation_timestamp) div 3) AS part_of_day",
-            "weekday(initiation_timestamp) >= 5 AS on_weekend",
-            "agent_arn IS NULL AS abandoned",
+            hour.cast("string").alias("hour_of_day"),
+            F.floor(hour / 3).cast("string").alias("part_of_day"),
+            (F.weekday("initiation_timestamp") >= 5).alias("on_weekend"),
+            F.isnull("agent_arn").alias("abandoned"),
         )
     )
 
@@ -43,15 +47,15 @@ def predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
     on the number of such combinations and not on the number of contacts.
     """
     folder = scratch_folder(training.sparkSession, "training")
-    training.groupBy(*FEATURES, F.expr("double(abandoned) AS label")).count().write.parquet(folder)
+    training.groupBy(*FEATURES, F.col("abandoned").cast("double").alias("label")).count().write.parquet(folder)
     # A fitted model takes its session along to the executors, and one that has run a load cannot be sent.
-    combinations = training.sparkSession.newSession().read.parquet(folder)
-    total, abandoned = combinations.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
-    if abandoned in (0, total):
-        return unseen.withColumn("probability", F.lit((abandoned + 1) / (total + 2)))
+    combinations = training.sparkSession.newSession().read.parquet(escape_glob(folder))
+    queued, abandoned = combinations.agg(total("count"), total("count", where=F.col("label") == 1)).first()
+    if abandoned in (0, queued):
+        return unseen.withColumn("probability", F.lit((abandoned + 1) / (queued + 2)))
 
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_MODEL_SIZE)
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / total, standardization=False)
+    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / queued, standardization=False)
     scored = learner.fit(hasher.transform(combinations)).transform(hasher.transform(unseen))
     # The last digits depend on the order in which tasks report, so they are dropped.
     return scored.select(*unseen.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
@@ -60,6 +64,5 @@ def predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
 def score_recent(contact_records: DataFrame, local_cutoff: datetime) -> DataFrame:
     """Learn from the contacts begun before a local wall-clock time, and score those begun since."""
     queued = materialize(queued_contacts(contact_records))
-    earlier = f"initiation_timestamp < TIMESTAMP_NTZ'{local_cutoff:%Y-%m-%d %H:%M:%S}'"
-    scored = predict(queued.where(earlier), queued.where(f"NOT ({earlier})"))
-    return scored.select(contacts.ID, "abandoned", "probability")
+    earlier = F.col("initiation_timestamp") < wall_clock(local_cutoff)
+    return predict(queued.where(earlier), queued.where(~earlier)).select(contacts.ID, "abandoned", "probability")

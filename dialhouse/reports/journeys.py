@@ -1,12 +1,14 @@
 """What happened to a contact over time, and how contacts hang together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
 from dialhouse.feeds.contacts import ID, UPDATED
 from dialhouse.operators.graph import connected_groups, walk_to_roots
-from dialhouse.operators.history import with_periods
+from dialhouse.operators.history import in_sequence
 from dialhouse.operators.joins import join_skewed
 from dialhouse.session import materialize
 
@@ -14,16 +16,17 @@ LINK_COLUMNS = ("initial_contact_id", "previous_contact_id", "next_contact_id",
 TRACKED_COLUMNS = ("agent_username", "queue_name", "recording_status")
 
 
-def version_history(contact_records: DataFrame, tracked: tuple[str, ...] = TRACKED_COLUMNS) -> DataFrame:
+def version_history(contact_records: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """Each contact's dated versions, numbered, with their periods of validity and number of deliveries."""
     versions = (
         contacts.ranked_copies(contact_records, *tracked)
-        .where(f"{UPDATED} IS NOT NULL")
         .groupBy(ID, F.col(UPDATED).alias("valid_from"))
-        .agg(F.expr("count(*) AS copies"), F.expr(f"max_by(struct({', '.join(tracked)}), copy_rank) AS best"))
+        .agg(F.count("*").alias("copies"), F.max_by(F.struct(*tracked), "copy_rank").alias("best"))
     )
-    return with_periods(materialize(versions), ID, "valid_from").select(
-        ID, "version_no", "valid_from", "valid_to", "copies", "best.*"
+    return (
+        in_sequence(materialize(versions).where(F.isnotnull("valid_from")), ID, "valid_from")
+        .withColumnsRenamed({"place": "version_no", "next_time": "valid_to"})
+        .select(ID, "version_no", "valid_from", "valid_to", "copies", "best.*")
     )
 
 
@@ -31,32 +34,32 @@ def transfer_chains(contact_records: DataFrame) -> DataFrame:
     """Each contact traced back through its transfers to the one that began the chain.
 
     A chain is ``complete`` if that contact names no earlier one, ``cut`` if it names an unknown one, and
-    ``circular`` if the way back never ends.
+    ``circular`` if the way back never ends. Only transferred contacts take part in the walk.
     """
     current = materialize(contacts.current(contact_records, "previous_contact_id"))
-    transfers = current.where("previous_contact_id IS NOT NULL").toDF("node", "parent")
-    links = join_skewed(transfers, current.selectExpr(f"{ID} AS parent"), "parent", "left_semi")
-    status = "IF(previous_contact_id IS NULL, 'complete', 'cut')"
-    roots = current.selectExpr(f"{ID} AS root", f"{status} AS root_status")
+    transfers = current.toDF("node", "parent").where(F.isnotnull("parent"))
+    links = join_skewed(transfers, current.select(F.col(ID).alias("parent")), "parent", "left_semi")
+    as_root = F.when(F.isnull("previous_contact_id"), "complete").otherwise("cut")
+    roots = current.select(F.col(ID).alias("root"), as_root.alias("root_status"))
     walks = join_skewed(walk_to_roots(links), roots, "root", "left")
-    return current.join(walks, F.expr(f"{ID} = node"), "left").selectExpr(
+    is_root = F.isnull("node")
+    return current.join(walks, F.col(ID) == F.col("node"), "left").select(
         ID,
-        f"IF(node IS NULL, {ID}, root) AS root_contact_id",
-        "IF(node IS NULL, 0, hops) AS hops",
-        f"IF(node IS NULL, {status}, coalesce(root_status, 'circular')) AS chain_status",
+        F.when(is_root, F.col(ID)).otherwise(F.col("root")).alias("root_contact_id"),
+        F.when(is_root, 0).otherwise(F.col("hops")).alias("hops"),
+        F.when(is_root, as_root).otherwise(F.coalesce("root_status", F.lit("circular"))).alias("chain_status"),
     )
 
 
 def case_groups(contact_records: DataFrame) -> DataFrame:
     """Each contact's customer case: all contacts that any chain of links joins, named by the least id."""
     current = materialize(contacts.current(contact_records, *LINK_COLUMNS))
-    named = f"array_except(array({', '.join(LINK_COLUMNS)}), array({ID}, NULL))"
-    mentions = current.selectExpr(f"{ID} AS node", f"explode({named}) AS other")
-    followers = connected_groups(join_skewed(mentions, current.selectExpr(f"{ID} AS other"), "other", "left_semi"))
-    members = current.join(followers, F.expr(f"{ID} = node"), "left").selectExpr(
-        ID, f"coalesce(leader, {ID}) AS group_id"
-    )
-    sizes = followers.groupBy(F.col("leader").alias("group_id")).agg(F.expr("count(*) AS followers"))
-    return join_skewed(members, sizes, "group_id", "left").selectExpr(
-        ID, "group_id", "1 + coalesce(followers, 0) AS group_size"
+    others = F.array_except(F.array(*LINK_COLUMNS), F.array(ID, F.lit(None)))
+    mentions = current.select(F.col(ID).alias("node"), F.explode(others).alias("other"))
+    links = join_skewed(mentions, current.select(F.col(ID).alias("other")), "other", "left_semi")
+    followers = connected_groups(links).toDF(ID, "group_id")
+    groups = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    linked = join_skewed(followers, groups, "group_id").unionByName(groups.withColumn(ID, F.col("group_id")))
+    return current.join(linked, ID, "left").select(
+        ID, F.coalesce("group_id", ID).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

@@ -1,9 +1,10 @@
-"""How well contacts went, by the evaluators' scores and by the sentiment of the conversations."""
+"""How well contacts went, by the evaluators' scores and by what the conversations were like."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
+from dialhouse.feeds.evaluations import SCORE, SUBMITTED
 from dialhouse.functions.json_text import json_objects
 from dialhouse.functions.text import cleaned
 from dialhouse.operators.joins import join_skewed
@@ -16,16 +17,16 @@ def scorecard(contact_records: DataFrame, evaluation_records: DataFrame) -> Data
     """Each agent's handled contacts beside their evaluations, also for agents who have only one of the two."""
     handled = (
         contacts.current(contact_records, "agent_arn", "agent_interaction_duration")
-        .groupBy(F.expr("substring_index(agent_arn, '/', -1) AS agent_id"))
-        .agg(F.expr("count(*) AS contacts"), F.expr("avg(agent_interaction_duration) AS mean_talk_seconds"))
+        .groupBy(F.substring_index("agent_arn", "/", -1).alias("agent_id"))
+        .agg(F.count("*").alias("contacts"), F.avg("agent_interaction_duration").alias("mean_talk_seconds"))
     )
     assessed = (
-        evaluations.current(evaluation_records)
-        .groupBy(F.expr(f"{cleaned('agent_id')} AS agent_id"))
+        evaluations.current(evaluation_records, "agent_id", SCORE, SUBMITTED)
+        .groupBy(cleaned("agent_id").alias("agent_id"))
         .agg(
-            F.expr("count(*) AS evaluations"),
-            F.expr(f"avg({evaluations.SCORE}) AS mean_score"),
-            F.expr(f"max({evaluations.SUBMITTED}) AS last_submitted"),
+            F.count("*").alias("evaluations"),
+            F.avg(SCORE).alias("mean_score"),
+            F.max(SUBMITTED).alias("last_submitted"),
         )
     )
     return handled.join(assessed, "agent_id", "full").where("agent_id <> ''").fillna(0, ["contacts", "evaluations"])
@@ -33,40 +34,44 @@ def scorecard(contact_records: DataFrame, evaluation_records: DataFrame) -> Data
 
 def answer_distribution(evaluation_records: DataFrame) -> DataFrame:
     """How the answers to each question of each evaluation form are distributed."""
-    answers = evaluations.current(evaluation_records).selectExpr(
-        f"{cleaned('evaluation_definition_id')} AS form_id", f"explode({json_objects('questions', _QUESTION)}) AS item"
-    )
+    question = ["form_id", "question_id"]
     counts = (
-        answers.where("item IS NOT NULL")
-        .groupBy(
-            "form_id",
-            F.expr(f"{cleaned('item.questionRefId')} AS question_id"),
-            F.expr(f"{cleaned('item.answer.value')} AS answer_value"),
-        )
-        .agg(F.expr("count(*) AS answer_count"))
+        _form_items(evaluation_records, "questions", _QUESTION)
+        .withColumns({"question_id": cleaned("item.questionRefId"), "answer_value": cleaned("item.answer.value")})
+        .groupBy(*question, "answer_value")
+        .agg(F.count("*").alias("answer_count"))
     )
     # A join, not a window: a free-text question has about as many different answers as there are evaluations.
-    totals = counts.groupBy("form_id", "question_id").agg(F.expr("sum(answer_count) AS answers"))
-    same_question = F.expr("counts.form_id <=> totals.form_id AND counts.question_id <=> totals.question_id")
-    return join_skewed(counts.alias("counts"), totals.alias("totals"), same_question, "left").selectExpr(
-        "counts.*", "answer_count / answers AS answer_share"
+    totals = counts.groupBy(*question).agg(F.sum("answer_count").alias("answers"))
+    same_question = [F.equal_null(f"counts.{key}", f"totals.{key}") for key in question]
+    return join_skewed(counts.alias("counts"), totals.alias("totals"), same_question, "left").select(
+        "counts.*", (F.col("answer_count") / F.col("answers")).alias("answer_share")
     )
 
 
 def sentiment_by_queue(analytics_records: DataFrame, contact_records: DataFrame) -> DataFrame:
     """Per queue and speaker, how many transcript turns were negative or positive. No text is passed on."""
-    transcripts = analytics.current(analytics_records).selectExpr(
-        analytics.ID, f"{json_objects('transcript', _TURN)} AS turns"
-    )
+    sentiment = F.col("turn.Sentiment")
     return (
-        transcripts.join(contacts.current(contact_records, "queue_name"), contacts.ID, "left")
-        .selectExpr(contacts.ID, "queue_name", "explode_outer(turns) AS turn")
-        .where("turn IS NOT NULL")
-        .groupBy("queue_name", F.expr(f"{cleaned('turn.ParticipantId')} AS speaker"))
+        analytics.current(analytics_records, json_objects("transcript", _TURN).alias("turns"))
+        .join(contacts.current(contact_records, "queue_name"), contacts.ID, "left")
+        .select(contacts.ID, "queue_name", F.explode("turns").alias("turn"))
+        .where(F.isnotnull("turn"))
+        .groupBy("queue_name", cleaned("turn.ParticipantId").alias("speaker"))
         .agg(
-            F.expr(f"count(DISTINCT {contacts.ID}) AS conversations"),
-            F.expr("count(*) AS turns"),
-            F.expr("count_if(turn.Sentiment = 'NEGATIVE') AS negative_turns"),
-            F.expr("count_if(turn.Sentiment = 'POSITIVE') AS positive_turns"),
+            F.count_distinct(contacts.ID).alias("conversations"),
+            F.count("*").alias("turns"),
+            F.count_if(sentiment == "NEGATIVE").alias("negative_turns"),
+            F.count_if(sentiment == "POSITIVE").alias("positive_turns"),
         )
     )
+
+
+def _form_items(evaluation_records: DataFrame, column: str, item_type: str) -> DataFrame:
+    """``form_id`` and each object ``item`` in a JSON list column of the current evaluations."""
+    return (
+        evaluations.current(evaluation_records, "evaluation_definition_id", column)
+        .withColumn("form_id", cleaned("evaluation_definition_id"))
+        .select("form_id", F.explode(json_objects(column, item_type)).alias("item"))
+        .where(F.isnotnull("item"))
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
 from dialhouse.feeds.contacts import ID
-from dialhouse.functions.json_text import is_json_object, json_at
+from dialhouse.functions.json_text import json_value
+from dialhouse.functions.logic import total
 from dialhouse.functions.text import cleaned, real_number
 
 
@@ -15,15 +16,15 @@ def queue_days(contact_records: DataFrame) -> DataFrame:
     needed = ("initiation_timestamp", "queue_name", "queue_duration", "agent_arn", "agent_interaction_duration")
     return (
         contacts.current(contact_records, *needed)
-        .where("queue_name IS NOT NULL AND initiation_timestamp IS NOT NULL")
-        .groupBy(F.expr("to_date(initiation_timestamp) AS local_date"), "queue_name")
+        .dropna(subset=["queue_name", "initiation_timestamp"])
+        .groupBy(F.to_date("initiation_timestamp").alias("local_date"), "queue_name")
         .agg(
-            F.expr("count(*) AS contacts"),
-            F.expr("count(agent_arn) AS answered"),
-            F.expr("count_if(agent_arn IS NULL) AS abandoned"),
-            F.expr("avg(queue_duration) AS mean_wait_seconds"),
-            F.expr("max(queue_duration) AS max_wait_seconds"),
-            F.expr("avg(agent_interaction_duration) AS mean_talk_seconds"),
+            F.count("*").alias("contacts"),
+            F.count("agent_arn").alias("answered"),
+            F.count_if(F.isnull("agent_arn")).alias("abandoned"),
+            F.avg("queue_duration").alias("mean_wait_seconds"),
+            F.max("queue_duration").alias("max_wait_seconds"),
+            F.avg("agent_interaction_duration").alias("mean_talk_seconds"),
         )
     )
 
@@ -33,50 +34,41 @@ def hierarchy_totals(contact_records: DataFrame) -> DataFrame:
 
     Contacts are totalled per agent first, so only those totals are repeated for the five depths.
     """
-    current = contacts.current(contact_records, "agent_arn", "agent_interaction_duration", *LEVEL_COLUMNS.values())
     per_agent = (
-        current.where("agent_arn IS NOT NULL")
+        contacts.current(contact_records, "agent_arn", "agent_interaction_duration", *LEVEL_COLUMNS.values())
+        .where(F.isnotnull("agent_arn"))
         .groupBy("agent_arn", *LEVEL_COLUMNS.values())
-        .agg(F.expr("count(*) AS contacts"), F.expr("sum(agent_interaction_duration) AS talk_seconds"))
+        .agg(F.count("*").alias("contacts"), F.sum("agent_interaction_duration").alias("talk_seconds"))
+    )
+    down_to_depth = (
+        F.when(F.col("depth") >= level, F.col(name)).alias(f"level_{level}") for level, name in LEVEL_COLUMNS.items()
     )
-    names = (F.expr(f"IF(depth >= {level}, {name}, NULL) AS level_{level}") for level, name in LEVEL_COLUMNS.items())
     return (
-        per_agent.selectExpr("*", f"explode(sequence(1, {len(LEVEL_COLUMNS)})) AS depth")
-        .groupBy("depth", *names)
+        per_agent.withColumn("depth", F.explode(F.lit(list(LEVEL_COLUMNS))))
+        .groupBy("depth", *down_to_depth)
         .agg(
-            F.expr("sum(contacts) AS contacts"),
-            F.expr("count(DISTINCT agent_arn) AS agents"),
-            F.expr("coalesce(sum(talk_seconds), 0) AS talk_seconds"),
+            total("contacts").alias("contacts"),
+            F.count_distinct("agent_arn").alias("agents"),
+            total("talk_seconds").alias("talk_seconds"),
         )
     )
 
 
 def overview(contact_records: DataFrame, evaluation_records: DataFrame, analytics_records: DataFrame) -> DataFrame:
     """One row per contact: how it was handled, how it was scored and what its analysis found."""
-    handling = ("channel", "queue_name", "agent_username", "initiation_timestamp")
     scores = (
-        evaluations.current(evaluation_records)
-        .groupBy(F.expr(f"{cleaned(ID)} AS {ID}"))
-        .agg(F.expr("count(*) AS evaluations"), F.expr(f"avg({evaluations.SCORE}) AS mean_score"))
+        evaluations.current(evaluation_records, ID, evaluations.SCORE)
+        .groupBy(cleaned(ID).alias(ID))
+        .agg(F.count("*").alias("evaluation_count"), F.avg(evaluations.SCORE).alias("mean_score"))
     )
-    sentiment = json_at("conversationcharacteristics", "Sentiment", "OverallSentiment", "CUSTOMER")
-    findings = analytics.current(analytics_records).selectExpr(
-        ID,
-        "true AS analysed",
-        "jobstatus",
-        f"IF({is_json_object('conversationcharacteristics')}, {sentiment}, NULL) AS sentiment",
+    sentiment = json_value("conversationcharacteristics", "Sentiment", "OverallSentiment", "CUSTOMER")
+    findings = analytics.current(
+        analytics_records, F.lit(True).alias("has_analysis"), "jobstatus", sentiment.alias("customer_sentiment")
     )
     return (
-        contacts.current(contact_records, *handling)
+        contacts.current(contact_records, "channel", "queue_name", "agent_username", "initiation_timestamp")
         .join(scores, ID, "left")
         .join(findings, ID, "left")
-        .selectExpr(
-            ID,
-            *handling,
-            "coalesce(evaluations, 0) AS evaluation_count",
-            "mean_score",
-            "coalesce(analysed, false) AS has_analysis",
-            "jobstatus",
-            f"{real_number('sentiment')} AS customer_sentiment",
-        )
+        .fillna({"evaluation_count": 0, "has_analysis": False})
+        .withColumn("customer_sentiment", real_number("customer_sentiment"))
     )

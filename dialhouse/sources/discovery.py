@@ -10,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from dialhouse.functions.text import identifier, literal
-from dialhouse.sources.folders import combined_schema, every_partition, with_text_keys
+from dialhouse.quoting import identifier, literal
+from dialhouse.sources.folders import combined_schema, every_partition, table_folder, with_text_keys
 from dialhouse.sources.windows import DAY_KEYS
 from dialhouse.storage import Storage, escape_glob
 
@@ -38,9 +38,10 @@ def discover_partitions(spark: SparkSession, folder: str, table: str, keys: Sequ
     Folders that are not partitions, such as ``temporary``, are ignored at every level.
     """
     storage = Storage(spark, folder)
-    folder = storage.qualified(folder)
-    name = ".".join(map(identifier, table.split(".")))
+    folder, name = storage.qualified(folder), ".".join(map(identifier, table.split(".")))
     exists = spark.catalog.tableExists(name)
+    if exists and table_folder(spark, name) != folder:
+        raise ValueError(f"{table} is not a table over {folder}")
     present = {_key_values(path): path for path in storage.find(folder, every_partition(keys))}
     listed = spark.sql(f"SHOW PARTITIONS {name}").collect() if exists else []
     registered = {_key_values(row["partition"]) for row in listed}
@@ -48,20 +49,16 @@ def discover_partitions(spark: SparkSession, folder: str, table: str, keys: Sequ
     new_folders = [escape_glob(f"{folder}/{present[partition]}") for partition in added]
 
     changes = []
-    if exists and added:
+    if exists:
         changes = _schema_changes(spark, spark.table(name).drop(*keys).schema, new_folders)
-    elif not exists:
-        schema = combined_schema(spark, new_folders) if added else None
-        if schema is None:
-            return Discovery([], [], [])
+    elif schema := combined_schema(spark, new_folders):
         spark.sql(
             f"CREATE TABLE {name} ({with_text_keys(schema, keys).toDDL()}) USING parquet"
             f" PARTITIONED BY ({', '.join(keys)}) LOCATION {literal(folder)}"
         )
-    for some in batched(added, _PARTITIONS_PER_STATEMENT):
-        specs = (", ".join(f"{key} = {literal(value)}" for key, value in zip(keys, values)) for values in some)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION ({spec})' for spec in specs)}")
-    spark.catalog.refreshTable(name)
+    else:
+        return Discovery([], [], [])
+    _add_partitions(spark, name, keys, added)
 
     log.info("%s: %d new partitions", table, len(added))
     for change in changes:
@@ -75,6 +72,15 @@ def _key_values(partition_path: str) -> tuple[str, ...]:
     return tuple(unquote(step.partition("=")[2]) for step in partition_path.split("/"))
 
 
+def _add_partitions(spark: SparkSession, table: str, keys: Sequence[str], partitions: list[tuple[str, ...]]) -> None:
+    def clause(values: tuple[str, ...]) -> str:
+        return "PARTITION (" + ", ".join(f"{key} = {literal(value)}" for key, value in zip(keys, values)) + ")"
+
+    for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(map(clause, some)))
+    spark.catalog.refreshTable(table)
+
+
 def _schema_changes(spark: SparkSession, registered: StructType, folders: Sequence[str]) -> list[str]:
     try:
         delivered = combined_schema(spark, folders)

@@ -1,5 +1,6 @@
 """Parquet folders that a feed keeps adding files to."""
 
+import hashlib
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,11 +8,12 @@ from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dialhouse.sources.windows import HOUR_KEYS, PartitionWindow
-from dialhouse.storage import Storage, WorkFolder, escape_glob
+from dialhouse.storage import Storage, escape_glob
 
 # By default a file stream skips files dated a week before the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
@@ -20,7 +22,7 @@ NEVER_TOO_OLD = "36500d"
 def combined_schema(spark: SparkSession, folders: Sequence[str]) -> StructType | None:
     """The union of the schemas of the files that lie directly in the folders; None without files."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(*folders).schema
+        return spark.read.option("mergeSchema", True).parquet(*folders).schema if folders else None
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -38,6 +40,20 @@ def every_partition(keys: Sequence[str]) -> str:
     return "/".join(f"{key}=*" for key in keys)
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The absolute path of the folder that holds a catalog table's files."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+    locations = [row["data_type"] for row in details if row["col_name"] == "Location"]
+    if not locations:
+        raise ValueError(f"{table} is not a table over a folder")
+    return Storage(spark, locations[-1]).qualified(locations[-1])
+
+
+def folder_digest(spark: SparkSession, folder: str) -> str:
+    """A short name for a folder, the same however its path is spelled."""
+    return hashlib.sha256(Storage(spark, folder).qualified(folder).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class FeedFolder:
     """A folder of Parquet files, flat or under ``year=/month=/day=[/hour=]`` partitions.
@@ -53,9 +69,7 @@ class FeedFolder:
     @classmethod
     def of_table(cls, spark: SparkSession, table: str) -> "FeedFolder":
         """The files of a catalog table, read with the table's columns."""
-        details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
-        location = details.where("col_name = 'Location'").collect()[-1]["data_type"]
-        return cls(spark, location, spark.table(table).schema)
+        return cls(spark, table_folder(spark, table), spark.table(table).schema)
 
     def read(self, window: PartitionWindow | None = None) -> DataFrame | None:
         """The rows of the window, or of all partitions; None if there is no file to read."""
@@ -76,35 +90,45 @@ class FeedFolder:
         return rows
 
     def _load(self, reader: DataFrameReader | DataStreamReader, window: PartitionWindow | None) -> DataFrame | None:
-        """Only the window's folders are listed, so a run costs the same however long the history is."""
+        """Only the window's folders are listed, so a run costs the same however long the history is.
+
+        The window chooses files and never filters rows: a batch that is replayed after a stop must keep
+        all its rows, even if the window has moved on since.
+        """
         storage, root = Storage(self.spark, self.path), escape_glob(self.path)
         keys = self._partition_keys(storage)
-        pattern = (window.glob() if window else every_partition(keys)) if keys else "[!_.]*"
+        pattern = every_partition(keys) or "[!_.]*"
+        if window and keys == window.keys:
+            pattern = window.glob()
         found = storage.find(self.path, pattern)
         folders = [f"{root}/{escape_glob(partition)}" for partition in found] if keys else [root]
         schema = found and (self.schema or combined_schema(self.spark, folders))
         if not schema:
             return None
+        if window and keys != window.keys:
+            raise ValueError(f"{self.path} must be partitioned by {', '.join(window.keys)} to be read in part")
 
         reader = reader.schema(with_text_keys(schema, keys))
         if keys:
-            directly_in_partition = f"_metadata.file_path RLIKE '/{keys[-1]}=[^/]*/[^/]*$'"
+            directly_in_partition = F.col("_metadata.file_path").rlike(f"/{keys[-1]}=[^/]*/[^/]*$")
             rows = reader.option("basePath", self.path).parquet(f"{root}/{pattern}").where(directly_in_partition)
         else:
             rows = reader.parquet(root)
         if "source_file" not in map(str.lower, schema.names):
-            rows = rows.selectExpr("*", "_metadata.file_path AS source_file")
-        return rows.where(window.condition()) if window else rows
+            rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
+        return rows
 
     def _partition_keys(self, storage: Storage) -> tuple[str, ...]:
-        """The keys that the folders are named by, read off the newest branch of the tree."""
-        folder = self.path
-        for depth, key in enumerate(HOUR_KEYS):
-            branches = storage.find(folder, f"{key}=*")
+        """The keys that the folders are named by, read off the first branch of the tree that holds a file."""
+
+        def depth_of_files(folder: str, depth: int) -> int | None:
+            branches = storage.find(folder, f"{HOUR_KEYS[depth]}=*") if depth < len(HOUR_KEYS) else []
             if not branches:
-                return HOUR_KEYS[:depth]
-            folder = f"{folder}/{branches[-1]}"
-        return HOUR_KEYS
+                return depth if storage.find(folder, "[!_.]*") else None
+            depths = (depth_of_files(f"{folder}/{branch}", depth + 1) for branch in branches)
+            return next(filter(None, depths), None)
+
+        return HOUR_KEYS[: depth_of_files(self.path, 0) or 0]
 
 
 def append_once(rows: DataFrame, folder: str, receipt: str, partition_by: Sequence[str] = ()) -> None:
@@ -117,7 +141,7 @@ def append_once(rows: DataFrame, folder: str, receipt: str, partition_by: Sequen
     storage, receipts = Storage(spark, folder), Storage(spark, receipt)
     draft = None
     if not receipts.exists(receipt):
-        draft = WorkFolder(storage, f"{folder}/_pending")
+        draft = storage.work_folder(f"{folder}/_pending")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(draft.path)
         receipts.write_new(receipt, draft.name)

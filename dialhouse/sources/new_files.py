@@ -1,11 +1,13 @@
 """Handing each file of a stream to a batch job once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from dialhouse.session import session_settings
+
 
 def process_batches(
     stream: DataFrame,
@@ -14,12 +16,14 @@ def process_batches(
     *,
     every: timedelta | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``handle(batch, number)`` on everything that is new since the progress saved in ``progress``.
 
     Returns once it has caught up or, given ``every``, keeps looking at that interval until stopped.
     A batch counts as done only when ``handle`` has returned. After a stop it is handed over again with
-    the same files and number, so ``handle`` must be safe to repeat.
+    the same files and number, so ``handle`` must be safe to repeat. ``settings`` are SQL settings for
+    this stream alone.
     """
     failures: list[Exception] = []
 
@@ -32,7 +36,8 @@ def process_batches(
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_keep_failure)
-    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
         query.awaitTermination()
     except StreamingQueryException:

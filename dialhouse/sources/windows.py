@@ -4,13 +4,24 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, tzinfo
 from itertools import groupby
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dialhouse.clock import in_utc
+from dialhouse.functions.times import instant
 
 DAY_KEYS = ("year", "month", "day")
 HOUR_KEYS = (*DAY_KEYS, "hour")
 
-# SQL for a row's day partition as YYYY-MM-DD text.
-PARTITION_DAY = "concat(year, '-', month, '-', day)"
+
+def partition_day() -> Column:
+    """A row's day partition as YYYY-MM-DD text, real date or not."""
+    return F.concat("year", F.lit("-"), "month", F.lit("-"), "day")
+
+
+def partition_hour() -> Column:
+    """The instant at which a row's hour partition begins; null if its keys spell no real hour."""
+    return instant(F.concat(partition_day(), F.lit("T"), "hour", F.lit(":00:00Z")))
 
 
 @dataclass(frozen=True)
@@ -20,7 +31,7 @@ class PartitionWindow:
     keys: tuple[str, ...]
     partitions: tuple[tuple[str, ...], ...]
 
-    def condition(self) -> str:
+    def condition(self) -> Column:
         """A filter on the keys that prunes partitions, with one term per day or month however long it is."""
         *outer_keys, inner_key = self.keys
         terms = []
@@ -28,7 +39,7 @@ class PartitionWindow:
             equal = [f"{key} = '{value}'" for key, value in zip(outer_keys, outer)]
             inner = ", ".join(f"'{partition[-1]}'" for partition in members)
             terms.append(f"({' AND '.join(equal)} AND {inner_key} IN ({inner}))")
-        return " OR ".join(terms)
+        return F.expr(" OR ".join(terms))
 
     def glob(self, *, named: bool = True) -> str:
         """A pattern for the folders, ``year=2026/month=08/...`` or, if not ``named``, ``2026/08/...``."""

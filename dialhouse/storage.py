@@ -1,7 +1,12 @@
-"""The few file operations the jobs need, on any file system that Spark itself can reach."""
+"""The few file operations the jobs need, on any file system that Spark itself can reach.
+
+PySpark has no file API of its own, so this is the one module that calls into the JVM directly.
+"""
 
 import posixpath
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,6 +17,15 @@ def escape_glob(text: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
 
 
+@dataclass(frozen=True)
+class WorkFolder:
+    """A folder that this run has named afresh: the only kind of path that the library ever removes."""
+
+    name: str
+    path: str
+    discard: Callable[[], object]
+
+
 class Storage:
     """The Hadoop file system that holds ``folder``, opened with the session's credentials."""
 
@@ -33,6 +47,12 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def work_folder(self, parent: str) -> WorkFolder:
+        """A new name below ``parent``, for files that may have to be discarded again."""
+        name = uuid4().hex
+        path = f"{parent}/{name}"
+        return WorkFolder(name, path, discard=lambda: self._files.delete(self._path(path), True))
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob pattern, relative to ``folder``."""
         folder = self.qualified(folder).rstrip("/")
@@ -69,15 +89,3 @@ class Storage:
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._path(source), target):
             raise OSError(f"could not move {source} to {destination}")
-
-
-class WorkFolder:
-    """A freshly named folder under ``parent``: the only kind of path this library ever removes."""
-
-    def __init__(self, storage: Storage, parent: str):
-        self._storage = storage
-        self.name = uuid4().hex
-        self.path = f"{parent}/{self.name}"
-
-    def discard(self) -> None:
-        self._storage._files.delete(self._storage._path(self.path), True)

@@ -10,14 +10,14 @@ from datetime import timedelta
 from dialhouse.feeds import analytics, evaluations
 from dialhouse.operators.merge import insert_absent, upsert
 from dialhouse.plans.contact_load import contact_load
-from dialhouse.plans.staged_load import LoadReport, StagedLoad
+from dialhouse.plans.staged_load import StagedLoad
 from dialhouse.sources.folders import FeedFolder
-from dialhouse.warehouse.table import Table
+from dialhouse.warehouse.target import LoadReport, Target
 
 
 def stream_contacts(
     source: FeedFolder,
-    target: Table,
+    target: Target,
     *,
     keep_versions: bool = False,
     files_per_batch: int | None = None,
@@ -28,13 +28,13 @@ def stream_contacts(
     return load.follow(source, files_per_batch=files_per_batch, every=every)
 
 
-def stream_evaluations(source: FeedFolder, target: Table, *, every: timedelta | None = None) -> LoadReport:
+def stream_evaluations(source: FeedFolder, target: Target, *, every: timedelta | None = None) -> LoadReport:
     """Upsert arriving days. A batch of several days gives what loading them one by one would."""
     load = StagedLoad(target, evaluations.business_id, evaluations.last_delivered, upsert(evaluations.ID))
     return load.follow(source, every=every)
 
 
-def stream_analytics(source: FeedFolder, target: Table, *, every: timedelta | None = None) -> LoadReport:
+def stream_analytics(source: FeedFolder, target: Target, *, every: timedelta | None = None) -> LoadReport:
     """Insert each contact's first analysis. A batch of several days gives what loading them in turn would."""
     load = StagedLoad(target, analytics.business_id, analytics.first_delivered, insert_absent(analytics.ID))
     return load.follow(source, every=every)

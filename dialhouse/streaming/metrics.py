@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
-from dialhouse.operators.fields import Field
-from dialhouse.session import session_settings
 from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.new_files import process_batches
 from dialhouse.sources.windows import HOUR_KEYS
-from dialhouse.streaming.new_files import process_batches
-from dialhouse.warehouse.table import Table, TableLayout, Warehouse
+from dialhouse.warehouse.layout import TableLayout
+from dialhouse.warehouse.table import Table, Warehouse
 
 HOURLY_METRICS = TableLayout(
     "contact_hourly_metrics",
-    "year string, month string, day string, hour string, row_count bigint, missing_id_count bigint,"
-    " missing_time_count bigint, latest_update timestamp_ltz",
+    {
+        **dict.fromkeys(HOUR_KEYS, "string"),
+        **dict.fromkeys(("row_count", "missing_id_count", "missing_time_count"), "bigint"),
+        "latest_update": "timestamp_ltz",
+    },
 )
 
 # The state is one small row per hour, whatever the volume, and every state partition costs files per batch.
@@ -25,13 +27,12 @@ _STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
 def hourly_metrics(records: DataFrame) -> DataFrame:
     """Per hour of arrival: rows, rows without an id or a readable update time, and the latest update."""
-    updated = Field.row(records.schema).child("LastUpdateTimestamp").as_instant(date_alone=True)
-    readings = records.selectExpr(*HOUR_KEYS, f"{contacts.business_id(records)} AS id", f"{updated} AS updated")
+    readings = records.withColumns({"_id": contacts.business_id(records), "_updated": contacts.update_instant(records)})
     return readings.groupBy(*HOUR_KEYS).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(id IS NULL) AS missing_id_count"),
-        F.expr("count_if(updated IS NULL) AS missing_time_count"),
-        F.expr("max(updated) AS latest_update"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("_id")).alias("missing_id_count"),
+        F.count_if(F.isnull("_updated")).alias("missing_time_count"),
+        F.max("_updated").alias("latest_update"),
     )
 
 
@@ -52,12 +53,12 @@ def stream_hourly_metrics(
         table.create(HOURLY_METRICS)
     records = source.stream(files_per_batch=files_per_batch, retry_every=every)
     if records is not None:
-        with session_settings(source.spark, _STATE_PARTITIONS):
-            process_batches(
-                hourly_metrics(records),
-                table.progress_folder(source.path),
-                lambda counts, _: table.replace(counts),
-                every=every,
-                output_mode="complete",
-            )
+        process_batches(
+            hourly_metrics(records),
+            table.progress_folder(source.path),
+            lambda counts, _: table.replace(counts),
+            every=every,
+            output_mode="complete",
+            settings=_STATE_PARTITIONS,
+        )
     return table

@@ -1,10 +1,13 @@
 """The checks that a contact table must pass before it is signed off."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
+from dialhouse.functions.logic import any_of, total
 from dialhouse.functions.text import is_blank
+from dialhouse.operators.schema import union_labelled
 from dialhouse.validation.catalog import schema_differences
 from dialhouse.validation.reconcile import row_agreement
 from dialhouse.warehouse.setup import catalog_columns
@@ -13,18 +16,17 @@ from dialhouse.warehouse.table import Table
 
 def acceptance_counts(records: DataFrame, target: Table) -> DataFrame:
     """The ``faults`` that each ``check_name`` finds in the target as it stands now, given its source."""
-    stored = target.read()
+    stored, in_source, target_rows = target.read(), F.col("in_source"), F.col("target_rows")
     expected = contacts.latest_updates(contacts.flatten(records, [contacts.ID, contacts.UPDATED]))
-    agreement = row_agreement(expected, stored).selectExpr(
-        "count_if(target_rows > 1) AS duplicate_contacts",
-        "count_if(target_rows = 0) AS missing_contacts",
-        "count_if(NOT in_source) AS extra_contacts",
-        "coalesce(sum(IF(in_source, target_rows - matching_rows, 0)), 0) AS timestamp_mismatches",
-    )
-    layout = schema_differences(catalog_columns(target, target.staging()), [target.name])
-    blank_levels = stored.where(" OR ".join(map(is_blank, LEVEL_COLUMNS.values())))
-    return (
-        agreement.unpivot([], agreement.columns, "check_name", "faults")
-        .union(layout.selectExpr("'schema_differences'", "count(*)"))
-        .union(blank_levels.selectExpr("'blank_levels'", "count(*)"))
+    agreement = row_agreement(expected, stored).agg(
+        F.count_if(target_rows > 1).alias("duplicate_contacts"),
+        F.count_if(target_rows == 0).alias("missing_contacts"),
+        F.count_if(~in_source).alias("extra_contacts"),
+        total(target_rows - F.col("matching_rows"), where=in_source).alias("timestamp_mismatches"),
     )
+    faulty_rows = {
+        "schema_differences": schema_differences(catalog_columns(target, target.staging), [target.name]),
+        "blank_levels": stored.where(any_of(map(is_blank, LEVEL_COLUMNS.values()))),
+    }
+    counts = {name: rows.agg(F.count("*").alias("faults")) for name, rows in faulty_rows.items()}
+    return agreement.unpivot([], agreement.columns, "check_name", "faults").union(union_labelled("check_name", counts))

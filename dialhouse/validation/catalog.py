@@ -6,10 +6,11 @@ and ``data_type``. ``warehouse.setup.catalog_columns`` gives one for this librar
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.warehouse.table import STAGING_SUFFIX
+from dialhouse.functions.logic import any_of
+from dialhouse.warehouse.layout import STAGING_SUFFIX
 
 # How SQL warehouses begin the names of their text types.
 TEXT_TYPE_PREFIXES = ("character", "varchar", "text")
@@ -24,33 +25,33 @@ def schema_differences(catalog: DataFrame, targets: Sequence[str]) -> DataFrame:
 
     Bulk loads match columns by position, so the same columns in another order are a difference too.
     """
-    is_staging = f"endswith(table_name, '{STAGING_SUFFIX}')"
-    sides = _of_targets(catalog, targets).selectExpr(
-        "environment",
-        f"regexp_replace(table_name, '{STAGING_SUFFIX}$', '') AS table_name",
-        "ordinal_position",
-        f"IF({is_staging}, NULL, column_name) AS target_column",
-        f"IF({is_staging}, column_name, NULL) AS staging_column",
-        f"IF({is_staging}, NULL, data_type) AS target_type",
-        f"IF({is_staging}, data_type, NULL) AS staging_type",
-    )
-    position, values = sides.columns[:3], sides.columns[3:]
-    paired = sides.groupBy(*position).agg(*(F.expr(f"max({value}) AS {value}") for value in values))
-    return paired.where(
-        "coalesce(target_column, '') <> coalesce(staging_column, '')"
-        " OR coalesce(target_type, '') <> coalesce(staging_type, '')"
+    in_staging = F.col("table_name").endswith(STAGING_SUFFIX)
+    target_name = F.regexp_replace("table_name", f"{STAGING_SUFFIX}$", "").alias("table_name")
+
+    def differ(aspect: str) -> Column:
+        return F.coalesce(f"target_{aspect}", F.lit("")) != F.coalesce(f"staging_{aspect}", F.lit(""))
+
+    return (
+        _of_targets(catalog, targets)
+        .groupBy("environment", target_name, "ordinal_position")
+        .agg(
+            F.max(F.when(~in_staging, F.col("column_name"))).alias("target_column"),
+            F.max(F.when(in_staging, F.col("column_name"))).alias("staging_column"),
+            F.max(F.when(~in_staging, F.col("data_type"))).alias("target_type"),
+            F.max(F.when(in_staging, F.col("data_type"))).alias("staging_type"),
+        )
+        .where(differ("column") | differ("type"))
     )
 
 
 def text_column_lists(catalog: DataFrame) -> DataFrame:
     """Each table's text columns, counted and listed in order."""
-    is_text = " OR ".join(f"startswith(data_type, '{prefix}')" for prefix in TEXT_TYPE_PREFIXES)
     return (
-        catalog.where(is_text)
+        catalog.where(any_of(F.col("data_type").startswith(prefix) for prefix in TEXT_TYPE_PREFIXES))
         .groupBy("environment", "table_name")
         .agg(
-            F.expr("count(*) AS text_column_count"),
-            F.expr("listagg(column_name, ', ') WITHIN GROUP (ORDER BY ordinal_position) AS column_list"),
+            F.count("*").alias("text_column_count"),
+            F.expr("listagg(column_name, ', ') WITHIN GROUP (ORDER BY ordinal_position)").alias("column_list"),
         )
     )
 

@@ -7,64 +7,66 @@ from pyspark.sql import functions as F
 
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
 from dialhouse.feeds.contacts import ID, SUMMARY_COLUMNS, UPDATED, with_levels
-from dialhouse.functions.text import identifier, is_blank, literal
+from dialhouse.functions.logic import any_of
+from dialhouse.functions.text import is_blank
+from dialhouse.operators.profiles import count_per_label
 from dialhouse.operators.schema import text_columns
+from dialhouse.quoting import identifier
 
 
 def load_coverage(contacts: DataFrame) -> DataFrame:
     """One row on what the contact table covers, and whether it holds each contact once."""
-    return contacts.selectExpr(
-        "count(*) AS total_rows",
-        f"count(DISTINCT {ID}) AS distinct_contacts",
-        "min(initiation_timestamp) AS earliest_contact",
-        "max(initiation_timestamp) AS latest_contact",
-        f"max({UPDATED}) AS latest_update",
-        "max(etl_loaded_timestamp) AS latest_etl_load",
-    ).selectExpr("*", "total_rows = distinct_contacts AS one_row_per_contact")
+    return contacts.agg(
+        F.count("*").alias("total_rows"),
+        F.count_distinct(ID).alias("distinct_contacts"),
+        F.min("initiation_timestamp").alias("earliest_contact"),
+        F.max("initiation_timestamp").alias("latest_contact"),
+        F.max(UPDATED).alias("latest_update"),
+        F.max("etl_loaded_timestamp").alias("latest_etl_load"),
+    ).withColumn("one_row_per_contact", F.col("total_rows") == F.col("distinct_contacts"))
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of a business key that are on more than one row."""
-    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.expr("count(*) AS record_count"))
+    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("record_count"))
     return counts.where("record_count > 1")
 
 
 def blank_strings(rows: DataFrame, except_for: Iterable[str] = ()) -> DataFrame:
     """The text columns that hold blanks where nulls belong, with counts, from one scan for all of them."""
-    counts = ", ".join(
-        f"{literal(column)}, count_if({is_blank(identifier(column))})" for column in text_columns(rows, except_for)
-    )
-    totals = rows.agg(F.expr(f"cast(map({counts}) AS map<string, bigint>) AS blanks"))
-    return totals.selectExpr("explode(blanks) AS (column_name, empty_value_count)").where("empty_value_count > 0")
+    blanks = {column: is_blank(identifier(column)) for column in text_columns(rows, except_for)}
+    return count_per_label(rows, blanks).toDF("column_name", "empty_value_count")
 
 
 def hierarchy_population(contacts: DataFrame) -> DataFrame:
     """One row on how many contacts have a hierarchy, each of its levels, and a blank for a level."""
-    return contacts.selectExpr(
-        "count(*) AS total_rows",
-        "count_if(agent_hierarchy_groups <> 'null') AS hierarchy_json_count",
-        *(f"count({column}) AS level_{level}_count" for level, column in LEVEL_COLUMNS.items()),
-        *(f"count_if({is_blank(column)}) AS level_{level}_empty" for level, column in LEVEL_COLUMNS.items()),
+    return contacts.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("agent_hierarchy_groups") != "null").alias("hierarchy_json_count"),
+        *(F.count(column).alias(f"level_{level}_count") for level, column in LEVEL_COLUMNS.items()),
+        *(F.count_if(is_blank(column)).alias(f"level_{level}_empty") for level, column in LEVEL_COLUMNS.items()),
     )
 
 
 def hierarchy_mismatches(contacts: DataFrame) -> DataFrame:
     """The rows whose level columns disagree with the hierarchy JSON stored beside them."""
     expected = {level: f"expected_level_{level}" for level in LEVEL_COLUMNS}
-    both = with_levels(contacts.where("agent_hierarchy_groups IS NOT NULL"), expected)
-    pairs = ", ".join(f"{expected[level]}, {column} AS actual_level_{level}" for level, column in LEVEL_COLUMNS.items())
-    agree = " AND ".join(f"{expected[level]} <=> {column}" for level, column in LEVEL_COLUMNS.items())
+    actual = {column: f"actual_level_{level}" for level, column in LEVEL_COLUMNS.items()}
+    stored = contacts.select(ID, "agent_hierarchy_groups", *actual).where(F.isnotnull("agent_hierarchy_groups"))
+    pairs = list(zip(expected.values(), actual.values()))
+    disagree = any_of(~F.equal_null(*pair) for pair in pairs)
     # A filter would be pushed below the parse and repeat it for every level; a generator is not.
-    return both.selectExpr(ID, f"inline(IF({agree}, NULL, array(struct({pairs}))))")
+    only_if_different = F.inline(F.when(disagree, F.array(F.struct(*(name for pair in pairs for name in pair)))))
+    return with_levels(stored, expected).withColumnsRenamed(actual).select(ID, only_if_different)
 
 
 def contacts_with_hierarchy(contacts: DataFrame) -> DataFrame:
     """The rows that have any level filled, beside the JSON the levels came from."""
-    any_level = " OR ".join(f"{column} IS NOT NULL" for column in LEVEL_COLUMNS.values())
-    return contacts.where(any_level).select(ID, *LEVEL_COLUMNS.values(), "agent_hierarchy_groups")
+    levels = LEVEL_COLUMNS.values()
+    return contacts.where(any_of(map(F.isnotnull, levels))).select(ID, *levels, "agent_hierarchy_groups")
 
 
 def newest_loaded(contacts: DataFrame, size: int = 100) -> DataFrame:
     """The most recently loaded rows, to confirm at a glance that agent and queue fields arrive."""
-    newest_first = F.col("etl_loaded_timestamp").desc_nulls_last()
+    newest_first = F.desc_nulls_last("etl_loaded_timestamp")
     return contacts.select(*SUMMARY_COLUMNS).orderBy(newest_first, *SUMMARY_COLUMNS).limit(size)

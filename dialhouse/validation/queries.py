@@ -1,11 +1,10 @@
 """The warehouse checks, run on a snapshot."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.feeds.contact_columns import JSON_COLUMNS
+from dialhouse.operators.schema import union_labelled
 from dialhouse.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables
 from dialhouse.validation import catalog, content, reconcile
 
@@ -39,11 +38,10 @@ def check_load_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The business keys that occur more than once in any of the three targets."""
-    per_table = (
-        content.duplicate_keys(read_table(spark, sf_dir, name), key).selectExpr(f"'{name}' AS table_name", "*")
-        for name, key in _BUSINESS_KEYS.items()
-    )
-    return reduce(DataFrame.union, per_table)
+    per_table = {
+        name: content.duplicate_keys(read_table(spark, sf_dir, name), key) for name, key in _BUSINESS_KEYS.items()
+    }
+    return union_labelled("table_name", per_table)
 
 
 def blank_string_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,67 +9,44 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.clock import in_utc
+from dialhouse.clock import LOCAL_OFFSET, in_utc
 from dialhouse.feeds.contacts import ID, UPDATED, latest_updates
-from dialhouse.functions.times import LOCAL_SHIFT
+from dialhouse.functions.logic import total
+from dialhouse.functions.times import wall_clock
 from dialhouse.operators.joins import join_skewed
 from dialhouse.operators.ranking import keep_first
 
 
-def _stacked(expected: DataFrame, target: DataFrame) -> DataFrame:
-    """Both sides as one table. Grouping it, unlike a join, shrinks a hot contact before any shuffle."""
-    return (
-        expected.selectExpr(ID, f"{UPDATED} AS updated", "true AS is_expected")
-        .union(target.selectExpr(ID, UPDATED, "false"))
-        .where(f"{ID} IS NOT NULL")
-    )
-
-
-def _in_local_time(history: DataFrame) -> DataFrame:
-    return history.selectExpr(ID, f"{UPDATED} + {LOCAL_SHIFT} AS {UPDATED}")
-
-
-def _latest_times(history: DataFrame, target: DataFrame) -> DataFrame:
-    return (
-        _stacked(_in_local_time(history), target)
-        .groupBy(ID)
-        .agg(
-            F.expr("bool_or(is_expected) AS in_source"),
-            F.expr("max(updated) FILTER (WHERE is_expected) AS expected_timestamp"),
-            F.expr("max(updated) FILTER (WHERE NOT is_expected) AS actual_timestamp"),
-            F.expr("count_if(NOT is_expected) AS target_rows"),
-        )
-    )
-
-
 def row_agreement(expected: DataFrame, target: DataFrame) -> DataFrame:
     """Per contact, how its stored rows compare with the one update time that ``expected`` has for it.
 
     Of its ``target_rows``, ``matching_rows`` have that time (null matching null) and ``untimed_rows``
     have none. ``in_source`` and ``expects_time`` say whether it is expected at all, and with a time.
     """
+    is_expected, has_time = F.col("is_expected"), F.isnotnull(UPDATED)
     per_time = (
         _stacked(expected, target)
-        .groupBy(ID, "updated")
-        .agg(F.expr("bool_or(is_expected) AS is_expected"), F.expr("count_if(NOT is_expected) AS stored"))
+        .groupBy(ID, UPDATED)
+        .agg(F.bool_or(is_expected).alias("is_expected"), F.count_if(~is_expected).alias("stored"))
     )
     return per_time.groupBy(ID).agg(
-        F.expr("bool_or(is_expected) AS in_source"),
-        F.expr("bool_or(is_expected AND updated IS NOT NULL) AS expects_time"),
-        F.expr("sum(stored) AS target_rows"),
-        F.expr("sum(IF(is_expected, stored, 0)) AS matching_rows"),
-        F.expr("sum(IF(updated IS NULL, stored, 0)) AS untimed_rows"),
+        F.bool_or(is_expected).alias("in_source"),
+        F.bool_or(is_expected & has_time).alias("expects_time"),
+        total("stored").alias("target_rows"),
+        total("stored", where=is_expected).alias("matching_rows"),
+        total("stored", where=~has_time).alias("untimed_rows"),
     )
 
 
 def latest_status(history: DataFrame, target: DataFrame) -> DataFrame:
     """How many of the contacts on both sides are duplicated, up to date or on the wrong version."""
-    status = """CASE
-        WHEN target_rows > 1 THEN 'DUPLICATE'
-        WHEN actual_timestamp = expected_timestamp THEN 'LATEST MATCHES'
-        ELSE 'TIMESTAMP MISMATCH' END AS validation_status"""
+    status = (
+        F.when(F.col("target_rows") > 1, "DUPLICATE")
+        .when(F.col("actual_timestamp") == F.col("expected_timestamp"), "LATEST MATCHES")
+        .otherwise("TIMESTAMP MISMATCH")
+    )
     on_both_sides = _latest_times(history, target).where("in_source AND target_rows > 0")
-    return on_both_sides.selectExpr(status).groupBy("validation_status").agg(F.expr("count(*) AS contact_count"))
+    return on_both_sides.groupBy(status.alias("validation_status")).agg(F.count("*").alias("contact_count"))
 
 
 def full_reconciliation(history: DataFrame, target: DataFrame) -> DataFrame:
@@ -77,31 +54,32 @@ def full_reconciliation(history: DataFrame, target: DataFrame) -> DataFrame:
 
     A time that is null on either side passes as matching here; ``differences`` is stricter.
     """
-    mismatching = "IF(expects_time, target_rows - matching_rows - untimed_rows, 0)"
-    totals = row_agreement(latest_updates(_in_local_time(history)), target).selectExpr(
-        "count_if(target_rows = 0) AS MISSING_FROM_FLATTENED",
-        "sum(IF(in_source, 0, target_rows)) AS EXTRA_IN_FLATTENED",
-        f"sum({mismatching}) AS TIMESTAMP_MISMATCH",
-        f"sum(IF(in_source, target_rows - {mismatching}, 0)) AS LATEST_MATCHES",
+    in_source, target_rows = F.col("in_source"), F.col("target_rows")
+    other_time = target_rows - F.col("matching_rows") - F.col("untimed_rows")
+    mismatching = F.when(F.col("expects_time"), other_time).otherwise(0)
+    totals = row_agreement(latest_updates(_in_local_time(history)), target).agg(
+        F.count_if(target_rows == 0).alias("MISSING_FROM_FLATTENED"),
+        total(target_rows, where=~in_source).alias("EXTRA_IN_FLATTENED"),
+        total(mismatching).alias("TIMESTAMP_MISMATCH"),
+        total(target_rows - mismatching, where=in_source).alias("LATEST_MATCHES"),
     )
     return totals.unpivot([], totals.columns, "validation_status", "contact_count").where("contact_count > 0")
 
 
 def differences(history: DataFrame, target: DataFrame) -> DataFrame:
     """The contacts that need repair, each with the first kind of fault that applies."""
-    fault = f"""CASE
-        WHEN target_rows = 0 THEN 'MISSING'
-        WHEN NOT in_source THEN 'EXTRA'
-        WHEN target_rows > 1 THEN 'DUPLICATE'
-        WHEN (actual_timestamp IS NULL) <> (expected_timestamp IS NULL) THEN 'NULL_TIME'
-        WHEN actual_timestamp + {LOCAL_SHIFT} = expected_timestamp THEN 'NOT_SHIFTED'
-        WHEN actual_timestamp < expected_timestamp THEN 'STALE'
-        WHEN actual_timestamp > expected_timestamp THEN 'AHEAD' END AS fault"""
-    return (
-        _latest_times(history, target)
-        .selectExpr(ID, fault, "expected_timestamp", "actual_timestamp", "target_rows")
-        .where("fault IS NOT NULL")
+    expected, actual, target_rows = F.col("expected_timestamp"), F.col("actual_timestamp"), F.col("target_rows")
+    fault = (
+        F.when(target_rows == 0, "MISSING")
+        .when(~F.col("in_source"), "EXTRA")
+        .when(target_rows > 1, "DUPLICATE")
+        .when(actual.isNull() != expected.isNull(), "NULL_TIME")
+        .when(actual + LOCAL_OFFSET == expected, "NOT_SHIFTED")
+        .when(actual < expected, "STALE")
+        .when(actual > expected, "AHEAD")
     )
+    faults = _latest_times(history, target).select(ID, fault.alias("fault"), expected, actual, target_rows)
+    return faults.where(F.isnotnull("fault"))
 
 
 def local_shift_pairs(history: DataFrame, target: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -109,17 +87,15 @@ def local_shift_pairs(history: DataFrame, target: DataFrame, run_time: datetime
 
     As in a SQL warehouse's descending sort, a history row without an update time counts as the latest.
     """
-    since = (in_utc(run_time) - timedelta(days=1)).replace(tzinfo=None)
-    recent = history.where(f"{ID} IS NOT NULL AND initiation_timestamp >= TIMESTAMP_NTZ'{since}'")
-    starts = keep_first(recent, [ID], [f"{UPDATED} DESC NULLS FIRST", "initiation_timestamp DESC"]).selectExpr(
-        ID, "initiation_timestamp AS source_utc", f"initiation_timestamp + {LOCAL_SHIFT} AS expected_local"
-    )
-    stored = target.selectExpr(ID, "initiation_timestamp AS flattened_timestamp")
-    return join_skewed(stored, starts, ID).selectExpr(
-        *starts.columns,
-        "flattened_timestamp",
-        "IF(flattened_timestamp = expected_local, 'MATCH', 'MISMATCH') AS validation_status",
+    begun = F.col("initiation_timestamp")
+    recent = history.where(F.isnotnull(ID) & (begun >= wall_clock(in_utc(run_time) - timedelta(days=1))))
+    starts = keep_first(recent, [ID], [F.desc_nulls_first(UPDATED), begun.desc()]).select(
+        ID, begun.alias("source_utc"), (begun + LOCAL_OFFSET).alias("expected_local")
     )
+    stored = target.select(ID, begun.alias("flattened_timestamp"))
+    status = F.when(F.col("flattened_timestamp") == F.col("expected_local"), "MATCH").otherwise("MISMATCH")
+    pairs = join_skewed(stored, starts, ID)
+    return pairs.select(*starts.columns, "flattened_timestamp", status.alias("validation_status"))
 
 
 def newest_local_shifts(pairs: DataFrame, size: int = 100) -> DataFrame:
@@ -127,4 +103,31 @@ def newest_local_shifts(pairs: DataFrame, size: int = 100) -> DataFrame:
 
 
 def local_shift_summary(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("validation_status").agg(F.expr("count(*) AS record_count"))
+    return pairs.groupBy("validation_status").agg(F.count("*").alias("record_count"))
+
+
+def _stacked(expected: DataFrame, target: DataFrame) -> DataFrame:
+    """Both sides as one table. Grouping it, unlike a join, shrinks a hot contact before any shuffle."""
+    return (
+        expected.select(ID, UPDATED, F.lit(True).alias("is_expected"))
+        .union(target.select(ID, UPDATED, F.lit(False)))
+        .where(F.isnotnull(ID))
+    )
+
+
+def _in_local_time(history: DataFrame) -> DataFrame:
+    return history.select(ID, (F.col(UPDATED) + LOCAL_OFFSET).alias(UPDATED))
+
+
+def _latest_times(history: DataFrame, target: DataFrame) -> DataFrame:
+    is_expected = F.col("is_expected")
+    return (
+        _stacked(_in_local_time(history), target)
+        .groupBy(ID)
+        .agg(
+            F.bool_or(is_expected).alias("in_source"),
+            F.max(F.when(is_expected, F.col(UPDATED))).alias("expected_timestamp"),
+            F.max(F.when(~is_expected, F.col(UPDATED))).alias("actual_timestamp"),
+            F.count_if(~is_expected).alias("target_rows"),
+        )
+    )

@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dialhouse.feeds import contacts
 from dialhouse.feeds.contact_columns import JSON_COLUMNS, LEVEL_COLUMNS
+from dialhouse.feeds.contacts import HANDLING_COLUMNS, ID, UPDATED, with_levels
 from dialhouse.functions.text import cleaned
-from dialhouse.operators.ranking import keep_greatest
+from dialhouse.operators.ranking import content_rank, filled_count, keep_greatest
 from dialhouse.operators.schema import text_columns
 from dialhouse.validation.catalog import schema_differences
 from dialhouse.warehouse.setup import catalog_columns
@@ -18,31 +19,26 @@ log = logging.getLogger(__name__)
 SMALL_FILE_BYTES = 16 << 20
 
 
-def add_hierarchy_columns(target: Table) -> None:
-    """Add the five level columns to a contact table and its staging table, and fill them from the stored JSON."""
-    staging = target.staging()
-    for table in (target, staging):
-        table.add_columns(", ".join(f"{name} string" for name in LEVEL_COLUMNS.values()))
-    difference = schema_differences(catalog_columns(target, staging), [target.name]).first()
+def add_hierarchy_columns(target: Table) -> int:
+    """Add the five level columns to a contact table and its staging table, and fill them from the stored JSON.
+
+    Returns the number of rows filled.
+    """
+    for table in (target, target.staging):
+        table.add_columns(dict.fromkeys(LEVEL_COLUMNS.values(), "string"))
+    difference = schema_differences(catalog_columns(target, target.staging), [target.name]).first()
     if difference:
         raise ValueError(f"{target.name} and its staging table differ after the change: {difference.asDict()}")
-    filled = target.replace(contacts.with_levels(target.read()))
+    filled = target.replace(with_levels(target.read()))
     log.info("%s: filled the hierarchy columns of %d rows", target.name, filled)
+    return filled
 
 
 def repaired_contacts(stored: DataFrame) -> DataFrame:
     """A flat contact table with its text cleaned and each contact reduced to its newest, most complete row."""
-    texts = set(text_columns(stored, except_for=JSON_COLUMNS))
-    tidy = stored.selectExpr(*(f"{cleaned(name)} AS {name}" if name in texts else name for name in stored.columns))
-    ranking = [
-        contacts.UPDATED,
-        contacts.COMPLETENESS,
-        "source_file",
-        "etl_loaded_timestamp",
-        *contacts.HANDLING_COLUMNS,
-        f"xxhash64({', '.join(stored.columns)})",
-    ]
-    return keep_greatest(tidy.where(f"{contacts.ID} IS NOT NULL"), [contacts.ID], ranking)
+    tidy = stored.withColumns({name: cleaned(name) for name in text_columns(stored, except_for=JSON_COLUMNS)})
+    ranking = [UPDATED, filled_count(HANDLING_COLUMNS), "source_file", "etl_loaded_timestamp", *HANDLING_COLUMNS]
+    return keep_greatest(tidy.where(F.isnotnull(ID)), [ID], [*ranking, content_rank(tidy)])
 
 
 def repair_contacts(target: Table) -> int:
@@ -55,7 +51,8 @@ def repair_contacts(target: Table) -> int:
 
 def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> int:
     """Combine the small files that frequent loads leave behind, and return how many there were."""
-    small = table.files_named(table.read().where(f"_metadata.file_size < {small_bytes}").select("_metadata.file_name"))
+    names = table.read().where(F.col("_metadata.file_size") < small_bytes).select("_metadata.file_name").distinct()
+    small = table.files_named({name for (name,) in names.collect()})
     if len(small) < 2:
         return 0
     table.exchange(small, table.read(small).hint("rebalance"))

@@ -6,9 +6,10 @@ from dialhouse.feeds import contacts
 from dialhouse.feeds.contact_columns import JSON_COLUMNS, LEVEL_COLUMNS
 from dialhouse.sources.snapshot import read_table
 from dialhouse.warehouse.handover import stage_through_csv
+from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.maintenance import repair_contacts
 from dialhouse.warehouse.setup import TARGETS, create_tables, create_target, describe_tables
-from dialhouse.warehouse.table import Table, TableLayout, Warehouse
+from dialhouse.warehouse.table import Table, Warehouse
 
 # Columns of every type, and those whose text is most likely to upset a CSV reader.
 HANDOVER_COLUMNS = (
@@ -34,19 +35,19 @@ def copy_of_target(spark: SparkSession, sf_dir: str, layout: TableLayout) -> Tab
 
 def warehouse_create_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set up the three targets and their staging tables, and describe the six column by column."""
-    existing_rows = {layout.name: read_table(spark, sf_dir, layout.name) for layout in TARGETS}
+    existing_rows = {name: read_table(spark, sf_dir, name) for name in TARGETS}
     return describe_tables(*create_tables(Warehouse.scratch(spark), existing_rows))
 
 
 def staging_csv_handover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass the whole contact table to staging through gzip CSV files, and show what arrived."""
-    staging = create_target(Warehouse.scratch(spark), contacts.TARGET).staging()
+    staging = create_target(Warehouse.scratch(spark), contacts.TARGET).staging
     stage_through_csv(read_table(spark, sf_dir, "contact_target"), staging)
-    return staging.read().selectExpr(*HANDOVER_COLUMNS)
+    return staging.read().select(*HANDOVER_COLUMNS)
 
 
 def target_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contact table after its blanks have become nulls and its repeated contacts one row each."""
     target = copy_of_target(spark, sf_dir, contacts.TARGET)
     repair_contacts(target)
-    return target.read().selectExpr(*contacts.SUMMARY_COLUMNS)
+    return target.read().select(*contacts.SUMMARY_COLUMNS)

@@ -1,44 +1,44 @@
 """Creating the target and staging tables, and describing what the catalog holds of them."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
-from dialhouse.functions.text import literal
-from dialhouse.warehouse.table import Table, TableLayout, Warehouse
+from dialhouse.operators.schema import union_labelled
+from dialhouse.quoting import literal
+from dialhouse.warehouse.layout import TableLayout
+from dialhouse.warehouse.table import Table, Warehouse
 
-TARGETS = (contacts.TARGET, evaluations.TARGET, analytics.TARGET)
+TARGETS = {feed.TARGET.name: feed.TARGET for feed in (contacts, evaluations, analytics)}
 
 
 def create_target(
     warehouse: Warehouse, layout: TableLayout, rows: DataFrame | None = None, *, recreate: bool = False
 ) -> Table:
-    """Create a target holding ``rows``, and an empty staging table like it, unless they exist.
+    """Create a target, and an empty staging table like it, unless they exist.
 
-    With ``recreate``, both are dropped and made anew, and loads forget which files they have had.
+    Given ``rows``, the target takes them over as they are, with their columns. With ``recreate``, both
+    tables are dropped and made anew, and loads forget which files they have had.
     """
     target = warehouse.table(layout.name)
     if recreate or not target.exists:
-        target.create(layout, rows)
-    staging = target.staging()
-    if recreate or not staging.exists:
-        staging.create(TableLayout(staging.name, target.schema.toDDL(), layout.required))
+        target.create(layout if rows is None else layout.with_columns_of(rows), rows)
+    if recreate or not target.staging.exists:
+        target.staging.create(target.layout.staging)
     return target
 
 
 def create_tables(
-    warehouse: Warehouse, existing_rows: Mapping[str, DataFrame] | None = None, recreate: Iterable[str] = ()
+    warehouse: Warehouse, existing_rows: Mapping[str, DataFrame] | None = None, recreate: Collection[str] = ()
 ) -> list[Table]:
     """Set up all three targets, filled from ``existing_rows`` by table name. Returns the six tables."""
-    existing_rows, recreate = existing_rows or {}, set(recreate)
     targets = (
-        create_target(warehouse, layout, existing_rows.get(layout.name), recreate=layout.name in recreate)
-        for layout in TARGETS
+        create_target(warehouse, layout, (existing_rows or {}).get(name), recreate=name in recreate)
+        for name, layout in TARGETS.items()
     )
-    return [table for target in targets for table in (target, target.staging())]
+    return [table for target in targets for table in (target, target.staging)]
 
 
 def catalog_columns(*tables: Table) -> DataFrame:
@@ -55,9 +55,6 @@ def catalog_columns(*tables: Table) -> DataFrame:
 def describe_tables(*tables: Table) -> DataFrame:
     """Each table's columns with its ``row_count``, both as a reader of the catalog sees them."""
     spark = tables[0].warehouse.spark
-    counts = (
-        spark.table(table.catalog_name).selectExpr(f"{literal(table.name)} AS table_name", "count(*) AS row_count")
-        for table in tables
-    )
-    one_row_per_table = F.broadcast(reduce(DataFrame.union, counts))
+    counts = {table.name: spark.table(table.catalog_name).agg(F.count("*").alias("row_count")) for table in tables}
+    one_row_per_table = F.broadcast(union_labelled("table_name", counts))
     return catalog_columns(*tables).drop("environment").join(one_row_per_table, "table_name")

@@ -10,25 +10,26 @@ The catalog entry carries the same list as a file filter, so ``SELECT * FROM <da
 Spark sees exactly the published rows. Superseded files stay for readers that are still using them.
 """
 
-import hashlib
 import json
 import posixpath
-from collections import defaultdict
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dialhouse.functions.text import identifier, literal
+from dialhouse.clock import timed
 from dialhouse.operators.merge import MergeRule
 from dialhouse.operators.schema import align
+from dialhouse.quoting import identifier, literal
 from dialhouse.session import scratch_folder
+from dialhouse.sources.folders import folder_digest
 from dialhouse.storage import Storage, WorkFolder, escape_glob
-
-STAGING_SUFFIX = "_staging"
+from dialhouse.warehouse.layout import STAGING_SUFFIX, TableLayout
+from dialhouse.warehouse.registration import register, show_files
+from dialhouse.warehouse.target import Inspection, LoadReport
 
 
 class ConcurrentChange(RuntimeError):
@@ -36,18 +37,18 @@ class ConcurrentChange(RuntimeError):
 
 
 @dataclass(frozen=True)
-class TableLayout:
-    """How a table is set up.
+class Version:
+    """A published state of a table. ``created_in`` is the number of the version that (re)created it."""
 
-    ``columns`` is a DDL column list. No row may have a null in the ``required`` columns. Rows with the
-    same ``cluster_by`` value, normally a day, are stored together: loads mostly replace recent rows,
-    and so find them in few files.
-    """
+    number: int
+    created_in: int
+    layout: TableLayout
+    files: Sequence[str]
 
-    name: str
-    columns: str
-    required: tuple[str, ...] = ()
-    cluster_by: str | None = None
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        values = json.loads(text)
+        return cls(**values | {"layout": TableLayout(**values["layout"])})
 
 
 class Warehouse:
@@ -70,7 +71,10 @@ class Warehouse:
 
 
 class Table:
-    """A table as it stood when it was opened or last changed through this object."""
+    """A table as it stood when it was opened, refreshed or last changed through this object.
+
+    Only one job at a time may change a table. One that finds it has been overtaken gives up.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
@@ -78,174 +82,190 @@ class Table:
         self.catalog_name = f"{identifier(warehouse.database)}.{identifier(name)}"
         self.folder = f"{warehouse.folder}/{name}"
         self._spark, self._storage = warehouse.spark, warehouse.storage
-        self._data = f"{self.folder}/data"
+        self._data, self._versions = f"{self.folder}/data", f"{self.folder}/versions"
+        self._version: Version | None = None
         self._own_writes: list[WorkFolder] = []
         self.refresh()
 
-    def refresh(self) -> None:
-        """Catch up with the newest published version, and bring the catalog up to it if it is behind."""
-        versions = self._storage.find(f"{self.folder}/versions", "*.json")
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._state = json.loads(self._storage.read_text(self._version_file(self._version))) if versions else {}
-        if versions:
-            self._register()
-
     @property
     def exists(self) -> bool:
-        return self._version > 0
+        return self._version is not None
 
     @property
-    def version(self) -> int:
-        """How many changes have been published, the table's creation included."""
+    def version(self) -> Version:
+        if self._version is None:
+            raise LookupError(f"{self.folder} holds no table; create the warehouse tables first")
         return self._version
 
     @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._published()["schema"])
+    def layout(self) -> TableLayout:
+        return self.version.layout
 
     @property
-    def files(self) -> list[str]:
-        return self._published()["files"]
+    def files(self) -> Sequence[str]:
+        return self.version.files
 
+    @cached_property
     def staging(self) -> "Table":
         return self.warehouse.table(self.name + STAGING_SUFFIX)
 
-    def progress_folder(self, source: str) -> str:
-        """Where loads note which files of ``source`` the table has had. A recreated table has had none."""
-        source = Storage(self._spark, source).qualified(source)
-        digest = hashlib.sha256(source.encode()).hexdigest()[:16]
-        return f"{self.folder}/progress/{self._published()['created']}-{digest}"
+    def refresh(self) -> None:
+        """Catch up with the newest version. This also completes a change that was stopped short of the catalog."""
+        while (found := self._storage.find(self._versions, "*.json")) and found[-1] >= _file_name(self._next_number):
+            self._adopt(Version.from_json(self._storage.read_text(f"{self._versions}/{found[-1]}")))
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its files. Later changes do not affect the result."""
         paths = (escape_glob(f"{self._data}/{file}") for file in (self.files if files is None else files))
-        return self._spark.read.schema(self.schema).parquet(*paths)
+        return self._spark.read.schema(self.layout.schema).parquet(*paths)
 
-    def files_named(self, names: DataFrame) -> list[str]:
-        """The table's files that occur in a one-column DataFrame of ``_metadata.file_name`` values."""
-        wanted = {name for (name,) in names.distinct().collect()}
-        return [file for file in self.files if posixpath.basename(file) in wanted]
+    def files_named(self, names: Collection[str]) -> list[str]:
+        """The table's files that have one of these ``_metadata.file_name`` values."""
+        return [file for file in self.files if posixpath.basename(file) in names]
+
+    def superseded_files(self) -> list[str]:
+        """Data files that are not part of the table: safe to expire once no job or reader is running."""
+        unused = set(self._storage.find(self._data, "*/part-*")).difference(self.files)
+        return [f"{self._data}/{file}" for file in sorted(unused)]
+
+    def progress_folder(self, source: str) -> str:
+        """Where loads note which files of ``source`` the table has had. A recreated table has had none."""
+        self.refresh()
+        return f"{self.folder}/progress/{self.version.created_in}-{folder_digest(self._spark, source)}"
 
     def create(self, layout: TableLayout, rows: DataFrame | None = None) -> None:
-        """Start the table afresh, dropping any earlier one. With ``rows``, it takes their columns."""
-        schema = StructType.fromDDL(layout.columns) if rows is None else rows.schema.toNullable()
-        state = {"schema": schema.jsonValue(), "required": layout.required, "cluster_by": layout.cluster_by}
-        files, _ = ([], 0) if rows is None else self._write(rows, state)
-        self._publish({**state, "created": self._version + 1, "files": files})
-
-    def add_columns(self, columns: str) -> None:
-        """Append those of the DDL ``columns`` that the table lacks. Stored rows read them as null."""
-        schema = self.schema
-        new = [field for field in StructType.fromDDL(columns) if field.name not in schema.names]
+        """Start the table afresh, dropping any earlier one."""
+        files, _ = ([], 0) if rows is None else self._write(rows, layout)
+        self._publish(Version(self._next_number, self._next_number, layout, files))
+
+    def add_columns(self, columns: Mapping[str, str]) -> None:
+        """Append those of the columns that the table lacks. Stored rows read them as null."""
+        new = {name: kind for name, kind in columns.items() if name not in self.layout.columns}
         if new:
-            self._publish({**self._state, "schema": StructType(schema.fields + new).jsonValue()})
+            self._change(layout=replace(self.layout, columns={**self.layout.columns, **new}))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
         return self.exchange(self.files, rows)
 
-    def merge(self, incoming: DataFrame, rule: MergeRule) -> None:
-        """Apply a batch with unique keys, rewriting only the files that hold a row it replaces.
-
-        All other files are read for their key columns alone. ``incoming`` is read several times, so it
-        should come from a stored table.
-        """
-        incoming = self._fitted(incoming)
-        if not self.files:
-            self.exchange([], incoming)
-            return
-        stored = self.read()
-        changes, outdated_files = rule.absent(stored, incoming), []
-        if rule.replaces:
-            located = stored.select(*rule.keys, *rule.compared, "_metadata.file_name")
-            outdated_files = self.files_named(rule.outdated(located, incoming).select("file_name"))
-        if outdated_files:
-            changes = rule.updated(self.read(outdated_files), incoming).unionByName(changes)
-        self.exchange(outdated_files, changes)
-
     def exchange(self, old_files: Collection[str], rows: DataFrame) -> int:
         """Swap some of the table's files for ``rows`` in one change, and return the rows' number."""
-        new_files, count = self._write(self._fitted(rows), self._state)
+        new_files, count = self._write(rows, self.layout)
         if new_files or old_files:
-            self._publish({**self._state, "files": sorted(set(self.files).difference(old_files)) + new_files})
+            self._change(files=sorted(set(self.files).difference(old_files)) + new_files)
         return count
 
     def empty(self) -> None:
-        """Remove all rows, and free the files that were written through this very object."""
         if self.files:
-            self._publish({**self._state, "files": []})
-        while self._own_writes:
-            self._own_writes.pop().discard()
-
-    def superseded_files(self) -> list[str]:
-        """Data files that are not part of the table: safe to expire once no job or reader is running."""
-        unused = set(self._storage.find(self._data, "*/part-*")).difference(self.files)
-        return [f"{self._data}/{file}" for file in sorted(unused)]
+            self._change(files=[])
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.folder}/versions/{version:010d}.json"
+    def merge(self, batch: DataFrame, rule: MergeRule) -> LoadReport:
+        """Apply a batch, rewriting only the files that hold a row it replaces.
 
-    def _published(self) -> dict:
-        if not self.exists:
-            raise LookupError(f"{self.folder} holds no table; create the warehouse tables first")
-        return self._state
+        All other files are read for their key columns alone. The batch is read several times, so it
+        should come from a stored table.
+        """
+        incoming = rule.incoming(_fitted(batch, self.layout))
+        if not self.files:
+            return LoadReport(inserted_rows=self.exchange([], incoming))
+        if not rule.replaces:
+            return LoadReport(inserted_rows=self.exchange([], rule.absent(self.read(), incoming)))
+
+        matched = (
+            rule.verdicts(self.read().select(*rule.deciding_columns, "_metadata.file_name"), incoming)
+            .groupBy("file_name")
+            .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in ("matched", "replaced")))
+            .where("matched > 0")
+            .collect()
+        )
+        outdated = [file for file in matched if file.replaced]
+        outdated_files = self.files_named({file.file_name for file in outdated})
+        changes = rule.absent(self.read(self.files_named({file.file_name for file in matched})), incoming)
+        if outdated:
+            changes = rule.updated(self.read(outdated_files), incoming).unionByName(changes)
+        inserted = self.exchange(outdated_files, changes) - sum(file.rows for file in outdated)
+        return LoadReport(inserted_rows=inserted, replaced_rows=sum(file.replaced for file in outdated))
+
+    def load(
+        self,
+        batch: DataFrame,
+        rule: MergeRule | None,
+        *,
+        before_merge: Inspection | None = None,
+        empty_staging: bool = False,
+    ) -> LoadReport:
+        """Replace the staging table's content with the batch and, given a rule, merge it into this table."""
+        self.refresh()
+        self.staging.refresh()
+        seconds, merged = {}, LoadReport()
+        with timed(seconds, "stage"):
+            staged_rows = self.staging.replace(batch)
+        if rule:
+            staged = self.staging.read()
+            if before_merge:
+                before_merge(staged)
+            with timed(seconds, "merge"):
+                merged = self.merge(staged, rule)
+            if empty_staging:
+                self.staging.empty()
+        self.staging.discard_own_superseded()
+        return replace(merged, staged_rows=staged_rows, seconds=seconds)
+
+    def discard_own_superseded(self) -> None:
+        """Free the superseded files that this very object wrote. Only for tables that nobody else reads."""
+        in_use = {posixpath.dirname(file) for file in self.files}
+        for write in self._own_writes:
+            if write.name not in in_use:
+                write.discard()
+        self._own_writes = [write for write in self._own_writes if write.name in in_use]
 
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        schema = self.schema
-        homeless = [column for column in rows.columns if column not in schema.names]
-        if homeless:
-            raise ValueError(f"{self.name} has no column for {', '.join(homeless)}; migrate it first")
-        return align(rows, schema)
+    @property
+    def _next_number(self) -> int:
+        return self._version.number + 1 if self._version else 1
 
-    def _write(self, rows: DataFrame, state: dict) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, layout: TableLayout) -> tuple[list[str], int]:
         """Write rows where no reader looks yet, and return the files and the number of rows."""
-        if state["cluster_by"]:
-            rows = rows.withColumn("_cluster", F.expr(state["cluster_by"]))
-            rows = rows.hint("rebalance", "_cluster").drop("_cluster")
-        incomplete = " OR ".join(f"{column} IS NULL" for column in state["required"]) or "false"
-        seen, folder = Observation(), WorkFolder(self._storage, self._data)
-        counted = rows.observe(seen, F.expr("count(*) AS total"), F.expr(f"count_if({incomplete}) AS refused"))
-        counted.write.parquet(folder.path)
-        total, refused = seen.get["total"], seen.get["refused"]
-        if refused or not total:
+        rows = _fitted(rows, layout)
+        if layout.cluster_by:
+            # Unlike repartitioning, rebalancing splits a crowded hour over many tasks.
+            rows = rows.withColumn("_cluster", F.expr(layout.cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
+        incomplete = F.expr(" OR ".join(f"{identifier(column)} IS NULL" for column in layout.required) or "false")
+        seen, folder = Observation(), self._storage.work_folder(self._data)
+        rows.observe(seen, F.count("*").alias("all"), F.count_if(incomplete).alias("bad")).write.parquet(folder.path)
+        counts = seen.get
+        if counts["bad"]:
+            folder.discard()
+            raise ValueError(f"{self.name} refuses {counts['bad']} rows without {' or '.join(layout.required)}")
+        if not counts["all"]:
             folder.discard()
-        if refused:
-            raise ValueError(f"{self.name} refuses {refused} rows without {' or '.join(state['required'])}")
+            return [], 0
         self._own_writes.append(folder)
-        return self._storage.find(self._data, f"{folder.name}/part-*"), total
+        return self._storage.find(self._data, f"{folder.name}/part-*"), counts["all"]
 
-    def _publish(self, state: dict) -> None:
+    def _change(self, **changed) -> None:
+        self._publish(replace(self.version, number=self._next_number, **changed))
+
+    def _publish(self, version: Version) -> None:
         try:
-            self._storage.write_new(self._version_file(self._version + 1), json.dumps(state))
+            self._storage.write_new(f"{self._versions}/{_file_name(version.number)}", json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.name} was changed by another job; run this one again") from error
-        self._version, self._state = self._version + 1, state
-        self._register()
-
-    def _register(self) -> None:
-        """Make the catalog entry show this version's columns and files."""
-        spark, name, schema = self._spark, self.catalog_name, self.schema
-        file_filter = f"'pathGlobFilter' = {literal(_name_pattern(self.files))}"
-        if spark.catalog.tableExists(name):
-            listed = spark.table(name).schema.fields
-            if listed == schema.fields[: len(listed)]:
-                if len(listed) < len(schema):
-                    spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema[len(listed) :].toDDL()})")
-                spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({file_filter})")
-                spark.catalog.refreshTable(name)
-                return
-            spark.sql(f"DROP TABLE {name}")
-        self._storage.make_folder(self._data)
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-            f" OPTIONS ('recursiveFileLookup' = 'true', {file_filter}) LOCATION {literal(self._data)}"
-        )
+        self._adopt(version)
+
+    def _adopt(self, version: Version) -> None:
+        if self._version and self._version.layout.schema == version.layout.schema:
+            show_files(self._spark, self.catalog_name, version.files)
+        else:
+            register(self._spark, self.catalog_name, version.layout.schema, self._data, version.files)
+        self._version = version
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"
 
 
-def _name_pattern(files: Collection[str]) -> str:
-    """A glob for exactly these ``part-<task>-<write>`` names, at about six characters a file."""
-    tasks = defaultdict(list)
-    for file in files:
-        _, task, write = posixpath.basename(file).split("-", 2)
-        tasks[write].append(task)
-    return "{" + ",".join(f"part-{{{','.join(numbers)}}}-{write}" for write, numbers in tasks.items()) + "}"
+def _fitted(rows: DataFrame, layout: TableLayout) -> DataFrame:
+    homeless = [column for column in rows.columns if column not in layout.columns]
+    if homeless:
+        raise ValueError(f"{layout.name} has no column for {', '.join(homeless)}; migrate it first")
+    return align(rows, layout.schema)
