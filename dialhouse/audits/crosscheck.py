@@ -201,3 +201,30 @@ WITH {CURRENT_ANALYSES}
 SELECT accountid, channel, jobstatus, languagecode, version, source_file, contact_id, processed_at, year, month, day
 FROM current_analyses ORDER BY contact_id LIMIT 10
 """
+
+_CONTACT_TEXTS = ", ".join(name for name, column in COLUMNS.items() if column.sql_type == "string")
+
+CONTACT_WIDTH_OVERFLOW = f"""
+WITH {FLAT_CONTACTS},
+texts AS (
+    UNPIVOT (SELECT row_id, contact_id AS id, {_CONTACT_TEXTS} FROM flat_contacts)
+    ON {_CONTACT_TEXTS} INTO NAME column_name VALUE text),
+widths AS (
+    SELECT column_name, min(max_bytes) AS max_bytes FROM warehouse_columns
+    WHERE environment = 'prod' AND table_name = 'contact_target' GROUP BY column_name)
+SELECT row_id, id AS contact_id, column_name, strlen(text) AS byte_length, max_bytes
+FROM texts JOIN widths USING (column_name) WHERE strlen(text) > max_bytes
+"""
+
+BACKFILL_CANDIDATES = f"""
+WITH {CURRENT_CONTACTS},
+judged AS (
+    SELECT year, month, day, hour, contact_id NOT IN (SELECT contact_id FROM contact_target) AS missing,
+           last_update_timestamp IS NULL OR EXISTS (
+               SELECT 1 FROM contact_target t
+               WHERE t.contact_id = c.contact_id AND t.last_update_timestamp >= c.last_update_timestamp) AS caught_up
+    FROM current_contacts c)
+SELECT year, month, day, hour, count(*) AS current_contacts, count(*) FILTER (missing) AS missing_contacts,
+       count(*) FILTER (NOT missing AND NOT caught_up) AS stale_contacts
+FROM judged GROUP BY ALL HAVING missing_contacts + stale_contacts > 0
+"""

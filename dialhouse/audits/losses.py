@@ -1,6 +1,7 @@
 """What the lenient loads drop, null or would choke on. The loads themselves pass over it in silence."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from dialhouse.functions.text import cleaned
 from dialhouse.operators.fields import Field
 from dialhouse.operators.ranking import row_hash
 from dialhouse.operators.schema import text_columns
-from dialhouse.quoting import identifier
+from dialhouse.quoting import identifier, literal
 from dialhouse.sources.windows import DAY_KEYS, partition_day
 
 _CAST_LOSSES = "array<struct<column_name string, filled_count bigint, lost_count bigint, least_lost_value string>>"
+_OVERFLOWS = "array<struct<column_name string, byte_length bigint, max_bytes int>>"
 
 
 def quality_counts(records: DataFrame, business_id: Column) -> DataFrame:
@@ -82,18 +84,18 @@ def unmapped_attributes(records: DataFrame) -> DataFrame:
     )
 
 
-def width_overflows(rows: DataFrame, table_columns: DataFrame, *identifying: str) -> DataFrame:
-    """The text values with more UTF-8 bytes than their warehouse column allows, which fail a bulk load.
+def column_widths(catalog: DataFrame, environment: str, table: str) -> dict[str, int]:
+    """The most bytes that each text column of one warehouse table takes, from the column catalog."""
+    columns = catalog.where((F.col("environment") == environment) & (F.col("table_name") == table))
+    return dict(columns.dropna(subset="max_bytes").groupBy("column_name").min("max_bytes").collect())
 
-    ``table_columns`` gives ``column_name`` and ``max_bytes`` for the table that ``rows`` are meant for.
-    """
-    names = text_columns(rows)
-    limits = table_columns.where(F.col("column_name").isin(names)).groupBy("column_name")
-    one_row_per_column = F.broadcast(limits.agg(F.min("max_bytes").alias("max_bytes")))
-    lengths = F.map_from_arrays(F.lit(names), F.array(*(F.octet_length(identifier(name)) for name in names)))
-    return (
-        rows.select(*identifying, F.explode(lengths).alias("column_name", "byte_length"))
-        .join(one_row_per_column, "column_name")
-        .where(F.col("byte_length") > F.col("max_bytes"))
-        .withColumn("byte_length", F.col("byte_length").cast("bigint"))
-    )
+
+def width_overflows(rows: DataFrame, widths: Mapping[str, int], *identifying: str) -> DataFrame:
+    """The text values with more UTF-8 bytes than their column's width, which would fail a bulk load."""
+
+    def if_too_long(name: str) -> str:
+        length = f"octet_length({identifier(name)})"
+        return f"IF({length} > {widths[name]}, struct({literal(name)}, {length}, {widths[name]}), NULL)"
+
+    findings = F.expr(f"array({', '.join(if_too_long(name) for name in text_columns(rows) if name in widths)})")
+    return rows.select(*identifying, F.inline(F.array_compact(findings).cast(_OVERFLOWS)))

@@ -13,6 +13,7 @@ from dialhouse.operators.joins import join_skewed
 from dialhouse.operators.merge import newest_wins
 from dialhouse.operators.ranking import keep_greatest
 from dialhouse.operators.schema import union_labelled
+from dialhouse.sources.windows import HOUR_KEYS
 
 
 def merge_preview(records: DataFrame, target: DataFrame) -> DataFrame:
@@ -33,6 +34,27 @@ def merge_preview(records: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def unloaded_hours(records: DataFrame, target: DataFrame) -> DataFrame:
+    """The hourly partitions worth backfilling: those with a current row that the target has not caught up with.
+
+    Of an hour's ``current_contacts``, the target lacks the missing ones and has the stale ones in an
+    older or undated version only.
+    """
+    current = keep_greatest(contacts.ranked_copies(records, carry=HOUR_KEYS), [ID], [UPDATED, "copy_rank"])
+    stored = contacts.latest_updates(target).toDF("stored_id", "stored_update")
+    behind = F.coalesce(F.col("stored_update") < F.col(UPDATED), F.isnotnull("stored_id") & F.isnotnull(UPDATED))
+    return (
+        current.join(stored, F.col(ID) == F.col("stored_id"), "left")
+        .groupBy(*HOUR_KEYS)
+        .agg(
+            F.count("*").alias("current_contacts"),
+            F.count_if(F.isnull("stored_id")).alias("missing_contacts"),
+            F.count_if(behind).alias("stale_contacts"),
+        )
+        .where("missing_contacts + stale_contacts > 0")
+    )
+
+
 def upsert_regressions(records: DataFrame, target: DataFrame) -> DataFrame:
     """The evaluations that the unconditional upsert would set back to an older revision."""
     incoming = evaluations.current(records, SUBMITTED, SCORE, "source_file").alias("incoming")

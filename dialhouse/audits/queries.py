@@ -81,12 +81,24 @@ def attribute_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def column_width_overflow(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The evaluation values that are too long for their column in the production warehouse."""
     records, catalog = read_tables(spark, sf_dir, "evaluation_records", "warehouse_columns")
-    columns = catalog.where(f"environment = 'prod' AND table_name = '{evaluations.TARGET.name}'")
+    widths = losses.column_widths(catalog, "prod", evaluations.TARGET.name)
     revisions = evaluations.target_form(records, carry=["row_id"])
-    overflows = losses.width_overflows(revisions, columns, "row_id", evaluations.ID)
+    overflows = losses.width_overflows(revisions, widths, "row_id", evaluations.ID)
     return overflows.select("row_id", "column_name", evaluations.ID, "byte_length", "max_bytes")
 
 
+def contact_width_overflow(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The contact values that are too long for their column in the production warehouse."""
+    records, catalog = read_tables(spark, sf_dir, "contact_records", "warehouse_columns")
+    widths = losses.column_widths(catalog, "prod", contacts.TARGET.name)
+    return losses.width_overflows(contacts.flatten(records, carry=["row_id"]), widths, "row_id", contacts.ID)
+
+
+def backfill_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly partitions whose contacts the warehouse lacks, or holds only in an older version."""
+    return previews.unloaded_hours(*read_tables(spark, sf_dir, "contact_records", "contact_target"))
+
+
 def merge_change_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a full load would insert, update or keep each contact."""
     return previews.merge_preview(*read_tables(spark, sf_dir, "contact_records", "contact_target"))

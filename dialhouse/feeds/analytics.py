@@ -58,6 +58,11 @@ def business_id(records: DataFrame) -> Column:
     return cleaned(json_value(Field.row(records).child("customermetadata").as_json(), "ContactId"))
 
 
+def customer_sentiment() -> Column:
+    """The customer's overall sentiment in an analysis in target form, as the text of a number."""
+    return json_value("conversationcharacteristics", "Sentiment", "OverallSentiment", "CUSTOMER")
+
+
 def target_form(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Every record as the 18 target columns, whatever the case, presence and types of the source's.
 

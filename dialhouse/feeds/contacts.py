@@ -8,7 +8,9 @@ and a contact's *current* row is that copy of its newest version.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +22,7 @@ from dialhouse.feeds.contact_columns import (
     DOCUMENT_KEYS,
     HIERARCHY_PATH,
     LEVEL_COLUMNS,
+    ContactColumn,
 )
 from dialhouse.functions.json_text import first_json_object, json_at, json_fields, string_valued_objects
 from dialhouse.functions.text import cleaned
@@ -30,6 +33,7 @@ from dialhouse.warehouse.layout import TableLayout
 
 ID = "contact_id"
 UPDATED = "last_update_timestamp"
+LOADED = "etl_loaded_timestamp"
 
 # Late copies of a version often lack these; a copy's completeness is how many of them it has.
 HANDLING_COLUMNS = (
@@ -42,7 +46,7 @@ HANDLING_COLUMNS = (
 )
 
 # Enough of a stored row to tell which delivery it came from and when it was loaded.
-SUMMARY_COLUMNS = (ID, UPDATED, *HANDLING_COLUMNS, "source_file", "etl_loaded_timestamp")
+SUMMARY_COLUMNS = (ID, UPDATED, *HANDLING_COLUMNS, "source_file", LOADED)
 
 COLUMNS = {column.name: column for column in CONTACT_COLUMNS}
 TARGET = TableLayout(
@@ -56,30 +60,9 @@ _GROUP = StructType([StructField("GroupName", StringType())])
 _HIERARCHY = StructType([StructField(f"Level{level}", _GROUP) for level in LEVEL_COLUMNS])
 
 
-def value_of(records: DataFrame, column: str, run_time: datetime | None = None) -> Column:
-    """One flat column of the records. Only ``flatten`` can give those that are keys of a document."""
-    row = Field.row(records)
-    _, kind, source = COLUMNS[column]
-    match kind:
-        case "text":
-            return cleaned(row.at(source).as_text())
-        case "time":
-            return local_time(row.at(source).as_instant(date_alone=True))
-        case "json":
-            field = row.at(source)
-            return F.coalesce(field.as_json(), F.lit("null")) if field.is_nested else F.lit("null")
-        case "references":
-            return F.coalesce(string_valued_objects(row.child(*source).as_json()), F.lit("null"))
-        case "key":
-            document, key, *steps = source
-            member = f"_{document}.`{key}`"
-            return cleaned(json_at(member, *steps) if steps else member)
-        case "level":
-            return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_text())
-        case "run_time":
-            return wall_clock(in_utc(run_time).astimezone(LOCAL_ZONE))
-        case _:
-            return row.at(source).as_type(kind)
+def value_of(records: DataFrame, column: str) -> Column:
+    """One flat column of the records. Only ``flatten`` can give the load time and the keys of a document."""
+    return _values_of(records)[column]
 
 
 def business_id(records: DataFrame) -> Column:
@@ -101,7 +84,9 @@ def flatten(
     """The flat form of every record, after any ``carry`` values taken from the source's own columns."""
     if any(COLUMNS[column].kind == "key" for column in columns):
         records = _with_parsed_documents(records)
-    return records.select(*carry, *(value_of(records, column, run_time).alias(column) for column in columns))
+    values, loaded_at = _values_of(records), in_utc(run_time).astimezone(LOCAL_ZONE)
+    flat = (wall_clock(loaded_at).alias(LOADED) if column == LOADED else values[column] for column in columns)
+    return records.select(*carry, *flat)
 
 
 def target_rows(records: DataFrame, *, latest_only: bool, run_time: datetime | None = None) -> DataFrame:
@@ -138,6 +123,48 @@ def with_levels(contacts: DataFrame, names: Mapping[int, str] = LEVEL_COLUMNS) -
     return contacts.withColumn("_levels", groups.column).withColumns(levels).drop("_levels")
 
 
+class _FlatValues(dict[str, Column]):
+    """The flat columns of one source layout by name, each built when it is first asked for."""
+
+    def __init__(self, layout: StructType):
+        self._row = Field(layout)
+
+    def __missing__(self, name: str) -> Column:
+        return self.setdefault(name, _read(self._row, COLUMNS[name]).alias(name))
+
+
+def _values_of(records: DataFrame) -> _FlatValues:
+    return _values_of_layout(records.schema, records.sparkSession.sparkContext)
+
+
+@lru_cache(maxsize=32)
+def _values_of_layout(layout: StructType, _valid_in: SparkContext) -> _FlatValues:
+    """Building all the expressions takes thousands of calls to the JVM; a stream would repeat them per batch."""
+    return _FlatValues(layout)
+
+
+def _read(row: Field, column: ContactColumn) -> Column:
+    _, kind, source = column
+    match kind:
+        case "text":
+            return cleaned(row.at(source).as_text())
+        case "time":
+            return local_time(row.at(source).as_instant(date_alone=True))
+        case "json":
+            field = row.at(source)
+            return F.coalesce(field.as_json(), F.lit("null")) if field.is_nested else F.lit("null")
+        case "references":
+            return F.coalesce(string_valued_objects(row.child(*source).as_json()), F.lit("null"))
+        case "key":
+            document, key, *steps = source
+            member = f"_{document}.`{key}`"
+            return cleaned(json_at(member, *steps) if steps else member)
+        case "level":
+            return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_text())
+        case _:
+            return row.at(source).as_type(kind)
+
+
 def _with_parsed_documents(records: DataFrame) -> DataFrame:
     """Parse each document once, however many columns are then taken from it."""
     row = Field.row(records)

@@ -65,9 +65,16 @@ FLAT_CONTACTS = f"""flat_contacts AS MATERIALIZED (
 CURRENT_CONTACTS = f"""{FLAT_CONTACTS},
 current_contacts AS MATERIALIZED (SELECT * FROM flat_contacts WHERE contact_id IS NOT NULL {NEWEST_COPY})"""
 
-_SCORE_PLACES = [*(("score", "percentage", wrapper) for wrapper in evaluations.NUMBER_WRAPPERS), ("score", "percentage")]
-_METADATA = {key: typed(json_value("metadata", key), kind) for key, kind in evaluations.METADATA_KEYS.items()} | {
-    "score": f"coalesce({', '.join(typed(json_value('metadata', *place), 'double') for place in _SCORE_PLACES)})"
+
+def score_in(document: str) -> str:
+    wrapped = [json_value(document, "score", "percentage", wrapper) for wrapper in evaluations.NUMBER_WRAPPERS]
+    places = [*wrapped, json_value(document, "score", "percentage")]
+    return f"coalesce({', '.join(typed(place, 'double') for place in places)})"
+
+
+_METADATA = {
+    key: score_in("metadata") if key == "score" else typed(json_value("metadata", key), kind)
+    for key, kind in evaluations.METADATA_KEYS.items()
 }
 
 EVALUATION_FORM = f"""

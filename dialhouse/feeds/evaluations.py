@@ -91,7 +91,7 @@ def target_form(
     if keys:
         records = records.withColumn("_keys", json_fields(metadata_text(Field.row(records), "metadata"), keys.values()))
     if SCORE in columns:
-        records = _with_score(records)
+        records = with_score(records, "_keys.score")
     row = Field.row(records)
 
     def value(column: str) -> Column:
@@ -120,13 +120,13 @@ def last_delivered(records: DataFrame, run_time: datetime | None = None) -> Data
     return _one_per_id(records, _BY_DELIVERY, tuple(COLUMN_TYPES), run_time)
 
 
-def _with_score(records: DataFrame) -> DataFrame:
-    """Add the first readable one of the wrapped percentages, or else the bare percentage."""
+def with_score(rows: DataFrame, score: Column | str) -> DataFrame:
+    """Add ``SCORE`` from a JSON score object: the first readable wrapped percentage, or else the bare one."""
     percentage = F.col("_percentage")
     wrapped = json_fields(F.when(percentage.startswith("{"), percentage), NUMBER_WRAPPERS)
     candidates = [*(f"_wrapped.{wrapper}" for wrapper in NUMBER_WRAPPERS), percentage]
     return (
-        records.withColumn("_percentage", json_at("_keys.score", "percentage"))
+        rows.withColumn("_percentage", json_at(score, "percentage"))
         .withColumn("_wrapped", wrapped)
         .withColumn(SCORE, F.coalesce(*map(real_number, candidates)))
     )

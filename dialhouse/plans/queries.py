@@ -94,20 +94,26 @@ def contacts_load_and_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_and_verify(records, target, SNAPSHOT_TIME)
 
 
-def evaluations_load_full(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The evaluation table after the latest revision of every evaluation has been upserted."""
+def _evaluations_loaded(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
     target = copy_of_target(spark, sf_dir, evaluations.TARGET)
     records = read_table(spark, sf_dir, "evaluation_records")
-    load_evaluations(records, target, initial_load=True, run_time=SNAPSHOT_TIME)
+    load_evaluations(records, target, initial_load=True, mode=mode, run_time=SNAPSHOT_TIME)
     return target.read()
 
 
+def evaluations_load_full(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The evaluation table after the latest revision of every evaluation has been upserted."""
+    return _evaluations_loaded(spark, sf_dir, "upsert")
+
+
 def evaluations_load_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The evaluation table after the evaluations that it lacked have been inserted."""
-    target = copy_of_target(spark, sf_dir, evaluations.TARGET)
-    records = read_table(spark, sf_dir, "evaluation_records")
-    load_evaluations(records, target, initial_load=True, mode="insert-only", run_time=SNAPSHOT_TIME)
-    return target.read()
+    return _evaluations_loaded(spark, sf_dir, "insert-only")
+
+
+def evaluations_load_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The evaluation table after a load that, unlike the upsert, never sets a stored revision back."""
+    return _evaluations_loaded(spark, sf_dir, "newest-wins")
 
 
 def analytics_load_full(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,14 @@
 """The reports as DuckDB SQL, for the tests to compare with."""
 
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
-from dialhouse.feeds.crosscheck import BEST_COPY, CURRENT_ANALYSES, CURRENT_CONTACTS, CURRENT_EVALUATIONS, FLAT_CONTACTS
+from dialhouse.feeds.crosscheck import (
+    BEST_COPY,
+    CURRENT_ANALYSES,
+    CURRENT_CONTACTS,
+    CURRENT_EVALUATIONS,
+    FLAT_CONTACTS,
+    score_in,
+)
 from dialhouse.functions.crosscheck import clean, json_value, typed, well_formed
 
 QUEUE_DAILY_SERVICE = f"""
@@ -57,6 +64,28 @@ counts AS (
 SELECT *, answer_count / sum(answer_count) OVER (PARTITION BY form_id, question_id) AS answer_share FROM counts
 """
 
+EVALUATION_SECTION_SCORES = f"""
+WITH {CURRENT_EVALUATIONS},
+items AS (
+    SELECT evaluation_definition_id, unnest(json_extract({well_formed("sections")}, '$[*]')) AS item
+    FROM current_evaluations)
+SELECT {clean("evaluation_definition_id")} AS form_id, {clean(json_value("item", "sectionRefId"))} AS section_id,
+       count(*) AS section_count, count(score) AS scored_count, avg(score) AS mean_score,
+       min(score) AS least_score, max(score) AS greatest_score
+FROM (SELECT *, {score_in("item")} AS score FROM items WHERE json_type(item) = 'OBJECT') GROUP BY 1, 2
+"""
+
+ANALYTICS_CATEGORY_TRENDS = f"""
+WITH {CURRENT_ANALYSES},
+matches AS (
+    SELECT contact_id, year, month, day, {_SENTIMENT} AS sentiment,
+           unnest(json_extract_string({well_formed("categories")}, '$.MatchedCategories[*]')) AS name
+    FROM current_analyses)
+SELECT year, month, day, category, count(*) AS conversations, avg(sentiment) AS mean_customer_sentiment
+FROM (SELECT DISTINCT * EXCLUDE (name), {clean("name")} AS category FROM matches)
+WHERE category IS NOT NULL GROUP BY ALL
+"""
+
 TRANSCRIPT_SENTIMENT_BY_QUEUE = f"""
 WITH {CURRENT_CONTACTS}, {CURRENT_ANALYSES},
 items AS (SELECT contact_id, unnest(json_extract({well_formed("transcript")}, '$[*]')) AS item FROM current_analyses)

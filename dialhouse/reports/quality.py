@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.feeds.evaluations import SCORE, SUBMITTED
-from dialhouse.functions.json_text import json_objects
-from dialhouse.functions.text import cleaned
+from dialhouse.functions.json_text import json_objects, json_value, parsed
+from dialhouse.functions.text import cleaned, real_number
 from dialhouse.operators.joins import join_skewed
+from dialhouse.sources.windows import DAY_KEYS
 
 _QUESTION = "struct<questionRefId: string, answer: struct<value: string>>"
+_SECTION = "struct<sectionRefId: string, score: string>"
 _TURN = "struct<ParticipantId: string, Sentiment: string>"
 
 
@@ -49,6 +51,33 @@ def answer_distribution(evaluation_records: DataFrame) -> DataFrame:
     )
 
 
+def section_scores(evaluation_records: DataFrame) -> DataFrame:
+    """How each section of each evaluation form is scored, which shows where agents lose their points."""
+    return (
+        evaluations.with_score(_form_items(evaluation_records, "sections", _SECTION), "item.score")
+        .groupBy("form_id", cleaned("item.sectionRefId").alias("section_id"))
+        .agg(
+            F.count("*").alias("section_count"),
+            F.count(SCORE).alias("scored_count"),
+            F.avg(SCORE).alias("mean_score"),
+            F.min(SCORE).alias("least_score"),
+            F.max(SCORE).alias("greatest_score"),
+        )
+    )
+
+
+def category_days(analytics_records: DataFrame) -> DataFrame:
+    """Per day of delivery and matched category, the conversations and how their customers felt."""
+    matched = parsed(json_value("categories", "MatchedCategories"), "array<string>")
+    names = F.array_distinct(F.array_compact(F.transform(matched, cleaned))).alias("names")
+    return (
+        analytics.current(analytics_records, *DAY_KEYS, names, analytics.customer_sentiment().alias("sentiment"))
+        .withColumn("category", F.explode("names"))
+        .groupBy(*DAY_KEYS, "category")
+        .agg(F.count("*").alias("conversations"), F.avg(real_number("sentiment")).alias("mean_customer_sentiment"))
+    )
+
+
 def sentiment_by_queue(analytics_records: DataFrame, contact_records: DataFrame) -> DataFrame:
     """Per queue and speaker, how many transcript turns were negative or positive. No text is passed on."""
     sentiment = F.col("turn.Sentiment")

@@ -36,6 +36,16 @@ def evaluation_question_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.answer_distribution(read_table(spark, sf_dir, "evaluation_records"))
 
 
+def evaluation_section_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scores given in each section of each evaluation form."""
+    return quality.section_scores(read_table(spark, sf_dir, "evaluation_records"))
+
+
+def analytics_category_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily conversations and customer sentiment for each category that the analyses matched."""
+    return quality.category_days(read_table(spark, sf_dir, "analytics_records"))
+
+
 def transcript_sentiment_by_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Negative and positive transcript turns per queue and speaker."""
     return quality.sentiment_by_queue(*read_tables(spark, sf_dir, "analytics_records", "contact_records"))

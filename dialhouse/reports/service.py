@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
 from dialhouse.feeds.contacts import ID
-from dialhouse.functions.json_text import json_value
 from dialhouse.functions.logic import total
 from dialhouse.functions.text import cleaned, real_number
 
@@ -61,10 +60,8 @@ def overview(contact_records: DataFrame, evaluation_records: DataFrame, analytic
         .groupBy(cleaned(ID).alias(ID))
         .agg(F.count("*").alias("evaluation_count"), F.avg(evaluations.SCORE).alias("mean_score"))
     )
-    sentiment = json_value("conversationcharacteristics", "Sentiment", "OverallSentiment", "CUSTOMER")
-    findings = analytics.current(
-        analytics_records, F.lit(True).alias("has_analysis"), "jobstatus", sentiment.alias("customer_sentiment")
-    )
+    sentiment = analytics.customer_sentiment().alias("customer_sentiment")
+    findings = analytics.current(analytics_records, F.lit(True).alias("has_analysis"), "jobstatus", sentiment)
     return (
         contacts.current(contact_records, "channel", "queue_name", "agent_username", "initiation_timestamp")
         .join(scores, ID, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
-from dialhouse.feeds.contacts import ID, SUMMARY_COLUMNS, UPDATED, with_levels
+from dialhouse.feeds.contacts import ID, LOADED, SUMMARY_COLUMNS, UPDATED, with_levels
 from dialhouse.functions.logic import any_of
 from dialhouse.functions.text import is_blank
 from dialhouse.operators.profiles import count_per_label
@@ -22,7 +22,7 @@ def load_coverage(contacts: DataFrame) -> DataFrame:
         F.min("initiation_timestamp").alias("earliest_contact"),
         F.max("initiation_timestamp").alias("latest_contact"),
         F.max(UPDATED).alias("latest_update"),
-        F.max("etl_loaded_timestamp").alias("latest_etl_load"),
+        F.max(LOADED).alias("latest_etl_load"),
     ).withColumn("one_row_per_contact", F.col("total_rows") == F.col("distinct_contacts"))
 
 
@@ -68,5 +68,4 @@ def contacts_with_hierarchy(contacts: DataFrame) -> DataFrame:
 
 def newest_loaded(contacts: DataFrame, size: int = 100) -> DataFrame:
     """The most recently loaded rows, to confirm at a glance that agent and queue fields arrive."""
-    newest_first = F.desc_nulls_last("etl_loaded_timestamp")
-    return contacts.select(*SUMMARY_COLUMNS).orderBy(newest_first, *SUMMARY_COLUMNS).limit(size)
+    return contacts.select(*SUMMARY_COLUMNS).orderBy(F.desc_nulls_last(LOADED), *SUMMARY_COLUMNS).limit(size)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds.contact_columns import JSON_COLUMNS, LEVEL_COLUMNS
-from dialhouse.feeds.contacts import HANDLING_COLUMNS, ID, UPDATED, with_levels
+from dialhouse.feeds.contacts import HANDLING_COLUMNS, ID, LOADED, UPDATED, with_levels
 from dialhouse.functions.text import cleaned
 from dialhouse.operators.ranking import content_rank, filled_count, keep_greatest
 from dialhouse.operators.schema import text_columns
@@ -37,7 +37,7 @@ def add_hierarchy_columns(target: Table) -> int:
 def repaired_contacts(stored: DataFrame) -> DataFrame:
     """A flat contact table with its text cleaned and each contact reduced to its newest, most complete row."""
     tidy = stored.withColumns({name: cleaned(name) for name in text_columns(stored, except_for=JSON_COLUMNS)})
-    ranking = [UPDATED, filled_count(HANDLING_COLUMNS), "source_file", "etl_loaded_timestamp", *HANDLING_COLUMNS]
+    ranking = [UPDATED, filled_count(HANDLING_COLUMNS), "source_file", LOADED, *HANDLING_COLUMNS]
     return keep_greatest(tidy.where(F.isnotnull(ID)), [ID], [*ranking, content_rank(tidy)])
 
 

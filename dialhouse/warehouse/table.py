@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialhouse.clock import timed
+from dialhouse.operators.joins import likely_matches
 from dialhouse.operators.merge import MergeRule
 from dialhouse.operators.schema import align
 from dialhouse.quoting import identifier, literal
@@ -31,6 +32,11 @@ from dialhouse.warehouse.layout import STAGING_SUFFIX, TableLayout
 from dialhouse.warehouse.registration import register, show_files
 from dialhouse.warehouse.target import Inspection, LoadReport
 
+DEFAULT_DATABASE = "dialhouse"
+
+# From this many files on, shuffling all of a table's keys costs more than sifting them first.
+LARGE_TABLE_FILES = 200
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the table while this one was preparing its own change, which is dropped."""
@@ -54,7 +60,7 @@ class Version:
 class Warehouse:
     """A catalog database and the folder that holds its tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = "dialhouse"):
+    def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.database = database
         self.storage = Storage(spark, folder)
@@ -162,17 +168,20 @@ class Table:
     def merge(self, batch: DataFrame, rule: MergeRule) -> LoadReport:
         """Apply a batch, rewriting only the files that hold a row it replaces.
 
-        All other files are read for their key columns alone. The batch is read several times, so it
-        should come from a stored table.
+        All other files are read for their key columns alone, and of a large table only the keys that
+        may be in the batch are shuffled. The batch is read several times, so it should be a stored table.
         """
         incoming = rule.incoming(_fitted(batch, self.layout))
         if not self.files:
             return LoadReport(inserted_rows=self.exchange([], incoming))
+        stored_keys = self.read().select(*rule.deciding_columns, "_metadata.file_name")
+        if len(self.files) >= LARGE_TABLE_FILES:
+            stored_keys = likely_matches(stored_keys, incoming, rule.keys[0])
         if not rule.replaces:
-            return LoadReport(inserted_rows=self.exchange([], rule.absent(self.read(), incoming)))
+            return LoadReport(inserted_rows=self.exchange([], rule.absent(stored_keys, incoming)))
 
         matched = (
-            rule.verdicts(self.read().select(*rule.deciding_columns, "_metadata.file_name"), incoming)
+            rule.verdicts(stored_keys, incoming)
             .groupBy("file_name")
             .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in ("matched", "replaced")))
             .where("matched > 0")
