@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.clock import in_utc
-from dialhouse.feeds.documents import FileFeed, json_column, metadata_text
-from dialhouse.functions.json_text import json_fields, json_value
+from dialhouse.feeds.documents import FileFeed, json_column, with_metadata
+from dialhouse.functions.json_text import json_value
 from dialhouse.functions.text import cleaned
 from dialhouse.operators.fields import Field
 from dialhouse.operators.ranking import keep_first, keep_greatest, row_hash
@@ -55,7 +55,7 @@ FILES = FileFeed("analytics", tuple(FIELDS), keeps_source_file=False)
 
 
 def business_id(records: DataFrame) -> Column:
-    return cleaned(json_value(Field.row(records).child("customermetadata").as_json(), "ContactId"))
+    return cleaned(Field.row(records).child("customermetadata").as_struct(["ContactId"]).child("ContactId").as_text())
 
 
 def customer_sentiment() -> Column:
@@ -70,15 +70,15 @@ def target_form(records: DataFrame, run_time: datetime | None = None) -> DataFra
     """
     records = lowercase_columns(records)
     row = Field.row(records)
-    customer = json_fields(metadata_text(row, "customermetadata"), ["ContactId", "InputS3Uri"])
+    records, customer = with_metadata(records, "customermetadata", ["ContactId", "InputS3Uri"])
     values = {
         **{name: row.child(name).as_text() for name in (*TEXT_COLUMNS, *DAY_KEYS)},
         **{name: json_column(row, name) for name in JSON_COLUMNS},
-        "source_file": F.col("_customer.InputS3Uri"),
-        ID: cleaned("_customer.ContactId"),
+        "source_file": customer.child("InputS3Uri").as_text(),
+        ID: cleaned(customer.child("ContactId").as_text()),
         "processed_at": F.lit(in_utc(run_time)),
     }
-    return records.withColumn("_customer", customer).select(*(values[name].alias(name) for name in COLUMNS))
+    return records.select(*(values[name].alias(name) for name in COLUMNS))
 
 
 def identified(records: DataFrame, run_time: datetime | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """What the evaluation and analytics feeds share: both arrive as files of JSON documents."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from dialhouse.functions.text import unless_blank
@@ -42,9 +43,10 @@ def json_column(row: Field, name: str) -> Column:
     return field.as_json()
 
 
-def metadata_text(row: Field, name: str) -> Column:
-    """The JSON text of the column that a feed's typed columns are taken from."""
-    field = row.child(name)
-    if not field.exists:
-        log.warning("the batch has no %s; the columns taken from it are null", name)
-    return field.as_json()
+def with_metadata(records: DataFrame, column: str, keys: Iterable[str]) -> tuple[DataFrame, Field]:
+    """The records with the keys of their metadata column read once, and the struct in which those now lie."""
+    source = Field.row(records).child(column)
+    if not source.exists:
+        log.warning("the batch has no %s; the columns taken from it are null", column)
+    members = source.as_struct(keys)
+    return records.withColumn("_members", members.column), Field(members.data_type, ("_members",))

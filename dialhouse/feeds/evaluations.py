@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dialhouse.clock import in_utc
 from dialhouse.feeds.contact_columns import snake_case
-from dialhouse.feeds.documents import FileFeed, json_column, metadata_text
+from dialhouse.feeds.documents import FileFeed, json_column, with_metadata
 from dialhouse.functions.json_text import json_at, json_fields
 from dialhouse.functions.text import cleaned, real_number
 from dialhouse.operators.fields import Field
@@ -87,12 +87,11 @@ def target_form(
     be JSON text or a struct. Unreadable values become null, and text other than the id stays as it is.
     """
     records = lowercase_columns(records)
+    row = Field.row(records)
     keys = {column: key for key, column in METADATA_COLUMNS.items() if column in columns}
-    if keys:
-        records = records.withColumn("_keys", json_fields(metadata_text(Field.row(records), "metadata"), keys.values()))
+    records, metadata = with_metadata(records, "metadata", keys.values())
     if SCORE in columns:
-        records = with_score(records, "_keys.score")
-    row = Field.row(records)
+        records = with_score(records, metadata.child("score").as_json())
 
     def value(column: str) -> Column:
         if column == ID:
@@ -104,7 +103,7 @@ def target_form(
         if column in JSON_COLUMNS:
             return json_column(row, column)
         if column in keys:
-            return row.at(f"_keys.{keys[column]}").as_type(COLUMN_TYPES[column])
+            return metadata.child(keys[column]).as_type(COLUMN_TYPES[column])
         return row.child(column, column.replace("_", "")).as_text()
 
     return records.select(*carry, *(value(column).alias(column) for column in columns))

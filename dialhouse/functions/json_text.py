@@ -14,6 +14,9 @@ from dialhouse.quoting import identifier
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _COMPACT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A key that no document has.
+_END_KEY = "end-5f0c9e71"
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The type of a marked value (see ``_strings_marked``) by its first character; any other is a number.
@@ -28,15 +31,15 @@ def compact_json(value: Column | str) -> Column:
 def parsed(text: Column | str, sql_type: str) -> Column:
     """The text as a value of ``sql_type``, or null if it is broken or has another shape.
 
-    ``from_json`` alone stops after the first value and salvages what it can of a cut-off one. Parsing
-    the text as the first half of a two-element list makes it read to the end and accept all or nothing.
+    ``from_json`` alone stops after the first value and salvages what it can of a cut-off one. Inside a
+    list it accepts all or nothing, and a marker key after the text shows that it has read to the end.
     """
 
-    def first_half(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.isnull(F.get(pair, 1)), F.get(pair, 0))
+    def if_read_to_the_end(wrapper: Column) -> Column:
+        return F.when(F.map_keys(wrapper) == F.lit(["value", _END_KEY]), wrapper["value"])
 
-    paired = F.concat(F.lit("["), text, F.lit(",null]"))
-    return _computed_once(F.from_json(paired, f"array<{sql_type}>", _STRICT), first_half)
+    wrapped = F.concat(F.lit('[{"value":'), text, F.lit(f',"{_END_KEY}":null}}]'))
+    return F.get(F.transform(F.from_json(wrapped, f"array<map<string, {sql_type}>>", _STRICT), if_read_to_the_end), 0)
 
 
 def json_fields(text: Column | str, keys: Iterable[str]) -> Column:

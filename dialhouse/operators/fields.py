@@ -3,6 +3,7 @@
 All choices are made from the schema while the plan is built, so drift costs nothing per row.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dialhouse.functions.json_text import compact_json
+from dialhouse.functions.json_text import compact_json, json_fields
 from dialhouse.functions.text import flag, real_number, whole_number
 from dialhouse.functions.times import instant, utc_instant
 from dialhouse.quoting import identifier
@@ -78,6 +79,13 @@ class Field:
         """JSON text, whether the source parsed it already or not; null for a number, flag or time."""
         return self.as_text() if self.is_text or self.is_nested else F.lit(None).cast("string")
 
+    def as_struct(self, keys: Iterable[str]) -> "Field":
+        """A struct as it is, or else the given keys of the JSON object that the field holds."""
+        if isinstance(self.data_type, T.StructType):
+            return self
+        members = T.StructType([T.StructField(key, T.StringType()) for key in keys])
+        return Field(members, base=json_fields(self.as_json(), members.names))
+
     def as_instant(self, *, date_alone: bool = False) -> Column:
         if isinstance(self.data_type, (T.TimestampType, T.NullType)):
             return self.column.cast("timestamp_ltz")

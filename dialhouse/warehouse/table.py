@@ -180,20 +180,15 @@ class Table:
         if not rule.replaces:
             return LoadReport(inserted_rows=self.exchange([], rule.absent(stored_keys, incoming)))
 
-        matched = (
-            rule.verdicts(stored_keys, incoming)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in ("matched", "replaced")))
-            .where("matched > 0")
-            .collect()
-        )
-        outdated = [file for file in matched if file.replaced]
-        outdated_files = self.files_named({file.file_name for file in outdated})
-        changes = rule.absent(self.read(self.files_named({file.file_name for file in matched})), incoming)
-        if outdated:
-            changes = rule.updated(self.read(outdated_files), incoming).unionByName(changes)
-        inserted = self.exchange(outdated_files, changes) - sum(file.rows for file in outdated)
-        return LoadReport(inserted_rows=inserted, replaced_rows=sum(file.replaced for file in outdated))
+        per_file = rule.verdicts(stored_keys, incoming).groupBy("file_name").agg(F.count_if("replaced"), F.max("matched"))
+        replaced_in = {name: replaced for name, replaced, has_match in per_file.collect() if has_match}
+        outdated_files = self.files_named({name for name, replaced in replaced_in.items() if replaced})
+        new_rows = rule.absent(self.read(self.files_named(replaced_in)), incoming)
+        if not outdated_files:
+            return LoadReport(inserted_rows=self.exchange([], new_rows))
+        outdated = self.read(outdated_files)
+        written = self.exchange(outdated_files, rule.updated(outdated, incoming).unionByName(new_rows))
+        return LoadReport(inserted_rows=written - outdated.count(), replaced_rows=sum(replaced_in.values()))
 
     def load(
         self,
