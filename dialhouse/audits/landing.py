@@ -111,4 +111,5 @@ def missed_files(lines: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFr
 
 
 def _verdict() -> Column:
-    return F.when(is_side_file("source_file"), "excluded").when(is_dated("source_file"), "accepted").otherwise("undated")
+    path = F.col("source_file")
+    return F.when(is_side_file(path), "excluded").when(is_dated(path), "accepted").otherwise("undated")

@@ -11,6 +11,9 @@ from dialhouse.operators.joins import join_skewed
 from dialhouse.session import materialize, scratch_folder
 from dialhouse.storage import Storage, WorkFolder
 
+# The jumps of one pass share a single shuffle of all walks, and a single write.
+_JUMPS_PER_PASS = 3
+
 
 class _Passes:
     """Keeps the result of each pass in shared storage, where the loss of an executor cannot hurt it."""
@@ -35,29 +38,35 @@ class _Passes:
 def walk_to_roots(links: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, at most one per node, up to a node that has none.
 
-    Returns ``(node, root, hops)`` for each linked node, with nulls where the walk never ends. Each pass
-    doubles the distance covered, and finished walks are never written again.
+    Returns ``(node, root, hops)`` for each linked node, with nulls where the walk never ends. A walk
+    advances by jumping along the walk of the node it has reached, so each pass multiplies the distance
+    covered. Finished walks are never written again.
     """
     passes, ended = _Passes(links.sparkSession), F.col("ended")
-    has_parent = links.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
-    first_steps = join_skewed(links, has_parent, "parent", "left").select(
-        "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("hops"), F.isnull("goes_on").alias("ended")
-    )
-    walks, unfinished = passes.save(first_steps, ~ended)
-    finished = walks.where(ended)
-    while unfinished:
-        going = walks.where(~ended)
-        onward = finished.unionByName(going).toDF("root", "next_root", "more_hops", "ends")
-        doubled = join_skewed(going, onward, "root").select(
-            "node", "next_root", F.col("hops") + F.col("more_hops"), "ends"
-        )
-        walks, still_unfinished = passes.save(doubled.toDF(*walks.columns), ~ended)
+    going = links.selectExpr("node", "parent AS root", "1L AS hops", "false AS ended")
+    finished, unfinished = going.limit(0), None
+    while unfinished != 0:
+        all_walks = finished.union(going)
+        for _ in range(_JUMPS_PER_PASS):
+            going = _jump(going, all_walks)
+        walks, still_unfinished = passes.save(going, ~ended)
+        finished, going = finished.union(walks.where(ended)), walks.where(~ended)
         # The shortest unfinished walk that has an end always reaches it in the next pass.
         if still_unfinished == unfinished:
             break
-        finished, unfinished = finished.unionByName(walks.where(ended)), still_unfinished
-    endless = walks.where(~ended).select("node")
-    return finished.drop("ended").unionByName(endless, allowMissingColumns=True)
+        unfinished = still_unfinished
+    return finished.drop("ended").unionByName(going.select("node"), allowMissingColumns=True)
+
+
+def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Extend each walk by that of the node it has reached. It has ended if that node has no walk."""
+    onward = all_walks.toDF("root", "next_root", "more_hops", "next_ended")
+    return join_skewed(walks, onward, "root", "left").selectExpr(
+        "node",
+        "coalesce(next_root, root) AS root",
+        "hops + coalesce(more_hops, 0) AS hops",
+        "coalesce(next_ended, true) AS ended",
+    )
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -63,11 +63,8 @@ class MergeRule:
         return kept.unionByName(replacements.select("incoming.*"))
 
     def absent(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The incoming rows whose key is not stored.
-
-        The stored keys are first narrowed to the batch's, so a small batch never shuffles a large table.
-        """
-        known = _join(stored.select(*self.keys), incoming.select(*self.keys), self.same_key, "left_semi").distinct()
+        """The incoming rows whose key is not stored. A repeated stored key is made one before the shuffle."""
+        known = stored.select(*self.keys).distinct()
         return incoming.alias("incoming").join(known.alias("stored"), F.expr(self.same_key), "left_anti")
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ class StagedLoad:
     def _stage_and_merge(self, batch: DataFrame, has_id: Column) -> LoadReport:
         if self.before_staging:
             self.before_staging(batch)
-        # The counts ride along with the write, and so cost no pass of their own.
+        # The counts ride along with the write, and so cost no pass of their own. They are only reported:
+        # no decision rests on them, since a task that is run again after an executor's loss counts twice.
         seen = Observation()
         counted = batch.observe(seen, F.count("*").alias("source_rows"), F.count_if(~has_id).alias("missing_id_rows"))
         loaded = self.target.load(

@@ -1,39 +1,39 @@
-"""Predicting which queued contacts will be abandoned, from what is known when they enter the queue."""
+"""Predicting which queued contacts will be abandoned, from what is known when they enter the queue.
+
+The model is naive Bayes: each feature's value moves the log-odds of abandonment by as much as its own
+rate differs from the overall one. It is learned from whole-number counts, without iterations, so its
+cost is a few groupings and every rerun gives the very same probabilities.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
-from dialhouse.functions.logic import total
 from dialhouse.functions.times import wall_clock
-from dialhouse.session import materialize, scratch_folder
-from dialhouse.storage import escape_glob
+from dialhouse.operators.joins import join_skewed
+from dialhouse.session import materialize
 
-FEATURES = ("queue_name", "channel", "initiation_method", "hour_of_day", "part_of_day", "on_weekend")
+# Channel and initiation method depend on each other, so they are one feature, the way of ``entry``.
+FEATURES = ("queue_name", "entry", "hour_of_day", "on_weekend")
 
-# Hashing keeps the model this small however many queues there are, and gives unseen values a place.
-_MODEL_SIZE = 1 << 14
-# The pull of each weight toward zero, in contacts' worth of evidence; it only matters for rare values.
-_PRIOR_STRENGTH = 4.0
+# Every value starts with this many contacts at the overall rate, so that a rare one counts for little.
+_PRIOR_CONTACTS = 25
 
 
 def queued_contacts(contact_records: DataFrame) -> DataFrame:
     """The current contacts that entered a queue, with the model's features and whether no agent answered."""
-    known_on_arrival = ("initiation_timestamp", "queue_name", "channel", "initiation_method")
-    hour = F.hour("initiation_timestamp")
+    needed = ("initiation_timestamp", "queue_name", "channel", "initiation_method", "agent_arn")
     return (
-        contacts.current(contact_records, *known_on_arrival, "agent_arn")
+        contacts.current(contact_records, *needed)
         .dropna(subset=["queue_name", "initiation_timestamp"])
         .select(
             contacts.ID,
-            *known_on_arrival,
-            hour.cast("string").alias("hour_of_day"),
-            F.floor(hour / 3).cast("string").alias("part_of_day"),
+            "initiation_timestamp",
+            "queue_name",
+            F.struct("channel", "initiation_method").alias("entry"),
+            F.hour("initiation_timestamp").alias("hour_of_day"),
             (F.weekday("initiation_timestamp") >= 5).alias("on_weekend"),
             F.isnull("agent_arn").alias("abandoned"),
         )
@@ -41,24 +41,18 @@ def queued_contacts(contact_records: DataFrame) -> DataFrame:
 
 
 def predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Add to ``unseen`` the ``probability`` of abandonment under a logistic model of ``training``.
-
-    Contacts with equal features and outcome are counted together first, so the cost of fitting depends
-    on the number of such combinations and not on the number of contacts.
-    """
-    folder = scratch_folder(training.sparkSession, "training")
-    training.groupBy(*FEATURES, F.col("abandoned").cast("double").alias("label")).count().write.parquet(folder)
-    # A fitted model takes its session along to the executors, and one that has run a load cannot be sent.
-    combinations = training.sparkSession.newSession().read.parquet(escape_glob(folder))
-    queued, abandoned = combinations.agg(total("count"), total("count", where=F.col("label") == 1)).first()
-    if abandoned in (0, queued):
-        return unseen.withColumn("probability", F.lit((abandoned + 1) / (queued + 2)))
+    """Add to ``unseen`` the ``probability`` of abandonment. A value that ``training`` lacks moves nothing."""
+    queued, abandoned = training.agg(F.count("*"), F.count_if("abandoned")).first()
+    overall_rate = F.lit((abandoned + 1) / (queued + 2))
+    own_rate = (F.count_if("abandoned") + _PRIOR_CONTACTS * overall_rate) / (F.count("*") + _PRIOR_CONTACTS)
+    shift = _log_odds(own_rate) - _log_odds(overall_rate)
 
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_MODEL_SIZE)
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_STRENGTH / queued, standardization=False)
-    scored = learner.fit(hasher.transform(combinations)).transform(hasher.transform(unseen))
-    # The last digits depend on the order in which tasks report, so they are dropped.
-    return scored.select(*unseen.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+    scored, log_odds = unseen, _log_odds(overall_rate)
+    for feature in FEATURES:
+        shifts = training.groupBy(feature).agg(shift.alias(f"shift_by_{feature}"))
+        scored = join_skewed(scored, shifts, feature, "left")
+        log_odds += F.zeroifnull(f"shift_by_{feature}")
+    return scored.select(*unseen.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def score_recent(contact_records: DataFrame, local_cutoff: datetime) -> DataFrame:
@@ -66,3 +60,7 @@ def score_recent(contact_records: DataFrame, local_cutoff: datetime) -> DataFram
     queued = materialize(queued_contacts(contact_records))
     earlier = F.col("initiation_timestamp") < wall_clock(local_cutoff)
     return predict(queued.where(earlier), queued.where(~earlier)).select(contacts.ID, "abandoned", "probability")
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))

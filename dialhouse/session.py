@@ -20,8 +20,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "dialhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and resources come from spark-submit or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session, or reuse the running one. The master and resources come from spark-submit or ``settings``."""
+    defaults = {} if SparkSession.getActiveSession() else {"spark.app.name": app_name, **DEFAULT_SETTINGS}
+    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -2,10 +2,12 @@
 
 There is no look-back window and no watermark: a file is loaded however late it comes. The state is the
 target table itself, and since every merge is safe to repeat, so is a batch that a stop interrupted.
-Each function catches up and returns or, given ``every``, keeps running.
+Each function catches up and returns or, given ``every``, keeps running. Rows are stamped with the time of
+their batch, or with ``run_time`` if one is given.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from dialhouse.feeds import analytics, evaluations
 from dialhouse.operators.merge import insert_absent, upsert
@@ -22,19 +24,24 @@ def stream_contacts(
     keep_versions: bool = False,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
+    run_time: datetime | None = None,
 ) -> LoadReport:
     """Merge arriving contacts so that the newest version wins or, with ``keep_versions``, store each once."""
-    load = contact_load(target, latest_only=not keep_versions, keep_versions=keep_versions)
+    load = contact_load(target, latest_only=not keep_versions, keep_versions=keep_versions, run_time=run_time)
     return load.follow(source, files_per_batch=files_per_batch, every=every)
 
 
-def stream_evaluations(source: FeedFolder, target: Target, *, every: timedelta | None = None) -> LoadReport:
+def stream_evaluations(
+    source: FeedFolder, target: Target, *, every: timedelta | None = None, run_time: datetime | None = None
+) -> LoadReport:
     """Upsert arriving days. A batch of several days gives what loading them one by one would."""
-    load = StagedLoad(target, evaluations.business_id, evaluations.last_delivered, upsert(evaluations.ID))
-    return load.follow(source, every=every)
+    prepare = partial(evaluations.last_delivered, run_time=run_time)
+    return StagedLoad(target, evaluations.business_id, prepare, upsert(evaluations.ID)).follow(source, every=every)
 
 
-def stream_analytics(source: FeedFolder, target: Target, *, every: timedelta | None = None) -> LoadReport:
+def stream_analytics(
+    source: FeedFolder, target: Target, *, every: timedelta | None = None, run_time: datetime | None = None
+) -> LoadReport:
     """Insert each contact's first analysis. A batch of several days gives what loading them in turn would."""
-    load = StagedLoad(target, analytics.business_id, analytics.first_delivered, insert_absent(analytics.ID))
-    return load.follow(source, every=every)
+    prepare = partial(analytics.first_delivered, run_time=run_time)
+    return StagedLoad(target, analytics.business_id, prepare, insert_absent(analytics.ID)).follow(source, every=every)

@@ -13,7 +13,8 @@ s AS (
 SELECT environment, table_name, ordinal_position, t.column_name AS target_column, s.column_name AS staging_column,
        t.data_type AS target_type, s.data_type AS staging_type
 FROM t FULL JOIN s USING (environment, table_name, ordinal_position)
-WHERE coalesce(t.column_name, '') <> coalesce(s.column_name, '') OR coalesce(t.data_type, '') <> coalesce(s.data_type, '')
+WHERE coalesce(t.column_name, '') <> coalesce(s.column_name, '')
+   OR coalesce(t.data_type, '') <> coalesce(s.data_type, '')
 """
 
 CATALOG_TEXT_COLUMNS = """
@@ -83,7 +84,8 @@ expected AS (
     SELECT contact_id, max(last_update_timestamp) + INTERVAL 2 HOUR AS expected_timestamp
     FROM contact_history WHERE contact_id IS NOT NULL GROUP BY ALL),
 actual AS (
-    SELECT contact_id, max(last_update_timestamp) AS actual_timestamp, count(*) AS stored FROM contact_target GROUP BY ALL)
+    SELECT contact_id, max(last_update_timestamp) AS actual_timestamp, count(*) AS stored
+    FROM contact_target GROUP BY ALL)
 """
 
 CHECK_LATEST_STATUS = f"""

@@ -174,16 +174,19 @@ class Table:
         incoming = rule.incoming(_fitted(batch, self.layout))
         if not self.files:
             return LoadReport(inserted_rows=self.exchange([], incoming))
-        stored_keys = self.read().select(*rule.deciding_columns, "_metadata.file_name")
-        if len(self.files) >= LARGE_TABLE_FILES:
-            stored_keys = likely_matches(stored_keys, incoming, rule.keys[0])
+
+        def stored_keys(files: Collection[str]) -> DataFrame:
+            keys = self.read(files).select(*rule.deciding_columns, "_metadata.file_name")
+            return likely_matches(keys, incoming, rule.keys[0]) if len(files) >= LARGE_TABLE_FILES else keys
+
         if not rule.replaces:
-            return LoadReport(inserted_rows=self.exchange([], rule.absent(stored_keys, incoming)))
+            return LoadReport(inserted_rows=self.exchange([], rule.absent(stored_keys(self.files), incoming)))
 
-        per_file = rule.verdicts(stored_keys, incoming).groupBy("file_name").agg(F.count_if("replaced"), F.max("matched"))
-        replaced_in = {name: replaced for name, replaced, has_match in per_file.collect() if has_match}
+        verdicts = rule.verdicts(stored_keys(self.files), incoming)
+        per_file = verdicts.groupBy("file_name").agg(F.bool_or("matched"), F.count_if("replaced")).collect()
+        replaced_in = {name: replaced for name, matched, replaced in per_file if matched}
+        new_rows = rule.absent(stored_keys(self.files_named(replaced_in)), incoming)
         outdated_files = self.files_named({name for name, replaced in replaced_in.items() if replaced})
-        new_rows = rule.absent(self.read(self.files_named(replaced_in)), incoming)
         if not outdated_files:
             return LoadReport(inserted_rows=self.exchange([], new_rows))
         outdated = self.read(outdated_files)

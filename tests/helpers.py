@@ -17,6 +17,7 @@ from dialhouse.warehouse.external import DUCKDB_COPY, ExternalTable
 from dialhouse.warehouse.layout import TableLayout
 
 RUN_TIME = datetime(2026, 9, 1, 22, 30, tzinfo=UTC)
+RUN_DAY = "2026-09-01"
 
 DAY = "year string, month string, day string"
 CONTACT_RECORD = (
@@ -100,30 +101,31 @@ def partition(text: str) -> dict[str, str]:
 
 
 def contact(contact_id: str | None, hour: int | None = None, queue: str | None = None, **fields) -> dict:
-    """A contact record that was last updated at ``hour`` o'clock UTC on the day of ``RUN_TIME``."""
+    """A contact record that was last updated at ``hour`` o'clock UTC on ``RUN_DAY``."""
     return {
         "contactid": contact_id,
         "lastupdatetimestamp": None if hour is None else f"2026-09-01T{hour:02}:00:00Z",
         "queue": {"Name": queue},
         "source_file": "delivery",
-        **partition(fields.pop("arrived", "2026-09-01-22")),
+        **partition(fields.pop("arrived", f"{RUN_DAY}-22")),
         **fields,
     }
 
 
 def local(hour: int) -> datetime:
-    """What the local clock shows at ``hour`` o'clock UTC on the day of ``RUN_TIME``."""
+    """What the local clock shows at ``hour`` o'clock UTC on ``RUN_DAY``."""
     return datetime(2026, 9, 1, hour + 2)
 
 
-def evaluation(evaluation_id: str | None, hour: int | None = None, score=None, day: str = "2026-09-01", **fields) -> dict:
+def evaluation(evaluation_id: str | None, hour: int | None = None, score=None, day: str = RUN_DAY, **fields) -> dict:
     """An evaluation record that was submitted at ``hour`` o'clock UTC and delivered on ``day``."""
     submitted = None if hour is None else f"2026-08-20T{hour:02}:00:00Z"
     metadata = {"evaluationSubmitTimestamp": submitted, "score": {"percentage": score}, **fields.pop("metadata", {})}
-    return {"evaluationid": evaluation_id, "metadata": json.dumps(metadata), "source_file": "f", **partition(day), **fields}
+    origin = {"source_file": "delivery", **partition(day)}
+    return {"evaluationid": evaluation_id, "metadata": json.dumps(metadata), **origin, **fields}
 
 
-def analysis(contact_id: str | None, version: str = "1", day: str = "2026-09-01", uri: str | None = None, **fields) -> dict:
+def analysis(contact_id: str | None, version: str = "1", day: str = RUN_DAY, uri: str | None = None, **fields) -> dict:
     customer = json.dumps({"ContactId": contact_id, "InputS3Uri": uri})
     return {"customermetadata": customer, "version": version, **partition(day), **fields}
 

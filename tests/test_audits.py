@@ -2,9 +2,9 @@ import json
 from datetime import UTC, datetime
 
 from dialhouse.audits import landing, losses, previews
+from dialhouse.audits.crosscheck import LINES
 from dialhouse.audits.queries import repair_invalid_utf8
 from dialhouse.audits.trace import trace
-from dialhouse.functions.crosscheck import SIDE_FILE
 from tests.helpers import contact, contact_records, frame, local, rows
 
 STORED = "contact_id string, last_update_timestamp timestamp_ntz"
@@ -12,9 +12,8 @@ STORED = "contact_id string, last_update_timestamp timestamp_ntz"
 
 def test_repaired_lines_agree_with_the_python_decoder(spark, snapshot, duck):
     bad_lines = duck.sql(
-        f"""SELECT feed, source_file, line_no, line_bytes
-        FROM (SELECT 'evaluations' AS feed, * FROM evaluation_files UNION ALL SELECT 'analytics', * FROM analytics_files)
-        WHERE line_bytes IS NOT NULL AND NOT {SIDE_FILE}"""
+        f"WITH {LINES} SELECT feed, source_file, line_no, line_bytes FROM lines"
+        " WHERE line_bytes IS NOT NULL AND NOT is_side"
     ).fetchall()
     as_question_marks = dict.fromkeys(range(0xDC80, 0xDD00), "?")
     expected = [
@@ -33,13 +32,14 @@ def test_lateness_is_counted_in_local_days(spark):
         "f/2026/02/30/a.json": datetime(2026, 8, 1, tzinfo=UTC),
         "f/replay/2026/08/01/a.json": datetime(2026, 8, 1, tzinfo=UTC),
     }
-    lines = frame(spark, "feed string, source_file string, landed_at timestamp", [("f", *file) for file in files.items()])
-    missed = landing.missed_files(lines)
+    lines = [("f", *file) for file in files.items()]
+    missed = landing.missed_files(frame(spark, "feed string, source_file string, landed_at timestamp", lines))
     assert rows(missed, "reason", "days_late") == [("impossible_date", None), ("late", 4), ("outside_day_folder", 0)]
 
 
 def test_a_cut_fraction_is_no_loss(spark):
-    records = frame(spark, "agentconnectionattempts string, totalpausecount int", [(text, 1) for text in ("1.9", " x", "1e2", " ", None)])
+    values = [(text, 1) for text in ("1.9", " x", "1e2", " ", None)]
+    records = frame(spark, "agentconnectionattempts string, totalpausecount int", values)
     assert rows(losses.cast_losses(records)) == [("agent_connection_attempts", 3, 2, "1e2")]
 
 
@@ -55,7 +55,8 @@ def test_unmapped_attributes_point_out_typos(spark):
 
 
 def test_widths_are_measured_in_bytes(spark):
-    values = frame(spark, "id int, narrow string, free string", [(1, "abcd", "x" * 99), (2, "ééé", None), (3, None, None)])
+    texts = [(1, "abcd", "x" * 99), (2, "ééé", None), (3, None, None)]
+    values = frame(spark, "id int, narrow string, free string", texts)
     assert rows(losses.width_overflows(values, {"narrow": 4, "absent": 1}, "id")) == [(2, "narrow", 6, 4)]
     assert rows(losses.width_overflows(values, {}, "id")) == []
 

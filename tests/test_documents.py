@@ -11,8 +11,8 @@ from tests.helpers import RUN_TIME, analysis, analysis_records, evaluation, eval
 
 
 def test_scores_are_unwrapped(spark):
-    scores = [86.5, "40", {"int": 40}, {"int": 1, "double": 2.5}, {"double": "n/a", "decimal": "3.5"}, {"x": 1}, "?", None]
-    records = evaluation_records(spark, *(evaluation("e", score=score) for score in scores))
+    readable = [86.5, "40", {"int": 40}, {"int": 1, "double": 2.5}, {"double": "n/a", "decimal": "3.5"}]
+    records = evaluation_records(spark, *(evaluation("e", score=score) for score in (*readable, {"x": 1}, "?", None)))
     found = rows(evaluations.target_form(records, [SCORE], carry=["row_id"]))
     assert [score for _, score in found] == [86.5, 40.0, 40.0, 2.5, 3.5, None, None, None]
 
@@ -45,7 +45,8 @@ def test_metadata_is_typed_and_its_text_left_alone(spark):
 
 def test_metadata_may_be_a_struct(spark):
     percentage = "named_struct('percentage', named_struct('int', 40, 'double', double(NULL)))"
-    records = spark.sql(f"SELECT 'e' AS EvaluationId, named_struct('contactId', 'c', 'score', {percentage}) AS Metadata")
+    metadata = f"named_struct('contactId', 'c', 'score', {percentage})"
+    records = spark.sql(f"SELECT 'e' AS EvaluationId, {metadata} AS Metadata")
     assert rows(evaluations.current(records, "contact_id", SCORE)) == [("e", "c", 40.0)]
     analyses = spark.sql("SELECT named_struct('ContactId', ' c ', 'InputS3Uri', ' u ') AS CustomerMetadata")
     assert rows(analytics.target_form(analyses), "contact_id", "source_file") == [("c", " u ")]

@@ -32,7 +32,12 @@ def test_migration_stops_if_staging_differs_from_the_target(warehouse):
 
 
 def test_repair_leaves_one_clean_row_per_contact(spark, warehouse):
-    stored = [("a", local(9), "older", " "), (" a", local(10), " ", " "), ("a ", local(10), " q\t", " "), (" ", None, "x", " ")]
+    stored = [
+        ("a", local(9), "older", " "),
+        (" a", local(10), " ", " "),
+        ("a ", local(10), " q\t", " "),
+        (" ", None, "no id", " "),
+    ]
     target = create_target(warehouse, contacts.TARGET)
     ddl = "contact_id string, last_update_timestamp timestamp_ntz, queue_name string, recordings string"
     target.replace(frame(spark, ddl, stored))

@@ -5,8 +5,10 @@ from tests.helpers import final_plan, frame, rows
 
 
 def test_one_whole_row_is_kept_and_null_ranks_lowest(spark):
-    copies = [("a", 1, 9, "older"), ("a", 2, None, "bare"), ("a", 2, 1, "best"), ("b", None, None, "only"), (None, 1, 1, "x")]
-    kept = keep_greatest(frame(spark, "id string, first int, second int, note string", copies), ["id"], ["first", "second"])
+    contested = [("a", 1, 9, "older"), ("a", 2, None, "bare"), ("a", 2, 1, "best")]
+    alone = [("b", None, None, "only"), (None, 1, 1, "x")]
+    copies = frame(spark, "id string, first int, second int, note string", contested + alone)
+    kept = keep_greatest(copies, ["id"], ["first", "second"])
     assert rows(kept, "id", "note") == [(None, "x"), ("a", "best"), ("b", "only")]
 
 

@@ -37,8 +37,8 @@ def test_a_contact_counts_once_on_its_local_day(spark):
 def test_the_scorecard_shows_agents_of_either_side(spark):
     handled = contact_records(spark, contact("a", agent={"ARN": "x/busy"}), contact("b", agent={"ARN": "x/"}))
     assessed = evaluation_records(spark, evaluation("e", score=80, metadata={"agentId": " new "}), evaluation("f"))
-    scorecard = quality.scorecard(handled, assessed)
-    assert rows(scorecard, "agent_id", "contacts", "evaluations", "mean_score") == [("busy", 1, 0, None), ("new", 0, 1, 80.0)]
+    scorecard = quality.scorecard(handled, assessed).select("agent_id", "contacts", "evaluations", "mean_score")
+    assert rows(scorecard) == [("busy", 1, 0, None), ("new", 0, 1, 80.0)]
 
 
 def test_answers_of_odd_shape_count_as_null_answers(spark):
@@ -109,7 +109,8 @@ def test_outcomes_of_scored_contacts_do_not_reach_the_model(spark):
     past += [contact(f"fast {n}", 1, "fast", initiationtimestamp=BEFORE, **agent) for n in range(20)]
 
     def chances(outcome: dict) -> dict:
-        recent = [contact(queue, 1, queue, initiationtimestamp=AFTER, **outcome) for queue in ("slow", "fast", "unseen")]
+        queues = ("slow", "fast", "unseen")
+        recent = [contact(queue, 1, queue, initiationtimestamp=AFTER, **outcome) for queue in queues]
         scored = abandonment.score_recent(contact_records(spark, *past, *recent), CUTOFF)
         return dict(rows(scored, "contact_id", "probability"))
 

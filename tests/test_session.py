@@ -22,8 +22,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_running_session_keeps_its_settings(spark):
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    assert build_session().conf.get("spark.sql.session.timeZone") == zone
+    assert build_session() is spark
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
 
 
 def test_settings_are_put_back_after_a_failure(spark):

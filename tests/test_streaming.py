@@ -41,7 +41,9 @@ def stop_after(patch, method: str) -> None:
     [(False, [("a", local(10)), ("b", None)]), (True, [("a", local(9)), ("a", local(10)), ("b", None)])],
     ids=["newest wins", "every version"],
 )
-def test_contacts_in_any_order_with_a_replayed_batch(spark, warehouse, source, tmp_path, monkeypatch, keep_versions, expected):
+def test_contacts_in_any_order_with_a_replayed_batch(
+    spark, warehouse, source, tmp_path, monkeypatch, keep_versions, expected
+):
     target = create_target(warehouse, contacts.TARGET)
     deliver(contact_records(spark, contact("a", 10), contact("b")), tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -55,7 +57,8 @@ def test_contacts_in_any_order_with_a_replayed_batch(spark, warehouse, source, t
 
 def test_the_last_delivered_evaluation_wins(spark, warehouse, source, tmp_path):
     target = create_target(warehouse, evaluations.TARGET)
-    deliver(evaluation_records(spark, evaluation("e", 12, 1, "2026-08-01"), evaluation("e", 11, 2, "2026-08-02")), tmp_path)
+    two_days = (evaluation("e", 12, 1, "2026-08-01"), evaluation("e", 11, 2, "2026-08-02"))
+    deliver(evaluation_records(spark, *two_days), tmp_path)
     stream_evaluations(source, target)
     assert rows(target.read(), evaluations.SCORE) == [(2.0,)]
     deliver(evaluation_records(spark, evaluation("e", 10, 3, "2026-08-03")), tmp_path)
@@ -78,7 +81,8 @@ def test_hourly_counts_survive_a_replayed_batch(spark, warehouse, source, tmp_pa
         stream_hourly_metrics(source, warehouse)
     deliver(contact_records(spark, contact("a"), contact("b", arrived="2020-01-01-00")), tmp_path)
     counts = stream_hourly_metrics(source, warehouse).read().drop("month", "day")
-    assert rows(counts) == [("2020", "00", 1, 0, 1, None), ("2026", "22", 3, 1, 1, datetime(2026, 9, 1, 10, tzinfo=UTC))]
+    latest_update = datetime(2026, 9, 1, 10, tzinfo=UTC)
+    assert rows(counts) == [("2020", "00", 1, 0, 1, None), ("2026", "22", 3, 1, 1, latest_update)]
 
 
 def test_a_running_stream_waits_for_its_first_file(spark, warehouse, source, tmp_path):

@@ -14,7 +14,7 @@ def any_mode(spark, request):
 
 
 def test_only_spaces_are_padding(spark):
-    expected = {" a b ": "a b", "": None, "   ": None, None: None, "\t": "\t", "  x\n": " x\n"}
+    expected = {" a b ": "a b", "": None, "   ": None, None: None, "\t": "\t", " \u00a0x\n": "\u00a0x\n"}
     assert applied(spark, cleaned, expected) == expected
 
 
@@ -51,8 +51,9 @@ def test_flags(any_mode):
 
 def test_utf8_repair_agrees_with_the_python_decoder(spark):
     # Deliberately corrupted text, made up for this test.
-    pieces = [b"a", b"?", b"\n", b"\x00", b"\x80", b"\xc0\xaf", b"\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
-    pieces += [b"\xff", b"\xe0\x9f\xbf", b"$1\\", *(character.encode() for character in "é€�\U0001f600")]
+    malformed = [b"\x80", b"\xff", b"\xc3", b"\xe2\x82", b"\xc0\xaf", b"\xe0\x9f\xbf", b"\xed\xa0\x80"]
+    beyond_unicode = b"\xf4\x90\x80\x80"
+    pieces = [*malformed, beyond_unicode, b"$1\\", *map(str.encode, "a?\n\0é€\ufffd\U0001f600")]
     chance = random.Random(1)
     lines = [b"".join(chance.choices(pieces, k=chance.randrange(8))) for _ in range(500)]
     lines.append("é".encode() * 200_000 + b"\xff")

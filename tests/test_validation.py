@@ -62,8 +62,8 @@ def test_the_shift_check_takes_an_undated_history_row_as_the_latest(spark):
     too_early = datetime(2026, 8, 31, 22, 29)
     history = frame(spark, TIMES, [("a", at(20), at(5)), ("a", None, at(6)), ("old", at(20), too_early)])
     target = frame(spark, TIMES, [("a", None, at(8)), ("a", None, at(7)), ("a", None, None), ("old", None, None)])
-    pairs = reconcile.local_shift_pairs(history, target, RUN_TIME)
-    assert rows(pairs, "flattened_timestamp", "validation_status") == [(None, "MISMATCH"), (at(7), "MISMATCH"), (at(8), "MATCH")]
+    pairs = reconcile.local_shift_pairs(history, target, RUN_TIME).select("flattened_timestamp", "validation_status")
+    assert rows(pairs) == [(None, "MISMATCH"), (at(7), "MISMATCH"), (at(8), "MATCH")]
 
 
 def test_schema_differences_go_by_position(spark):
@@ -82,8 +82,8 @@ def test_schema_differences_go_by_position(spark):
         for table, layout in layouts.items()
         for position, column in enumerate(layout.split(), start=1)
     ]
-    found = catalog.schema_differences(frame(spark, CATALOG, columns), ["t"])
-    assert rows(found, "environment", "ordinal_position") == [("no staging", 1), ("retyped", 2), ("swapped", 1), ("swapped", 2)]
+    found = catalog.schema_differences(frame(spark, CATALOG, columns), ["t"]).select("environment", "ordinal_position")
+    assert rows(found) == [("no staging", 1), ("retyped", 2), ("swapped", 1), ("swapped", 2)]
 
 
 def test_text_columns_are_listed_by_position(spark):

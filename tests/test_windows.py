@@ -22,7 +22,8 @@ def test_a_range_crosses_the_year():
 
 
 @pytest.mark.parametrize(
-    ("window", "length"), [(recent_days, -1), (recent_days, 1.5), (recent_days, True), (recent_hours, 0), (hour_range, 0)]
+    ("window", "length"),
+    [(recent_days, -1), (recent_days, 1.5), (recent_days, True), (recent_hours, 0), (hour_range, 0)],
 )
 def test_senseless_lengths_are_refused(window, length):
     with pytest.raises(ValueError, match="whole number"):
