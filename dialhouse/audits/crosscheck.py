@@ -2,8 +2,8 @@
 
 from dialhouse.audits.queries import STUCK_CONTACT
 from dialhouse.feeds import evaluations
-from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, SOURCE_TIME_COLUMNS
-from dialhouse.feeds.contacts import COLUMNS, HANDLING_COLUMNS
+from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, JSON_COLUMNS, SOURCE_TIME_COLUMNS
+from dialhouse.feeds.contacts import COLUMNS, HANDLING_COLUMNS, LOADED
 from dialhouse.feeds.crosscheck import (
     BEST_COPY,
     CURRENT_ANALYSES,
@@ -228,3 +228,20 @@ SELECT year, month, day, hour, count(*) AS current_contacts, count(*) FILTER (mi
        count(*) FILTER (NOT missing AND NOT caught_up) AS stale_contacts
 FROM judged GROUP BY ALL HAVING missing_contacts + stale_contacts > 0
 """
+
+_FILLED = ", ".join(
+    f"{name} <> 'null' AS {name}" if name in JSON_COLUMNS else f"{name} IS NOT NULL AS {name}"
+    for name in COLUMNS
+    if name != LOADED
+)
+
+COLUMN_FILL_RATES = f"""
+WITH {FLAT_CONTACTS},
+cells AS (
+    UNPIVOT (SELECT concat_ws('-', year, month, day) AS partition_day, {_FILLED} FROM flat_contacts)
+    ON COLUMNS(* EXCLUDE partition_day) INTO NAME column_name VALUE filled)
+SELECT *, fill_rate - lag(fill_rate) OVER (PARTITION BY column_name ORDER BY partition_day) AS change
+FROM (SELECT partition_day, column_name, count(*) FILTER (filled) AS filled_count, count(*) AS row_count,
+             filled_count / row_count AS fill_rate
+      FROM cells GROUP BY 1, 2)
+"""

@@ -3,11 +3,11 @@
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts
-from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, CONTACT_COLUMNS, DOCUMENT_KEYS
+from dialhouse.feeds.contact_columns import ATTRIBUTE_KEYS, CONTACT_COLUMNS, DOCUMENT_KEYS, JSON_COLUMNS
 from dialhouse.functions.json_text import json_members
 from dialhouse.functions.text import cleaned
 from dialhouse.operators.fields import Field
@@ -65,6 +65,25 @@ def cast_losses(records: DataFrame) -> DataFrame:
     return counted.select(F.inline("totals"))
 
 
+def fill_rates(records: DataFrame) -> DataFrame:
+    """The share of each day's contact records that fill each flat column, and its change since the day before.
+
+    A field that the source renames or drops fails no load. It shows here as a sudden fall.
+    """
+    columns = [name for name in contacts.COLUMNS if name != contacts.LOADED]
+    filled = ", ".join(f"count_if({name} <> 'null')" if name in JSON_COLUMNS else f"count({name})" for name in columns)
+    counts = F.map_from_arrays(F.expr(f"array({', '.join(map(literal, columns))})"), F.expr(f"array({filled})"))
+    day_before = F.lag("fill_rate").over(Window.partitionBy("column_name").orderBy("partition_day"))
+    return (
+        contacts.flatten(records, columns, carry=[partition_day().alias("partition_day")])
+        .groupBy("partition_day")
+        .agg(F.count("*").alias("row_count"), counts.alias("counts"))
+        .select("partition_day", F.explode("counts").alias("column_name", "filled_count"), "row_count")
+        .withColumn("fill_rate", F.col("filled_count") / F.col("row_count"))
+        .withColumn("change", F.col("fill_rate") - day_before)
+    )
+
+
 def unmapped_attributes(records: DataFrame) -> DataFrame:
     """The attribute keys that have no column, with their use, and the known key they may be a typo of."""
     keys = F.map_keys(json_members(Field.row(records).child("attributes").as_json()))

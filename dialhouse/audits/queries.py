@@ -73,6 +73,11 @@ def cast_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_labelled("source_table", per_layout)
 
 
+def column_fill_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each flat contact column is filled from day to day."""
+    return losses.fill_rates(read_table(spark, sf_dir, "contact_records"))
+
+
 def attribute_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The contact attribute keys that no column takes."""
     return losses.unmapped_attributes(read_table(spark, sf_dir, "contact_records"))

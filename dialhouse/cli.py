@@ -91,6 +91,7 @@ OPTIONS = {
     "--staging-only": {**_SWITCH, "help": "a dry run: fill staging and skip the merge"},
     "--detailed-metrics": {**_SWITCH, "help": "log rows read, without an id and duplicated"},
     "--sample-logging": {**_SWITCH, "help": "log ten staged rows, without conversation content"},
+    "--repair-encoding": {**_SWITCH, "help": "replace invalid bytes in place of setting their lines aside"},
     "--debug-contact-id": {"metavar": "ID", "help": "log how this contact fares at each stage"},
     "--mode": {"choices": EVALUATION_MODES, "help": "what a staged evaluation does to a stored one"},
     "--run-time": {**_TIME, "help": "run as of this time in place of now; UTC unless it has a zone"},
@@ -141,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "preprocess",
         _preprocess,
-        "feed --landing --folder --initial-load --run-time --excluded-years --paths-logged --every",
+        "feed --landing --folder --initial-load --run-time --excluded-years --repair-encoding --paths-logged --every",
     )
     command("discover", discover_partitions, "--folder --table")
     command("chain", _chain, "feed --landing --folder --table --warehouse --database --initial-load --run-time")
@@ -217,7 +218,7 @@ def _compact(spark: SparkSession, name: str, warehouse: str, database: str) -> N
 
 
 def _superseded_files(spark: SparkSession, name: str, warehouse: str, database: str) -> None:
-    """List the data files that a target and its staging table no longer use."""
+    """List the files that a target and its staging table no longer use."""
     target = Warehouse(spark, warehouse, database).table(name)
     for file in (*target.superseded_files(), *target.staging.superseded_files()):
         print(file)

@@ -24,7 +24,7 @@ from dialhouse.feeds.contact_columns import (
     LEVEL_COLUMNS,
     ContactColumn,
 )
-from dialhouse.functions.json_text import first_json_object, json_at, json_fields, string_valued_objects
+from dialhouse.functions.json_text import first_json_object, json_fields, json_value, string_valued_objects
 from dialhouse.functions.text import cleaned
 from dialhouse.functions.times import local_time, wall_clock
 from dialhouse.operators.fields import Field
@@ -158,7 +158,7 @@ def _read(row: Field, column: ContactColumn) -> Column:
         case "key":
             document, key, *steps = source
             member = f"_{document}.`{key}`"
-            return cleaned(json_at(member, *steps) if steps else member)
+            return cleaned(json_value(member, *steps) if steps else member)
         case "level":
             return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_text())
         case _:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialhouse.quoting import identifier
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _COMPACT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # A key that no document has.

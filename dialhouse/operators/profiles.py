@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def count_per_label(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """``(label, rows)`` for each labelled condition that any row meets.
 
-    Every task keeps one counter per condition, so the rows are neither unpivoted nor shuffled.
+    A row is repeated only for the conditions that it meets, and each task sends on one count per label.
+    One aggregate per condition would, for a wide table, be more code than the JVM is willing to compile.
     """
-    labels = F.array(*map(F.lit, conditions)).cast("array<string>")
-    counts = F.array(*map(F.count_if, conditions.values())).cast("array<bigint>")
-    totals = rows.agg(F.map_from_arrays(labels, counts).alias("totals"))
-    return totals.select(F.explode("totals").alias("label", "rows")).where("rows > 0")
+    met = F.array(*(F.when(condition, label) for label, condition in conditions.items())).cast("array<string>")
+    return rows.select(F.explode(F.array_compact(met)).alias("label")).groupBy("label").agg(F.count("*").alias("rows"))

@@ -146,7 +146,7 @@ def append_once(rows: DataFrame, folder: str, receipt: str, partition_by: Sequen
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(draft.path)
         receipts.write_new(receipt, draft.name)
     pending = f"{folder}/_pending/{receipts.read_text(receipt)}"
-    for file in storage.find(pending, "*/" * len(partition_by) + "part-*"):
-        storage.move(f"{pending}/{file}", f"{folder}/{file}")
+    files = storage.find(pending, "*/" * len(partition_by) + "part-*")
+    storage.move_all({f"{pending}/{file}": f"{folder}/{file}" for file in files})
     if draft:
         draft.discard()

@@ -5,12 +5,15 @@ PySpark has no file API of its own, so this is the one module that calls into th
 
 import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 32
+
 
 def escape_glob(text: str) -> str:
     """A glob pattern that matches exactly ``text``."""
@@ -89,3 +92,8 @@ class Storage:
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._path(source), target):
             raise OSError(f"could not move {source} to {destination}")
+
+    def move_all(self, destinations: Mapping[str, str]) -> None:
+        """Move each file to its destination, many at once, since an object store renames by copying."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as movers:
+            list(movers.map(self.move, destinations.keys(), destinations.values()))

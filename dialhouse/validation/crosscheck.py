@@ -1,8 +1,9 @@
 """The warehouse checks as DuckDB SQL, for the tests to compare with."""
 
 from dialhouse.feeds.contact_columns import CONTACT_COLUMNS, JSON_COLUMNS, LEVEL_COLUMNS
-from dialhouse.feeds.contacts import SUMMARY_COLUMNS
-from dialhouse.feeds.crosscheck import stored_level
+from dialhouse.feeds.contacts import COLUMNS, LOADED, SUMMARY_COLUMNS
+from dialhouse.feeds.crosscheck import BEST_COPY, FLAT_CONTACTS, stored_level
+from dialhouse.functions.crosscheck import clean, json_value
 
 CHECK_SCHEMA_DIFF = """
 WITH t AS (
@@ -136,3 +137,26 @@ WITH {_SHIFT_PAIRS} SELECT * FROM pairs ORDER BY source_utc DESC, contact_id, fl
 CHECK_LOCAL_SHIFT_SUMMARY = f"""
 WITH {_SHIFT_PAIRS} SELECT validation_status, count(*) AS record_count FROM pairs GROUP BY ALL
 """
+
+_DIFFERS = ", ".join(f"t.{name} IS DISTINCT FROM s.{name} AS {name}" for name in COLUMNS if name != LOADED)
+
+CHECK_COLUMN_VALUES = f"""
+WITH {FLAT_CONTACTS},
+versions AS (SELECT * FROM flat_contacts {BEST_COPY}),
+cells AS (
+    UNPIVOT (SELECT {_DIFFERS} FROM contact_target t JOIN versions s USING (contact_id, last_update_timestamp))
+    ON COLUMNS(*) INTO NAME column_name VALUE differs)
+SELECT column_name, count(*) AS differing_rows FROM cells WHERE differs GROUP BY column_name
+"""
+
+CHECK_LOAD_GAPS = f"""
+SELECT feed, year, month, day, count(DISTINCT id) AS delivered_ids, count(DISTINCT id) FILTER (missing) AS missing_ids
+FROM (SELECT 'evaluations' AS feed, year, month, day, {clean("evaluationid")} AS id,
+             id NOT IN (SELECT evaluation_id FROM evaluation_target) AS missing
+      FROM evaluation_records
+      UNION ALL
+      SELECT 'analytics', year, month, day, {clean(json_value("customermetadata", "ContactId"))} AS id,
+             id NOT IN (SELECT contact_id FROM analytics_target)
+      FROM analytics_records)
+GROUP BY ALL
+"""

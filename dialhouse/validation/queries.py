@@ -1,5 +1,7 @@
 """The warehouse checks, run on a snapshot."""
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.feeds import analytics, contacts, evaluations
@@ -84,6 +86,22 @@ def reconcile_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile.differences(*_history_and_target(spark, sf_dir))
 
 
+def check_column_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns in which stored contact rows differ from the source's copy of the same version."""
+    return reconcile.column_differences(*read_tables(spark, sf_dir, "contact_records", "contact_target"))
+
+
+def check_load_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each day of the evaluation and analytics feeds, the ids that never reached the warehouse."""
+
+    def gaps(feed: ModuleType, source: str) -> DataFrame:
+        records, target = read_tables(spark, sf_dir, source, feed.TARGET.name)
+        return reconcile.load_gaps(records, feed.business_id(records), target.select(feed.ID))
+
+    sources = {evaluations: "evaluation_records", analytics: "analytics_records"}
+    return union_labelled("feed", {feed.FILES.name: gaps(feed, source) for feed, source in sources.items()})
+
+
 def check_local_shift_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The UTC, expected local and stored start times of the 100 newest contacts."""
     pairs = reconcile.local_shift_pairs(*_history_and_target(spark, sf_dir), SNAPSHOT_TIME)

@@ -1,20 +1,22 @@
-"""Comparing the contact table with an independent history of contact versions.
+"""Comparing a target with its feed, and the contact table with an independent history of contact versions.
 
 The history holds UTC wall-clock times and the target local ones, so the target should be two hours
-ahead. Ids are compared exactly as stored.
+ahead. Stored ids are compared exactly as they are.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.clock import LOCAL_OFFSET, in_utc
-from dialhouse.feeds.contacts import ID, UPDATED, latest_updates
+from dialhouse.feeds.contacts import ID, LOADED, UPDATED, latest_updates, target_rows
 from dialhouse.functions.logic import total
 from dialhouse.functions.times import wall_clock
 from dialhouse.operators.joins import join_skewed
+from dialhouse.operators.profiles import count_per_label
 from dialhouse.operators.ranking import keep_first
+from dialhouse.sources.windows import DAY_KEYS
 
 
 def row_agreement(expected: DataFrame, target: DataFrame) -> DataFrame:
@@ -82,6 +84,29 @@ def differences(history: DataFrame, target: DataFrame) -> DataFrame:
     return faults.where(F.isnotnull("fault"))
 
 
+def column_differences(records: DataFrame, target: DataFrame) -> DataFrame:
+    """Per column, how many stored contact rows differ from what loading their version today would give.
+
+    A merge never replaces a row by the same version, so such faults of older loaders stay until a rebuild.
+    """
+    expected = target_rows(records, latest_only=False)
+    pairs = join_skewed(target.alias("stored"), expected.alias("expected"), [ID, UPDATED])
+    compared = (name for name in expected.columns if name in target.columns and name != LOADED)
+    differs = {name: F.expr(f"stored.{name} IS DISTINCT FROM expected.{name}") for name in compared}
+    return count_per_label(pairs, differs).toDF("column_name", "differing_rows")
+
+
+def load_gaps(records: DataFrame, business_id: Column, stored_ids: DataFrame) -> DataFrame:
+    """Per day partition of a feed, how many different ids were delivered and how many of them are not stored."""
+    delivered = records.select(*DAY_KEYS, business_id.alias("id")).distinct()
+    stored = stored_ids.toDF("stored_id").distinct()
+    return (
+        delivered.join(stored, F.col("id") == F.col("stored_id"), "left")
+        .groupBy(*DAY_KEYS)
+        .agg(F.count("id").alias("delivered_ids"), (F.count("id") - F.count("stored_id")).alias("missing_ids"))
+    )
+
+
 def local_shift_pairs(history: DataFrame, target: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """For contacts begun in the last day, the UTC start beside the expected and each stored local start.
 

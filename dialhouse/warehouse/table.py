@@ -130,9 +130,10 @@ class Table:
         return [file for file in self.files if posixpath.basename(file) in names]
 
     def superseded_files(self) -> list[str]:
-        """Data files that are not part of the table: safe to expire once no job or reader is running."""
-        unused = set(self._storage.find(self._data, "*/part-*")).difference(self.files)
-        return [f"{self._data}/{file}" for file in sorted(unused)]
+        """The data files and file lists of earlier versions: safe to expire once no job or reader is running."""
+        in_use = {f"versions/{_file_name(self.version.number)}", *(f"data/{file}" for file in self.files)}
+        stored = self._storage.find(self.folder, "{data/*/part-*,versions/*.json}")
+        return [f"{self.folder}/{file}" for file in stored if file not in in_use]
 
     def progress_folder(self, source: str) -> str:
         """Where loads note which files of ``source`` the table has had. A recreated table has had none."""

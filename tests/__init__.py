@@ -1 +1,5 @@
 """Tests of the library. All ids, names, numbers and conversations in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

@@ -12,8 +12,10 @@ def spark(tmp_path_factory):
     """A session in a zone that is neither UTC nor local, so that any reliance on it fails a test."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
+        # No test runs long enough to gain from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.maxMetadataStringLength": "10000",

@@ -50,6 +50,10 @@ def rows(table: DataFrame, *columns: Column | str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def sql_rows(duck: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
+    return _tuples(duck.sql(sql).to_arrow_table())
+
+
 def only_row(table: DataFrame) -> dict:
     (row,) = table.toArrow().to_pylist()
     return row

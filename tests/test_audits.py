@@ -43,6 +43,12 @@ def test_a_cut_fraction_is_no_loss(spark):
     assert rows(losses.cast_losses(records)) == [("agent_connection_attempts", 3, 2, "1e2")]
 
 
+def test_a_field_that_stops_arriving_shows_as_a_fall(spark):
+    records = contact_records(spark, contact("a", 9, "q", arrived="2026-08-31-09"), contact("b", 9, "q"), contact("c"))
+    rates = losses.fill_rates(records).where("column_name IN ('queue_name', 'recordings') AND row_count = 2")
+    assert rows(rates, "column_name", "fill_rate", "change") == [("queue_name", 0.5, -0.5), ("recordings", 0.0, 0.0)]
+
+
 def test_unmapped_attributes_point_out_typos(spark):
     records = contact_records(
         spark,

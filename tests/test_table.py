@@ -3,6 +3,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dialhouse.operators.merge import upsert
@@ -62,6 +63,17 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     assert seen_by_readers(table) == [("a", "old")]
 
 
+def test_tasks_that_die_and_are_run_again_store_each_row_once(spark, table):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    notes = spark.range(0, 50_000, 1, 2).selectExpr("string(id) AS id", "'x' AS note")
+    assert table.replace(notes.mapInArrow(die_once_at_the_end, notes.schema)) == 50_000
+    assert seen_by_readers(table) == rows(notes)
+
+
 def test_written_files_stay_unseen_until_they_are_published(table, notes, monkeypatch):
     monkeypatch.setattr(table, "_publish", stop)
     with pytest.raises(Stopped):
@@ -105,7 +117,18 @@ def test_a_run_removes_its_own_staging_files_and_no_others(warehouse, table, not
     later_run = warehouse.table(table.name)
     later_run.load(notes(("a", "new")), upsert("id"), empty_staging=True)
     assert seen_by_readers(later_run.staging) == []
-    assert [Path(file).name for file in later_run.staging.superseded_files()] == left_by_earlier_run
+    superseded = map(Path, later_run.staging.superseded_files())
+    assert [file.name for file in superseded if file.suffix == ".parquet"] == left_by_earlier_run
+
+
+def test_a_table_needs_none_of_its_superseded_files(table, notes):
+    table.replace(notes(("a", "new")))
+    superseded = [Path(file.removeprefix("file:")) for file in table.superseded_files()]
+    assert [file.suffix for file in superseded] == [".parquet", ".json"]
+    for file in superseded:
+        file.write_text("expired")
+    table.warehouse.table(table.name).merge(notes(("b", "new")), upsert("id"))
+    assert seen_by_readers(table) == [("a", "new"), ("b", "new")]
 
 
 def test_added_columns_are_null_in_stored_rows(table):

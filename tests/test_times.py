@@ -26,6 +26,7 @@ def test_unreadable_times_are_null(spark):
         *("2026-02-30T10:00:00Z", "2026-08-12T24:00:00Z", "2026-08-12T10:60:00Z", "2026-08-12T10:00"),
         *("2026-8-12T10:00:00Z", "2026-08-12T10:00:00 UTC", "2026-08-12T10:00:00+02", "2026-08-12T10:00:00Z\n"),
         *("\t2026-08-12T10:00:00Z", "2026-08-12t10:00:00z", "2026-08-12T10:00:00.Z"),
+        *("2026-08-12T10:00:00ZZ", "2026-08-12T10:00:00+02:00Z"),
     ]
     assert applied(spark, instant, junk) == dict.fromkeys(junk)
 

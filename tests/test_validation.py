@@ -2,8 +2,20 @@ from datetime import datetime
 
 import pytest
 
+from dialhouse.feeds import evaluations
 from dialhouse.validation import catalog, content, reconcile
-from tests.helpers import RUN_TIME, final_plan, frame, only_row, rows
+from tests.helpers import (
+    RUN_TIME,
+    contact,
+    contact_records,
+    evaluation,
+    evaluation_records,
+    final_plan,
+    frame,
+    local,
+    only_row,
+    rows,
+)
 
 TIMES = "contact_id string, last_update_timestamp timestamp_ntz, initiation_timestamp timestamp_ntz"
 CATALOG = "environment string, table_name string, ordinal_position int, column_name string, data_type string"
@@ -66,6 +78,19 @@ def test_the_shift_check_takes_an_undated_history_row_as_the_latest(spark):
     assert rows(pairs) == [(None, "MISMATCH"), (at(7), "MISMATCH"), (at(8), "MATCH")]
 
 
+def test_stored_values_are_compared_with_their_own_version(spark):
+    records = contact_records(spark, contact("a", 9, "then"), contact("a", 10, "now"))
+    stored = [("a", local(9), "then", ""), ("a", local(10), "then", ""), ("a", local(11), "unknown version", "")]
+    ddl = "contact_id string, last_update_timestamp timestamp_ntz, queue_name string, channel string"
+    assert rows(reconcile.column_differences(records, frame(spark, ddl, stored))) == [("channel", 2), ("queue_name", 1)]
+
+
+def test_gaps_count_each_id_once_a_day(spark):
+    records = evaluation_records(spark, *map(evaluation, ("stored", "lost", " lost", None)))
+    gaps = reconcile.load_gaps(records, evaluations.business_id(records), frame(spark, "id string", [("stored",)] * 2))
+    assert rows(gaps) == [("2026", "09", "01", 2, 1)]
+
+
 def test_schema_differences_go_by_position(spark):
     layouts = {
         ("same", "t"): "a:int b:int",
