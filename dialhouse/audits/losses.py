@@ -54,14 +54,14 @@ def contested_analyses(records: DataFrame) -> DataFrame:
 def cast_losses(records: DataFrame) -> DataFrame:
     """For each contact field that arrives as text but is stored typed, how many values become null."""
     row = Field.row(records)
-    readings, totals = {}, []
+    unreadable, totals = {}, []
     for column in CONTACT_COLUMNS:
         if column.sql_type != "string" and (field := row.at(column.source)).is_text:
-            filled, lost = f"filled_{column.name}", f"lost_{column.name}"
-            readings[filled] = cleaned(field.column)
-            readings[lost] = F.when(F.isnull(contacts.value_of(records, column.name)), readings[filled])
+            flag, filled = f"_unreadable_{column.name}", cleaned(field.column)
+            unreadable[flag] = F.isnull(contacts.value_of(records, column.name))
+            lost = F.when(F.col(flag), filled)
             totals.append(F.struct(F.lit(column.name), F.count(filled), F.count(lost), F.min(lost)))
-    counted = records.withColumns(readings).agg(F.array(*totals).cast(_CAST_LOSSES).alias("totals"))
+    counted = records.withColumns(unreadable).agg(F.array(*totals).cast(_CAST_LOSSES).alias("totals"))
     return counted.select(F.inline("totals"))
 
 
@@ -87,10 +87,11 @@ def fill_rates(records: DataFrame) -> DataFrame:
 def unmapped_attributes(records: DataFrame) -> DataFrame:
     """The attribute keys that have no column, with their use, and the known key they may be a typo of."""
     keys = F.map_keys(json_members(Field.row(records).child("attributes").as_json()))
+    unknown_keys = F.filter(keys, lambda key: ~key.isin(*DOCUMENT_KEYS["attributes"]))
     by_lower_case = F.map_from_arrays(F.lit([key.lower() for key in ATTRIBUTE_KEYS]), F.lit(list(ATTRIBUTE_KEYS)))
     lower_case = F.translate("attribute_key", string.ascii_uppercase, string.ascii_lowercase)
     uses = records.select(
-        F.explode(F.array_except(keys, F.lit(list(DOCUMENT_KEYS["attributes"])))).alias("attribute_key"),
+        F.explode(F.array_distinct(unknown_keys)).alias("attribute_key"),
         contacts.business_id(records).alias("contact_id"),
         partition_day().alias("partition_day"),
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dialhouse.clock import in_utc
 from dialhouse.feeds.documents import FileFeed, json_column, with_metadata
 from dialhouse.functions.json_text import json_value
+from dialhouse.functions.logic import computed_once
 from dialhouse.functions.text import cleaned
+from dialhouse.operators.conditions import where_computed
 from dialhouse.operators.fields import Field
 from dialhouse.operators.ranking import keep_first, keep_greatest, row_hash
 from dialhouse.operators.schema import lowercase_columns
@@ -55,7 +57,8 @@ FILES = FileFeed("analytics", tuple(FIELDS), keeps_source_file=False)
 
 
 def business_id(records: DataFrame) -> Column:
-    return cleaned(Field.row(records).child("customermetadata").as_struct(["ContactId"]).child("ContactId").as_text())
+    customer = Field.row(records).child("customermetadata").as_struct(["ContactId"])
+    return computed_once(customer.child("ContactId").as_text(), cleaned)
 
 
 def customer_sentiment() -> Column:
@@ -83,7 +86,7 @@ def target_form(records: DataFrame, run_time: datetime | None = None) -> DataFra
 
 def identified(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The records that name a contact, in target form."""
-    return target_form(records, run_time).where(F.isnotnull(ID))
+    return where_computed(target_form(records, run_time), F.isnotnull(ID), ID)
 
 
 def current(records: DataFrame, *values: Column | str, run_time: datetime | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from dialhouse.feeds.contact_columns import (
     ContactColumn,
 )
 from dialhouse.functions.json_text import first_json_object, json_fields, json_value, string_valued_objects
+from dialhouse.functions.logic import computed_once
 from dialhouse.functions.text import cleaned
 from dialhouse.functions.times import local_time, wall_clock
 from dialhouse.operators.fields import Field
@@ -158,7 +159,7 @@ def _read(row: Field, column: ContactColumn) -> Column:
         case "key":
             document, key, *steps = source
             member = f"_{document}.`{key}`"
-            return cleaned(json_value(member, *steps) if steps else member)
+            return computed_once(json_value(member, *steps), cleaned) if steps else cleaned(member)
         case "level":
             return cleaned(_hierarchy(row.at(HIERARCHY_PATH)).at(source).as_text())
         case _:

@@ -4,11 +4,12 @@ Keys match exactly. Read as a string, a JSON string gives its content and any ot
 JSON. Text that is not exactly one well-formed value gives null as a whole, never a partial result.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dialhouse.functions.logic import computed_once
 from dialhouse.quoting import identifier
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
@@ -96,7 +97,7 @@ def first_json_object(text: Column | str, struct_type: str) -> Column:
 def string_valued_objects(text: Column | str) -> Column:
     """A list of objects rewritten with every non-null member as a string; null for any other shape."""
     objects = parsed(text, "array<map<string, string>>")
-    return _computed_once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.to_json(items)))
+    return computed_once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.to_json(items)))
 
 
 def json_member_types(text: Column | str) -> Column:
@@ -108,17 +109,12 @@ def json_member_types(text: Column | str) -> Column:
             json_type = json_type.when(start == character, type_name)
         return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.otherwise("number").alias("json_type"))
 
-    return _computed_once(
+    return computed_once(
         json_members(_strings_marked(text)),
         lambda members: F.transform(F.array_distinct(F.map_keys(members)), lambda name: described(name, members[name])),
     )
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even where Spark would repeat it, as in a filter."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _strings_marked(text: Column | str) -> Column:
     """JSON with an ``s`` at the start of every string, so that a parsed value still shows its type."""
     return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')

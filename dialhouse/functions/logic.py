@@ -1,6 +1,6 @@
 """Small combinators for conditions and totals."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -16,6 +16,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a costly value, which Spark would otherwise compute anew in every branch."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def total(values: Column | str, where: Column | None = None) -> Column:
     """The sum of the values, or of those that meet a condition; 0 where ``sum`` would give null."""
     return F.coalesce(F.sum(values if where is None else F.when(where, as_column(values))), F.lit(0))

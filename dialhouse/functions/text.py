@@ -35,7 +35,9 @@ def is_blank(text: Column | str) -> Column:
 
 def cleaned(text: Column | str) -> Column:
     """The text without padding, and null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    # Not nullif: Spark gives that a projection of its own, and then reads whole structs for one field.
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", trimmed)
 
 
 def unless_blank(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Counting many conditions in a single scan."""
+"""Filtering on costly conditions, and counting many conditions in a single scan."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def where_computed(rows: DataFrame, condition: Column, key: str) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that were costly to compute, such as parsed JSON.
+
+    Spark would push a filter below the parse and repeat it for each mention, but it leaves a generator in
+    place. The column ``key`` passes through that generator, so the filters implied by joins on it stay too.
+    """
+    return rows.withColumn(key, F.explode(F.when(condition, F.array(key))))
+
+
 def count_per_label(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """``(label, rows)`` for each labelled condition that any row meets.
 

@@ -1,6 +1,7 @@
 """Checks that need nothing but the stored table. All take values exactly as stored, repeats included."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
 from dialhouse.feeds.contacts import ID, LOADED, SUMMARY_COLUMNS, UPDATED, with_levels
 from dialhouse.functions.logic import any_of
 from dialhouse.functions.text import is_blank
-from dialhouse.operators.profiles import count_per_label
+from dialhouse.operators.conditions import count_per_label, where_computed
 from dialhouse.operators.schema import text_columns
 from dialhouse.quoting import identifier
 
@@ -54,10 +55,8 @@ def hierarchy_mismatches(contacts: DataFrame) -> DataFrame:
     actual = {column: f"actual_level_{level}" for level, column in LEVEL_COLUMNS.items()}
     stored = contacts.select(ID, "agent_hierarchy_groups", *actual).where(F.isnotnull("agent_hierarchy_groups"))
     pairs = list(zip(expected.values(), actual.values()))
-    disagree = any_of(~F.equal_null(*pair) for pair in pairs)
-    # A filter would be pushed below the parse and repeat it for every level; a generator is not.
-    only_if_different = F.inline(F.when(disagree, F.array(F.struct(*(name for pair in pairs for name in pair)))))
-    return with_levels(stored, expected).withColumnsRenamed(actual).select(ID, only_if_different)
+    both = with_levels(stored, expected).withColumnsRenamed(actual).select(ID, *chain.from_iterable(pairs))
+    return where_computed(both, any_of(~F.equal_null(*pair) for pair in pairs), ID)
 
 
 def contacts_with_hierarchy(contacts: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.clock import LOCAL_OFFSET, in_utc
-from dialhouse.feeds.contacts import ID, LOADED, UPDATED, latest_updates, target_rows
+from dialhouse.feeds import contacts
+from dialhouse.feeds.contacts import ID, LOADED, UPDATED, latest_updates
 from dialhouse.functions.logic import total
 from dialhouse.functions.times import wall_clock
+from dialhouse.operators.conditions import count_per_label
 from dialhouse.operators.joins import join_skewed
-from dialhouse.operators.profiles import count_per_label
 from dialhouse.operators.ranking import keep_first
 from dialhouse.sources.windows import DAY_KEYS
 
@@ -89,7 +90,7 @@ def column_differences(records: DataFrame, target: DataFrame) -> DataFrame:
 
     A merge never replaces a row by the same version, so such faults of older loaders stay until a rebuild.
     """
-    expected = target_rows(records, latest_only=False)
+    expected = contacts.target_rows(records, latest_only=False)
     pairs = join_skewed(target.alias("stored"), expected.alias("expected"), [ID, UPDATED])
     compared = (name for name in expected.columns if name in target.columns and name != LOADED)
     differs = {name: F.expr(f"stored.{name} IS DISTINCT FROM expected.{name}") for name in compared}

@@ -87,7 +87,8 @@ def test_copies_are_ranked_by_time_completeness_file_and_place(spark):
 
 
 def test_current_rows_read_only_the_fields_they_need(spark, snapshot):
-    plan = final_plan(contacts.current(read_table(spark, snapshot, "contact_records"), "channel"))
+    records = read_table(spark, snapshot, "contact_records")
+    plan = final_plan(contacts.current(records, "channel", "agent_interaction_duration"))
     read = plan.partition("ReadSchema")[2]
     assert "RoutingProfile" in read
     assert "attributes" not in read and "HierarchyGroups" not in read

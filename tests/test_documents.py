@@ -7,7 +7,17 @@ import pytest
 
 from dialhouse.feeds import analytics, evaluations
 from dialhouse.feeds.evaluations import SCORE
-from tests.helpers import RUN_TIME, analysis, analysis_records, evaluation, evaluation_records, only_row, rows
+from dialhouse.sources.snapshot import read_tables
+from tests.helpers import (
+    RUN_TIME,
+    analysis,
+    analysis_records,
+    evaluation,
+    evaluation_records,
+    final_plan,
+    only_row,
+    rows,
+)
 
 
 def test_scores_are_unwrapped(spark):
@@ -102,6 +112,12 @@ def test_analyses_are_ranked_by_day_then_recording(spark):
     assert rows(analytics.first_delivered(records), "version") == [("first day",)]
 
 
+def test_the_customer_metadata_is_parsed_once_even_below_a_join(spark, snapshot):
+    records, target = read_tables(spark, snapshot, "analytics_records", "analytics_target")
+    joined = analytics.current(records, "version").join(target, analytics.ID, "left_semi")
+    assert final_plan(joined).count("from_json") == 1
+
+
 def test_the_log_sample_holds_no_conversation(spark):
     # A chat turn made up for this test.
     records = analysis_records(spark, *(analysis(f"c{n:02}", transcript='[{"Content": "hello"}]') for n in range(12)))
