@@ -120,9 +120,9 @@ def orphan_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return previews.orphans(*read_tables(spark, sf_dir, *names))
 
 
-def trace_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stuck contact's source rows, flattened rows, surviving versions and final row."""
-    return trace(read_table(spark, sf_dir, "contact_records"), STUCK_CONTACT)
+def trace_contact(spark: SparkSession, sf_dir: str, *, contact_id: str = STUCK_CONTACT) -> DataFrame:
+    """One contact's source rows, flattened rows, surviving versions and final row."""
+    return trace(read_table(spark, sf_dir, "contact_records"), contact_id)
 
 
 def safe_log_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

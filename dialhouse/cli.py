@@ -50,11 +50,16 @@ LANDING_AUDITS = {
     "missed-files": landing_audits.missed_files,
 }
 
+
+def _is_query(member: object) -> bool:
+    public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return public and inspect.getfullargspec(member).args == ["spark", "sf_dir"]
+
+
 SNAPSHOT_QUERIES = {
-    name: function
+    name: query
     for module in (load_queries, warehouse_queries, feed_queries, check_queries, audit_queries, report_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    for name, query in inspect.getmembers(module, _is_query)
 }
 
 
@@ -93,6 +98,8 @@ OPTIONS = {
     "--sample-logging": {**_SWITCH, "help": "log ten staged rows, without conversation content"},
     "--repair-encoding": {**_SWITCH, "help": "replace invalid bytes in place of setting their lines aside"},
     "--debug-contact-id": {"metavar": "ID", "help": "log how this contact fares at each stage"},
+    "--contact-id": {"metavar": "ID", "help": "the contact that trace_contact follows"},
+    "--scored-from": {**_TIME, "help": "the local time from which abandonment_model scores contacts"},
     "--mode": {"choices": EVALUATION_MODES, "help": "what a staged evaluation does to a stored one"},
     "--run-time": {**_TIME, "help": "run as of this time in place of now; UTC unless it has a zone"},
     "--first-hour": {**_TIME, "required": True, "help": "the first hour to load again"},
@@ -163,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, "name --warehouse --database")
     command("superseded-files", _superseded_files, "name --warehouse --database")
     command("audit-landing", _audit_landing, "feed audit --landing --output")
-    command("query", _query, "query --snapshot --output")
+    command("query", _query, "query --snapshot --output --run-time --contact-id --scored-from")
     return parser
 
 
@@ -229,9 +236,9 @@ def _audit_landing(spark: SparkSession, feed: str, audit: str, landing: str, out
     _deliver(LANDING_AUDITS[audit](LandingFolder(spark, landing).read().withColumn("feed", F.lit(feed))), output)
 
 
-def _query(spark: SparkSession, query: str, snapshot: str, output: str | None = None) -> None:
+def _query(spark: SparkSession, query: str, snapshot: str, output: str | None = None, **options) -> None:
     """Run a check, an audit, a report or a trial load on a snapshot."""
-    _deliver(SNAPSHOT_QUERIES[query](spark, snapshot), output)
+    _deliver(SNAPSHOT_QUERIES[query](spark, snapshot, **options), output)
 
 
 def _feed_folder(spark: SparkSession, source: str) -> FeedFolder:

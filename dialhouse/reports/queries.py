@@ -66,6 +66,6 @@ def contact_case_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return journeys.case_groups(read_table(spark, sf_dir, "contact_records"))
 
 
-def abandonment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def abandonment_model(spark: SparkSession, sf_dir: str, *, scored_from: datetime = SCORED_FROM) -> DataFrame:
     """The chance of abandonment of each recent queued contact, learned from the earlier ones."""
-    return abandonment.score_recent(read_table(spark, sf_dir, "contact_records"), SCORED_FROM)
+    return abandonment.score_recent(read_table(spark, sf_dir, "contact_records"), scored_from)

@@ -9,27 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only make the jobs faster and their logs easier to read.
-DEFAULT_SETTINGS = {
+# No result depends on any of these settings. The first group is fixed once a session has started.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark's guess at the size of a few columns of a wide table can be thirty times too low, so all
     # but the smallest join sides are broadcast only once they have been measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # Wide rows make for much generated code. The JVM never compiles a method of over 8000 bytes.
+    # Wide rows make for long generated methods, and the JVM never compiles one of over 8000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "dialhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or reuse the running one. The master and resources come from spark-submit or ``settings``."""
-    defaults = {} if SparkSession.getActiveSession() else {"spark.app.name": app_name, **DEFAULT_SETTINGS}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    """The running session as it is, or else a new one.
+
+    Its master and resources come from spark-submit or ``settings``, and both overrule our SQL defaults.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

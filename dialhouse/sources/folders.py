@@ -110,8 +110,10 @@ class FeedFolder:
 
         reader = reader.schema(with_text_keys(schema, keys))
         if keys:
+            # A stream must also see the partitions that appear later.
+            paths = [f"{root}/{pattern}"] if isinstance(reader, DataStreamReader) else folders
             directly_in_partition = F.col("_metadata.file_path").rlike(f"/{keys[-1]}=[^/]*/[^/]*$")
-            rows = reader.option("basePath", self.path).parquet(f"{root}/{pattern}").where(directly_in_partition)
+            rows = reader.option("basePath", self.path).parquet(*paths).where(directly_in_partition)
         else:
             rows = reader.parquet(root)
         if "source_file" not in map(str.lower, schema.names):

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The run time of jobs on a snapshot unless they are given another, so that their results repeat.
+# The run time of jobs on a snapshot, so that their results repeat. Checks of recent rows take another.
 SNAPSHOT_TIME = datetime(2026, 9, 1, 22, 30, tzinfo=UTC)
 
 

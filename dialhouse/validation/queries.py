@@ -1,5 +1,6 @@
 """The warehouse checks, run on a snapshot."""
 
+from datetime import datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,13 +103,13 @@ def check_load_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_labelled("feed", {feed.FILES.name: gaps(feed, source) for feed, source in sources.items()})
 
 
-def check_local_shift_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_local_shift_rows(spark: SparkSession, sf_dir: str, *, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The UTC, expected local and stored start times of the 100 newest contacts."""
-    pairs = reconcile.local_shift_pairs(*_history_and_target(spark, sf_dir), SNAPSHOT_TIME)
+    pairs = reconcile.local_shift_pairs(*_history_and_target(spark, sf_dir), run_time)
     return reconcile.newest_local_shifts(pairs)
 
 
-def check_local_shift_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_local_shift_summary(spark: SparkSession, sf_dir: str, *, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """How many of the last day's contacts are, and are not, stored with their local start time."""
-    pairs = reconcile.local_shift_pairs(*_history_and_target(spark, sf_dir), SNAPSHOT_TIME)
+    pairs = reconcile.local_shift_pairs(*_history_and_target(spark, sf_dir), run_time)
     return reconcile.local_shift_summary(pairs)

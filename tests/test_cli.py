@@ -53,6 +53,11 @@ def test_a_query_is_shown(dialhouse, snapshot, capsys):
     assert "one_row_per_contact" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_own_options(spark, dialhouse, snapshot, tmp_path):
+    dialhouse(f"query check_local_shift_rows --snapshot {shlex.quote(snapshot)} --run-time 2030-01-01 --output ~/rows")
+    assert spark.read.parquet(str(tmp_path / "rows")).isEmpty()
+
+
 @pytest.mark.parametrize("wrong", ["--initial-load yes", "--lookback-days 1.5", "--latest-only"])
 def test_wrong_options_are_refused_before_anything_runs(dialhouse, wrong):
     with pytest.raises(SystemExit):
