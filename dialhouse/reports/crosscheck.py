@@ -19,6 +19,29 @@ SELECT initiation_timestamp::date AS local_date, queue_name, count(*) AS contact
 FROM current_contacts WHERE queue_name IS NOT NULL AND initiation_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
+QUEUE_PEAK_WAITING = f"""
+WITH {CURRENT_CONTACTS},
+steps AS (
+    SELECT queue_name, unnest([queue_enqueue_timestamp, queue_dequeue_timestamp]) AS time, unnest([1, -1]) AS step
+    FROM current_contacts WHERE queue_name IS NOT NULL AND queue_enqueue_timestamp < queue_dequeue_timestamp)
+SELECT time::date AS local_date, queue_name, count(*) AS waiting_contacts, max(line)::bigint AS longest_line
+FROM (SELECT *, sum(step) OVER (PARTITION BY queue_name ORDER BY time) AS line FROM steps)
+WHERE step = 1 GROUP BY 1, 2
+"""
+
+REPEAT_CONTACT_RATES = f"""
+WITH {CURRENT_CONTACTS},
+calls AS (
+    SELECT queue_name, count(*) OVER (
+        PARTITION BY customer_endpoint_address ORDER BY initiation_timestamp
+        RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 1 DAY FOLLOWING) AS soon_after
+    FROM current_contacts
+    WHERE previous_contact_id IS NULL AND customer_endpoint_address IS NOT NULL AND initiation_timestamp IS NOT NULL)
+SELECT queue_name, count(*) AS contacts, count(*) FILTER (soon_after > 0) AS repeated,
+       repeated / contacts AS repeat_rate
+FROM calls GROUP BY queue_name
+"""
+
 HIERARCHY_WORKLOAD = f"""
 WITH {CURRENT_CONTACTS}
 SELECT depth, {", ".join(f"IF({n} <= depth, {name}, NULL) AS level_{n}" for n, name in LEVEL_COLUMNS.items())},

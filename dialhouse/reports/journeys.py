@@ -1,6 +1,7 @@
 """What happened to a contact over time, and how contacts hang together."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,27 @@ def version_history(contact_records: DataFrame, tracked: Sequence[str] = TRACKED
     )
 
 
+def repeat_rates(contact_records: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per queue, the contacts after which the same caller soon got in touch again: a sign of unsolved cases.
+
+    A transfer continues its contact, so it counts neither as a contact nor as a repeat.
+    """
+    caller, begun = "customer_endpoint_address", "initiation_timestamp"
+    calls = materialize(
+        contacts.current(contact_records, caller, begun, "queue_name", "previous_contact_id")
+        .where(F.isnull("previous_contact_id"))
+        .select(caller, begun, "queue_name")
+        .dropna(subset=[caller, begun])
+    )
+    following = in_sequence(calls.select(caller, begun).distinct(), caller, begun)
+    return (
+        join_skewed(calls, following, [caller, begun])
+        .groupBy("queue_name")
+        .agg(F.count("*").alias("contacts"), F.count_if(F.col("next_time") <= F.col(begun) + within).alias("repeated"))
+        .withColumn("repeat_rate", F.col("repeated") / F.col("contacts"))
+    )
+
+
 def transfer_chains(contact_records: DataFrame) -> DataFrame:
     """Each contact traced back through its transfers to the one that began the chain.
 

@@ -16,6 +16,16 @@ def queue_daily_service(spark: SparkSession, sf_dir: str) -> DataFrame:
     return service.queue_days(read_table(spark, sf_dir, "contact_records"))
 
 
+def queue_peak_waiting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The longest line of waiting contacts per queue and day, for staffing."""
+    return service.queue_peaks(read_table(spark, sf_dir, "contact_records"))
+
+
+def repeat_contact_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per queue, how often the caller was back within a day."""
+    return journeys.repeat_rates(read_table(spark, sf_dir, "contact_records"))
+
+
 def hierarchy_workload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contacts, agents and talk time at every level of the agent hierarchy."""
     return service.hierarchy_totals(read_table(spark, sf_dir, "contact_records"))

@@ -1,6 +1,6 @@
 """How contacts were handled: by queue, by branch of the agent hierarchy, and one by one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
@@ -8,6 +8,7 @@ from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
 from dialhouse.feeds.contacts import ID
 from dialhouse.functions.logic import total
 from dialhouse.functions.text import cleaned, real_number
+from dialhouse.functions.times import clock_seconds
 
 
 def queue_days(contact_records: DataFrame) -> DataFrame:
@@ -28,6 +29,34 @@ def queue_days(contact_records: DataFrame) -> DataFrame:
     )
 
 
+def queue_peaks(contact_records: DataFrame) -> DataFrame:
+    """Per queue and local day, the contacts that had to wait, and the longest line that any of them joined.
+
+    The line is a running total of arrivals and departures. That total is taken within each hour and the
+    hours are then added up, so even the busiest queue is spread over many tasks.
+    """
+    joined, left = "queue_enqueue_timestamp", "queue_dequeue_timestamp"
+    within_hour = Window.partitionBy("queue_name", "hour").orderBy("time")
+    hours = (
+        contacts.current(contact_records, "queue_name", joined, left)
+        .where(f"queue_name IS NOT NULL AND {joined} < {left}")
+        .selectExpr("queue_name", f"stack(2, {joined}, 1, {left}, -1) AS (time, step)")
+        .groupBy("queue_name", "time")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("arrivals"))
+        .withColumn("hour", F.floor(clock_seconds("time") / 3600))
+        .withColumn("rise", F.when(F.col("arrivals") > 0, F.sum("change").over(within_hour)))
+        .groupBy("queue_name", "hour", F.to_date("time").alias("local_date"))
+        .agg(F.sum("change").alias("change"), F.sum("arrivals").alias("arrivals"), F.max("rise").alias("rise"))
+    )
+    at_start = F.sum("change").over(Window.partitionBy("queue_name").orderBy("hour")) - F.col("change")
+    return (
+        hours.withColumn("line", at_start + F.col("rise"))
+        .groupBy("local_date", "queue_name")
+        .agg(F.sum("arrivals").alias("waiting_contacts"), F.max("line").alias("longest_line"))
+        .where("waiting_contacts > 0")
+    )
+
+
 def hierarchy_totals(contact_records: DataFrame) -> DataFrame:
     """Contacts, agents and talk time of every group at every ``depth`` of the agent hierarchy.
 

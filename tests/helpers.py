@@ -24,8 +24,8 @@ CONTACT_RECORD = (
     "row_id bigint, contactid string, lastupdatetimestamp string, initiationtimestamp string, channel string,"
     " previouscontactid string, relatedcontactid string, attributes string,"
     " agent struct<ARN string, Username string, AgentInteractionDuration bigint>,"
-    " queue struct<ARN string, Name string, Duration bigint>, customerendpoint struct<Address string>,"
-    f" source_file string, {DAY}, hour string"
+    " queue struct<ARN string, Name string, Duration bigint, EnqueueTimestamp string, DequeueTimestamp string>,"
+    f" customerendpoint struct<Address string>, source_file string, {DAY}, hour string"
 )
 EVALUATION_RECORD = (
     f"row_id bigint, evaluationid string, metadata string, sections string, questions string, source_file string, {DAY}"

@@ -48,6 +48,25 @@ def test_verification_fails_until_the_contacts_are_loaded(spark, dialhouse, tmp_
     assert dialhouse("verify-contacts --source ~/contacts @") == 0
 
 
+def test_every_job_takes_its_options_and_succeeds_without_input(dialhouse):
+    dialhouse("create-tables @ --recreate contact_target")
+    for line in (
+        "preprocess evaluations --landing ~/none --folder ~/out --excluded-years 2024 --repair-encoding",
+        "load-contacts --source ~/none @ --reread --latest-only --keep-versions --staging-only --debug-contact-id a",
+        "load-evaluations --source ~/none @ --mode insert-only --lookback-days 0",
+        "load-analytics --source ~/none @ --detailed-metrics --sample-logging false",
+        "backfill-contacts --source ~/none @ --first-hour 2026-08-14T00 --hours 48",
+        "stream-contacts --source ~/none @ --keep-versions --files-per-batch 10",
+        "stream-evaluations --source ~/none @",
+        "stream-analytics --source ~/none @",
+        "stream-metrics --source ~/none @ --files-per-batch 10",
+        "add-hierarchy-columns @",
+        "repair-contacts @",
+        "superseded-files contact_target @",
+    ):
+        assert dialhouse(line) == 0
+
+
 def test_a_query_is_shown(dialhouse, snapshot, capsys):
     assert dialhouse(f"query check_load_coverage --snapshot {shlex.quote(snapshot)}") == 0
     assert "one_row_per_contact" in capsys.readouterr().out

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from functools import reduce
+from itertools import permutations
 
 import duckdb
 import pytest
@@ -59,6 +61,12 @@ def test_rule_on_dataframes(spark, name):
     assert Counter(rows(RULES[name].merged(frame(spark, DDL, stored), frame(spark, DDL, batch)))) == expected
 
 
+@pytest.mark.parametrize("order", list(permutations([None, 1, 2])), ids=str)
+def test_the_newest_version_wins_in_any_order_of_arrival(spark, order):
+    batches = (frame(spark, DDL, [("k", version, "batch")]) for version in order)
+    assert rows(reduce(RULES["newest_wins"].merged, batches)) == [("k", 2, "batch")]
+
+
 @pytest.mark.parametrize("large_from", [1, 1000], ids=["large table", "small table"])
 @pytest.mark.parametrize("name", RULES)
 def test_rule_on_a_stored_table_and_again(spark, warehouse, monkeypatch, name, large_from):

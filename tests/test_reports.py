@@ -1,6 +1,7 @@
 import json
 import os
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -34,6 +35,43 @@ def test_a_contact_counts_once_on_its_local_day(spark):
     assert rows(service.queue_days(records)) == [(date(2026, 9, 1), "q", 2, 1, 1, None, None, 30.0)]
 
 
+def test_the_longest_line_agrees_with_counting_at_every_arrival(spark):
+    chance, midnight = random.Random(9), datetime.fromisoformat(AFTER)
+    waits = [(start, start + chance.randrange(-5, 200)) for start in chance.choices(range(-300, 30), k=200)]
+
+    def queued(number: int, *minutes: int) -> dict:
+        times = ((midnight + timedelta(minutes=minute)).isoformat() for minute in minutes)
+        queue = dict(zip(("EnqueueTimestamp", "DequeueTimestamp"), times), Name="q")
+        return contact(f"c{number}") | {"queue": queue}
+
+    def expected(day: date, arrivals: list[int]) -> tuple:
+        lines = [sum(start <= arrival < end for start, end in waits) for arrival in arrivals]
+        return day, "q", len(lines), max(lines)
+
+    records = contact_records(spark, *(queued(number, *wait) for number, wait in enumerate(waits)), queued(-1, 0))
+    assert rows(service.queue_peaks(records)) == [
+        expected(date(2026, 8, 31), [start for start, end in waits if start < min(end, 0)]),
+        expected(date(2026, 9, 1), [start for start, end in waits if 0 <= start < end]),
+    ]
+
+
+def test_neither_a_transfer_nor_a_simultaneous_contact_is_a_repeat(spark):
+    def call(queue: str, begun: str, **fields) -> dict:
+        caller = {"customerendpoint": {"Address": "caller"}, "initiationtimestamp": f"2026-08-{begun}"}
+        return contact(queue, 1, queue, **caller, **fields)
+
+    records = contact_records(
+        spark,
+        call("first", "01 10:00:00"),
+        call("next day", "02 10:00:00"),
+        call("same time", "02 10:00:00"),
+        call("transfer", "02 10:05:00", previouscontactid="next day"),
+        call("too late", "03 10:00:01"),
+    )
+    repeats = rows(journeys.repeat_rates(records), "queue_name", "repeated")
+    assert repeats == [("first", 1), ("next day", 0), ("same time", 0), ("too late", 0)]
+
+
 def test_the_scorecard_shows_agents_of_either_side(spark):
     handled = contact_records(spark, contact("a", agent={"ARN": "x/busy"}), contact("b", agent={"ARN": "x/"}))
     assessed = evaluation_records(spark, evaluation("e", score=80, metadata={"agentId": " new "}), evaluation("f"))
