@@ -34,6 +34,11 @@ class MergeRule:
         alike = (f"(stored.{key} IS NOT DISTINCT FROM incoming.{key})" for key in others)
         return " AND ".join([f"stored.{business_key} = incoming.{business_key}", *alike])
 
+    @property
+    def outdates(self) -> str:
+        """The whole condition under which an incoming row takes the place of a stored one."""
+        return f"{self.same_key} AND ({self.replaces or 'false'})"
+
     @property
     def deciding_columns(self) -> tuple[str, ...]:
         """All that has to be read of a row to decide what becomes of it."""
@@ -57,9 +62,8 @@ class MergeRule:
         Each join has only the deciding columns on one side, which is therefore often small enough to
         be broadcast where whole rows would not be.
         """
-        outdated = f"{self.same_key} AND ({self.replaces or 'false'})"
-        kept = _join(stored, incoming.select(*self.deciding_columns), outdated, "left_anti")
-        replacements = _join(stored.select(*self.deciding_columns), incoming, outdated, "inner")
+        kept = _join(stored, incoming.select(*self.deciding_columns), self.outdates, "left_anti")
+        replacements = _join(stored.select(*self.deciding_columns), incoming, self.outdates, "inner")
         return kept.unionByName(replacements.select("incoming.*"))
 
     def absent(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -39,11 +39,14 @@ def show_files(spark: SparkSession, table: str, files: Collection[str]) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _file_filter(files: Collection[str]) -> str:
-    """The option that matches exactly these ``part-<task>-<write>`` names, at about six characters a file."""
+def name_pattern(files: Collection[str]) -> str:
+    """A glob that matches exactly these ``part-<task>-<write>`` names, at about six characters a file."""
     tasks = defaultdict(list)
-    for file in files:
+    for file in sorted(files):
         _, task, write = posixpath.basename(file).split("-", 2)
         tasks[write].append(task)
-    names = ("part-{" + ",".join(numbers) + "}-" + write for write, numbers in tasks.items())
-    return "'pathGlobFilter' = " + literal("{" + ",".join(names) + "}")
+    return "{" + ",".join("part-{" + ",".join(numbers) + "}-" + write for write, numbers in tasks.items()) + "}"
+
+
+def _file_filter(files: Collection[str]) -> str:
+    return f"'pathGlobFilter' = {literal(name_pattern(files))}"

@@ -29,7 +29,7 @@ from dialhouse.session import scratch_folder
 from dialhouse.sources.folders import folder_digest
 from dialhouse.storage import Storage, WorkFolder, escape_glob
 from dialhouse.warehouse.layout import STAGING_SUFFIX, TableLayout
-from dialhouse.warehouse.registration import register, show_files
+from dialhouse.warehouse.registration import name_pattern, register, show_files
 from dialhouse.warehouse.target import Inspection, LoadReport
 
 DEFAULT_DATABASE = "dialhouse"
@@ -122,8 +122,9 @@ class Table:
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its files. Later changes do not affect the result."""
-        paths = (escape_glob(f"{self._data}/{file}") for file in (self.files if files is None else files))
-        return self._spark.read.schema(self.layout.schema).parquet(*paths)
+        files = self.files if files is None else files
+        folders = sorted({escape_glob(f"{self._data}/{posixpath.dirname(file)}") for file in files})
+        return self._spark.read.schema(self.layout.schema).parquet(*folders, pathGlobFilter=name_pattern(files))
 
     def files_named(self, names: Collection[str]) -> list[str]:
         """The table's files that have one of these ``_metadata.file_name`` values."""

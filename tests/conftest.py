@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         # No test runs long enough to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -8,6 +8,7 @@ from tests.helpers import final_plan, rows
 # Sizes at which a few thousand rows behave as a few billion do by default.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.shuffle.partitions": "40",

@@ -111,6 +111,12 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(warehouse, notes):
     assert seen_by_readers(table) == [("a", "old"), ("b", "new"), ("c", "old")]
 
 
+def test_files_of_one_write_can_be_read_apart_in_one_query(warehouse, notes):
+    table = create_target(warehouse, LAYOUT, notes(("a", "x"), ("b", "x")).repartitionByRange(2, "id"))
+    first, second = (table.read([file]).groupBy("id").count() for file in table.files)
+    assert rows(first.union(second)) == [("a", 1), ("b", 1)]
+
+
 def test_a_run_removes_its_own_staging_files_and_no_others(warehouse, table, notes):
     table.load(notes(("a", "dry run")), None)
     left_by_earlier_run = [Path(file).name for file in table.staging.files]
