@@ -11,7 +11,7 @@ from dialhouse.operators.joins import join_skewed
 from dialhouse.session import materialize, scratch_folder
 from dialhouse.storage import Storage, WorkFolder
 
-# The jumps of one pass share a single shuffle of all walks, and a single write.
+# Three jumps cover four times the distance for the price of a single write.
 _JUMPS_PER_PASS = 3
 
 
