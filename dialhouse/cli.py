@@ -238,7 +238,10 @@ def _audit_landing(spark: SparkSession, feed: str, audit: str, landing: str, out
 
 def _query(spark: SparkSession, query: str, snapshot: str, output: str | None = None, **options) -> None:
     """Run a check, an audit, a report or a trial load on a snapshot."""
-    _deliver(SNAPSHOT_QUERIES[query](spark, snapshot, **options), output)
+    run = SNAPSHOT_QUERIES[query]
+    if unknown := sorted(options.keys() - inspect.getfullargspec(run).kwonlyargs):
+        raise SystemExit(f"{query} does not take --{unknown[0].replace('_', '-')}")
+    _deliver(run(spark, snapshot, **options), output)
 
 
 def _feed_folder(spark: SparkSession, source: str) -> FeedFolder:

@@ -75,6 +75,8 @@ def test_a_query_is_shown(dialhouse, snapshot, capsys):
 def test_a_query_takes_its_own_options(spark, dialhouse, snapshot, tmp_path):
     dialhouse(f"query check_local_shift_rows --snapshot {shlex.quote(snapshot)} --run-time 2030-01-01 --output ~/rows")
     assert spark.read.parquet(str(tmp_path / "rows")).isEmpty()
+    with pytest.raises(SystemExit, match="does not take --contact-id"):
+        dialhouse("query check_local_shift_rows --snapshot ~/any --contact-id a")
 
 
 @pytest.mark.parametrize("wrong", ["--initial-load yes", "--lookback-days 1.5", "--latest-only"])

@@ -1,11 +1,13 @@
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from dialhouse.feeds import analytics, contacts, evaluations
+from dialhouse.plans.preprocess import preprocess
 from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.landing import LandingFolder
 from dialhouse.streaming.loads import stream_analytics, stream_contacts, stream_evaluations
 from dialhouse.streaming.metrics import stream_hourly_metrics
 from dialhouse.warehouse.setup import create_target
@@ -19,6 +21,7 @@ from tests.helpers import (
     deliver,
     evaluation,
     evaluation_records,
+    land,
     local,
     rows,
     stop,
@@ -85,16 +88,31 @@ def test_hourly_counts_survive_a_replayed_batch(spark, warehouse, source, tmp_pa
     assert rows(counts) == [("2020", "00", 1, 0, 1, None), ("2026", "22", 3, 1, 1, latest_update)]
 
 
+def stop_once_rows_are_read(spark, running: Future) -> None:
+    deadline = time.monotonic() + 120
+    try:
+        while not any(batch.numInputRows for query in spark.streams.active for batch in query.recentProgress):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+
+
 def test_a_running_stream_waits_for_its_first_file(spark, warehouse, source, tmp_path):
     target = create_target(warehouse, analytics.TARGET)
     deliver(analysis_records(spark, analysis("c")), tmp_path / "_on_its_way")
     with ThreadPoolExecutor() as background:
         running = background.submit(stream_analytics, source, target, every=timedelta(seconds=0.2))
         (tmp_path / "_on_its_way/year=2026").rename(tmp_path / "year=2026")
-        deadline = time.monotonic() + 120
-        while not any(query.lastProgress for query in spark.streams.active):
-            assert not running.done() and time.monotonic() < deadline
-            time.sleep(0.1)
-        for query in spark.streams.active:
-            query.stop()
+        stop_once_rows_are_read(spark, running)
     assert running.result().inserted_rows == 1
+
+
+def test_running_preprocessing_takes_a_file_of_any_day(spark, tmp_path):
+    land(tmp_path / "analytics", "2001/01/01/a.json", {"Channel": "CHAT"})
+    landing, target = LandingFolder(spark, str(tmp_path / "analytics")), str(tmp_path / "out")
+    with ThreadPoolExecutor() as background:
+        running = background.submit(preprocess, analytics.FILES, landing, target, every=timedelta(seconds=0.2))
+        stop_once_rows_are_read(spark, running)
+    assert running.result().written_records == 1
