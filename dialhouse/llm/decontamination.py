@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.llm.arrays import GOLDEN, changes, eight_bytes, joined, mixed, offsets_of, ranges, runs
-from dialhouse.llm.documents import annotate, share
+from dialhouse.llm.documents import annotate, restored, set_aside, share
 from dialhouse.llm.words import Words
 from dialhouse.session import materialize
 
@@ -168,7 +168,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The documents that are not contaminated, unchanged. ``options`` are those of ``find_contamination``."""
-    return _restored(find_contamination(_set_aside(docs), benchmark, **options).where("NOT contaminated"), F.col("text"))
+    return restored(find_contamination(set_aside(docs), benchmark, **options).where("NOT contaminated"))
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -181,14 +181,5 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int
             remains.append(b"".join(text[start:end] for start, end in gaps) if own else None)
         return [remains]
 
-    found = annotate(find_contamination(_set_aside(docs), benchmark, **options), cut, "rest binary", ("text", "spans"))
-    return _restored(found, F.coalesce(F.col("rest").cast("string"), "text"))
-
-
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """The text, with all other columns out of the way in ``row``."""
-    return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
-
-
-def _restored(found: DataFrame, text: Column) -> DataFrame:
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    found = annotate(find_contamination(set_aside(docs), benchmark, **options), cut, "rest binary", ("text", "spans"))
+    return restored(found.withColumn("text", F.coalesce(F.col("rest").cast("string"), "text")))

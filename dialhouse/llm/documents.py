@@ -32,6 +32,16 @@ def document_key() -> Column:
     return F.struct(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns out of any operator's way in ``row``."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def restored(docs: DataFrame) -> DataFrame:
+    """The columns that were ``set_aside``, with the present ``text``."""
+    return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def tokenizer_file(name: str) -> str:
     """``name`` itself if it is an absolute path, else that file in the folder named by ``TOKENIZER_DIR``."""
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -59,6 +69,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int | str, limit: int
         yield from (batch[portion] for portion in portions(sizes, limit))
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], column: int | str, size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The same rows as consecutive slices, gathered into blocks of about ``size`` bytes."""
+    block, filled = [], 0
+    for batch in text_slices(batches, column, min(size, SLICE_BYTES)):
+        block.append(batch)
+        filled += batch.nbytes + _ROW_BYTES * len(batch)
+        if filled >= size:
+            yield block
+            block, filled = [], 0
+    if block:
+        yield block
+
+
 def by_position(rows: DataFrame) -> DataFrame:
     """The rows under column names that can clash with nothing."""
     return rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
