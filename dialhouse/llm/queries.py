@@ -6,12 +6,23 @@ from pyspark.sql import functions as F
 from dialhouse.llm import bpe
 from dialhouse.llm.decontamination import find_contamination
 from dialhouse.llm.line_dedup import remove_repeated_lines
+from dialhouse.llm.quality import train_quality_model
+from dialhouse.llm.search import build_index, search
 from dialhouse.llm.secret_scan import RANDOM, SHAPES, scan_secrets
+from dialhouse.llm.simhash import near_duplicate_components
+from dialhouse.llm.substring_dedup import remove_repeated_substrings
+from dialhouse.llm.toxicity import train_toxicity_model
+from dialhouse.llm.training import TextModel, score_documents
 from dialhouse.llm.url_filter import judge_urls
 from dialhouse.sources.snapshot import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
+# From these scores on, a text counts as good or as toxic.
+GOOD_FROM, TOXIC_FROM = 0.3, 0.7
+# A document serves as a query if its id is a multiple of this.
+QUERY_SPACING = 50
+
 URL_RULES = """
 SELECT * FROM VALUES
     ('allow', 'org', '/'),
@@ -31,6 +42,24 @@ def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _labels(spark: SparkSession, snapshot: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, snapshot, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_model(spark: SparkSession, snapshot: str) -> TextModel:
+    """Trained on the snapshot's labelled documents, but for the fifth of them that is held out."""
+    return train_quality_model(_texts(spark, snapshot), _labels(spark, snapshot, "quality", _in_fold(0, 5)))
+
+
 def token_digests(encoded: DataFrame, *more_columns: str) -> DataFrame:
     return encoded.select(
         "doc_id",
@@ -46,6 +75,43 @@ def bpe_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
     return token_digests(bpe.encode(_texts(spark, snapshot), VOCABULARY, and_decode=True))
 
 
+def quality_scores(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out from training."""
+    scored = score_documents(_texts(spark, snapshot), quality_model(spark, snapshot))
+    return _predictions(scored, _in_fold(0, 5), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it is among the third held out from training."""
+    texts, held_out = _texts(spark, snapshot), _in_fold(1, 3)
+    model = train_toxicity_model(texts, _labels(spark, snapshot, "toxic", held_out))
+    return _predictions(score_documents(texts, model), held_out, TOXIC_FROM)
+
+
+def simhash_components(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id that a chain of near copies leads to."""
+    components = near_duplicate_components(_texts(spark, snapshot))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def substring_dedup(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How much of each document stands in earlier ones, with a digest of the rest."""
+    return remove_repeated_substrings(_texts(spark, snapshot)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _digest("kept").alias("kept_sha256"),
+    )
+
+
+def bm25_top_k(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every fiftieth one, itself included."""
+    texts = _texts(spark, snapshot)
+    queries = texts.where(F.col("doc_id") % QUERY_SPACING == 0).withColumnRenamed("doc_id", "query_id")
+    return search(build_index(texts), queries)
+
+
 def url_verdicts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rule that fits each page, and whether the page is allowed. One that no rule fits is."""
     pages = read_table(spark, snapshot, "pages")
