@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import json
-from collections import Counter
+import math
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -86,17 +87,38 @@ def external_table(spark: SparkSession, database, layout: TableLayout, transfer_
     return table
 
 
-def comparable(value):
-    """Sums of doubles depend on their order in the last digits."""
-    return f"{value:.9e}" if isinstance(value, float) else value
+def unpaired(actual: Iterable[tuple], expected: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """The rows of each side that have no partner on the other.
 
+    Partners are equal in all but their doubles, which need only be close: sums depend on their order in the
+    last digits, and one that should be zero may be tiny instead.
+    """
 
-def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str, normal=comparable) -> None:
+    def exact_part(row: tuple) -> tuple:
+        return tuple(float if isinstance(value, float) else value for value in row)
+
+    def close(one, other) -> bool:
+        return one == other or repr(one) == repr(other) or math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-12)
+
+    waiting, extra = defaultdict(list), []
+    for row in expected:
+        waiting[exact_part(row)].append(row)
+    for row in actual:
+        candidates = waiting[exact_part(row)]
+        partner = next((place for place, other in enumerate(candidates) if all(map(close, row, other))), None)
+        if partner is None:
+            extra.append(row)
+        else:
+            del candidates[partner]
+    return extra, [row for candidates in waiting.values() for row in candidates]
+
+
+def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str, normal=lambda value: value) -> None:
     """Both give the same columns and the same rows, each as often."""
     actual, expected = result.toArrow(), duck.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
-    ours, theirs = (Counter(tuple(map(normal, row)) for row in _tuples(table)) for table in (actual, expected))
-    assert {"extra": list(ours - theirs)[:3], "missing": list(theirs - ours)[:3]} == {"extra": [], "missing": []}
+    extra, missing = unpaired(*([tuple(map(normal, row)) for row in _tuples(table)] for table in (actual, expected)))
+    assert {"extra": extra[:3], "missing": missing[:3]} == {"extra": [], "missing": []}
 
 
 def partition(text: str) -> dict[str, str]:
