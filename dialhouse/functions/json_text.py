@@ -1,15 +1,16 @@
 """Strict reading of JSON text, and compact writing of it.
 
 Keys match exactly. Read as a string, a JSON string gives its content and any other value its compact
-JSON. Text that is not exactly one well-formed value gives null as a whole, never a partial result.
+JSON, with numbers spelled as they came. Text that is not exactly one well-formed value gives null as a
+whole, never a partial result.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dialhouse.functions.logic import computed_once
+from dialhouse.functions.logic import as_column, computed_once
 from dialhouse.quoting import identifier
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
@@ -20,6 +21,14 @@ _END_KEY = "end-5f0c9e71"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Spark's parser turns any number but a plain whole one into a double. Such numbers pass it as strings between
+# two of these marks, which no document has.
+_MARK = "5f0c9e71"
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
+
 # The type of a marked value (see ``_strings_marked``) by its first character; any other is a number.
 _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -29,15 +38,15 @@ def compact_json(value: Column | str) -> Column:
     return F.to_json(value, _COMPACT)
 
 
-def parsed(text: Column | str, sql_type: str) -> Column:
-    """The text as a value of ``sql_type``, or null if it is broken or has another shape.
+def parsed(text: Column | str, sql_type: str, finish: Callable[[Column], Column] = as_column) -> Column:
+    """The text as a value of ``sql_type``, passed through ``finish``, or null if it is broken or has another shape.
 
     ``from_json`` alone stops after the first value and salvages what it can of a cut-off one. Inside a
     list it accepts all or nothing, and a marker key after the text shows that it has read to the end.
     """
 
     def if_read_to_the_end(wrapper: Column) -> Column:
-        return F.when(F.map_keys(wrapper) == F.lit(["value", _END_KEY]), wrapper["value"])
+        return F.when(F.map_keys(wrapper) == F.lit(["value", _END_KEY]), finish(wrapper["value"]))
 
     wrapped = F.concat(F.lit('[{"value":'), text, F.lit(f',"{_END_KEY}":null}}]'))
     return F.get(F.transform(F.from_json(wrapped, f"array<map<string, {sql_type}>>", _STRICT), if_read_to_the_end), 0)
@@ -45,18 +54,25 @@ def parsed(text: Column | str, sql_type: str) -> Column:
 
 def json_fields(text: Column | str, keys: Iterable[str]) -> Column:
     """The given keys of an object as a struct of strings, in one parse that skips all other keys."""
-    fields = ", ".join(f"{identifier(key)}: string" for key in keys)
-    return parsed(text, f"struct<{fields}>")
+    keys = list(keys)
+
+    def as_delivered(fields: Column) -> Column:
+        values = F.transform(F.array(*(fields[key] for key in keys)), _unprotected)
+        named = computed_once(values, lambda found: F.struct(*(found[n].alias(key) for n, key in enumerate(keys))))
+        return F.when(fields.isNotNull(), named)
+
+    sql_type = "struct<" + ", ".join(f"{identifier(key)}: string" for key in keys) + ">"
+    return parsed(_protected(text), sql_type, as_delivered)
 
 
 def json_members(text: Column | str) -> Column:
     """All members of an object as a map of strings."""
-    return parsed(text, "map<string, string>")
+    return parsed(_protected(text), "map<string, string>", _unprotected_members)
 
 
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one well-formed object."""
-    return F.isnotnull(json_fields(text, ["_"]))
+    return F.isnotnull(parsed(text, "struct<_: string>"))
 
 
 def json_at(text: Column | str, *steps: str | int) -> Column:
@@ -64,7 +80,7 @@ def json_at(text: Column | str, *steps: str | int) -> Column:
     if any("'" in step for step in steps if isinstance(step, str)):
         raise ValueError(f"a JSON path cannot name a key with an apostrophe: {steps}")
     path = "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in steps)
-    return F.get_json_object(text, "$" + path)
+    return computed_once(F.get_json_object(_protected(text), "$" + path), _unprotected)
 
 
 def json_value(text: Column | str, key: str, *steps: str | int) -> Column:
@@ -96,8 +112,11 @@ def first_json_object(text: Column | str, struct_type: str) -> Column:
 
 def string_valued_objects(text: Column | str) -> Column:
     """A list of objects rewritten with every non-null member as a string; null for any other shape."""
-    objects = parsed(text, "array<map<string, string>>")
-    return computed_once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.to_json(items)))
+
+    def rewritten(objects: Column) -> Column:
+        return F.when(F.forall(objects, F.isnotnull), F.to_json(F.transform(objects, _unprotected_members)))
+
+    return parsed(_protected(text), "array<map<string, string>>", rewritten)
 
 
 def json_member_types(text: Column | str) -> Column:
@@ -110,11 +129,37 @@ def json_member_types(text: Column | str) -> Column:
         return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.otherwise("number").alias("json_type"))
 
     return computed_once(
-        json_members(_strings_marked(text)),
+        parsed(_strings_marked(text), "map<string, string>"),
         lambda members: F.transform(F.array_distinct(F.map_keys(members)), lambda name: described(name, members[name])),
     )
 
 
+def _protected(text: Column | str) -> Column:
+    """JSON that Spark can read without changing a value. A backslash of the content gets a mark as well."""
+    numbers_quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"<{_MARK}$2\\{_MARK}>"')
+    return F.regexp_replace(numbers_quoted, r"\\(?:\\|u005[cC])", f"$0~{_MARK}")
+
+
+def _unprotected(value: Column) -> Column:
+    """A value read from ``_protected`` JSON, as it stood in the original.
+
+    Within an object or list, Spark writes an emoji as two escapes. They are undone by reading the value once
+    more as a JSON string, in which everything else is escaped.
+    """
+    others_escaped = F.regexp_replace(value, r'"|\\(?!uD[89A-F])', r"\\$0")
+    reread = F.get(F.from_json(F.concat(F.lit('["'), others_escaped, F.lit('"]')), "array<string>", _STRICT), 0)
+    marks = f'"?<{_MARK}|{_MARK}>"?|~{_MARK}'
+    return (
+        F.when(value.contains("\\uD"), F.regexp_replace(reread, marks, ""))
+        .when(value.contains(_MARK), F.regexp_replace(value, marks, ""))
+        .otherwise(value)
+    )
+
+
+def _unprotected_members(members: Column) -> Column:
+    return F.transform_values(members, lambda _, value: _unprotected(value))
+
+
 def _strings_marked(text: Column | str) -> Column:
     """JSON with an ``s`` at the start of every string, so that a parsed value still shows its type."""
     return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')

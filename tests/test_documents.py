@@ -14,6 +14,7 @@ from tests.helpers import (
     analysis_records,
     evaluation,
     evaluation_records,
+    frame,
     final_plan,
     only_row,
     rows,
@@ -124,3 +125,10 @@ def test_the_log_sample_holds_no_conversation(spark):
     sample = analytics.safe_sample(analytics.current(records).drop("channel"))
     assert not {"channel", *analytics.JSON_COLUMNS} & set(sample.columns)
     assert rows(sample, "contact_id") == [(f"c{n:02}",) for n in range(10)]
+
+
+@pytest.mark.parametrize(("number", "version"), [("1e2", None), ("12345678.5", 12345678)])
+def test_a_number_reads_the_same_quoted_or_not(spark, number, version):
+    texts = [(f'{{"evaluationDefinitionVersion": {value}}}',) for value in (number, f'"{number}"')]
+    read = evaluations.target_form(frame(spark, "metadata string", texts), ["evaluation_definition_version"])
+    assert rows(read) == [(version,)] * 2

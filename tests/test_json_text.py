@@ -28,6 +28,17 @@ def test_values_by_key(spark):
     assert applied(spark, lambda text: json_value(text, "k"), expected) == expected
 
 
+def test_numbers_and_emoji_stay_as_delivered(spark):
+    same = ["12345678.5", "12345678901234567.89", "1e2", "-0", "1.50", '{"a":[1E+400,-7,"1.0,"],"😀":"\\"😀\\\\"}']
+    expected = {f'{{"n": 0.1, "k": {value} }}': value for value in same}
+    expected['{"k": ["\\ud83d\\ude00", "\\\\uD83D"]}'] = '["😀","\\\\uD83D"]'
+    for content in ('{"a": "\\uD83D\\uDE00", "b": 1.50}', "😀\n\\", '"1.5"'):
+        expected[json.dumps({"k": content})] = content
+    assert applied(spark, lambda text: json_value(text, "k"), expected) == expected
+    assert applied(spark, lambda text: json_members(text)["k"], expected) == expected
+    assert applied(spark, lambda text: json_at(text, "k"), expected) == expected
+
+
 def test_broken_json_gives_no_value_even_before_the_break(spark):
     # Deliberately corrupted text, made up for this test.
     broken = ['{"k": 1, "b": ', '{"k": 1} x', '{"k": 1}{"k": 2}', '{"k": 1},', '{"k": 1}]', "{'k': 1}", '{"k": NaN}']
@@ -87,6 +98,7 @@ def test_an_object_or_the_first_of_a_list(spark):
 def test_members_of_listed_objects_become_strings(spark):
     expected = {
         '[{"n": 3, "o": {"a": 1}, "z": null, "s": "é"}]': '[{"n":"3","o":"{\\"a\\":1}","z":null,"s":"é"}]',
+        '[{"n": 12345678.5, "o": {"a": "😀"}}]': '[{"n":"12345678.5","o":"{\\"a\\":\\"😀\\"}"}]',
         "[ ]": "[]",
         **dict.fromkeys(['{"n": 3}', '[{"n": 3}, 4]', "[null]", "[{", "", None]),
     }
