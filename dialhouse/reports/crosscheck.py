@@ -10,6 +10,7 @@ from dialhouse.feeds.crosscheck import (
     score_in,
 )
 from dialhouse.functions.crosscheck import clean, json_value, typed, well_formed
+from dialhouse.reports.journeys import WITHHELD_ADDRESSES
 
 QUEUE_DAILY_SERVICE = f"""
 WITH {CURRENT_CONTACTS}
@@ -32,13 +33,14 @@ WHERE step = 1 GROUP BY 1, 2
 REPEAT_CONTACT_RATES = f"""
 WITH {CURRENT_CONTACTS},
 calls AS (
-    SELECT queue_name, count(*) OVER (
-        PARTITION BY customer_endpoint_address ORDER BY initiation_timestamp
-        RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 1 DAY FOLLOWING) AS soon_after
+    SELECT queue_name, coalesce(lower(customer_endpoint_address) NOT IN {WITHHELD_ADDRESSES}, false) AS known,
+        count(*) OVER (
+            PARTITION BY customer_endpoint_address ORDER BY initiation_timestamp
+            RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND INTERVAL 1 DAY FOLLOWING) AS soon_after
     FROM current_contacts
-    WHERE previous_contact_id IS NULL AND customer_endpoint_address IS NOT NULL AND initiation_timestamp IS NOT NULL)
-SELECT queue_name, count(*) AS contacts, count(*) FILTER (soon_after > 0) AS repeated,
-       repeated / contacts AS repeat_rate
+    WHERE previous_contact_id IS NULL AND initiation_timestamp IS NOT NULL)
+SELECT queue_name, count(*) FILTER (known) AS contacts, count(*) FILTER (known AND soon_after > 0) AS repeated,
+       count(*) FILTER (NOT known) AS unidentified, repeated / nullif(contacts, 0) AS repeat_rate
 FROM calls GROUP BY queue_name
 """
 

@@ -16,6 +16,9 @@ from dialhouse.session import materialize
 LINK_COLUMNS = ("initial_contact_id", "previous_contact_id", "next_contact_id", "related_contact_id")
 TRACKED_COLUMNS = ("agent_username", "queue_name", "recording_status")
 
+# What carriers send in place of a withheld number, in any letter case.
+WITHHELD_ADDRESSES = ("anonymous", "private", "restricted", "unavailable", "unknown")
+
 
 def version_history(contact_records: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """Each contact's dated versions, numbered, with their periods of validity and number of deliveries."""
@@ -31,24 +34,31 @@ def version_history(contact_records: DataFrame, tracked: Sequence[str] = TRACKED
     )
 
 
-def repeat_rates(contact_records: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
+def repeat_rates(
+    contact_records: DataFrame, within: timedelta = timedelta(days=1), withheld: Sequence[str] = WITHHELD_ADDRESSES
+) -> DataFrame:
     """Per queue, the contacts after which the same caller soon got in touch again: a sign of unsolved cases.
 
-    A transfer continues its contact, so it counts neither as a contact nor as a repeat.
+    A transfer continues its contact, so it counts neither as a contact nor as a repeat. An address that is
+    missing or one of ``withheld`` identifies nobody; such contacts are counted apart, as ``unidentified``.
     """
     caller, begun = "customer_endpoint_address", "initiation_timestamp"
     calls = materialize(
         contacts.current(contact_records, caller, begun, "queue_name", "previous_contact_id")
         .where(F.isnull("previous_contact_id"))
-        .select(caller, begun, "queue_name")
-        .dropna(subset=[caller, begun])
+        .select(F.when(~F.lower(caller).isin(*map(str.lower, withheld)), F.col(caller)).alias(caller), begun, "queue_name")
+        .dropna(subset=[begun])
     )
-    following = in_sequence(calls.select(caller, begun).distinct(), caller, begun)
+    following = in_sequence(calls.select(caller, begun).dropna().distinct(), caller, begun)
     return (
-        join_skewed(calls, following, [caller, begun])
+        join_skewed(calls, following, [caller, begun], "left")
         .groupBy("queue_name")
-        .agg(F.count("*").alias("contacts"), F.count_if(F.col("next_time") <= F.col(begun) + within).alias("repeated"))
-        .withColumn("repeat_rate", F.col("repeated") / F.col("contacts"))
+        .agg(
+            F.count(caller).alias("contacts"),
+            F.count_if(F.col("next_time") <= F.col(begun) + within).alias("repeated"),
+            F.count_if(F.isnull(caller)).alias("unidentified"),
+        )
+        .withColumn("repeat_rate", F.try_divide("repeated", "contacts"))
     )
 
 

@@ -72,6 +72,16 @@ def test_neither_a_transfer_nor_a_simultaneous_contact_is_a_repeat(spark):
     assert repeats == [("first", 1), ("next day", 0), ("same time", 0), ("too late", 0)]
 
 
+def test_two_anonymous_callers_are_not_one(spark):
+    addresses = ["anonymous", "anonymous", "Anonymous", None, "caller", "caller"]
+    calls = (
+        contact(str(n), 1, "q", customerendpoint={"Address": address}, initiationtimestamp=f"2026-08-01 10:0{n}:00")
+        for n, address in enumerate(addresses)
+    )
+    rates = journeys.repeat_rates(contact_records(spark, *calls))
+    assert rows(rates, "contacts", "repeated", "unidentified", "repeat_rate") == [(2, 1, 4, 0.5)]
+
+
 def test_the_scorecard_shows_agents_of_either_side(spark):
     handled = contact_records(spark, contact("a", agent={"ARN": "x/busy"}), contact("b", agent={"ARN": "x/"}))
     assessed = evaluation_records(spark, evaluation("e", score=80, metadata={"agentId": " new "}), evaluation("f"))
