@@ -138,15 +138,19 @@ CHECK_LOCAL_SHIFT_SUMMARY = f"""
 WITH {_SHIFT_PAIRS} SELECT validation_status, count(*) AS record_count FROM pairs GROUP BY ALL
 """
 
-_DIFFERS = ", ".join(f"t.{name} IS DISTINCT FROM s.{name} AS {name}" for name in COLUMNS if name != LOADED)
+_COMPARED = [name for name in COLUMNS if name != LOADED]
+_DIFFERS = ", ".join(f"t.{name} IS DISTINCT FROM s.{name} AS {name}" for name in _COMPARED)
 
 CHECK_COLUMN_VALUES = f"""
 WITH {FLAT_CONTACTS},
 versions AS (SELECT * FROM flat_contacts {BEST_COPY}),
 cells AS (
-    UNPIVOT (SELECT {_DIFFERS} FROM contact_target t JOIN versions s USING (contact_id, last_update_timestamp))
+    UNPIVOT (SELECT {_DIFFERS} FROM contact_target t JOIN versions s
+             ON t.contact_id = s.contact_id AND t.last_update_timestamp IS NOT DISTINCT FROM s.last_update_timestamp)
     ON COLUMNS(*) INTO NAME column_name VALUE differs)
-SELECT column_name, count(*) AS differing_rows FROM cells WHERE differs GROUP BY column_name
+SELECT column_name, count(*) FILTER (differs) AS differing_rows, count(differs) AS compared_rows,
+       (SELECT count(*) FROM contact_target) - compared_rows AS unpaired_rows
+FROM (SELECT unnest({_COMPARED}) AS column_name) LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
 CHECK_LOAD_GAPS = f"""

@@ -88,13 +88,28 @@ def differences(history: DataFrame, target: DataFrame) -> DataFrame:
 def column_differences(records: DataFrame, target: DataFrame) -> DataFrame:
     """Per column, how many stored contact rows differ from what loading their version today would give.
 
-    A merge never replaces a row by the same version, so such faults of older loaders stay until a rebuild.
+    Every column is listed, beside the number of ``compared_rows`` and of ``unpaired_rows``, whose version the
+    source does not have. A null time is one version. A merge never replaces a row by the same dated version,
+    so such faults of older loaders stay until a rebuild.
     """
     expected = contacts.target_rows(records, latest_only=False)
-    pairs = join_skewed(target.alias("stored"), expected.alias("expected"), [ID, UPDATED])
-    compared = (name for name in expected.columns if name in target.columns and name != LOADED)
-    differs = {name: F.expr(f"stored.{name} IS DISTINCT FROM expected.{name}") for name in compared}
-    return count_per_label(pairs, differs).toDF("column_name", "differing_rows")
+    same_version = F.expr(f"stored.{ID} = expected.{ID} AND stored.{UPDATED} <=> expected.{UPDATED}")
+    pairs = join_skewed(target.alias("stored"), expected.alias("expected"), same_version, "left")
+    names = [name for name in expected.columns if name in target.columns and name != LOADED]
+    paired = f"expected.{ID} IS NOT NULL"
+    conditions = {name: F.expr(f"{paired} AND stored.{name} IS DISTINCT FROM expected.{name}") for name in names}
+    totals = {"compared_rows": F.expr(paired), "unpaired_rows": ~F.expr(paired)}
+
+    def count_of(label: Column | str) -> Column:
+        return F.coalesce(F.col("counts")[label], F.lit(0))
+
+    return (
+        count_per_label(pairs, conditions | totals)
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "rows"))).alias("counts"))
+        .withColumn("column_name", F.explode(F.lit(names)))
+        .withColumns({"differing_rows": count_of(F.col("column_name"))} | {name: count_of(name) for name in totals})
+        .drop("counts")
+    )
 
 
 def load_gaps(records: DataFrame, business_id: Column, stored_ids: DataFrame) -> DataFrame:

@@ -79,10 +79,15 @@ def test_the_shift_check_takes_an_undated_history_row_as_the_latest(spark):
 
 
 def test_stored_values_are_compared_with_their_own_version(spark):
-    records = contact_records(spark, contact("a", 9, "then"), contact("a", 10, "now"))
+    records = contact_records(spark, contact("a", 9, "then"), contact("a", 10, "now"), contact("b", None, "undated"))
     stored = [("a", local(9), "then", ""), ("a", local(10), "then", ""), ("a", local(11), "unknown version", "")]
     ddl = "contact_id string, last_update_timestamp timestamp_ntz, queue_name string, channel string"
-    assert rows(reconcile.column_differences(records, frame(spark, ddl, stored))) == [("channel", 2), ("queue_name", 1)]
+    assert rows(reconcile.column_differences(records, frame(spark, ddl, [*stored, ("b", None, "wrong", None)]))) == [
+        ("channel", 2, 3, 1),
+        ("contact_id", 0, 3, 1),
+        ("last_update_timestamp", 0, 3, 1),
+        ("queue_name", 2, 3, 1),
+    ]
 
 
 def test_gaps_count_each_id_once_a_day(spark):
