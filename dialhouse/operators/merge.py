@@ -96,6 +96,11 @@ def upsert(key: str) -> MergeRule:
     return MergeRule((key,), "true")
 
 
+def later_wins(key: str, version: str) -> MergeRule:
+    """Like ``newest_wins``, except that a row without a version never replaces another."""
+    return MergeRule((key,), f"incoming.{version} IS NOT NULL AND ({newest_wins(key, version).replaces})", version)
+
+
 def newest_wins(key: str, version: str, *, several_versions: bool = False) -> MergeRule:
     """Replace a stored row only if its version is null or strictly earlier than the newest incoming one."""
     is_outdated = f"stored.{version} IS NULL OR stored.{version} < incoming.{version}"

@@ -125,6 +125,14 @@ def test_evaluation_modes(spark, warehouse, mode, scores):
     assert rows(target.read(), evaluations.ID, evaluations.SCORE) == list(zip(("absent", "newer", "older"), scores))
 
 
+def test_only_a_dated_revision_replaces_an_undated_one(spark, warehouse):
+    stored = evaluations.current(evaluation_records(spark, evaluation("a", None, 1), evaluation("b", None, 1)))
+    target = create_target(warehouse, evaluations.TARGET, stored)
+    batch = evaluation_records(spark, evaluation("a", None, 2), evaluation("b", 9, 2))
+    load_evaluations(batch, target, mode="newest-wins", run_time=RUN_TIME)
+    assert rows(target.read(), evaluations.ID, evaluations.SCORE) == [("a", 1), ("b", 2)]
+
+
 def test_an_unknown_mode_is_refused(source, warehouse):
     with pytest.raises(ValueError, match="mode must be one of"):
         load_evaluations(source, warehouse.table("any"), mode="overwrite")
