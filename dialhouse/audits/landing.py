@@ -12,7 +12,7 @@ from dialhouse.functions.text import repaired_utf8
 from dialhouse.functions.times import local_time
 from dialhouse.sources.landing import CORRUPT_KINDS, LOOKBACK_DAYS, line_kind
 from dialhouse.sources.windows import DAY_KEYS, partition_day
-from dialhouse.storage import escape_glob
+from dialhouse.storage import Storage, escape_glob
 
 
 def stage_metrics(lines: DataFrame) -> DataFrame:
@@ -51,10 +51,14 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    """Append the corrupt lines to a Parquet folder, and return all that the folder then holds."""
-    corrupt = corrupt_lines(lines)
+    """Append to a Parquet folder the corrupt lines that it lacks, and return all that it then holds."""
+    spark, corrupt = lines.sparkSession, corrupt_lines(lines)
+    reader = spark.read.schema(corrupt.schema)
+    if Storage(spark, folder).exists(folder):
+        same_line = [F.equal_null(f"new.{key}", f"old.{key}") for key in ("feed", "source_file", "line_no")]
+        corrupt = corrupt.alias("new").join(reader.parquet(escape_glob(folder)).alias("old"), same_line, "left_anti")
     corrupt.hint("rebalance").write.mode("append").parquet(folder)
-    return lines.sparkSession.read.schema(corrupt.schema).parquet(escape_glob(folder))
+    return reader.parquet(escape_glob(folder))
 
 
 def repaired_lines(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 
 from dialhouse.audits import landing, losses, previews
 from dialhouse.audits.crosscheck import LINES
-from dialhouse.audits.queries import repair_invalid_utf8
+from dialhouse.audits.queries import contact_width_overflow, repair_invalid_utf8
 from dialhouse.audits.trace import trace
 from tests.helpers import contact, contact_records, frame, local, rows
 
@@ -98,3 +98,21 @@ def test_the_trace_ranks_all_rows_before_it_shortens(spark):
         *(("source", 1, 1), ("source", 2, 2), ("versions", 1, 2), ("versions", 2, 3)),
     ]
     assert rows(trace(records, "unknown")) == []
+
+
+def test_an_overlong_contact_value_is_found_in_a_snapshot(spark, tmp_path):
+    records = contact_records(spark, contact("fits", 9, "é" * 5), contact("too long", 9, "é" * 6))
+    records.write.parquet(str(tmp_path / "contact_records.parquet"))
+    widths = [("prod", "contact_target", "queue_name", 10), ("dev", "contact_target", "queue_name", 1)]
+    catalog = frame(spark, "environment string, table_name string, column_name string, max_bytes int", widths)
+    catalog.write.parquet(str(tmp_path / "warehouse_columns.parquet"))
+    assert rows(contact_width_overflow(spark, str(tmp_path))) == [(1, "too long", "queue_name", 12, 10)]
+
+
+def test_quarantining_again_adds_only_new_lines(spark, tmp_path):
+    # Deliberately corrupted lines, made up for this test.
+    lines = [("analytics", "a.json", number, "{", None) for number in (1, 2)]
+    ddl = "feed string, source_file string, line_no bigint, line_text string, line_bytes binary"
+    for delivered in (lines[:1], lines, lines):
+        stored = landing.quarantine(frame(spark, ddl, delivered), str(tmp_path / "quarantine"))
+    assert rows(stored, "line_no") == [(1,), (2,)]
