@@ -7,7 +7,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +27,18 @@ from dialhouse.plans.staged_load import switch
 from dialhouse.reports import queries as report_queries
 from dialhouse.session import build_session
 from dialhouse.sources.discovery import discover_partitions
-from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.landing import LandingFolder
+from dialhouse.streaming.landing import stream_landing
 from dialhouse.streaming.loads import stream_analytics, stream_contacts, stream_evaluations
 from dialhouse.streaming.metrics import stream_hourly_metrics
 from dialhouse.validation import queries as check_queries
-from dialhouse.validation.acceptance import acceptance_counts
+from dialhouse.validation.acceptance import acceptance_counts, check_reports
 from dialhouse.warehouse import queries as warehouse_queries
 from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.maintenance import add_hierarchy_columns, compact, repair_contacts
-from dialhouse.warehouse.setup import TARGETS, create_tables
-from dialhouse.warehouse.table import DEFAULT_DATABASE, Warehouse
+from dialhouse.warehouse.setup import TARGETS, create_tables, create_target
+from dialhouse.warehouse.table import DEFAULT_DATABASE, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +82,10 @@ OPTIONS = {
     "feed": {"choices": FILE_FEEDS},
     "audit": {"choices": LANDING_AUDITS},
     "query": {"choices": SNAPSHOT_QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
-    "name": {"choices": TARGETS},
+    "name": {"help": "the name of a target table"},
+    "--like": {"required": True, "choices": TARGETS, "help": "the standard target whose columns it gets"},
+    "--target": {"metavar": "NAME", "help": "the target table, if it is not the feed's standard one"},
+    "--history": {"help": "an independent copy of the contact versions: a Parquet folder, or table:NAME"},
     "--source": {"required": True, "help": "the feed's Parquet folder, or table:NAME for a catalog table"},
     "--landing": {"required": True, "help": "the folder that the feed's JSON-lines files land in"},
     "--folder": {"required": True, "help": "the preprocessed, day-partitioned Parquet folder"},
@@ -138,21 +144,24 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options.split():
             own.add_argument(option, **OPTIONS[option])
 
-    def load(name: str, job: Callable, target: TableLayout, options: str) -> None:
-        def run(spark: SparkSession, source: str, warehouse: str, database: str, **chosen) -> None:
-            job(_feed_folder(spark, source), Warehouse(spark, warehouse, database).table(target.name), **chosen)
+    def on_target(name: str, job: Callable, standard: TableLayout, options: str = "") -> None:
+        def run(spark: SparkSession, warehouse: str, database: str, target: str = standard.name, **chosen) -> None:
+            sources = {key: _source(spark, chosen[key]) for key in ("source", "history") if key in chosen}
+            job(target=Warehouse(spark, warehouse, database).table(target), **chosen | sources)
 
         run.__doc__ = job.__doc__
-        command(name, run, f"--source --warehouse --database {options}")
+        command(name, run, f"--warehouse --database --target {options}")
+
+    def load(name: str, job: Callable, standard: TableLayout, options: str) -> None:
+        on_target(name, job, standard, f"--source {options}")
 
     command("create-tables", _create_tables, "--warehouse --database --recreate")
-    command(
-        "preprocess",
-        _preprocess,
-        "feed --landing --folder --initial-load --run-time --excluded-years --repair-encoding --paths-logged --every",
-    )
+    command("create-target", _create_target, "name --like --warehouse --database")
+    files = "feed --landing --folder --excluded-years --repair-encoding"
+    command("preprocess", _preprocess, f"{files} --initial-load --run-time --paths-logged")
+    command("stream-landing", _stream_landing, f"{files} --every")
     command("discover", discover_partitions, "--folder --table")
-    command("chain", _chain, "feed --landing --folder --table --warehouse --database --initial-load --run-time")
+    command("chain", _chain, f"{files} --table --warehouse --database --target --initial-load --run-time")
     scheduled = "--initial-load --reread --run-time"
     contact_options = "--lookback-hours --latest-only --keep-versions --staging-only --debug-contact-id"
     analytics_options = "--lookback-days --detailed-metrics --sample-logging"
@@ -161,12 +170,13 @@ def build_parser() -> argparse.ArgumentParser:
     load("load-analytics", load_analytics, analytics.TARGET, f"{scheduled} {analytics_options}")
     load("backfill-contacts", backfill_contacts, contacts.TARGET, "--first-hour --hours --run-time")
     load("stream-contacts", stream_contacts, contacts.TARGET, "--keep-versions --files-per-batch --every")
-    load("stream-evaluations", stream_evaluations, evaluations.TARGET, "--every")
-    load("stream-analytics", stream_analytics, analytics.TARGET, "--every")
+    load("stream-evaluations", stream_evaluations, evaluations.TARGET, "--files-per-batch --every")
+    load("stream-analytics", stream_analytics, analytics.TARGET, "--files-per-batch --every")
     command("stream-metrics", _stream_metrics, "--source --warehouse --database --files-per-batch --every")
-    command("verify-contacts", _verify_contacts, "--source --warehouse --database")
-    command("add-hierarchy-columns", _add_hierarchy_columns, "--warehouse --database")
-    command("repair-contacts", _repair_contacts, "--warehouse --database")
+    on_target("verify-contacts", _verify_contacts, contacts.TARGET, "--source")
+    on_target("check-contacts", _check_contacts, contacts.TARGET, "--history --run-time --output")
+    on_target("add-hierarchy-columns", add_hierarchy_columns, contacts.TARGET)
+    on_target("repair-contacts", repair_contacts, contacts.TARGET)
     command("compact", _compact, "name --warehouse --database")
     command("superseded-files", _superseded_files, "name --warehouse --database")
     command("audit-landing", _audit_landing, "feed audit --landing --output")
@@ -179,6 +189,16 @@ def _create_tables(spark: SparkSession, warehouse: str, database: str, **options
     create_tables(Warehouse(spark, warehouse, database), **options)
 
 
+def _create_target(spark: SparkSession, name: str, like: str, warehouse: str, database: str) -> None:
+    """Create one more target and its staging table, for example to keep every version of each contact."""
+    create_target(Warehouse(spark, warehouse, database), replace(TARGETS[like], name=name))
+
+
+def _stream_landing(spark: SparkSession, feed: str, landing: str, folder: str, **options) -> None:
+    """Preprocess a feed's files as they arrive, whatever day they belong to."""
+    stream_landing(FILE_FEEDS[feed].FILES, LandingFolder(spark, landing), folder, **options)
+
+
 def _preprocess(spark: SparkSession, feed: str, landing: str, folder: str, **options) -> None:
     """Turn a feed's new JSON-lines files into day-partitioned Parquet."""
     preprocess(FILE_FEEDS[feed].FILES, LandingFolder(spark, landing), folder, **options)
@@ -188,35 +208,37 @@ def _chain(
     spark: SparkSession, feed: str, landing: str, folder: str, table: str, warehouse: str, database: str, **options
 ) -> None:
     """Preprocess a feed's new files, register their partitions and load them."""
-    target = Warehouse(spark, warehouse, database).table(FILE_FEEDS[feed].TARGET.name)
+    target = Warehouse(spark, warehouse, database).table(options.pop("target", FILE_FEEDS[feed].TARGET.name))
     run_chain(FILE_FEEDS[feed].FILES, LandingFolder(spark, landing), folder, table, target, **options)
 
 
 def _stream_metrics(spark: SparkSession, source: str, warehouse: str, database: str, **options) -> None:
     """Keep running volume and quality counts for each hour of the contact feed."""
-    stream_hourly_metrics(_feed_folder(spark, source), Warehouse(spark, warehouse, database), **options)
+    if source.startswith("table:"):
+        raise SystemExit("stream-metrics follows a folder, not a catalog table")
+    stream_hourly_metrics(FeedFolder(spark, source), Warehouse(spark, warehouse, database), **options)
 
 
-def _verify_contacts(spark: SparkSession, source: str, warehouse: str, database: str) -> None:
+def _verify_contacts(source: FeedFolder | FeedTable, target: Table) -> None:
     """Run the acceptance checks of the contact table against its source."""
-    records = _feed_folder(spark, source).read()
-    if records is None:
-        raise FileNotFoundError(f"{source} holds no contact records")
-    counts = acceptance_counts(records, Warehouse(spark, warehouse, database).table(contacts.TARGET.name))
+    counts = acceptance_counts(target, *_layouts(source))
     failed = [f"{name}: {faults}" for name, faults in counts.collect() if faults]
     if failed:
         raise ChecksFailed(", ".join(failed))
     log.info("all checks passed")
 
 
-def _add_hierarchy_columns(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Add the five hierarchy columns to the contact tables and fill them."""
-    add_hierarchy_columns(Warehouse(spark, warehouse, database).table(contacts.TARGET.name))
-
-
-def _repair_contacts(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Turn the contact table's blanks into nulls and collapse its repeated contacts."""
-    repair_contacts(Warehouse(spark, warehouse, database).table(contacts.TARGET.name))
+def _check_contacts(
+    target: Table,
+    history: FeedFolder | FeedTable | None = None,
+    run_time: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Show the full check reports on a loaded contact table, or write each to a folder of its own."""
+    versions = history and reduce(DataFrame.unionByName, _layouts(history))
+    for name, rows in check_reports(target, versions, run_time).items():
+        print(name)
+        _deliver(rows, output and f"{output}/{name}")
 
 
 def _compact(spark: SparkSession, name: str, warehouse: str, database: str) -> None:
@@ -225,9 +247,9 @@ def _compact(spark: SparkSession, name: str, warehouse: str, database: str) -> N
 
 
 def _superseded_files(spark: SparkSession, name: str, warehouse: str, database: str) -> None:
-    """List the files that a target and its staging table no longer use."""
+    """List the files and folders that a target and its staging table no longer use."""
     target = Warehouse(spark, warehouse, database).table(name)
-    for file in (*target.superseded_files(), *target.staging.superseded_files()):
+    for file in (*target.superseded(), *target.staging.superseded()):
         print(file)
 
 
@@ -241,12 +263,21 @@ def _query(spark: SparkSession, query: str, snapshot: str, output: str | None =
     run = SNAPSHOT_QUERIES[query]
     if unknown := sorted(options.keys() - inspect.getfullargspec(run).kwonlyargs):
         raise SystemExit(f"{query} does not take --{unknown[0].replace('_', '-')}")
-    _deliver(run(spark, snapshot, **options), output)
+    try:
+        _deliver(run(spark, snapshot, **options), output)
+    finally:
+        Warehouse.drop_scratch()
 
 
-def _feed_folder(spark: SparkSession, source: str) -> FeedFolder:
+def _source(spark: SparkSession, source: str) -> FeedFolder | FeedTable:
     table = source.removeprefix("table:")
-    return FeedFolder(spark, source) if table == source else FeedFolder.of_table(spark, table)
+    return FeedFolder(spark, source) if table == source else FeedTable(spark, table)
+
+
+def _layouts(source: FeedFolder | FeedTable) -> list[DataFrame]:
+    if layouts := source.layouts():
+        return layouts
+    raise FileNotFoundError(f"{source.path} holds no contact records")
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -52,7 +52,9 @@ LOGGABLE_COLUMNS = (
     *DAY_KEYS,
 )
 
-TARGET = TableLayout("analytics_target", dict.fromkeys(COLUMNS, "string") | {"processed_at": "timestamp_ltz"})
+TARGET = TableLayout(
+    "analytics_target", dict.fromkeys(COLUMNS, "string") | {"processed_at": "timestamp_ltz"}, indexed=(ID,)
+)
 FILES = FileFeed("analytics", tuple(FIELDS), keeps_source_file=False)
 
 

@@ -8,7 +8,7 @@ and a contact's *current* row is that copy of its newest version.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,8 @@ TARGET = TableLayout(
     "contact_target",
     {column.name: column.sql_type for column in CONTACT_COLUMNS},
     required=(ID,),
-    cluster_by=f"date_trunc('hour', {UPDATED})",
+    partition_by=f"date({UPDATED})",
+    indexed=(ID, UPDATED),
 )
 
 _GROUP = StructType([StructField("GroupName", StringType())])
@@ -90,15 +91,23 @@ def flatten(
     return records.select(*carry, *flat)
 
 
-def target_rows(records: DataFrame, *, latest_only: bool, run_time: datetime | None = None) -> DataFrame:
+def target_rows(*layouts: DataFrame, latest_only: bool, run_time: datetime | None = None) -> DataFrame:
     """All flat columns of every version's best copy or, if ``latest_only``, of every current row.
 
-    The records are ranked before they are flattened, so no JSON is parsed for a copy that loses.
+    The records are ranked before they are flattened, so no JSON is parsed for a copy that loses. If they
+    come in several layouts, the winners of each are ranked once more in their common flat form.
     """
-    keyed = records.withColumns({"_id": business_id(records), "_updated": update_instant(records)})
-    keys, first_by = (["_id"], ["_updated"]) if latest_only else (["_id", "_updated"], [])
-    best = keep_greatest(keyed.where(F.isnotnull("_id")), keys, [*first_by, _copy_rank(records)])
-    return flatten(best, run_time=run_time)
+    keys, ranking = (["_id"], ["_updated", "_rank"]) if latest_only else (["_id", "_updated"], ["_rank"])
+    helpers, run_time = [*keys, *ranking], in_utc(run_time)
+
+    def winners(records: DataFrame) -> DataFrame:
+        values = {"_id": business_id(records), "_updated": update_instant(records), "_rank": _copy_rank(records)}
+        return keep_greatest(records.withColumns(values).where(F.isnotnull("_id")), keys, ranking)
+
+    if len(layouts) == 1:
+        return flatten(winners(*layouts), run_time=run_time)
+    flat = reduce(DataFrame.union, (flatten(winners(records), run_time=run_time, carry=helpers) for records in layouts))
+    return keep_greatest(flat, keys, ranking).drop(*helpers)
 
 
 def ranked_copies(records: DataFrame, *columns: str, carry: Sequence[Column | str] = ()) -> DataFrame:
@@ -184,9 +193,9 @@ def _copy_rank(records: DataFrame) -> Column:
     """
     place = Field.row(records).child("row_id")
     return F.struct(
-        filled_count(value_of(records, column) for column in HANDLING_COLUMNS),
+        filled_count(value_of(records, column) for column in HANDLING_COLUMNS).alias("completeness"),
         value_of(records, "source_file"),
-        place.column if place.exists else content_rank(records),
+        (place.column if place.exists else content_rank(records)).alias("place"),
     )
 
 

@@ -1,14 +1,17 @@
 """What the evaluation and analytics feeds share: both arrive as files of JSON documents."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from dialhouse.functions.text import unless_blank
 from dialhouse.operators.fields import Field
+from dialhouse.operators.schema import lowercase_columns
 from dialhouse.sources.windows import DAY_KEYS
 
 log = logging.getLogger(__name__)
@@ -33,6 +36,22 @@ class FileFeed:
         return StructType([*known, unknown, *(StructField(name, StringType()) for name in origin)])
 
 
+def in_common_form(*layouts: DataFrame) -> DataFrame:
+    """Documents of several layouts as one table. A column whose type differs becomes text, JSON if it is nested."""
+    layouts = [lowercase_columns(rows) for rows in layouts]
+    typed = [name for name, _ in {column for rows in layouts for column in rows.dtypes}]
+    agreeing = (
+        rows.withColumns({name: Field.row(rows).child(name).as_text() for name in rows.columns if typed.count(name) > 1})
+        for rows in layouts
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), agreeing)
+
+
+def for_any_layouts(choose: Callable[..., DataFrame], run_time: datetime | None) -> Callable[..., DataFrame]:
+    """A load's step that applies ``choose`` to the common form of all layouts."""
+    return lambda *layouts: choose(in_common_form(*layouts), run_time=run_time)
+
+
 def json_column(row: Field, name: str) -> Column:
     """A semi-structured column as JSON text: null if it is blank, absent or of a type that cannot be one."""
     field = row.child(name)

@@ -62,7 +62,9 @@ COLUMN_TYPES = {
     "processed_at": "timestamp_ltz",
     **dict.fromkeys(DAY_KEYS, "string"),
 }
-TARGET = TableLayout("evaluation_target", COLUMN_TYPES, required=(ID,), cluster_by="concat(year, month, day)")
+TARGET = TableLayout(
+    "evaluation_target", COLUMN_TYPES, required=(ID,), partition_by="concat(year, month, day)", indexed=(ID, SUBMITTED)
+)
 FILES = FileFeed("evaluations", ("schemaVersion", "evaluationId", *JSON_COLUMNS), keeps_source_file=True)
 
 # What makes one revision later than another, and what makes one delivery later than another.

@@ -22,27 +22,31 @@ SIDE_ENDINGS = (".wav", ".WAV", ".mp3", ".MP3", ".flac", ".FLAC", ".parquet", ".
 SIDE_NAMES = ("_SUCCESS",)
 
 # A dated path ends in /YYYY/MM/DD/name.json.
-_DATED_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json\z"
+DATED_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+\.json(?![\s\S])"
 
 
 def _one_of(words: Iterable[str]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")"
 
 
-def is_side_file(path: Column | str, more_folders: Iterable[str] = ()) -> Column:
-    """Whether the file is something other than a delivery of records, or lies under ``more_folders``."""
+def side_file_pattern(more_folders: Iterable[str] = ()) -> str:
+    """Found in the path of anything but a delivery of records, and in any path under ``more_folders``."""
     folders, endings, names = map(_one_of, ((*SIDE_FOLDERS, *more_folders), SIDE_ENDINGS, SIDE_NAMES))
-    return F.regexp_like(F.concat(F.lit("/"), path), F.lit(rf"/(?:{folders}/|{names}\z)|{endings}\z"))
+    return rf"(?s)(?:\A|/)(?:{folders}/|{names}(?!.))|{endings}(?!.)"
+
+
+def is_side_file(path: Column | str, more_folders: Iterable[str] = ()) -> Column:
+    return F.regexp_like(path, F.lit(side_file_pattern(more_folders)))
 
 
 def is_dated(path: Column | str) -> Column:
     """Whether the path gives a day partition. The digits need not be a real date."""
-    return F.regexp_like(path, F.lit(_DATED_PATH))
+    return F.regexp_like(path, F.lit(DATED_PATH))
 
 
 def path_day(path: Column | str) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` of a path, zeros kept; nulls if it is not dated."""
     return {
-        key: F.nullif(F.regexp_extract(path, _DATED_PATH, group), F.lit(""))
+        key: F.nullif(F.regexp_extract(path, DATED_PATH, group), F.lit(""))
         for group, key in enumerate(("year", "month", "day"), start=1)
     }

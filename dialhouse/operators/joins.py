@@ -1,16 +1,9 @@
-"""Joins that stay cheap when one key is hot, or when one side is far larger than the other."""
+"""Joins that stay cheap when one key is hot."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from dialhouse.quoting import identifier
 
 _MORE_THAN_ANY_JOB_HAS = 1 << 30
 
-# The key filter has at most 2^22 words of 64 bits. With 20 million keys it lets one stranger in 100 pass.
-_FILTER_ADDRESS_BITS = 22
-_FILTER_BITS_PER_KEY = 4
-
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """Merges no partitions and moves no rows; it only hides from the planner how they are spread."""
@@ -27,17 +20,3 @@ def join_skewed(
     holds, and all rows of the key would meet in one task. A side measured as small is still broadcast.
     """
     return _forget_partitioning(_forget_partitioning(rows).join(_forget_partitioning(per_key), on, how))
-
-
-def likely_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose key is among those of ``others``, and a few whose key is not. No row is shuffled.
-
-    The other keys are folded into a Bloom filter, kept as a table of words. Its size has a fixed bound
-    however many keys there are, so it can be broadcast where the keys themselves could not.
-    """
-    hashed = f"xxhash64({identifier(key)})"
-    word = f"{hashed} & {(1 << _FILTER_ADDRESS_BITS) - 1}"
-    shifts = range(_FILTER_ADDRESS_BITS, _FILTER_ADDRESS_BITS + 6 * _FILTER_BITS_PER_KEY, 6)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in shifts)
-    words = others.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(bits)).alias("_bits"))
-    return rows.join(F.broadcast(words), F.expr(f"_word = ({word}) AND (({bits}) & ~_bits) = 0"), "left_semi")

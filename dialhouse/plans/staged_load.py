@@ -1,7 +1,8 @@
 """The course that every load takes: find the new rows, prepare a batch, stage it and merge it."""
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from dialhouse.clock import timed
 from dialhouse.operators.merge import MergeRule
-from dialhouse.sources.folders import FeedFolder
-from dialhouse.sources.new_files import process_batches
+from dialhouse.sources.folders import FeedFolder, FeedTable
+from dialhouse.sources.new_files import FileBatch, FileLedger, process_batches
 from dialhouse.sources.windows import PartitionWindow
 from dialhouse.warehouse.target import Inspection, LoadReport, Target
 
 log = logging.getLogger(__name__)
 
-type Source = DataFrame | FeedFolder
+type Source = DataFrame | FeedFolder | FeedTable
 
 
 def switch(value: bool | str) -> bool:
@@ -32,14 +33,14 @@ def switch(value: bool | str) -> bool:
 class StagedLoad:
     """One way of loading one feed.
 
-    ``business_id`` gives a source row's id, and ``prepare`` turns source rows into the rows to stage.
-    ``before_staging`` sees the source rows and ``before_merge`` the staged ones. Without a ``rule``,
-    the run ends once staging is filled.
+    ``business_id`` gives a source row's id, and ``prepare`` turns source rows, one table for each of their
+    layouts, into the rows to stage. ``before_staging`` sees the source rows and ``before_merge`` the staged
+    ones. Without a ``rule``, the run ends once staging is filled.
     """
 
     target: Target
     business_id: Callable[[DataFrame], Column]
-    prepare: Callable[[DataFrame], DataFrame]
+    prepare: Callable[..., DataFrame]
     rule: MergeRule | None
     before_staging: Inspection | None = None
     before_merge: Inspection | None = None
@@ -49,57 +50,71 @@ class StagedLoad:
     def run(self, source: Source, window: PartitionWindow | None, *, reread: bool = False) -> LoadReport:
         """Load the window's partitions, or all of them.
 
-        Of a folder, only the files that the target has not had yet are read, unless ``reread`` is set.
+        Of a folder or table, only the files that the target has not had yet are read, unless ``reread`` is set.
         """
         log.info("%s: reading %s", self.target.name, window or "all partitions")
-        if not isinstance(source, FeedFolder):
+        if isinstance(source, DataFrame):
             return self.load_batch(source.where(window.condition()) if window else source)
-        if not reread:
-            return self.follow(source, window)
-        batch = source.read(window)
-        return LoadReport() if batch is None else self.load_batch(batch)
+        return self.load_batch(*source.layouts(window)) if reread else self._load_new_files(source, window)
 
     def follow(
-        self,
-        source: FeedFolder,
-        window: PartitionWindow | None = None,
-        *,
-        files_per_batch: int | None = None,
-        every: timedelta | None = None,
+        self, source: FeedFolder | FeedTable, *, files_per_batch: int | None = None, every: timedelta | None = None
     ) -> LoadReport:
-        """Load the folder's new files. They count as processed only once their merge is committed."""
+        """Load all new files as a stream. No stream can follow a catalog's partitions, so a table is polled."""
         total = LoadReport()
 
         def handle(batch: DataFrame, _: int) -> None:
             nonlocal total
             total += self.load_batch(batch)
 
-        stream = source.stream(window, files_per_batch, retry_every=every)
-        if stream is not None:
-            process_batches(stream, self.target.progress_folder(source.path), handle, every=every)
+        if isinstance(source, FeedTable):
+            total = self._load_new_files(source, None, files_per_batch)
+            while every:
+                time.sleep(every.total_seconds())
+                self._load_new_files(source, None, files_per_batch)
+        elif (stream := source.stream(files_per_batch, retry_every=every)) is not None:
+            process_batches(stream, f"{self.target.progress_folder(source.path)}/stream", handle, every=every)
         return total
 
-    def load_batch(self, batch: DataFrame) -> LoadReport:
+    def load_batch(self, *layouts: DataFrame) -> LoadReport:
         """Load some source rows. If none of them has an id, no table is touched."""
-        seconds, has_id = {}, F.isnotnull(self.business_id(batch))
+        seconds, usable, unusable_rows = {}, [], 0
         with timed(seconds, "read"):
-            unusable = batch.where(has_id).isEmpty()
-        if unusable:
-            rows = batch.count()
-            report = LoadReport(source_rows=rows, missing_id_rows=rows, seconds=seconds)
-        else:
-            report = LoadReport(seconds=seconds) + self._stage_and_merge(batch, has_id)
+            for rows in layouts:
+                if rows.where(F.isnotnull(self.business_id(rows))).isEmpty():
+                    unusable_rows += rows.count()
+                else:
+                    usable.append(rows)
+        report = LoadReport(source_rows=unusable_rows, missing_id_rows=unusable_rows, seconds=seconds)
+        if usable:
+            report += self._stage_and_merge(usable)
         log.info("%s: %s", self.target.name, report.summary(self.detailed_metrics))
         return report
 
-    def _stage_and_merge(self, batch: DataFrame, has_id: Column) -> LoadReport:
-        if self.before_staging:
-            self.before_staging(batch)
+    def _load_new_files(
+        self, source: FeedFolder | FeedTable, window: PartitionWindow | None, files_per_batch: int | None = None
+    ) -> LoadReport:
+        """Files count as processed only once their merge is committed. A stopped batch comes first, in any window."""
+        ledger, total = FileLedger(source.spark, self.target.progress_folder(source.path)), LoadReport()
+        if stopped := ledger.unfinished():
+            total += self.load_batch(*source.layouts(None, stopped.files))
+            ledger.commit()
+        for files in ledger.unseen(source.files(window), files_per_batch):
+            ledger.begin(FileBatch(files))
+            total += self.load_batch(*source.layouts(window, files))
+            ledger.commit()
+        return total
+
+    def _stage_and_merge(self, layouts: Sequence[DataFrame]) -> LoadReport:
         # The counts ride along with the write, and so cost no pass of their own. They are only reported:
         # no decision rests on them, since a task that is run again after an executor's loss counts twice.
-        seen = Observation()
-        counted = batch.observe(seen, F.count("*").alias("source_rows"), F.count_if(~has_id).alias("missing_id_rows"))
+        counted, observations = [], [Observation() for _ in layouts]
+        for rows, seen in zip(layouts, observations):
+            if self.before_staging:
+                self.before_staging(rows)
+            without_id = F.count_if(F.isnull(self.business_id(rows)))
+            counted.append(rows.observe(seen, F.count("*").alias("source_rows"), without_id.alias("missing_id_rows")))
         loaded = self.target.load(
-            self.prepare(counted), self.rule, before_merge=self.before_merge, empty_staging=self.empty_staging
+            self.prepare(*counted), self.rule, before_merge=self.before_merge, empty_staging=self.empty_staging
         )
-        return LoadReport(**seen.get) + loaded
+        return sum((LoadReport(**seen.get) for seen in observations), loaded)

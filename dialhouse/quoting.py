@@ -1,5 +1,7 @@
 """Quoting for the few places where names and paths have to be written into Spark SQL text."""
 
+from collections.abc import Collection
+
 
 def identifier(name: str) -> str:
     """A column, field or table name in which dots, colons and spaces are ordinary characters."""
@@ -10,3 +12,8 @@ def literal(value: str) -> str:
     """A string literal, safe also from Spark's substitution of ``${variables}``."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
+
+
+def is_one_of(expression: str, values: Collection[str]) -> str:
+    """A condition that, unlike ``Column.isin``, takes a single call to the JVM however many the values are."""
+    return f"{expression} IN ({', '.join(map(literal, values))})" if values else "false"

@@ -1,17 +1,16 @@
 """Keeping a catalog table in step with a growing partitioned Parquet folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from dialhouse.quoting import identifier, literal
-from dialhouse.sources.folders import combined_schema, every_partition, table_folder, with_text_keys
+from dialhouse.sources.folders import ClashingSchemas, combined_schema, every_partition, table_folder, with_text_keys
 from dialhouse.sources.windows import DAY_KEYS
 from dialhouse.storage import Storage, escape_glob
 
@@ -43,8 +42,7 @@ def discover_partitions(spark: SparkSession, folder: str, table: str, keys: Sequ
     if exists and table_folder(spark, name) != folder:
         raise ValueError(f"{table} is not a table over {folder}")
     present = {_key_values(path): path for path in storage.find(folder, every_partition(keys))}
-    listed = spark.sql(f"SHOW PARTITIONS {name}").collect() if exists else []
-    registered = {_key_values(row["partition"]) for row in listed}
+    registered = set(map(_key_values, registered_partitions(spark, name) if exists else []))
     added, vanished = sorted(present.keys() - registered), sorted(registered - present.keys())
     new_folders = [escape_glob(f"{folder}/{present[partition]}") for partition in added]
 
@@ -58,7 +56,8 @@ def discover_partitions(spark: SparkSession, folder: str, table: str, keys: Sequ
         )
     else:
         return Discovery([], [], [])
-    _add_partitions(spark, name, keys, added)
+    alter_partitions(spark, name, added=[present[partition] for partition in added])
+    spark.catalog.refreshTable(name)
 
     log.info("%s: %d new partitions", table, len(added))
     for change in changes:
@@ -68,25 +67,33 @@ def discover_partitions(spark: SparkSession, folder: str, table: str, keys: Sequ
     return Discovery(added, vanished, changes)
 
 
-def _key_values(partition_path: str) -> tuple[str, ...]:
-    return tuple(unquote(step.partition("=")[2]) for step in partition_path.split("/"))
+def registered_partitions(spark: SparkSession, table: str) -> list[str]:
+    """A table's partitions, spelled as their folders are by default: ``key=value/key=value``."""
+    return [partition for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
+def alter_partitions(
+    spark: SparkSession, table: str, *, added: Collection[str] = (), dropped: Collection[str] = ()
+) -> None:
+    """Change which partitions an external table lists. No file is touched."""
 
+    def clause(partition: str) -> str:
+        steps = (step.partition("=") for step in partition.split("/"))
+        return "PARTITION (" + ", ".join(f"{key} = {literal(unquote(value))}" for key, _, value in steps) + ")"
 
-def _add_partitions(spark: SparkSession, table: str, keys: Sequence[str], partitions: list[tuple[str, ...]]) -> None:
-    def clause(values: tuple[str, ...]) -> str:
-        return "PARTITION (" + ", ".join(f"{key} = {literal(value)}" for key, value in zip(keys, values)) + ")"
+    for action, separator, partitions in (("ADD IF NOT EXISTS", " ", added), ("DROP IF EXISTS", ", ", dropped)):
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            spark.sql(f"ALTER TABLE {table} {action} {separator.join(map(clause, some))}")
 
-    for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(map(clause, some)))
-    spark.catalog.refreshTable(table)
+
+def _key_values(partition_path: str) -> tuple[str, ...]:
+    return tuple(unquote(step.partition("=")[2]) for step in partition_path.split("/"))
 
 
 def _schema_changes(spark: SparkSession, registered: StructType, folders: Sequence[str]) -> list[str]:
     try:
         delivered = combined_schema(spark, folders)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
+    except ClashingSchemas:
         return ["the new files disagree with each other about a column's type"]
     if delivered is None:
         return []

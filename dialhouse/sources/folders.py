@@ -1,23 +1,36 @@
 """Parquet folders that a feed keeps adding files to."""
 
 import hashlib
+import re
 import time
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dialhouse.quoting import is_one_of
+from dialhouse.sources.new_files import FILES_PER_BATCH
 from dialhouse.sources.windows import HOUR_KEYS, PartitionWindow
 from dialhouse.storage import Storage, escape_glob
 
 # By default a file stream skips files dated a week before the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
 
+# Spark spells the start of a URI with one slash or with three.
+_SCHEME = "^[^/]*/+"
+
+
+class ClashingSchemas(ValueError):
+    """Files disagree about the type of a column."""
+
 
 def combined_schema(spark: SparkSession, folders: Sequence[str]) -> StructType | None:
     """The union of the schemas of the files that lie directly in the folders; None without files."""
@@ -27,6 +40,10 @@ def combined_schema(spark: SparkSession, folders: Sequence[str]) -> StructType |
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise ClashingSchemas(f"the files in and beside {folders[0]} differ in a column's type") from error
+        raise
 
 
 def with_text_keys(schema: StructType, keys: Sequence[str]) -> StructType:
@@ -58,70 +75,86 @@ def folder_digest(spark: SparkSession, folder: str) -> str:
 class FeedFolder:
     """A folder of Parquet files, flat or under ``year=/month=/day=[/hour=]`` partitions.
 
-    Without a ``schema``, each run combines the schemas of the files in the partitions it reads.
-    Rows that have no ``source_file`` column get the file they were read from.
+    Without a ``schema``, each run combines the schemas of the files it reads. Files whose types clash make
+    up separate *layouts*. Rows that have no ``source_file`` column get the file they were read from.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
 
-    @classmethod
-    def of_table(cls, spark: SparkSession, table: str) -> "FeedFolder":
-        """The files of a catalog table, read with the table's columns."""
-        return cls(spark, table_folder(spark, table), spark.table(table).schema)
-
     def read(self, window: PartitionWindow | None = None) -> DataFrame | None:
-        """The rows of the window, or of all partitions; None if there is no file to read."""
-        return self._load(self.spark.read, window)
-
-    def stream(
-        self,
-        window: PartitionWindow | None = None,
-        files_per_batch: int | None = None,
-        retry_every: timedelta | None = None,
-    ) -> DataFrame | None:
-        """The same rows as a stream. With ``retry_every``, waits for a first file to show the layout."""
-        reader = self.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        while (rows := self._load(reader, window)) is None and retry_every:
+        """The rows of the window, or of all partitions, if they have one layout; None if there is no file."""
+        layouts = self.layouts(window)
+        if len(layouts) > 1:
+            raise ClashingSchemas(f"{self.path} holds {len(layouts)} layouts; read them one by one")
+        return next(iter(layouts), None)
+
+    def layouts(self, window: PartitionWindow | None = None, files: Sequence[str] = ()) -> list[DataFrame]:
+        """The rows of the window or of all partitions, or else just those of ``files``, as one table per layout."""
+        keys, paths_of = self._partition_keys(), defaultdict(list)
+        for schema, paths in self._by_schema(files or self._partitions(keys, window)):
+            paths_of[schema] += map(escape_glob, paths)
+        return [self._load(self.spark.read, schema, keys, paths) for schema, paths in paths_of.items()]
+
+    def files(self, window: PartitionWindow | None = None) -> Iterator[str]:
+        """The files of the window, or of all partitions."""
+        for folder in self._partitions(self._partition_keys(), window):
+            yield from self._data_files(folder)
+
+    def stream(self, files_per_batch: int | None = None, retry_every: timedelta | None = None) -> DataFrame | None:
+        """All rows as a stream of one layout. With ``retry_every``, waits for a first file to show it."""
+        while not any(self.files()):
+            if not retry_every:
+                return None
             time.sleep(retry_every.total_seconds())
-        return rows
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, window: PartitionWindow | None) -> DataFrame | None:
-        """Only the window's folders are listed, so a run costs the same however long the history is.
-
-        The window chooses files and never filters rows: a batch that is replayed after a stop must keep
-        all its rows, even if the window has moved on since.
-        """
-        storage, root = Storage(self.spark, self.path), escape_glob(self.path)
-        keys = self._partition_keys(storage)
-        pattern = every_partition(keys) or "[!_.]*"
-        if window and keys == window.keys:
-            pattern = window.glob()
-        found = storage.find(self.path, pattern)
-        folders = [f"{root}/{escape_glob(partition)}" for partition in found] if keys else [root]
-        schema = found and (self.schema or combined_schema(self.spark, folders))
-        if not schema:
-            return None
-        if window and keys != window.keys:
-            raise ValueError(f"{self.path} must be partitioned by {', '.join(window.keys)} to be read in part")
-
+        keys = self._partition_keys()
+        schema = self.schema or combined_schema(self.spark, list(map(escape_glob, self._partitions(keys, None))))
+        reader = self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
+        # A stream must also see the partitions that appear later.
+        return self._load(reader, schema, keys, [f"{escape_glob(self.path)}/{every_partition(keys)}"])
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.path)
+
+    def _partitions(self, keys: tuple[str, ...], window: PartitionWindow | None) -> list[str]:
+        """Only the window's folders are listed, so a run costs the same however long the history is."""
+        if window and keys != window.keys and any(self.files()):
+            raise _not_partitioned(self.path, window)
+        if not keys:
+            if any(self._data_files(self.path)):
+                return [self.path]
+            if self._storage.find(self.path, "[0-9]*"):
+                raise ValueError(f"the folders in {self.path} are not named year=...; register them as a table")
+            return []
+        pattern = window.glob() if window else every_partition(keys)
+        return [f"{self.path}/{partition}" for partition in self._storage.find(self.path, pattern)]
+
+    def _data_files(self, folder: str) -> Iterator[str]:
+        return (file for file in self._storage.files_in(folder) if not re.search("/[_.][^/]*$", file))
+
+    def _by_schema(self, paths: Sequence[str]) -> list[tuple[StructType, Sequence[str]]]:
+        """Halves the files or folders until each part has one schema. A change of layout takes few steps to find."""
+        try:
+            schema = self.schema or combined_schema(self.spark, list(map(escape_glob, paths)))
+            return [(schema, paths)] if schema and paths else []
+        except ClashingSchemas:
+            paths = paths if len(paths) > 1 else list(self._data_files(paths[0]))
+        return self._by_schema(paths[: len(paths) // 2]) + self._by_schema(paths[len(paths) // 2 :])
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, schema: StructType, keys: Sequence[str], paths: Sequence[str]
+    ) -> DataFrame:
         reader = reader.schema(with_text_keys(schema, keys))
-        if keys:
-            # A stream must also see the partitions that appear later.
-            paths = [f"{root}/{pattern}"] if isinstance(reader, DataStreamReader) else folders
-            directly_in_partition = F.col("_metadata.file_path").rlike(f"/{keys[-1]}=[^/]*/[^/]*$")
-            rows = reader.option("basePath", self.path).parquet(*paths).where(directly_in_partition)
-        else:
-            rows = reader.parquet(root)
-        if "source_file" not in map(str.lower, schema.names):
-            rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
-        return rows
+        if not keys:
+            return _with_source_file(reader.parquet(*paths))
+        directly_in_partition = F.col("_metadata.file_path").rlike(f"/{keys[-1]}=[^/]*/[^/]*$")
+        return _with_source_file(reader.option("basePath", self.path).parquet(*paths).where(directly_in_partition))
 
-    def _partition_keys(self, storage: Storage) -> tuple[str, ...]:
+    def _partition_keys(self) -> tuple[str, ...]:
         """The keys that the folders are named by, read off the first branch of the tree that holds a file."""
+        storage = self._storage
 
         def depth_of_files(folder: str, depth: int) -> int | None:
             branches = storage.find(folder, f"{HOUR_KEYS[depth]}=*") if depth < len(HOUR_KEYS) else []
@@ -133,6 +166,50 @@ class FeedFolder:
         return HOUR_KEYS[: depth_of_files(self.path, 0) or 0]
 
 
+@dataclass(frozen=True)
+class FeedTable:
+    """A feed that is read through the catalog: just its registered partitions, wherever each of them lies.
+
+    Loads take it in place of a ``FeedFolder``.
+    """
+
+    spark: SparkSession
+    name: str
+
+    @cached_property
+    def path(self) -> str:
+        return table_folder(self.spark, self.name)
+
+    def layouts(self, window: PartitionWindow | None = None, files: Sequence[str] = ()) -> list[DataFrame]:
+        """The rows of the window or of all partitions. Given ``files``, no other file is opened."""
+        rows = self._registered(window)
+        if files:
+            rows = rows.where(is_one_of(f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')", files))
+        return [_with_source_file(rows)]
+
+    def files(self, window: PartitionWindow | None = None) -> list[str]:
+        return sorted(re.sub(_SCHEME, "", file) for file in self._registered(window).inputFiles())
+
+    def _registered(self, window: PartitionWindow | None) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        if not window:
+            return self.spark.table(self.name)
+        keys = {column.name.lower() for column in self.spark.catalog.listColumns(self.name) if column.isPartition}
+        if not keys >= set(window.keys):
+            raise _not_partitioned(self.name, window)
+        return self.spark.table(self.name).where(window.condition())
+
+
+def _not_partitioned(source: str, window: PartitionWindow) -> ValueError:
+    return ValueError(f"{source} must be partitioned by {', '.join(window.keys)} to be read in part")
+
+
+def _with_source_file(rows: DataFrame) -> DataFrame:
+    if "source_file" in map(str.lower, rows.columns):
+        return rows
+    return rows.withColumn("source_file", F.col("_metadata.file_path"))
+
+
 def append_once(rows: DataFrame, folder: str, receipt: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet folder so that repeating the call, after a stop at any point, adds them once.
 

@@ -1,12 +1,75 @@
-"""Handing each file of a stream to a batch job once."""
+"""Handing each file to a job once: by a ledger in scheduled runs, and by Spark's checkpoint in streams."""
 
-from collections.abc import Callable, Mapping
+import json
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import timedelta
+from itertools import batched, chain
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.session import session_settings
+from dialhouse.storage import Storage, escape_glob
+
+# A long history is worked off in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 50_000
+
+_DAY_FOLDERS = re.compile(r"(\d{4})/(?:month=)?(\d\d)/(?:day=)?(\d\d)/")
+
+
+@dataclass(frozen=True)
+class FileBatch:
+    """Files that are processed together, and whatever else the job needs to finish them after a stop."""
+
+    files: Sequence[str]
+    note: str = ""
+
+    @property
+    def days(self) -> tuple[str, str]:
+        """The first and last day that the paths spell. A path without one counts as the earliest."""
+        days = ["".join(found.groups()) if found else "0" for found in map(_DAY_FOLDERS.search, self.files)]
+        return min(days), max(days)
+
+
+class FileLedger:
+    """The files that a job has had, as one small record per batch in ``folder``.
+
+    A record is named for the days of its files, and a run reads only those that overlap the days it has
+    listed. So it never sees the names of old files, yet knows a late one however old its time stamp is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._storage = spark, Storage(spark, folder)
+        self._open, self._done = f"{folder}/unfinished.json", f"{folder}/done"
+
+    def unseen(self, files: Iterable[str], per_batch: int | None = None) -> Iterator[Sequence[str]]:
+        """Those of ``files`` that no committed batch holds, a batch at a time. Only that many are in memory."""
+        new = chain.from_iterable(map(self._without_known, batched(files, FILES_PER_BATCH)))
+        return batched(new, per_batch or FILES_PER_BATCH)
+
+    def unfinished(self) -> FileBatch | None:
+        """The batch that was begun and not committed."""
+        return FileBatch(**json.loads(self._storage.read_text(self._open))) if self._storage.exists(self._open) else None
+
+    def begin(self, batch: FileBatch) -> None:
+        self._storage.write_new(self._open, json.dumps(asdict(batch)))
+
+    def commit(self) -> None:
+        self._storage.move(self._open, f"{self._done}/{'-'.join(self.unfinished().days)}-{uuid4().hex}.json")
+
+    def _without_known(self, files: Sequence[str]) -> Sequence[str]:
+        first, last = FileBatch(files).days
+        spans = {name: name.split("-") for name in self._storage.find(self._done, "*.json")}
+        records = [escape_glob(f"{self._done}/{name}") for name, (start, end, _) in spans.items() if start <= last and first <= end]
+        if not records:
+            return files
+        known = self._spark.read.schema("files array<string>").json(records).selectExpr("explode(files) AS file")
+        listed = self._spark.createDataFrame(pa.table({"file": files}))
+        return sorted(file for (file,) in listed.join(known, "file", "left_anti").collect())
 
 
 def process_batches(

@@ -5,9 +5,10 @@ PySpark has no file API of its own, so this is the one module that calls into th
 
 import posixpath
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,9 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    def work_folder(self, parent: str) -> WorkFolder:
+    def work_folder(self, parent: str, prefix: str = "") -> WorkFolder:
         """A new name below ``parent``, for files that may have to be discarded again."""
-        name = uuid4().hex
+        name = prefix + uuid4().hex
         path = f"{parent}/{name}"
         return WorkFolder(name, path, discard=lambda: self._files.delete(self._path(path), True))
 
@@ -60,12 +61,35 @@ class Storage:
         """The sorted paths below ``folder`` that match a glob pattern, relative to ``folder``."""
         folder = self.qualified(folder).rstrip("/")
         matches = self._files.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        if not matches:
-            return []
-        # Fetched as one "{path,path}" text, since each element of a JVM array costs several calls.
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
+        return sorted(self._names(matches, folder)) if matches else []
+
+    def files_in(self, folder: str, *, recursive: bool = False) -> Iterator[str]:
+        """The absolute paths of a folder's files in order, whatever their names. A missing folder has none."""
+        if self.exists(folder):
+            yield from self._walk(self.qualified(folder).rstrip("/"), recursive)
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, a job's marker aside, and their bytes."""
+        summary = self._files.getContentSummary(self._path(folder))
+        return summary.getFileCount() - self.exists(f"{folder}/_SUCCESS"), summary.getLength()
+
+    def _walk(self, folder: str, recursive: bool) -> Iterator[str]:
+        entries = self._files.listStatus(self._path(folder))
+        for name, is_folder in sorted(zip(self._names(entries, folder), (entry.isDirectory() for entry in entries))):
+            if not is_folder:
+                yield f"{folder}/{name}"
+            elif recursive:
+                yield from self._walk(f"{folder}/{name}", recursive)
+
+    @cached_property
+    def _paths_as_text(self) -> Callable:
+        """Gives a listing as one "{path,path}" text, since each element of a JVM array costs several calls."""
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_text = self._java_class("org.apache.commons.lang3.ArrayUtils").toString
+        return lambda entries: as_text(paths(entries))
+
+    def _names(self, entries, folder: str) -> list[str]:
+        return f",{self._paths_as_text(entries)[1:-1]}".split(f",{folder}/")[1:]
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -7,18 +7,18 @@ their batch, or with ``run_time`` if one is given.
 """
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from dialhouse.feeds import analytics, evaluations
+from dialhouse.feeds.documents import for_any_layouts
 from dialhouse.operators.merge import insert_absent, upsert
 from dialhouse.plans.contact_load import contact_load
 from dialhouse.plans.staged_load import StagedLoad
-from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.warehouse.target import LoadReport, Target
 
 
 def stream_contacts(
-    source: FeedFolder,
+    source: FeedFolder | FeedTable,
     target: Target,
     *,
     keep_versions: bool = False,
@@ -32,16 +32,28 @@ def stream_contacts(
 
 
 def stream_evaluations(
-    source: FeedFolder, target: Target, *, every: timedelta | None = None, run_time: datetime | None = None
+    source: FeedFolder | FeedTable,
+    target: Target,
+    *,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+    run_time: datetime | None = None,
 ) -> LoadReport:
     """Upsert arriving days. A batch of several days gives what loading them one by one would."""
-    prepare = partial(evaluations.last_delivered, run_time=run_time)
-    return StagedLoad(target, evaluations.business_id, prepare, upsert(evaluations.ID)).follow(source, every=every)
+    prepare = for_any_layouts(evaluations.last_delivered, run_time)
+    load = StagedLoad(target, evaluations.business_id, prepare, upsert(evaluations.ID))
+    return load.follow(source, files_per_batch=files_per_batch, every=every)
 
 
 def stream_analytics(
-    source: FeedFolder, target: Target, *, every: timedelta | None = None, run_time: datetime | None = None
+    source: FeedFolder | FeedTable,
+    target: Target,
+    *,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+    run_time: datetime | None = None,
 ) -> LoadReport:
     """Insert each contact's first analysis. A batch of several days gives what loading them in turn would."""
-    prepare = partial(analytics.first_delivered, run_time=run_time)
-    return StagedLoad(target, analytics.business_id, prepare, insert_absent(analytics.ID)).follow(source, every=every)
+    prepare = for_any_layouts(analytics.first_delivered, run_time)
+    load = StagedLoad(target, analytics.business_id, prepare, insert_absent(analytics.ID))
+    return load.follow(source, files_per_batch=files_per_batch, every=every)

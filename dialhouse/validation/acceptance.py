@@ -1,24 +1,28 @@
 """The checks that a contact table must pass before it is signed off."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import contacts
-from dialhouse.feeds.contact_columns import LEVEL_COLUMNS
+from dialhouse.feeds.contact_columns import JSON_COLUMNS, LEVEL_COLUMNS
 from dialhouse.functions.logic import any_of, total
 from dialhouse.functions.text import is_blank
 from dialhouse.operators.schema import union_labelled
+from dialhouse.validation import content, reconcile
 from dialhouse.validation.catalog import schema_differences
-from dialhouse.validation.reconcile import row_agreement
 from dialhouse.warehouse.setup import catalog_columns
 from dialhouse.warehouse.table import Table
 
 
-def acceptance_counts(records: DataFrame, target: Table) -> DataFrame:
-    """The ``faults`` that each ``check_name`` finds in the target as it stands now, given its source."""
+def acceptance_counts(target: Table, *layouts: DataFrame) -> DataFrame:
+    """The ``faults`` that each ``check_name`` finds in the target as it stands now, given its source's records."""
     stored, in_source, target_rows = target.read(), F.col("in_source"), F.col("target_rows")
-    expected = contacts.latest_updates(contacts.flatten(records, [contacts.ID, contacts.UPDATED]))
-    agreement = row_agreement(expected, stored).agg(
+    versions = (contacts.flatten(records, [contacts.ID, contacts.UPDATED]) for records in layouts)
+    expected = contacts.latest_updates(reduce(DataFrame.union, versions))
+    agreement = reconcile.row_agreement(expected, stored).agg(
         F.count_if(target_rows > 1).alias("duplicate_contacts"),
         F.count_if(target_rows == 0).alias("missing_contacts"),
         F.count_if(~in_source).alias("extra_contacts"),
@@ -30,3 +34,24 @@ def acceptance_counts(records: DataFrame, target: Table) -> DataFrame:
     }
     counts = {name: rows.agg(F.count("*").alias("faults")) for name, rows in faulty_rows.items()}
     return agreement.unpivot([], agreement.columns, "check_name", "faults").union(union_labelled("check_name", counts))
+
+
+def check_reports(
+    target: Table, history: DataFrame | None = None, run_time: datetime | None = None
+) -> dict[str, DataFrame]:
+    """The full reports on a loaded contact table by name; with a ``history`` of versions, also its reconciliations."""
+    stored = target.read()
+    reports = {
+        "schema_differences": schema_differences(catalog_columns(target, target.staging), [target.name]),
+        "load_coverage": content.load_coverage(stored),
+        "duplicate_keys": content.duplicate_keys(stored, contacts.ID),
+        "hierarchy_mismatches": content.hierarchy_mismatches(stored),
+        "blank_strings": content.blank_strings(stored, except_for=JSON_COLUMNS),
+    }
+    if history is None:
+        return reports
+    return reports | {
+        "latest_status": reconcile.latest_status(history, stored),
+        "full_reconciliation": reconcile.full_reconciliation(history, stored),
+        "local_shift": reconcile.local_shift_summary(reconcile.local_shift_pairs(history, stored, run_time)),
+    }

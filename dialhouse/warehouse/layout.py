@@ -17,14 +17,16 @@ class TableLayout:
     """A table's name and its ``columns`` with their Spark SQL types, in order.
 
     No row may have a null in the ``required`` columns. Rows with the same value of the SQL expression
-    ``cluster_by``, normally an hour or a day, are stored together: loads mostly replace recent rows,
-    and so find them in few files.
+    ``partition_by``, normally a day or an hour, are stored together: loads mostly replace recent rows,
+    and so find them in few folders. The ``indexed`` columns are also kept in a narrow table of their own,
+    in which merges look up where a row lies.
     """
 
     name: str
     columns: Mapping[str, str]
     required: Sequence[str] = ()
-    cluster_by: str | None = None
+    partition_by: str | None = None
+    indexed: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -32,8 +34,8 @@ class TableLayout:
 
     @property
     def staging(self) -> "TableLayout":
-        """The table that batches for this one pass through. It is read whole, so it needs no clustering."""
-        return replace(self, name=self.name + STAGING_SUFFIX, cluster_by=None)
+        """The table that batches pass through. It is read whole, so it needs no partitions or index."""
+        return replace(self, name=self.name + STAGING_SUFFIX, partition_by=None, indexed=())
 
     def with_columns_of(self, rows: DataFrame) -> "TableLayout":
         # What the bare word "timestamp" means depends on a session setting.

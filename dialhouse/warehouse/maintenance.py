@@ -1,6 +1,8 @@
 """One-off and periodic upkeep of stored tables. Every job here is safe to run again."""
 
 import logging
+import posixpath
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,10 @@ def repaired_contacts(stored: DataFrame) -> DataFrame:
 
 
 def repair_contacts(target: Table) -> int:
-    """Rewrite a contact table as ``repaired_contacts`` gives it, and return the number of rows removed."""
+    """Turn a contact table's blanks into nulls and collapse its repeated contacts.
+
+    Returns the number of rows removed.
+    """
     stored = target.read()
     removed = stored.count() - target.replace(repaired_contacts(stored))
     log.info("%s: removed %d repeated or unidentified rows", target.name, removed)
@@ -51,10 +56,14 @@ def repair_contacts(target: Table) -> int:
 
 def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> int:
     """Combine the small files that frequent loads leave behind, and return how many there were."""
-    names = table.read().where(F.col("_metadata.file_size") < small_bytes).select("_metadata.file_name").distinct()
-    small = table.files_named({name for (name,) in names.collect()})
-    if len(small) < 2:
-        return 0
-    table.exchange(small, table.read(small).hint("rebalance"))
-    log.info("%s: combined %d small files", table.name, len(small))
-    return len(small)
+    small_by_partition = defaultdict(dict)
+    for folder in table.folders:
+        files, size = table.usage(folder)
+        if size < files * small_bytes:
+            small_by_partition[posixpath.basename(folder)][folder] = files
+    scattered = (folders for folders in small_by_partition.values() if sum(folders.values()) > 1)
+    small = {folder: files for folders in scattered for folder, files in folders.items()}
+    if small:
+        table.exchange(small, table.read(small).hint("rebalance"))
+        log.info("%s: combined %d small files", table.name, sum(small.values()))
+    return sum(small.values())

@@ -1,52 +1,41 @@
-"""Showing a chosen set of Parquet files to readers as an ordinary catalog table."""
+"""Showing chosen folders to readers: an ordinary partitioned Parquet table, and a view of some of its partitions."""
 
-import posixpath
-from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from dialhouse.quoting import literal
+from dialhouse.quoting import is_one_of, literal
+from dialhouse.sources.discovery import alter_partitions, registered_partitions
 from dialhouse.sources.folders import table_folder
 from dialhouse.storage import Storage
 
+# The partition keys: which write made a folder, and which partition of the layout it holds.
+WRITE, PART = "stored_by", "stored_in"
 
-def register(spark: SparkSession, table: str, schema: StructType, folder: str, files: Collection[str]) -> None:
-    """Create or update the catalog entry ``table`` so that it has the schema and shows exactly these files."""
-    storage = Storage(spark, folder)
+
+def register(spark: SparkSession, view: str, table: str, schema: StructType, root: str) -> list[str]:
+    """Create or update ``table`` over the folder ``root``, and return the partitions that it lists."""
     if spark.catalog.tableExists(table):
-        if storage.qualified(folder) != (occupied := table_folder(spark, table)):
-            raise ValueError(f"the catalog name {table} is taken by the table in {occupied}")
-        listed = spark.table(table).schema.fields
-        if listed == schema.fields[: len(listed)]:
-            if len(listed) < len(schema):
-                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({schema[len(listed) :].toDDL()})")
-            show_files(spark, table, files)
-            return
+        if root != (occupied := table_folder(spark, table)):
+            raise ValueError(f"the catalog name {view} is taken by the table in {occupied}")
+        if spark.table(table).drop(WRITE, PART).schema == schema:
+            return registered_partitions(spark, table)
         # The entry is that of an external table, so dropping it leaves all files in place.
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
         spark.sql(f"DROP TABLE {table}")
-    storage.make_folder(folder)
-    spark.sql(
-        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
-        f" OPTIONS ('recursiveFileLookup' = 'true', {_file_filter(files)}) LOCATION {literal(folder)}"
-    )
-
-
-def show_files(spark: SparkSession, table: str, files: Collection[str]) -> None:
-    """Switch a registered table to other files, in a single catalog update."""
-    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ({_file_filter(files)})")
-    spark.catalog.refreshTable(table)
-
-
-def name_pattern(files: Collection[str]) -> str:
-    """A glob that matches exactly these ``part-<task>-<write>`` names, at about six characters a file."""
-    tasks = defaultdict(list)
-    for file in sorted(files):
-        _, task, write = posixpath.basename(file).split("-", 2)
-        tasks[write].append(task)
-    return "{" + ",".join("part-{" + ",".join(numbers) + "}-" + write for write, numbers in tasks.items()) + "}"
-
-
-def _file_filter(files: Collection[str]) -> str:
-    return f"'pathGlobFilter' = {literal(name_pattern(files))}"
+    elif spark.catalog.tableExists(view):
+        raise ValueError(f"the catalog name {view} is taken")
+    Storage(spark, root).make_folder(root)
+    keys = f"{WRITE} string, {PART} string"
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {literal(root)}")
+    return []
+
+
+def show_folders(spark: SparkSession, view: str, table: str, listed: Collection[str], folders: Collection[str]) -> None:
+    """Switch the view from the ``listed`` partitions to ``folders``. Readers see a single catalog update."""
+    alter_partitions(spark, table, added=set(folders).difference(listed))
+    shown = is_one_of(f"concat('{WRITE}=', {WRITE}, '/{PART}=', {PART})", folders)
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * EXCEPT ({WRITE}, {PART}) FROM {table} WHERE {shown}")
+    alter_partitions(spark, table, dropped=set(listed).difference(folders))

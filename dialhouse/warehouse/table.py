@@ -1,13 +1,13 @@
 """Parquet catalog tables whose changes readers see completely or not at all.
 
 Spark cannot ``MERGE INTO`` plain Parquet, and overwriting a folder exposes half-written states. So a
-change writes new files beside the old ones and then publishes a new list of the table's files::
+change writes new partition folders beside the old ones and then publishes a new list of them::
 
-    <table>/data/<write>/part-*.parquet     written once, never changed
-    <table>/versions/0000000007.json        the columns and the files that make up the table
+    <table>/rows/stored_by=<write>/stored_in=<partition>/    written once, never changed
+    <table>/keys/stored_by=<write>/                          the indexed columns of those rows, and their folders
+    <table>/versions/0000000007.json                         the columns and the folders that make up the table
 
-The catalog entry carries the same list as a file filter, so ``SELECT * FROM <database>.<table>`` in
-Spark sees exactly the published rows. Superseded files stay for readers that are still using them.
+In the catalog, ``<table>`` is a view of just those partitions. Superseded folders stay for running readers.
 """
 
 import json
@@ -19,23 +19,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialhouse.clock import timed
-from dialhouse.operators.joins import likely_matches
 from dialhouse.operators.merge import MergeRule
 from dialhouse.operators.schema import align
-from dialhouse.quoting import identifier, literal
+from dialhouse.quoting import identifier, is_one_of, literal
 from dialhouse.session import scratch_folder
 from dialhouse.sources.folders import folder_digest
 from dialhouse.storage import Storage, WorkFolder, escape_glob
 from dialhouse.warehouse.layout import STAGING_SUFFIX, TableLayout
-from dialhouse.warehouse.registration import name_pattern, register, show_files
+from dialhouse.warehouse.registration import PART, WRITE, register, show_folders
 from dialhouse.warehouse.target import Inspection, LoadReport
 
 DEFAULT_DATABASE = "dialhouse"
 
-# From this many files on, shuffling all of a table's keys costs more than sifting them first.
-LARGE_TABLE_FILES = 200
+_FOLDER = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS folder"
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,7 +48,7 @@ class Version:
     number: int
     created_in: int
     layout: TableLayout
-    files: Sequence[str]
+    folders: Sequence[str]
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
@@ -60,17 +59,25 @@ class Version:
 class Warehouse:
     """A catalog database and the folder that holds its tables."""
 
+    _scratch: list["Warehouse"] = []
+
     def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE):
-        self.spark = spark
-        self.database = database
+        self.spark, self.database = spark, database
         self.storage = Storage(spark, folder)
         self.folder = self.storage.qualified(folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(self.folder)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, for trying a job on copies."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"dialhouse_{uuid4().hex}")
+        """An empty warehouse in scratch space, for trying a job on copies. ``drop_scratch`` removes them all."""
+        cls._scratch.append(cls(spark, scratch_folder(spark, "warehouse"), f"dialhouse_{uuid4().hex}"))
+        return cls._scratch[-1]
+
+    @classmethod
+    def drop_scratch(cls) -> None:
+        while cls._scratch:
+            made_here = cls._scratch.pop()
+            made_here.spark.sql(f"DROP DATABASE IF EXISTS {made_here.database} CASCADE")
 
     def table(self, name: str) -> "Table":
         return Table(self, name)
@@ -83,12 +90,11 @@ class Table:
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse = warehouse
-        self.name = name
+        self.warehouse, self.name = warehouse, name
         self.catalog_name = f"{identifier(warehouse.database)}.{identifier(name)}"
         self.folder = f"{warehouse.folder}/{name}"
         self._spark, self._storage = warehouse.spark, warehouse.storage
-        self._data, self._versions = f"{self.folder}/data", f"{self.folder}/versions"
+        self._rows, self._keys, self._versions = (f"{self.folder}/{part}" for part in ("rows", "keys", "versions"))
         self._version: Version | None = None
         self._own_writes: list[WorkFolder] = []
         self.refresh()
@@ -108,8 +114,8 @@ class Table:
         return self.version.layout
 
     @property
-    def files(self) -> Sequence[str]:
-        return self.version.files
+    def folders(self) -> Sequence[str]:
+        return self.version.folders
 
     @cached_property
     def staging(self) -> "Table":
@@ -120,21 +126,20 @@ class Table:
         while (found := self._storage.find(self._versions, "*.json")) and found[-1] >= _file_name(self._next_number):
             self._adopt(Version.from_json(self._storage.read_text(f"{self._versions}/{found[-1]}")))
 
-    def read(self, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its files. Later changes do not affect the result."""
-        files = self.files if files is None else files
-        folders = sorted({escape_glob(f"{self._data}/{posixpath.dirname(file)}") for file in files})
-        return self._spark.read.schema(self.layout.schema).parquet(*folders, pathGlobFilter=name_pattern(files))
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its folders. Later changes do not affect the result."""
+        return self._scan(self._rows, self.folders if folders is None else folders, self.layout.schema)
 
-    def files_named(self, names: Collection[str]) -> list[str]:
-        """The table's files that have one of these ``_metadata.file_name`` values."""
-        return [file for file in self.files if posixpath.basename(file) in names]
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files in one of the table's folders, and their bytes."""
+        return self._storage.usage(f"{self._rows}/{folder}")
 
-    def superseded_files(self) -> list[str]:
-        """The data files and file lists of earlier versions: safe to expire once no job or reader is running."""
-        in_use = {f"versions/{_file_name(self.version.number)}", *(f"data/{file}" for file in self.files)}
-        stored = self._storage.find(self.folder, "{data/*/part-*,versions/*.json}")
-        return [f"{self.folder}/{file}" for file in stored if file not in in_use]
+    def superseded(self) -> list[str]:
+        """The folders and lists of earlier versions: safe to expire once no job or reader is running."""
+        in_use = {f"versions/{_file_name(self.version.number)}"}
+        in_use.update(*((f"rows/{folder}", f"keys/{posixpath.dirname(folder)}") for folder in self.folders))
+        stored = self._storage.find(self.folder, f"{{rows/*/{PART}=*,keys/*,versions/*.json}}")
+        return [f"{self.folder}/{path}" for path in stored if path not in in_use]
 
     def progress_folder(self, source: str) -> str:
         """Where loads note which files of ``source`` the table has had. A recreated table has had none."""
@@ -143,8 +148,8 @@ class Table:
 
     def create(self, layout: TableLayout, rows: DataFrame | None = None) -> None:
         """Start the table afresh, dropping any earlier one."""
-        files, _ = ([], 0) if rows is None else self._write(rows, layout)
-        self._publish(Version(self._next_number, self._next_number, layout, files))
+        folders, _ = ([], 0) if rows is None else self._write(rows, layout)
+        self._publish(Version(self._next_number, self._next_number, layout, folders))
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Append those of the columns that the table lacks. Stored rows read them as null."""
@@ -154,45 +159,35 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
-        return self.exchange(self.files, rows)
+        return self.exchange(self.folders, rows)
 
-    def exchange(self, old_files: Collection[str], rows: DataFrame) -> int:
-        """Swap some of the table's files for ``rows`` in one change, and return the rows' number."""
-        new_files, count = self._write(rows, self.layout)
-        if new_files or old_files:
-            self._change(files=sorted(set(self.files).difference(old_files)) + new_files)
+    def exchange(self, old_folders: Collection[str], rows: DataFrame) -> int:
+        """Swap some of the table's folders for ``rows`` in one change, and return the rows' number."""
+        new_folders, count = self._write(rows, self.layout)
+        if new_folders or old_folders:
+            self._change(folders=sorted(set(self.folders).difference(old_folders)) + new_folders)
         return count
 
     def empty(self) -> None:
-        if self.files:
-            self._change(files=[])
+        if self.folders:
+            self._change(folders=[])
 
     def merge(self, batch: DataFrame, rule: MergeRule) -> LoadReport:
-        """Apply a batch, rewriting only the files that hold a row it replaces.
+        """Apply a batch. Its keys are looked up in the index, and only folders with a row to replace are opened.
 
-        All other files are read for their key columns alone, and of a large table only the keys that
-        may be in the batch are shuffled. The batch is read several times, so it should be a stored table.
+        The batch is read several times, so it should be a stored table.
         """
-        incoming = rule.incoming(_fitted(batch, self.layout))
-        if not self.files:
-            return LoadReport(inserted_rows=self.exchange([], incoming))
-
-        def stored_keys(files: Collection[str]) -> DataFrame:
-            keys = self.read(files).select(*rule.deciding_columns, "_metadata.file_name")
-            return likely_matches(keys, incoming, rule.keys[0]) if len(files) >= LARGE_TABLE_FILES else keys
-
-        if not rule.replaces:
-            return LoadReport(inserted_rows=self.exchange([], rule.absent(stored_keys(self.files), incoming)))
-
-        verdicts = rule.verdicts(stored_keys(self.files), incoming)
-        per_file = verdicts.groupBy("file_name").agg(F.bool_or("matched"), F.count_if("replaced")).collect()
-        replaced_in = {name: replaced for name, matched, replaced in per_file if matched}
-        new_rows = rule.absent(stored_keys(self.files_named(replaced_in)), incoming)
-        outdated_files = self.files_named({name for name, replaced in replaced_in.items() if replaced})
-        if not outdated_files:
+        incoming, columns = rule.incoming(_fitted(batch, self.layout)), rule.deciding_columns
+        matched, replaced_in = self.folders, {}
+        if matched and rule.replaces:
+            verdicts = rule.verdicts(self._index(matched, columns), incoming).where("matched")
+            matched = dict(verdicts.groupBy("folder").agg(F.count_if("replaced")).collect())
+            replaced_in = {folder: replaced for folder, replaced in matched.items() if replaced}
+        new_rows = rule.absent(self._index(matched, columns), incoming) if matched else incoming
+        if not replaced_in:
             return LoadReport(inserted_rows=self.exchange([], new_rows))
-        outdated = self.read(outdated_files)
-        written = self.exchange(outdated_files, rule.updated(outdated, incoming).unionByName(new_rows))
+        outdated = self.read(replaced_in)
+        written = self.exchange(replaced_in, rule.updated(outdated, incoming).unionByName(new_rows))
         return LoadReport(inserted_rows=written - outdated.count(), replaced_rows=sum(replaced_in.values()))
 
     def load(
@@ -221,8 +216,8 @@ class Table:
         return replace(merged, staged_rows=staged_rows, seconds=seconds)
 
     def discard_own_superseded(self) -> None:
-        """Free the superseded files that this very object wrote. Only for tables that nobody else reads."""
-        in_use = {posixpath.dirname(file) for file in self.files}
+        """Free the superseded folders that this very object wrote. Only for tables that nobody else reads."""
+        in_use = set(map(posixpath.dirname, self.folders))
         for write in self._own_writes:
             if write.name not in in_use:
                 write.discard()
@@ -232,24 +227,39 @@ class Table:
     def _next_number(self) -> int:
         return self._version.number + 1 if self._version else 1
 
+    def _scan(self, root: str, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(escape_glob(f"{root}/{folder}") for folder in folders))
+
+    def _index(self, folders: Collection[str], columns: Sequence[str]) -> DataFrame:
+        """Some columns of the rows of ``folders``, with each row's ``folder``. Indexed ones need no wide file."""
+        if not set(columns) <= set(self.layout.indexed):
+            return self.read(folders).selectExpr(*columns, _FOLDER)
+        schema = StructType([self.layout.schema[column] for column in columns]).add("folder", "string")
+        return self._scan(self._keys, set(map(posixpath.dirname, folders)), schema).where(is_one_of("folder", folders))
+
     def _write(self, rows: DataFrame, layout: TableLayout) -> tuple[list[str], int]:
-        """Write rows where no reader looks yet, and return the files and the number of rows."""
-        rows = _fitted(rows, layout)
-        if layout.cluster_by:
-            # Unlike repartitioning, rebalancing splits a crowded hour over many tasks.
-            rows = rows.withColumn("_cluster", F.expr(layout.cluster_by)).hint("rebalance", "_cluster").drop("_cluster")
+        """Write rows where no reader looks yet, and return their folders and their number."""
+        rows, seen, folder = _fitted(rows, layout), Observation(), self._storage.work_folder(self._rows, f"{WRITE}=")
+        path, keys = f"{folder.path}/{PART}=all", []
+        if layout.partition_by:
+            name = F.expr(f"concat_ws('', 'p', left(regexp_replace({layout.partition_by}, '[^0-9A-Za-z]', ''), 40))")
+            # Unlike repartitioning, rebalancing splits a crowded partition over many tasks.
+            rows, path, keys = rows.withColumn(PART, name).hint("rebalance", PART), folder.path, [PART]
         incomplete = F.expr(" OR ".join(f"{identifier(column)} IS NULL" for column in layout.required) or "false")
-        seen, folder = Observation(), self._storage.work_folder(self._data)
-        rows.observe(seen, F.count("*").alias("all"), F.count_if(incomplete).alias("bad")).write.parquet(folder.path)
+        rows = rows.observe(seen, F.count("*").alias("all"), F.count_if(incomplete).alias("bad"))
+        rows.write.partitionBy(*keys).parquet(path)
         counts = seen.get
-        if counts["bad"]:
-            folder.discard()
-            raise ValueError(f"{self.name} refuses {counts['bad']} rows without {' or '.join(layout.required)}")
-        if not counts["all"]:
+        if counts["bad"] or not counts["all"]:
             folder.discard()
+            if counts["bad"]:
+                raise ValueError(f"{self.name} refuses {counts['bad']} rows without {' or '.join(layout.required)}")
             return [], 0
         self._own_writes.append(folder)
-        return self._storage.find(self._data, f"{folder.name}/part-*"), counts["all"]
+        folders = self._storage.find(self._rows, f"{folder.name}/{PART}=*")
+        if layout.indexed:
+            index = self._scan(self._rows, folders, layout.schema).selectExpr(*layout.indexed, _FOLDER)
+            index.write.parquet(f"{self._keys}/{folder.name}")
+        return folders, counts["all"]
 
     def _change(self, **changed) -> None:
         self._publish(replace(self.version, number=self._next_number, **changed))
@@ -262,10 +272,10 @@ class Table:
         self._adopt(version)
 
     def _adopt(self, version: Version) -> None:
-        if self._version and self._version.layout.schema == version.layout.schema:
-            show_files(self._spark, self.catalog_name, version.files)
-        else:
-            register(self._spark, self.catalog_name, version.layout.schema, self._data, version.files)
+        names = self.catalog_name, f"{identifier(self.warehouse.database)}.{identifier(f'{self.name}_folders')}"
+        same_columns = self._version and self._version.layout.schema == version.layout.schema
+        listed = self.folders if same_columns else register(self._spark, *names, version.layout.schema, self._rows)
+        show_folders(self._spark, *names, listed, version.folders)
         self._version = version
 
 

@@ -1,10 +1,11 @@
 import shlex
+from datetime import datetime
 from uuid import uuid4
 
 import pytest
 
 from dialhouse import cli
-from tests.helpers import contact, contact_records, deliver, land, only_row, rows
+from tests.helpers import contact, contact_records, deliver, frame, land, only_row, rows
 
 
 @pytest.fixture
@@ -48,6 +49,35 @@ def test_verification_fails_until_the_contacts_are_loaded(spark, dialhouse, tmp_
     assert dialhouse("verify-contacts --source ~/contacts @") == 0
 
 
+def test_a_named_target_is_loaded_and_checked(spark, dialhouse, tmp_path, database):
+    deliver(contact_records(spark, contact("a", 10, initiationtimestamp="2026-09-01 09:00:00")), tmp_path / "contacts")
+    ddl = "contact_id string, initiation_timestamp timestamp_ntz, last_update_timestamp timestamp_ntz"
+    deliver(frame(spark, ddl, [("a", datetime(2026, 9, 1, 9), datetime(2026, 9, 1, 10))]), tmp_path / "history")
+    dialhouse("create-target versions --like contact_target @")
+    dialhouse("load-contacts --source ~/contacts @ --target versions --initial-load --keep-versions")
+    assert rows(spark.table(f"{database}.versions"), "contact_id") == [("a",)]
+
+    dialhouse("check-contacts @ --target versions --history ~/history --run-time 2026-09-02 --output ~/checks")
+    reports = {folder.name: rows(spark.read.parquet(str(folder))) for folder in (tmp_path / "checks").iterdir()}
+    assert reports.pop("load_coverage")[0][:2] == (1, 1)
+    assert reports == {
+        "latest_status": [("LATEST MATCHES", 1)],
+        "full_reconciliation": [("LATEST_MATCHES", 1)],
+        "local_shift": [("MATCH", 1)],
+        **dict.fromkeys(["schema_differences", "duplicate_keys", "hierarchy_mismatches", "blank_strings"], []),
+    }
+
+
+def test_the_chain_repairs_bad_bytes_and_logs_new_fields(spark, dialhouse, tmp_path, database, caplog):
+    # A deliberately corrupted line, made up for this test.
+    land(tmp_path / "evaluations", "2026/09/01/a.json", b'{"evaluationId": "caf\xe9", "reviewRound": 2}')
+    dialhouse("create-target reviews --like evaluation_target @")
+    folders = f"--landing ~/evaluations --folder ~/out --table {database}.feed"
+    dialhouse(f"chain evaluations {folders} @ --target reviews --initial-load --repair-encoding")
+    assert rows(spark.table(f"{database}.reviews"), "evaluation_id") == [("caf?",)]
+    assert "reviewRound (1 records)" in caplog.text
+
+
 def test_every_job_takes_its_options_and_succeeds_without_input(dialhouse):
     dialhouse("create-tables @ --recreate contact_target")
     for line in (
@@ -57,8 +87,8 @@ def test_every_job_takes_its_options_and_succeeds_without_input(dialhouse):
         "load-analytics --source ~/none @ --detailed-metrics --sample-logging false",
         "backfill-contacts --source ~/none @ --first-hour 2026-08-14T00 --hours 48",
         "stream-contacts --source ~/none @ --keep-versions --files-per-batch 10",
-        "stream-evaluations --source ~/none @",
-        "stream-analytics --source ~/none @",
+        "stream-evaluations --source ~/none @ --files-per-batch 10",
+        "stream-analytics --source ~/none @ --files-per-batch 10",
         "stream-metrics --source ~/none @ --files-per-batch 10",
         "add-hierarchy-columns @",
         "repair-contacts @",

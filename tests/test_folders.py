@@ -5,7 +5,8 @@ import logging
 import pytest
 
 from dialhouse.sources.discovery import Discovery, discover_partitions
-from dialhouse.sources.folders import FeedFolder, append_once
+from dialhouse.sources.folders import FeedFolder, FeedTable, append_once
+from dialhouse.sources.new_files import FileBatch, FileLedger
 from dialhouse.sources.windows import DAY_KEYS, recent_days, recent_hours
 from dialhouse.storage import Storage
 from tests.helpers import DAY, RUN_TIME, Stopped, deliver, frame, rows
@@ -44,6 +45,24 @@ def test_a_window_needs_matching_partitions(spark, tmp_path, add_day):
         FeedFolder(spark, str(tmp_path)).read(recent_hours(RUN_TIME, 1))
 
 
+def test_a_folder_of_bare_dates_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    deliver(frame(spark, "a int", [(1,)]), tmp_path / "2026/09/01")
+    with pytest.raises(ValueError, match="register them as a table"):
+        FeedFolder(spark, str(tmp_path)).read()
+
+
+def test_the_ledger_reads_only_the_records_of_the_listed_days(spark, tmp_path):
+    ledger = FileLedger(spark, str(tmp_path))
+    for files in (["2020/01/01/a", "undated"], ["2026/08/31/a", "2026/09/01/a"]):
+        ledger.begin(FileBatch(files))
+        ledger.commit()
+    assert list(ledger.unseen(["undated", "2020/01/01/late", "2026/09/01/a"])) == [("2020/01/01/late",)]
+    (old_record,) = tmp_path.glob("done/0-20200101-*.json")
+    old_record.write_text("damage made up for this test, which fails any run that opens the file")
+    listed = [f"2026/09/01/{name}" for name in "abc"]
+    assert list(ledger.unseen(listed, per_batch=1)) == [("2026/09/01/b",), ("2026/09/01/c",)]
+
+
 def test_an_append_that_stops_between_two_files_is_completed_once(spark, tmp_path, monkeypatch):
     batch = frame(spark, f"n int, {DAY}", [(1, "2026", "08", "31"), (2, "2026", "09", "01")])
     folder, receipt, move = str(tmp_path / "out"), str(tmp_path / "receipt"), Storage.move
@@ -79,7 +98,7 @@ def test_discovery_ignores_working_folders(spark, tmp_path, add_day, table):
     frame(spark, "a int", [(9,)]).write.parquet(str(tmp_path / "year=2026/month=08/day=31/temporary"))
     discover_partitions(spark, str(tmp_path), table)
     assert rows(spark.table(table)) == [(1, "2026", "08", "31")]
-    assert rows(FeedFolder.of_table(spark, table).read(), "a") == [(1,)]
+    assert rows(*FeedTable(spark, table).layouts(), "a") == [(1,)]
 
 
 def test_discovery_reports_vanished_partitions_and_clashing_files(spark, tmp_path, add_day, table):

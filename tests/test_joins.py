@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dialhouse.operators.joins import join_skewed, likely_matches
+from dialhouse.operators.joins import join_skewed
 from dialhouse.session import session_settings
-from tests.helpers import final_plan, rows
+from tests.helpers import final_plan
 
 # Sizes at which a few thousand rows behave as a few billion do by default.
 AS_IF_LARGE = {
@@ -22,19 +22,3 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_between_groupings(spark, h
     with session_settings(spark, AS_IF_LARGE):
         joined = join_skewed(events, per_key, "key", how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
-
-
-def test_the_key_filter_keeps_every_match_and_hardly_any_stranger(spark):
-    stored = spark.range(200_000).selectExpr("string(id % 100000) AS key")
-    batch = spark.range(0, 200_000, 20).selectExpr("string(id) AS key")
-    kept = likely_matches(stored, batch, "key")
-    ((matches, strangers),) = rows(kept.selectExpr("count_if(key % 20 = 0)", "count_if(key % 20 <> 0)"))
-    assert matches == 10_000
-    assert strangers < 100
-
-
-def test_the_key_filter_shuffles_only_its_own_words(spark):
-    with session_settings(spark, AS_IF_LARGE):
-        plan = final_plan(likely_matches(spark.range(1000), spark.range(100), "id"))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "BroadcastHashJoin" in plan

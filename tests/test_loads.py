@@ -2,12 +2,15 @@ import logging
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.plans.contact_load import backfill_contacts, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
 from dialhouse.plans.staged_load import switch
-from dialhouse.sources.folders import FeedFolder
+from dialhouse.sources.folders import FeedFolder, FeedTable
+from dialhouse.sources.snapshot import read_tables
+from dialhouse.validation.acceptance import acceptance_counts
 from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.target import LoadReport
 from tests.helpers import (
@@ -20,6 +23,7 @@ from tests.helpers import (
     deliver,
     evaluation,
     evaluation_records,
+    frame,
     rows,
     stop,
 )
@@ -82,6 +86,52 @@ def test_a_dry_run_touches_neither_the_target_nor_the_progress(spark, source, ta
     assert queues(target) == [("a", "newer")]
 
 
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [({}, ["31", "01"]), ({"initial_load": True}, ["01", "20", "31"]), ({"initial_load": True, "reread": True}, ["01", "20", "31"])],
+    ids=["scheduled", "initial", "reread"],
+)
+def test_a_table_is_read_through_its_registered_partitions(spark, warehouse, tmp_path, options, expected):
+    table, target = f"{warehouse.database}.feed", create_target(warehouse, analytics.TARGET)
+    keys = "year string, month string, day string"
+    spark.sql(f"CREATE TABLE {table} (customermetadata string) USING parquet PARTITIONED BY ({keys}) LOCATION '{tmp_path}/feed'")
+
+    def add(contact_id: str, folder: str) -> None:
+        deliver(analysis_records(spark, analysis(contact_id)).select("customermetadata"), tmp_path / folder)
+
+    add("unregistered", "feed/year=2026/month=09/day=01")
+    for month, day, folder in (("08", "20", "feed/2026/08/20"), ("08", "31", "feed/2026/08/31"), ("09", "01", "else where")):
+        add(day, folder)
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (year='2026', month='{month}', day='{day}') LOCATION '{tmp_path / folder}'")
+    load_analytics(FeedTable(spark, table), target, run_time=RUN_TIME, **options)
+    assert rows(target.read(), "contact_id", "day") == [(day, day) for day in sorted(expected)]
+
+    add("late", "else where")
+    again = load_analytics(FeedTable(spark, table), target, run_time=RUN_TIME, **options)
+    assert (again.source_rows, again.inserted_rows) == (4 if "reread" in options else 1, 1)
+
+
+def test_a_history_of_both_layouts_gives_one_current_row_per_contact(spark, snapshot, source, target, tmp_path):
+    layouts = read_tables(spark, snapshot, "contact_archive", "contact_records")
+    for first_hour, records in enumerate(layouts):
+        arrival = {"year": "'2026'", "month": "'08'", "day": "'12'", "hour": f"'0' || ({first_hour} + row_id % 2)"}
+        deliver(records.withColumns({key: F.expr(value) for key, value in arrival.items()}), tmp_path)
+    report = load_contacts(source, target, initial_load=True, latest_only=True)
+    assert report.source_rows == sum(records.count() for records in layouts)
+    assert {faults for _, faults in rows(acceptance_counts(target, *source.layouts()))} == {0}
+    shown = ("contact_id", "queue_duration", "recordings", "attribute_caller_name")
+    of_each_layout = {row for records in layouts for row in rows(contacts.current(records, *shown[1:]))}
+    assert set(rows(target.read(), *shown)) <= of_each_layout
+
+
+def test_metadata_may_be_text_in_some_files_and_a_struct_in_others(spark, warehouse, source, tmp_path):
+    deliver(frame(spark, "evaluationid string, metadata string", [("a", '{"contactId": "text"}')]), tmp_path)
+    deliver(frame(spark, "evaluationId string, metadata struct<contactId string>", [("b", {"contactId": "struct"})]), tmp_path)
+    target = create_target(warehouse, evaluations.TARGET)
+    load_evaluations(source, target, initial_load=True)
+    assert rows(target.read(), evaluations.ID, "contact_id") == [("a", "text"), ("b", "struct")]
+
+
 def test_a_backfill_reads_its_hours_and_records_each_file(spark, source, target, tmp_path):
     hours = ("2026-08-13-23", "2026-08-14-00", "2026-08-15-23", "2026-08-16-00")
     deliver(contact_records(spark, *(contact(hour, arrived=hour) for hour in hours)).drop("source_file"), tmp_path)

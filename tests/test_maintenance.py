@@ -51,10 +51,10 @@ def test_compaction_combines_small_files_and_leaves_large_ones(spark, warehouse)
         return spark.range(0, count, 1, files).selectExpr("md5(string(id)) AS note")
 
     table = create_target(warehouse, TableLayout("notes", {"note": "string"}), notes(5000, 1))
-    (large,) = table.files
+    (large,) = table.folders
     table.exchange([], notes(10, 5))
     before = rows(table.read())
     assert compact(table, small_bytes=50_000) == 5
     assert compact(table, small_bytes=50_000) == 0
-    assert len(table.files) == 2 and large in table.files
+    assert len(table.folders) == 2 and large in table.folders
     assert rows(spark.table(table.catalog_name)) == before

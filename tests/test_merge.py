@@ -9,13 +9,18 @@ import duckdb
 import pytest
 
 from dialhouse.operators.merge import append_versions, insert_absent, newest_wins, upsert
-from dialhouse.warehouse import table as stored_tables
 from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.setup import create_target
 from tests.helpers import external_table, frame, rows
 
 DDL = "id string, version int, origin string"
-LAYOUT = TableLayout("things", {"id": "string", "version": "int", "origin": "string"}, required=("id",))
+LAYOUT = TableLayout(
+    "things",
+    {"id": "string", "version": "int", "origin": "string"},
+    required=("id",),
+    partition_by="version",
+    indexed=("id", "version"),
+)
 RULES = {
     "insert_absent": insert_absent("id"),
     "append_versions": append_versions("id", "version"),
@@ -67,10 +72,8 @@ def test_the_newest_version_wins_in_any_order_of_arrival(spark, order):
     assert rows(reduce(RULES["newest_wins"].merged, batches)) == [("k", 2, "batch")]
 
 
-@pytest.mark.parametrize("large_from", [1, 1000], ids=["large table", "small table"])
 @pytest.mark.parametrize("name", RULES)
-def test_rule_on_a_stored_table_and_again(spark, warehouse, monkeypatch, name, large_from):
-    monkeypatch.setattr(stored_tables, "LARGE_TABLE_FILES", large_from)
+def test_rule_on_a_stored_table_and_again(spark, warehouse, name):
     stored, batch, expected = example(name)
     table = create_target(warehouse, LAYOUT, frame(spark, DDL, stored).coalesce(3))
     assert_counts(table.load(frame(spark, DDL, batch), RULES[name]), stored, batch, expected)

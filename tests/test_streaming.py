@@ -5,9 +5,9 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from dialhouse.feeds import analytics, contacts, evaluations
-from dialhouse.plans.preprocess import preprocess
 from dialhouse.sources.folders import FeedFolder
 from dialhouse.sources.landing import LandingFolder
+from dialhouse.streaming.landing import stream_landing
 from dialhouse.streaming.loads import stream_analytics, stream_contacts, stream_evaluations
 from dialhouse.streaming.metrics import stream_hourly_metrics
 from dialhouse.warehouse.setup import create_target
@@ -113,6 +113,6 @@ def test_running_preprocessing_takes_a_file_of_any_day(spark, tmp_path):
     land(tmp_path / "analytics", "2001/01/01/a.json", {"Channel": "CHAT"})
     landing, target = LandingFolder(spark, str(tmp_path / "analytics")), str(tmp_path / "out")
     with ThreadPoolExecutor() as background:
-        running = background.submit(preprocess, analytics.FILES, landing, target, every=timedelta(seconds=0.2))
+        running = background.submit(stream_landing, analytics.FILES, landing, target, every=timedelta(seconds=0.2))
         stop_once_rows_are_read(spark, running)
     assert running.result().written_records == 1

@@ -13,7 +13,7 @@ from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.table import ConcurrentChange, Warehouse
 from tests.helpers import Stopped, frame, rows, stop
 
-LAYOUT = TableLayout("notes", {"id": "string", "note": "string"}, required=("id",))
+LAYOUT = TableLayout("notes", {"id": "string", "note": "string"}, required=("id",), indexed=("id",))
 
 
 @pytest.fixture
@@ -78,13 +78,13 @@ def test_written_files_stay_unseen_until_they_are_published(table, notes, monkey
     monkeypatch.setattr(table, "_publish", stop)
     with pytest.raises(Stopped):
         table.merge(notes(("a", "new"), ("b", "new")), upsert("id"))
-    assert table.superseded_files()
+    assert table.superseded()
     assert seen_by_readers(table) == [("a", "old")]
 
 
 def test_a_change_that_missed_the_catalog_is_completed_on_opening(spark, table, notes, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stored_tables, "show_files", stop)
+        patch.setattr(stored_tables, "show_folders", stop)
         table.replace(notes(("a", "new")))
     assert rows(spark.table(table.catalog_name)) == [("a", "old")]
     assert seen_by_readers(table.warehouse.table(table.name)) == [("a", "new")]
@@ -103,35 +103,45 @@ def test_the_slower_of_two_writers_gives_up(warehouse, table, notes):
     assert seen_by_readers(table) == [("a", "faster")]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_changes(warehouse, notes):
-    table = create_target(warehouse, LAYOUT, notes(*((key, "old") for key in "abc")).repartitionByRange(3, "id"))
-    before = set(table.files)
-    table.merge(notes(("b", "new")), upsert("id"))
-    assert (len(before), len(before & set(table.files))) == (3, 2)
-    assert seen_by_readers(table) == [("a", "old"), ("b", "new"), ("c", "old")]
+def test_a_merge_opens_no_wide_file_of_an_untouched_partition(warehouse, notes):
+    table = create_target(warehouse, replace(LAYOUT, partition_by="id"), notes(*((key, "old") for key in "abc")))
+    before = set(table.folders)
+    untouched = {file: file.read_bytes() for file in Path(table.folder.removeprefix("file:")).glob("rows/*/*p[ac]/part-*")}
+    for file in untouched:
+        file.write_text("damage made up for this test, which fails any job that opens the file")
+    report = table.merge(notes(("b", "new"), ("d", "new")), upsert("id"))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert (len(untouched), len(before & set(table.folders)), report.replaced_rows, report.inserted_rows) == (2, 2, 1, 1)
+    assert seen_by_readers(table) == [("a", "old"), ("b", "new"), ("c", "old"), ("d", "new")]
 
 
-def test_files_of_one_write_can_be_read_apart_in_one_query(warehouse, notes):
-    table = create_target(warehouse, LAYOUT, notes(("a", "x"), ("b", "x")).repartitionByRange(2, "id"))
-    first, second = (table.read([file]).groupBy("id").count() for file in table.files)
-    assert rows(first.union(second)) == [("a", 1), ("b", 1)]
+def test_the_catalog_lists_one_folder_however_many_files_it_holds(spark, table):
+    table.replace(spark.range(0, 12, 1, 12).selectExpr("string(id) AS id"))
+    assert [table.usage(folder)[0] for folder in table.folders] == [12]
+    assert rows(spark.sql(f"SHOW PARTITIONS {table.warehouse.database}.notes_folders")) == [tuple(table.folders)]
+    assert spark.catalog.getTable(table.catalog_name).tableType == "VIEW"
+
+
+def test_scratch_warehouses_leave_the_catalog_when_dropped(spark, table):
+    Warehouse.drop_scratch()
+    assert not spark.catalog.databaseExists(table.warehouse.database)
 
 
 def test_a_run_removes_its_own_staging_files_and_no_others(warehouse, table, notes):
     table.load(notes(("a", "dry run")), None)
-    left_by_earlier_run = [Path(file).name for file in table.staging.files]
+    left_by_earlier_run = table.staging.folders
     later_run = warehouse.table(table.name)
     later_run.load(notes(("a", "new")), upsert("id"), empty_staging=True)
     assert seen_by_readers(later_run.staging) == []
-    superseded = map(Path, later_run.staging.superseded_files())
-    assert [file.name for file in superseded if file.suffix == ".parquet"] == left_by_earlier_run
+    superseded = later_run.staging.superseded()
+    assert [path.partition("/rows/")[2] for path in superseded if "/rows/" in path] == left_by_earlier_run
 
 
 def test_a_table_needs_none_of_its_superseded_files(table, notes):
     table.replace(notes(("a", "new")))
-    superseded = [Path(file.removeprefix("file:")) for file in table.superseded_files()]
-    assert [file.suffix for file in superseded] == [".parquet", ".json"]
-    for file in superseded:
+    keys, old_rows, old_list = (Path(path.removeprefix("file:")) for path in table.superseded())
+    for file in (*keys.glob("part-*"), *old_rows.glob("part-*"), old_list):
         file.write_text("expired")
     table.warehouse.table(table.name).merge(notes(("b", "new")), upsert("id"))
     assert seen_by_readers(table) == [("a", "new"), ("b", "new")]
@@ -144,7 +154,8 @@ def test_added_columns_are_null_in_stored_rows(table):
 
 
 def test_a_catalog_that_has_lost_the_table_gets_it_back(spark, table):
-    spark.sql(f"DROP TABLE {table.catalog_name}")
+    spark.sql(f"DROP VIEW {table.catalog_name}")
+    spark.sql(f"DROP TABLE {table.warehouse.database}.notes_folders")
     assert seen_by_readers(table.warehouse.table(table.name)) == [("a", "old")]
 
 
