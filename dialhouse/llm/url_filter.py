@@ -1,20 +1,25 @@
 """Allowing and blocking pages by host and path, without a join. Built-in functions only."""
 
+import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
+from dialhouse.functions.logic import as_column
+from dialhouse.llm.bloom_cascade import build_cascade
+from dialhouse.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# The rules that one cascade covers. It then takes about 5 MB for a trillion pages.
+RULES_PER_PASS = 1_000_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_CASCADE_BYTES
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
     """``pages`` with the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it and the ``verdict``.
 
@@ -27,6 +32,7 @@ def judge_urls(
 
     Each url spells out the rules that could fit it. A Bloom filter cascade built over all those keys tells
     which of them exist, so the pages are never shuffled. They are read thrice and must not change meanwhile.
+    More than ``rules_per_pass`` rules are dealt into parts that take a pass each.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}, not {default!r}")
@@ -37,16 +43,29 @@ def judge_urls(
         "verdict",
     )
     url = F.coalesce("url", F.lit(""))
-    pages = pages.withColumns(
-        {"host": _lowered(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
-    )
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    unjudged = {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+    pages = pages.withColumns({"host": _lowered(host), "path": path} | unjudged)
+    parts = math.ceil(rules.count() / rules_per_pass)
+    for part in range(parts):
+        own_rules = rules.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        pages = _apply(materialize(pages) if part else pages, own_rules)
+    return pages
+
+
+def _apply(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Let each page's longest fitting rule among these take over, unless it has a longer one already."""
     keys = _possible_rules(*rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first())
-    listed = build_cascade(rules.select("key"), pages.select(F.explode(keys).alias("key")), max_bytes)
-    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"), max_bytes)
+    listed = build_cascade(rules.select("key"), pages.select(F.explode(keys).alias("key")))
+    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"))
+
+    def claim(key: Column) -> Column:
+        return _ranked(key, F.when(blocking.contains(key), BLOCK).otherwise(ALLOW))
 
-    longest = F.array_max(F.transform(F.filter(keys, listed.contains), _precedence))["key"]
-    verdict = F.when(F.isnull("rule"), default).when(blocking.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return pages.withColumn("rule", longest).withColumn("verdict", verdict)
+    claims = F.array_append(F.transform(F.filter(keys, listed.contains), claim), _ranked("rule", "verdict"))
+    judged = pages.select(F.struct("*").alias("page"), F.array_max(claims).alias("best"))
+    page = F.col("page").withField("rule", F.col("best.rule")).withField("verdict", F.col("best.verdict"))
+    return judged.select(page.alias("page")).select("page.*")
 
 
 def _lowered(text: Column) -> Column:
@@ -58,9 +77,11 @@ def _possible_rules(label_counts: Sequence[int], path_lengths: Sequence[int]) ->
     label_counts, path_lengths = (F.lit(sorted(sizes)).cast("array<int>") for sizes in (label_counts, path_lengths))
     hosts = F.transform(label_counts, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     paths = F.array_distinct(F.transform(path_lengths, lambda n: F.left("path", n)))
-    return F.flatten(F.transform(F.array_distinct(hosts), lambda host: F.transform(paths, lambda path: F.concat(host, path))))
+    keys = F.transform(F.array_distinct(hosts), lambda host: F.transform(paths, lambda path: F.concat(host, path)))
+    return F.flatten(keys)
 
 
-def _precedence(key: Column) -> Column:
-    host = F.substring_index(key, "/", 1)
-    return F.struct(F.length(key).alias("length"), F.length(host).alias("host_length"), key.alias("key"))
+def _ranked(rule: Column | str, verdict: Column | str) -> Column:
+    """A rule and its verdict, as a value that is greater the more the rule takes precedence. Null is least."""
+    lengths = F.array(F.length(rule), F.length(F.substring_index(rule, "/", 1)))
+    return F.struct(lengths.alias("lengths"), as_column(rule).alias("rule"), as_column(verdict).alias("verdict"))

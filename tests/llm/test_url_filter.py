@@ -38,7 +38,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert not re.search("Join|Exchange|EvalPython", result._jdf.queryExecution().executedPlan().toString())
 
 
-def test_many_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("rules_per_pass", [1000, 100])
+def test_many_rules_equal_brute_force_in_one_pass_or_several(spark, rules_per_pass):
     dice = random.Random(3)
 
     def place(labels, steps):
@@ -51,7 +52,7 @@ def test_many_rules_equal_brute_force(spark):
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((f"http://{host}{path}", host, path, best and "".join(best), rules.get(best, "block")))
     table = spark.createDataFrame([(verdict, *rule) for rule, verdict in rules.items()], RULE_COLUMNS)
-    result = judge_urls(pages(spark, [row[0] for row in expected]), table, default="block")
+    result = judge_urls(pages(spark, [row[0] for row in expected]), table, "block", rules_per_pass)
     assert in_order(result.collect()) == in_order(expected)
 
 
