@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dialhouse.llm import crosscheck, queries
+from dialhouse.llm.__main__ import main
 from dialhouse.llm.documents import tokenizer_file
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import documents, in_order
@@ -41,6 +42,13 @@ def test_held_out_accuracy(spark, snapshot, duck, query, label, fold, folds):
     assert sum(right) >= 0.92 * len(right)
 
 
+def test_the_command_line_writes_a_whole_result(spark, snapshot, duck, tmp_path):
+    main(["bm25_top_k", "--snapshot", snapshot, "--output", str(tmp_path / "matches")])
+    asking = duck.sql("SELECT doc_id FROM documents WHERE doc_id % 50 = 0 AND regexp_matches(text, '[A-Za-z]')")
+    best = spark.read.parquet(str(tmp_path / "matches")).where("rank = 1").select("query_id")
+    assert in_order(best.collect()) == in_order(asking.fetchall())
+
+
 def test_digest_columns_of_a_tiny_snapshot(spark, tmp_path):
     # The token and the key are made up for the test.
     text = f"é token={'0f' * 16} and q8Zr2LxV0pKd7WmB4tYh9NcE"
