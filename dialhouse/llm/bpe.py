@@ -29,7 +29,7 @@ ID_BYTES = 4
 STEP = 1 << 14
 
 # Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No word runs on into white space, nor from a letter into a full stop or comma. The chunks between such
 # places therefore have the same tokens wherever they stand.
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}][^{_SPACE}.,]*+(?:[.,](?<![A-Za-z].)[^{_SPACE}.,]*+)*+|[{_SPACE}]+")
@@ -85,7 +85,8 @@ class Codec:
         spellings = [b""] * (max(ids.values()) + 2)
         for token, number in ids.items():
             as_written = self._separator or token in special
-            spellings[number] = self._separator + (token.encode() if as_written else token.translate(alphabet).encode("latin-1"))
+            spelling = token.encode() if as_written else token.translate(alphabet).encode("latin-1")
+            spellings[number] = self._separator + spelling
         self._spellings = pa.array(spellings, pa.large_binary())
 
     def encode(self, text: str) -> Iterator[bytes]:
@@ -100,9 +101,9 @@ class Codec:
         The only state between steps is ``pending``: the bytes, three at most, of a character not yet complete.
         """
         ids, pending = np.frombuffer(packed, "<u4", len(packed) // ID_BYTES), b""
-        unwanted = len(self._separator)
+        unknown, unwanted = len(self._spellings) - 1, len(self._separator)
         for start in range(0, len(ids), self._step):
-            data, _ = joined(self._spellings.take(np.minimum(ids[start : start + self._step], len(self._spellings) - 1)))
+            data, _ = joined(self._spellings.take(np.minimum(ids[start : start + self._step], unknown)))
             pending += data[unwanted:].tobytes()
             unwanted = 0 if len(data) else unwanted
             text, used = codecs.utf_8_decode(pending, "replace", start + self._step >= len(ids))
@@ -144,6 +145,7 @@ class Codec:
 
 def _require_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    matching_rules = ("single_word", "lstrip", "rstrip", "normalized")
     *first_steps, last_step = splitter.get("pretokenizers", [splitter])
     known_steps = [] if last_step.get("use_regex", True) else [{"Regex": _WORDS_WITHOUT_SPACE}]
     if (
@@ -153,7 +155,7 @@ def _require_supported(spec: dict) -> None:
         or last_step["add_prefix_space"]
         or [step.get("pattern") for step in first_steps] != known_steps
         or (spec["decoder"] or last_step)["type"] != "ByteLevel"
-        or any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        or any(token[flag] for token in spec["added_tokens"] for flag in matching_rules)
     ):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 

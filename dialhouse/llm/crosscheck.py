@@ -22,19 +22,22 @@ BENCHMARK_CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS place, doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, size, unnest([array_to_string(words[n + 1 : n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS phrase
+    SELECT item_id, size,
+        unnest([array_to_string(words[n + 1 : n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS phrase
     FROM items WHERE size > 0
 ),
 phrases AS (
     SELECT place, start, size, array_to_string(onward[:size], ' ') AS phrase
     FROM (
-        SELECT place, start, list(word) OVER (PARTITION BY place ORDER BY start ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS onward
+        SELECT place, start,
+            list(word) OVER (PARTITION BY place ORDER BY start ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS onward
         FROM (SELECT place, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
     ) JOIN (SELECT DISTINCT size FROM windows) ON size <= len(onward)
 ),
 hits AS (
     SELECT place, count(DISTINCT word) AS words_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
-    FROM (SELECT place, item_id, unnest(range(start, start + size)) AS word FROM phrases JOIN windows USING (size, phrase))
+    FROM (SELECT place, item_id, unnest(range(start, start + size)) AS word
+          FROM phrases JOIN windows USING (size, phrase))
     GROUP BY place
 )
 SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

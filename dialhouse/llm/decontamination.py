@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialhouse.llm.arrays import GOLDEN, changes, eight_bytes, joined, mixed, offsets_of, ranges, runs
@@ -52,8 +52,10 @@ class _WindowSet:
         encoded = phrases.take(by_hash).dictionary_encode()
         numbers = encoded.indices.to_numpy()
         by_window = by_hash[np.argsort(numbers)]
-        self.phrases, self.items, self.item_offsets = encoded.dictionary, items[by_window], offsets_of(np.bincount(numbers))
+        self.phrases, self.items = encoded.dictionary, items[by_window]
+        self.item_offsets = offsets_of(np.bincount(numbers))
         self.hashes = hashes[by_window[self.item_offsets[:-1]]]
+        # One flag for each value of the leading bits turns away nearly all strangers without a search.
         self._shift = np.uint64(64 - min(_SIEVE_BITS, len(hashes).bit_length() + 6))
         self._sieve = np.zeros(1 << (64 - int(self._shift)), bool)
         self._sieve[self.hashes >> self._shift] = True
@@ -104,7 +106,8 @@ def _spans(words: Words, row: int, firsts: np.ndarray, length: int) -> list[list
     starts, counts = runs(np.diff(firsts, prepend=-length - 1) > length)
     first, last = firsts[starts], firsts[starts + counts - 1] + length - 1
     base = words.offsets[row]
-    return np.stack([first - base, last + 1 - base, words.starts[first], words.starts[last] + words.sizes[last]], 1).tolist()
+    in_bytes = [words.starts[first], words.starts[last] + words.sizes[last]]
+    return np.stack([first - base, last + 1 - base, *in_bytes], 1).tolist()
 
 
 def _merged(spans: list[list[int]]) -> list[tuple[int, ...]]:

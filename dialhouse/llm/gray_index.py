@@ -60,10 +60,11 @@ class GrayIndex:
             if not height:
                 yield askers, nodes
             elif len(close):
+                # Go on to the children that hold any place after the asker's own and before its end.
                 leaves = _FAN_OUT ** (height - 1)
                 first = np.maximum(nodes * _FAN_OUT, (askers + 1) // leaves)
                 counts = np.minimum((nodes + 1) * _FAN_OUT, (ends[askers] - 1) // leaves + 1) - first
-                work.append((height - 1, np.repeat(askers, counts), ranges(first, counts), np.repeat(distances, counts)))
+                work.append((height - 1, askers.repeat(counts), ranges(first, counts), distances.repeat(counts)))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, group_limit: int = GROUP_LIMIT) -> DataFrame:

@@ -69,8 +69,8 @@ def _covered(starts: Column, window: int) -> Column:
     """Merge windows into one flag per line, up to the last covered one: each adds a gap and its new lines."""
 
     def gap_and_lines(start: Column, previous: Column) -> Column:
-        step = start - previous
-        return F.concat(F.array_repeat(F.lit(False), step - window), F.array_repeat(F.lit(True), F.least(step, F.lit(window))))
+        gap, new_lines = start - previous - window, F.least(start - previous, F.lit(window))
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), new_lines))
 
     previous_starts = F.slice(F.array_prepend(starts, -window), 1, F.array_size(starts))
     return F.flatten(F.zip_with(starts, previous_starts, gap_and_lines))

@@ -34,16 +34,16 @@ RANDOM = "random"
 
 _CANDIDATE = "[A-Za-z0-9+/_-]{20,}={0,2}"
 # Strings that may tokenize badly but are no secrets.
-_HARMLESS = re.compile(
-    r"""
-      (?:0x)?(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|(?:[0-9A-Fa-f]{32}){2,4})  # MD5, SHA-1, SHA-2
-    | (?:md5|sha1|sha256|sha384|sha512)-.*                                                 # integrity digests
-    | (?:.*[/_-])?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}                     # UUIDs
-    | [0-7][0-9A-HJKMNP-TV-Z]{25}                                                          # ULIDs
-    | [+/_-]*+(?:(?:(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]{0,4}+|[0-9]++)(?:[+/_-]++|$))++  # names, paths, numbers
-    """,
-    re.VERBOSE,
-)
+_HEX = "[0-9A-Fa-f]"
+_NAME_PART = "(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]{0,4}+|[0-9]++"
+_HARMLESS_SHAPES = {
+    "MD5, SHA-1 or SHA-2 digest": f"(?:0x)?(?:{_HEX}{{40}}|{_HEX}{{56}}|(?:{_HEX}{{32}}){{1,4}})",
+    "labelled digest": "(?:md5|sha1|sha256|sha384|sha512)-.*",
+    "UUID": f"(?:.*[/_-])?{_HEX}{{8}}(?:-{_HEX}{{4}}){{3}}-{_HEX}{{12}}",
+    "ULID": "[0-7][0-9A-HJKMNP-TV-Z]{25}",
+    "name, path or number": f"[+/_-]*+(?:(?:{_NAME_PART})(?:[+/_-]++|$))++",
+}
+_HARMLESS = re.compile("|".join(_HARMLESS_SHAPES.values()))
 # How the vocabulary's makers split text before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

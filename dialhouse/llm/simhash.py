@@ -93,5 +93,6 @@ def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _leaders(prints: DataFrame, max_distance: int, group_limit: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its first ``document`` and its component's least fingerprint, ``leader``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("document")))
-    led = connected_groups(materialize(spanning_links(distinct, max_distance, group_limit))).toDF("fingerprint", "leader")
+    links = materialize(spanning_links(distinct, max_distance, group_limit))
+    led = connected_groups(links).toDF("fingerprint", "leader")
     return distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))

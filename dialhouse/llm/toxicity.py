@@ -85,7 +85,8 @@ class SubwordClassifier:
         pace = _PACE * _evidence(texts_with[:, learnt], np.bincount(targets)[:, None])[:, None].astype(np.float32)
 
         dice = np.random.default_rng(0)
-        moves, output, bias = np.zeros((len(pace), DIMENSIONS), np.float32), dice.normal(size=(DIMENSIONS, 2)), np.zeros(2)
+        moves = np.zeros((len(pace), DIMENSIONS), np.float32)
+        output, bias = dice.normal(size=(DIMENSIONS, 2)), np.zeros(2)
         optimiser = Adam([moves, output, bias], _RATE, _STEPS)
         for batch in balanced_batches(targets, _BATCH, _STEPS, dice):
             rows, shares = map(np.concatenate, zip(*(bags[number] for number in batch)))

@@ -41,7 +41,8 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_byt
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"), F.octet_length(text).alias("size"))
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
-    labelled = materialize(join_skewed(texts, labels, "doc_id").groupBy("lot", "size").agg(F.max("label").alias("label")))
+    copies = join_skewed(texts, labels, "doc_id").groupBy("lot", "size")
+    labelled = materialize(copies.agg(F.max("label").alias("label")))
 
     def first_lots(label: int) -> DataFrame:
         eligible = labelled.where((F.col("label") == label) & (F.col("size") <= max_bytes // 20))

@@ -10,7 +10,8 @@ from dialhouse.llm.merges import MergeTransducer, sufficient_lookahead
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-PARTS = [*"abelrstv'''!.-12  \n\t", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301", "\u0323", "\u1100\u1161", "\u11a8"]
+PARTS = [*"abelrstv'''!.-12  \n\t", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PARTS += ["e\u0301", "\u0323", "\u1100\u1161", "\u11a8"]
 PARTS += [*"Σİẞ日😀²\x00\x1c\x85\xa0\u2000\u200b\u180e\ufeff"]
 
 

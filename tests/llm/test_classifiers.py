@@ -30,7 +30,8 @@ def insulting(dice, insult):
 @pytest.fixture(scope="module")
 def network():
     dice, targets = random.Random(2), np.arange(200) % 2
-    return ByteNetwork.fit(pa.array([(prose if good else junk)(dice, dice.randint(5, 80)) for good in targets]), targets)
+    texts = [(prose if good else junk)(dice, dice.randint(5, 80)) for good in targets]
+    return ByteNetwork.fit(pa.array(texts), targets)
 
 
 @pytest.fixture(scope="module")

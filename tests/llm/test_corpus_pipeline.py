@@ -35,7 +35,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert dropped == [set(range(30, 60)), {100}, {2, 103, 106}, {104}]
     assert docs.where("doc_id = 101").select("text", "n_chars", "score").collect() == [(ending, len(ending), "mine")]
     tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).collect()
-    assert in_order((row.doc_id, row.n_tokens > 0) for row in tokens) == in_order((doc_id, doc_id != 105) for doc_id in ids)
+    with_tokens = [(row.doc_id, row.n_tokens > 0) for row in tokens]
+    assert in_order(with_tokens) == in_order((doc_id, doc_id != 105) for doc_id in ids)
 
 
 def test_an_empty_snapshot_gives_no_tokens(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_equals_brute_force(spark, window):
     dice = random.Random(window)
     rows = [(n, "\n".join(dice.choices(["a", "b", "ab", "é", "c\r", ""], k=dice.randrange(14)))) for n in range(80)]
     rows += ODD_ROWS
-    assert in_order(remove_repeated_lines(documents(spark, rows), window).collect()) == in_order(brute_force(rows, window))
+    result = remove_repeated_lines(documents(spark, rows), window)
+    assert in_order(result.collect()) == in_order(brute_force(rows, window))
 
 
 def test_other_columns_stay_and_no_python_runs(spark):

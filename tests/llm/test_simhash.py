@@ -43,7 +43,8 @@ def test_gray_ranks_undo_the_gray_code():
 def test_the_index_finds_exactly_the_close_pairs(size):
     values = clustered(random.Random(size), size)
     values = values[np.argsort(gray_ranks(values))]
-    found = [pair for batch in GrayIndex(values).close_pairs(np.full(len(values), len(values)), 4) for pair in zip(*batch)]
+    batches = GrayIndex(values).close_pairs(np.full(len(values), len(values)), 4)
+    found = [pair for batch in batches for pair in zip(*batch)]
     assert sorted(found) == list(zip(*np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))))
 
 
@@ -65,7 +66,8 @@ def test_components_and_survivors_equal_brute_force(spark):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = components(prints, close_pairs(prints))
     names = {group: None for group in groups.values()}
-    for doc_id, value in sorted(((row[0], value) for row, value in zip(rows, prints) if row[0] is not None), reverse=True):
+    named = [(doc_id, value) for (doc_id, _), value in zip(rows, prints) if doc_id is not None]
+    for doc_id, value in sorted(named, reverse=True):
         names[groups[value]] = doc_id
 
     docs = with_clashing(documents(spark, rows), "fingerprint", "document", "row")

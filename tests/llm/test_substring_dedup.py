@@ -43,7 +43,9 @@ def test_buckets_make_up_the_true_suffix_array(text, size):
     assert numbers.tolist() == list(map(sorted(set(strings)).index, strings))
 
 
-@pytest.mark.parametrize("options", [{}, {"block_bytes": 3000, "shard_bytes": 8000}, {"length": 9, "block_bytes": 9000}], ids=str)
+@pytest.mark.parametrize(
+    "options", [{}, {"block_bytes": 3000, "shard_bytes": 8000}, {"length": 9, "block_bytes": 9000}], ids=str
+)
 def test_equals_brute_force(spark, options):
     dice = random.Random(7)
     passages = [prose(dice, size) for size in (6, 8, 9, 10, 12, 40, 200)] + ["a" * 400, "né" * 90]
