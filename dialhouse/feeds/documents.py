@@ -1,6 +1,7 @@
 """What the evaluation and analytics feeds share: both arrive as files of JSON documents."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -39,9 +40,9 @@ class FileFeed:
 def in_common_form(*layouts: DataFrame) -> DataFrame:
     """Documents of several layouts as one table. A column whose type differs becomes text, JSON if it is nested."""
     layouts = [lowercase_columns(rows) for rows in layouts]
-    typed = [name for name, _ in {column for rows in layouts for column in rows.dtypes}]
+    typed = Counter(name for name, _ in {column for rows in layouts for column in rows.dtypes})
     agreeing = (
-        rows.withColumns({name: Field.row(rows).child(name).as_text() for name in rows.columns if typed.count(name) > 1})
+        rows.withColumns({name: Field.row(rows).child(name).as_text() for name in rows.columns if typed[name] > 1})
         for rows in layouts
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), agreeing)

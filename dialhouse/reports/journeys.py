@@ -43,10 +43,11 @@ def repeat_rates(
     missing or one of ``withheld`` identifies nobody; such contacts are counted apart, as ``unidentified``.
     """
     caller, begun = "customer_endpoint_address", "initiation_timestamp"
+    identifies = ~F.lower(caller).isin([address.lower() for address in withheld])
     calls = materialize(
         contacts.current(contact_records, caller, begun, "queue_name", "previous_contact_id")
         .where(F.isnull("previous_contact_id"))
-        .select(F.when(~F.lower(caller).isin(*map(str.lower, withheld)), F.col(caller)).alias(caller), begun, "queue_name")
+        .select(F.when(identifies, F.col(caller)).alias(caller), begun, "queue_name")
         .dropna(subset=[begun])
     )
     following = in_sequence(calls.select(caller, begun).dropna().distinct(), caller, begun)

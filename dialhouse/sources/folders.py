@@ -110,7 +110,8 @@ class FeedFolder:
             time.sleep(retry_every.total_seconds())
         keys = self._partition_keys()
         schema = self.schema or combined_schema(self.spark, list(map(escape_glob, self._partitions(keys, None))))
-        reader = self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
+        files_per_batch = files_per_batch or FILES_PER_BATCH
+        reader = self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, maxFilesPerTrigger=files_per_batch)
         # A stream must also see the partitions that appear later.
         return self._load(reader, schema, keys, [f"{escape_glob(self.path)}/{every_partition(keys)}"])
 

@@ -53,7 +53,9 @@ class FileLedger:
 
     def unfinished(self) -> FileBatch | None:
         """The batch that was begun and not committed."""
-        return FileBatch(**json.loads(self._storage.read_text(self._open))) if self._storage.exists(self._open) else None
+        if not self._storage.exists(self._open):
+            return None
+        return FileBatch(**json.loads(self._storage.read_text(self._open)))
 
     def begin(self, batch: FileBatch) -> None:
         self._storage.write_new(self._open, json.dumps(asdict(batch)))
@@ -64,7 +66,8 @@ class FileLedger:
     def _without_known(self, files: Sequence[str]) -> Sequence[str]:
         first, last = FileBatch(files).days
         spans = {name: name.split("-") for name in self._storage.find(self._done, "*.json")}
-        records = [escape_glob(f"{self._done}/{name}") for name, (start, end, _) in spans.items() if start <= last and first <= end]
+        overlapping = (name for name, (start, end, _) in spans.items() if start <= last and first <= end)
+        records = [escape_glob(f"{self._done}/{name}") for name in overlapping]
         if not records:
             return files
         known = self._spark.read.schema("files array<string>").json(records).selectExpr("explode(files) AS file")

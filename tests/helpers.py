@@ -113,7 +113,7 @@ def unpaired(actual: Iterable[tuple], expected: Iterable[tuple]) -> tuple[list[t
     return extra, [row for candidates in waiting.values() for row in candidates]
 
 
-def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str, normal=lambda value: value) -> None:
+def assert_matches_sql(result: DataFrame, duck: duckdb.DuckDBPyConnection, sql: str, normal=lambda same: same) -> None:
     """Both give the same columns and the same rows, each as often."""
     actual, expected = result.toArrow(), duck.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names

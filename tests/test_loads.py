@@ -88,21 +88,27 @@ def test_a_dry_run_touches_neither_the_target_nor_the_progress(spark, source, ta
 
 @pytest.mark.parametrize(
     ("options", "expected"),
-    [({}, ["31", "01"]), ({"initial_load": True}, ["01", "20", "31"]), ({"initial_load": True, "reread": True}, ["01", "20", "31"])],
+    [
+        ({}, ["01", "31"]),
+        ({"initial_load": True}, ["01", "20", "31"]),
+        ({"initial_load": True, "reread": True}, ["01", "20", "31"]),
+    ],
     ids=["scheduled", "initial", "reread"],
 )
 def test_a_table_is_read_through_its_registered_partitions(spark, warehouse, tmp_path, options, expected):
     table, target = f"{warehouse.database}.feed", create_target(warehouse, analytics.TARGET)
-    keys = "year string, month string, day string"
-    spark.sql(f"CREATE TABLE {table} (customermetadata string) USING parquet PARTITIONED BY ({keys}) LOCATION '{tmp_path}/feed'")
+    stored = f"USING parquet PARTITIONED BY (year string, month string, day string) LOCATION '{tmp_path}/feed'"
+    spark.sql(f"CREATE TABLE {table} (customermetadata string) {stored}")
 
     def add(contact_id: str, folder: str) -> None:
         deliver(analysis_records(spark, analysis(contact_id)).select("customermetadata"), tmp_path / folder)
 
     add("unregistered", "feed/year=2026/month=09/day=01")
-    for month, day, folder in (("08", "20", "feed/2026/08/20"), ("08", "31", "feed/2026/08/31"), ("09", "01", "else where")):
+    locations = {("08", "20"): "feed/2026/08/20", ("08", "31"): "feed/2026/08/31", ("09", "01"): "else where"}
+    for (month, day), folder in locations.items():
         add(day, folder)
-        spark.sql(f"ALTER TABLE {table} ADD PARTITION (year='2026', month='{month}', day='{day}') LOCATION '{tmp_path / folder}'")
+        keys = f"year='2026', month='{month}', day='{day}'"
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({keys}) LOCATION '{tmp_path / folder}'")
     load_analytics(FeedTable(spark, table), target, run_time=RUN_TIME, **options)
     assert rows(target.read(), "contact_id", "day") == [(day, day) for day in sorted(expected)]
 
@@ -126,7 +132,8 @@ def test_a_history_of_both_layouts_gives_one_current_row_per_contact(spark, snap
 
 def test_metadata_may_be_text_in_some_files_and_a_struct_in_others(spark, warehouse, source, tmp_path):
     deliver(frame(spark, "evaluationid string, metadata string", [("a", '{"contactId": "text"}')]), tmp_path)
-    deliver(frame(spark, "evaluationId string, metadata struct<contactId string>", [("b", {"contactId": "struct"})]), tmp_path)
+    nested = frame(spark, "evaluationId string, metadata struct<contactId string>", [("b", {"contactId": "struct"})])
+    deliver(nested, tmp_path)
     target = create_target(warehouse, evaluations.TARGET)
     load_evaluations(source, target, initial_load=True)
     assert rows(target.read(), evaluations.ID, "contact_id") == [("a", "text"), ("b", "struct")]

@@ -106,13 +106,15 @@ def test_the_slower_of_two_writers_gives_up(warehouse, table, notes):
 def test_a_merge_opens_no_wide_file_of_an_untouched_partition(warehouse, notes):
     table = create_target(warehouse, replace(LAYOUT, partition_by="id"), notes(*((key, "old") for key in "abc")))
     before = set(table.folders)
-    untouched = {file: file.read_bytes() for file in Path(table.folder.removeprefix("file:")).glob("rows/*/*p[ac]/part-*")}
+    wide_files = Path(table.folder.removeprefix("file:")).glob("rows/*/*p[ac]/part-*")
+    untouched = {file: file.read_bytes() for file in wide_files}
     for file in untouched:
         file.write_text("damage made up for this test, which fails any job that opens the file")
     report = table.merge(notes(("b", "new"), ("d", "new")), upsert("id"))
     for file, content in untouched.items():
         file.write_bytes(content)
-    assert (len(untouched), len(before & set(table.folders)), report.replaced_rows, report.inserted_rows) == (2, 2, 1, 1)
+    assert len(untouched) == len(before & set(table.folders)) == 2
+    assert (report.replaced_rows, report.inserted_rows) == (1, 1)
     assert seen_by_readers(table) == [("a", "old"), ("b", "new"), ("c", "old"), ("d", "new")]
 
 
