@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from dialhouse.llm.arrays import as_bytes
 from dialhouse.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Adam, TextModel, balanced_batches, fit_on_sample
 
-GRAM_SIZES = range(3, 6)
+# An n-gram has from three to this many characters.
+LONGEST_GRAM = 7
 BUCKET_BITS, DIMENSIONS = 20, 4
 
-_STEPS, _BATCH, _RATE = 150, 64, 0.1
+_STEPS, _BATCH, _RATE, _LABEL_NOISE = 150, 64, 0.1, 0.02
 # An n-gram is learnt if this many texts have it, and one with full evidence moves at this multiple of the rate.
-_LEAST_TEXTS, _PACE = 2, 100
+_LEAST_TEXTS, _PACE = 3, 400
 # The G statistic that counts as half convincing, and the least log odds against label 1 for an empty text.
 _HALF_CONVINCING, _BENEFIT_OF_DOUBT = 20, 2
 _CHARACTERS_AT_ONCE = 1 << 16
@@ -33,11 +34,11 @@ def _grams(text: bytes) -> Iterator[np.ndarray]:
     """The buckets of the n-grams of the lower-cased words of a text, each word with a mark at both ends."""
     spaced = f" {text.translate(_SPACED).decode(errors='replace').lower()} "
     for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
-        piece = spaced[start : start + _CHARACTERS_AT_ONCE + GRAM_SIZES[-1]]
+        piece = spaced[start : start + _CHARACTERS_AT_ONCE + LONGEST_GRAM]
         characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
         is_letter = characters != 0x20
         hashes, within_word = (characters[:-1] * _MULTIPLIER ^ characters[1:]) * _MULTIPLIER, is_letter[1:]
-        for size in GRAM_SIZES:
+        for size in range(3, LONGEST_GRAM + 1):
             hashes = (hashes[:-1] ^ characters[size - 1 :]) * _MULTIPLIER
             within_word = within_word[:-1] & is_letter[size - 2 : -1]
             yield np.compress(within_word[:_CHARACTERS_AT_ONCE], hashes[:_CHARACTERS_AT_ONCE]) >> (32 - BUCKET_BITS)
@@ -48,6 +49,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(-1, keepdims=True)
 
 
+def _errors(probabilities: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of the mean cross-entropy by logit, given that a label may be wrong.
+
+    A text that contradicts everything else learnt then stops pulling, where it would hold all weights back.
+    """
+    truth = np.eye(2)[targets]
+    right = (probabilities * truth).sum(1, keepdims=True)
+    return (probabilities - truth) * right / (right + _LABEL_NOISE) / len(targets)
+
+
 def _evidence(texts_with: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """From 0 to 1, how clearly each n-gram belongs to one label, given by label how many ``texts`` have it.
 
@@ -93,7 +104,7 @@ class SubwordClassifier:
             owners = np.repeat(np.arange(_BATCH), [len(bags[number][0]) for number in batch])
             vectors = pace * moves
             logits = np.stack([np.bincount(owners, shares * own[rows], _BATCH) for own in (vectors @ output).T], 1)
-            errors = (_softmax(logits + bias) - np.eye(2)[targets[batch]]) / _BATCH
+            errors = _errors(_softmax(logits + bias), targets[batch])
             by_bucket = np.stack([np.bincount(rows, shares * own[owners], len(vectors)) for own in errors.T], 1)
             optimiser.step([pace * (by_bucket @ output.T).astype(np.float32), vectors.T @ by_bucket, errors.sum(0)])
             # Label 1 needs evidence: a text without any known n-gram must not get it.
