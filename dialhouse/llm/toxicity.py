@@ -24,6 +24,8 @@ _STEPS, _BATCH, _RATE, _LABEL_NOISE = 150, 64, 0.1, 0.02
 _LEAST_TEXTS, _PACE = 3, 400
 # The G statistic that counts as half convincing, and the least log odds against label 1 for an empty text.
 _HALF_CONVINCING, _BENEFIT_OF_DOUBT = 20, 2
+# Every average includes this many zero vectors, or one faint n-gram would decide a text of two words.
+_NEUTRAL_GRAMS = 300
 _CHARACTERS_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # In UTF-8, makes a space of every ASCII character but letters and digits.
@@ -87,7 +89,7 @@ class SubwordClassifier:
         bags, texts_with = [], np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for text, target in zip(as_bytes(texts).to_pylist(), targets):
             buckets, counts = np.unique(np.concatenate(list(_grams(text))), return_counts=True)
-            bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
+            bags.append((buckets, (counts / (counts.sum() + _NEUTRAL_GRAMS)).astype(np.float32)))
             texts_with[target, buckets] += 1
         learnt = texts_with.sum(0) >= _LEAST_TEXTS
         row_of = (np.cumsum(learnt) - 1).astype(np.int32)
@@ -122,7 +124,7 @@ class SubwordClassifier:
         logits = np.zeros((len(texts), 2))
         for number, text in enumerate(as_bytes(texts).to_pylist()):
             sums, counts = zip(*((self._margins.take(grams).sum(dtype=float), len(grams)) for grams in _grams(text)))
-            logits[number, 1] = sum(sums) / max(sum(counts), 1)
+            logits[number, 1] = sum(sums) / (sum(counts) + _NEUTRAL_GRAMS)
         return _softmax(logits + self.bias)[:, 1]
 
 
