@@ -25,7 +25,9 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each pair, concatenated."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    values = np.arange(offsets[-1])
+    values += (starts - offsets[:-1]).repeat(sizes)
+    return values
 
 
 def changes(values: np.ndarray) -> np.ndarray:

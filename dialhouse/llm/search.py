@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialhouse.llm.arrays import lists, offsets_of
+from dialhouse.llm.arrays import lists, offsets_of, ranges
 from dialhouse.llm.documents import NO_ID, SLICE_BYTES, id_or_last, text_blocks, text_slices
 from dialhouse.llm.wand import BlockMaxIndex, best_first
 from dialhouse.llm.words import Words
@@ -21,13 +22,19 @@ K1, B = 1.2, 0.75
 SHARD_BYTES = 40 << 20
 # Queries meet the shards in blocks of about this many terms.
 QUERY_BLOCK_TERMS = 1 << 20
+# What a word adds to a score is rounded up to this, so that equal documents tie whichever shard they are in.
+_SCORE_UNIT = 2.0**-34
 
 # A shard is one row. Term t is in sizes[t] of its documents; postings and frequencies are packed 32-bit numbers.
 _SHARDS = (
     "documents long, words long, ids array<long>, lengths array<long>,"
     " terms array<binary>, sizes array<long>, postings binary, frequencies binary"
 )
-_QUERY_BLOCKS = "query_ids array<long>, sizes array<long>, terms array<binary>, numbers array<int>, weights array<double>"
+# So is a block of queries. Query q has the next sizes[q] of the numbers, which are places in terms and rarities.
+_QUERY_BLOCKS = (
+    "query_ids array<long>, sizes array<long>, numbers array<int>, times array<int>,"
+    " terms array<binary>, rarities array<double>"
+)
 # The best k for each of a few queries, row after row. Unused places have the score zero.
 _RANKINGS = "first_query long, query_ids array<long>, ids array<long>, scores array<double>"
 _QUERIES_PER_RANKING = 64
@@ -135,15 +142,15 @@ def _shard(slices: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _query_blocks(index: DataFrame, queries: DataFrame, documents: int, block_terms: int) -> DataFrame:
-    """The queries' known terms, each weighted by its count and its rarity in the whole corpus."""
+    """The queries' known terms, each with its count and its rarity in the whole corpus."""
     texts = queries.where(F.isnotnull("query_id")).select(F.col("query_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     asked = materialize(texts.mapInArrow(_query_terms, "query_id long, term binary, times int"))
     spread = index.select(F.inline(F.arrays_zip("terms", "sizes"))).groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("df"))
-    weight = F.col("times") * F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    rarity = F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
     block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(max(asked.count(), 1) / block_terms)))
     return materialize(
-        join_skewed(asked.groupBy("query_id", "term").agg(F.sum("times").alias("times")), spread, "term")
-        .select(block.alias("block"), "query_id", "term", weight.alias("weight"))
+        join_skewed(asked.groupBy("query_id", "term").agg(F.sum("times").cast("int").alias("times")), spread, "term")
+        .select(block.alias("block"), "query_id", "term", "times", rarity.alias("rarity"))
         .groupBy("block")
         .applyInArrow(_query_block, _QUERY_BLOCKS)
     )
@@ -160,8 +167,10 @@ def _query_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("query_id")
     query_ids, sizes = np.unique(rows["query_id"].to_numpy(), return_counts=True)
     terms = rows["term"].combine_chunks().dictionary_encode()
-    columns = [query_ids, sizes, terms.dictionary, terms.indices, rows["weight"].to_numpy()]
-    return pa.table(list(map(_one_list, columns)), ["query_ids", "sizes", "terms", "numbers", "weights"])
+    rarities = np.zeros(len(terms.dictionary))
+    rarities[terms.indices.to_numpy()] = rows["rarity"].to_numpy()
+    columns = [query_ids, sizes, terms.indices, rows["times"].to_numpy(), terms.dictionary, rarities]
+    return pa.table(list(map(_one_list, columns)), ["query_ids", "sizes", "numbers", "times", "terms", "rarities"])
 
 
 def _arrays(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
@@ -170,19 +179,20 @@ def _arrays(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
 
 def _rankings(shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float, b: float, mean: float) -> pa.RecordBatch:
     doc_ids, lengths, list_sizes = _arrays(shard, "ids", "lengths", "sizes")
-    postings, frequencies = (np.frombuffer(shard[name].as_buffer(), np.int32) for name in ("postings", "frequencies"))
-    impacts = frequencies * (k1 + 1) / (frequencies + (k1 * (1 - b + b * lengths / mean))[postings])
-    index = BlockMaxIndex(doc_ids, offsets_of(list_sizes), postings, impacts)
-
-    query_ids, sizes, numbers, weights = _arrays(block, "query_ids", "sizes", "numbers", "weights")
-    terms = pc.index_in(block["terms"].values, shard["terms"].values).fill_null(-1).to_numpy()[numbers]
+    query_ids, sizes, numbers, times, rarities = _arrays(block, "query_ids", "sizes", "numbers", "times", "rarities")
+    # Only the lists of the block's terms are loaded. A term that the shard lacks gets an empty one.
+    wanted = pc.index_in(block["terms"].values, shard["terms"].values).fill_null(len(list_sizes)).to_numpy()
+    starts, list_sizes = offsets_of(list_sizes)[wanted], np.append(list_sizes, 0)[wanted]
+    places = ranges(starts, list_sizes)
+    postings, counts = (np.frombuffer(shard[name].as_buffer(), np.int32)[places] for name in ("postings", "frequencies"))
+    impacts = counts / (counts + (k1 * (1 - b + b * lengths / mean))[postings])
+    impacts *= np.repeat(rarities * (k1 + 1) / _SCORE_UNIT, list_sizes)
+    index = BlockMaxIndex(doc_ids, offsets_of(list_sizes), postings, np.ceil(impacts, out=impacts))
+
+    queries = ((numbers[start:end], times[start:end]) for start, end in pairwise(offsets_of(sizes)))
     ids, scores = np.zeros((len(query_ids), k), np.int64), np.zeros((len(query_ids), k))
-    for query, (own_terms, own_weights) in enumerate(zip(*(np.split(all, np.cumsum(sizes)[:-1]) for all in (terms, weights)))):
-        # The finest unit in which the query's greatest possible score is still a whole double.
-        unit = 2.0 ** (math.frexp(own_weights.sum() * (k1 + 1))[1] - 50)
-        known = own_terms >= 0
-        best, units = index.top(own_terms[known], own_weights[known] / unit, k)
-        ids[query, : len(best)], scores[query, : len(best)] = best, units * unit
+    for query, (best, units) in enumerate(index.search(queries, k)):
+        ids[query, : len(best)], scores[query, : len(best)] = best, units * _SCORE_UNIT
     cuts = np.append(np.arange(0, len(query_ids), _QUERIES_PER_RANKING), len(query_ids))
     columns = [query_ids[cuts[:-1]], lists(query_ids, cuts), lists(ids.ravel(), k * cuts), lists(scores.ravel(), k * cuts)]
     return pa.record_batch(columns, ["first_query", "query_ids", "ids", "scores"])

@@ -6,15 +6,24 @@ that pass. In a short list each posting is a block of its own. In place of movin
 pivot test is taken for all documents at once, and again whenever the threshold has risen.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
 import numpy as np
 
 from dialhouse.llm.arrays import ranges
 
 BLOCK_DOCUMENTS = 4
 # A list is long if one document in this many is on it.
-_LONG_SHARE = 12
+_LONG_SHARE = 10
 # Long lists are unpacked for direct access, the longest first, as far as this many cells allow.
 _MOST_CELLS = 6 << 20
+_BOUNDS_AT_ONCE = 1 << 18
+# The most promising pivots are scored first: this many times k, and then this many times more in each round.
+_FIRST_STEP, _GROWTH = 4, 8
+
+# Distinct terms, and how many times the query has each.
+Query = tuple[np.ndarray, np.ndarray]
 
 
 def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -23,43 +32,47 @@ def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Term ``t`` has the ``postings`` from ``offsets[t]`` up to ``offsets[t + 1]``, which are places in ``ids``."""
+    """Term ``t`` has the ``postings`` from ``offsets[t]`` up to ``offsets[t + 1]``, which are places in ``ids``.
+
+    ``impacts`` are what each posting adds to a score. They are whole numbers, so that sums are exact in any order.
+    """
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, postings: np.ndarray, impacts: np.ndarray):
         self._ids, self._offsets, self._postings, self._impacts = ids, offsets, postings.astype(np.intp), impacts
         self._sizes = sizes = np.diff(offsets)
-        self._blocks = -(-len(ids) // BLOCK_DOCUMENTS)
+        blocks = -(-len(ids) // BLOCK_DOCUMENTS)
         long = np.flatnonzero(sizes >= max(len(ids) / _LONG_SHARE, 2))
-        long = long[np.argsort(-sizes[long])][: _MOST_CELLS // (self._blocks * BLOCK_DOCUMENTS)]
+        long = long[np.argsort(-sizes[long])][: _MOST_CELLS // (blocks * BLOCK_DOCUMENTS)]
         self._columns = np.full(len(sizes), -1)
         self._columns[long] = np.arange(len(long))
-        self._unpacked = np.zeros((self._blocks * BLOCK_DOCUMENTS, len(long)))
+        self._unpacked = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)))
         places = ranges(offsets[long], sizes[long])
         self._unpacked[postings[places], np.repeat(np.arange(len(long)), sizes[long])] = impacts[places]
-        self._block_maxima = self._unpacked.reshape(self._blocks, BLOCK_DOCUMENTS, len(long)).max(1).T.copy()
+        self._block_maxima = self._unpacked.reshape(blocks, BLOCK_DOCUMENTS, len(long)).max(1)
         self.scored = 0
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents that have any of the distinct ``terms``.
-
-        Each weight times impact is rounded to a whole number, so that a sum is the same in any order.
-        """
-        columns = self._columns[terms]
-        is_long = columns >= 0
-        known = self._short_sums(terms[~is_long], weights[~is_long])
-        columns, weights = columns[is_long], weights[is_long]
-        possible = weights @ self._block_maxima[columns]
-        possible[possible > 0] += len(weights)
-        bounds = (known + np.repeat(possible, BLOCK_DOCUMENTS))[: len(self._ids)]
+    def search(self, queries: Iterable[Query], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of the best ``k`` documents that have any of its terms."""
+        for some in batched(queries, max(_BOUNDS_AT_ONCE // len(self._block_maxima), 1)):
+            long_times, short_parts = np.zeros((len(some), self._unpacked.shape[1])), []
+            for own_times, (terms, times) in zip(long_times, some):
+                columns = self._columns[terms]
+                is_long = columns >= 0
+                own_times[columns[is_long]] = times[is_long]
+                short_parts.append((terms[~is_long], times[~is_long]))
+            for own_times, possible, short_part in zip(long_times, long_times @ self._block_maxima.T, short_parts):
+                yield self._top(self._short_sums(*short_part), possible, own_times, k)
 
-        best, scores, threshold, step = np.zeros(0, np.intp), np.zeros(0), 1, 8 * k
-        while len(pivots := np.flatnonzero(bounds >= threshold)):
+    def _top(self, known: np.ndarray, possible: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Short lists have added ``known`` to each document, and long ones can add what is ``possible`` in its block."""
+        bounds = known + possible.repeat(BLOCK_DOCUMENTS)[: len(known)]
+        best, scores, threshold, step = np.zeros(0, np.intp), np.zeros(0), 1, _FIRST_STEP * k
+        while len(pivots := (bounds >= threshold).nonzero()[0]):
             if len(pivots) > step:
-                pivots = pivots[np.argpartition(bounds[pivots], -step)[-step:]]
-            bounds[pivots], step = 0, 4 * step
+                pivots = pivots[bounds[pivots].argpartition(-step)[-step:]]
+            bounds[pivots], step = 0, _GROWTH * step
             self.scored += len(pivots)
-            rest = self._unpacked.take(pivots[:, None] * self._unpacked.shape[1] + columns) * weights
-            found = known[pivots] + np.rint(rest, out=rest).sum(1)
+            found = known[pivots] + self._unpacked.take(pivots, 0) @ times
             good = found >= threshold
             best, scores = np.concatenate([best, pivots[good]]), np.concatenate([scores, found[good]])
             order = best_first(scores, self._ids[best], k)
@@ -67,8 +80,13 @@ class BlockMaxIndex:
             threshold = scores[-1] if len(best) == k else threshold
         return self._ids[best], scores
 
-    def _short_sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[terms]
-        places = ranges(self._offsets[terms], sizes)
-        parts = self._impacts.take(places) * np.repeat(weights, sizes)
-        return np.bincount(self._postings.take(places), np.rint(parts, out=parts), self._blocks * BLOCK_DOCUMENTS)
+    def _short_sums(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The few terms that the query repeats come last, and only their postings are multiplied."""
+        order, once = times.argsort(), np.count_nonzero(times == 1)
+        sizes = self._sizes[terms[order]]
+        places = ranges(self._offsets[terms[order]], sizes)
+        parts, factors = self._impacts.take(places, mode="clip"), times[order[once:]].repeat(sizes[once:])
+        parts[len(parts) - len(factors) :] *= factors
+        sums = np.zeros(len(self._ids))
+        np.add.at(sums, self._postings.take(places, mode="clip"), parts)
+        return sums

@@ -52,10 +52,11 @@ def test_most_documents_are_pruned_unscored():
     dice = np.random.default_rng(9)
     shares = np.array([0.9, 0.5, 0.3, 0.02, 0.01, 0.01])
     impacts = dice.uniform(0.5, 2, (6, 5001)) * (dice.random((6, 5001)) < shares[:, None])
-    weights, (terms, postings) = -np.log(shares) * 2**30, np.nonzero(impacts)
+    impacts = np.ceil(impacts * -np.log(shares)[:, None] * 2**30)
+    times, (terms, postings) = np.array([1, 2, 1, 1, 3, 1]), np.nonzero(impacts)
     index = BlockMaxIndex(np.arange(5001), offsets_of(np.bincount(terms)), postings, impacts[terms, postings])
-    best, _ = index.top(np.arange(6), weights, 10)
-    assert best.tolist() == np.argsort(-weights @ impacts)[:10].tolist()
+    ((best, _),) = index.search([(np.arange(6), times)], 10)
+    assert best.tolist() == np.argsort(-times @ impacts)[:10].tolist()
     assert index.scored < 250
 
 
