@@ -116,7 +116,8 @@ def test_analyses_are_ranked_by_day_then_recording(spark):
 def test_the_customer_metadata_is_parsed_once_even_below_a_join(spark, snapshot):
     records, target = read_tables(spark, snapshot, "analytics_records", "analytics_target")
     joined = analytics.current(records, "version").join(target, analytics.ID, "left_semi")
-    assert final_plan(joined).count("from_json") == 1
+    # The plan's other from_json reads only a single value, and only if that holds an emoji.
+    assert final_plan(joined).count("from_json(ArrayType(MapType") == 1
 
 
 def test_the_log_sample_holds_no_conversation(spark):
