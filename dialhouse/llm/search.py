@@ -143,9 +143,10 @@ def _shard(slices: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _query_blocks(index: DataFrame, queries: DataFrame, documents: int, block_terms: int) -> DataFrame:
     """The queries' known terms, each with its count and its rarity in the whole corpus."""
-    texts = queries.where(F.isnotnull("query_id")).select(F.col("query_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = queries.selectExpr("bigint(query_id) AS query_id", "make_valid_utf8(text) AS text").dropna()
     asked = materialize(texts.mapInArrow(_query_terms, "query_id long, term binary, times int"))
-    spread = index.select(F.inline(F.arrays_zip("terms", "sizes"))).groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("df"))
+    listed = index.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
+    spread = listed.groupBy("term").agg(F.sum("size").alias("df"))
     rarity = F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
     block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(max(asked.count(), 1) / block_terms)))
     return materialize(
@@ -177,15 +178,18 @@ def _arrays(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
     return [row[name].values.to_numpy() for name in names]
 
 
-def _rankings(shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float, b: float, mean: float) -> pa.RecordBatch:
+def _rankings(
+    shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float, b: float, mean_length: float
+) -> pa.RecordBatch:
+    """The best ``k`` documents of one shard for each query of one block."""
     doc_ids, lengths, list_sizes = _arrays(shard, "ids", "lengths", "sizes")
     query_ids, sizes, numbers, times, rarities = _arrays(block, "query_ids", "sizes", "numbers", "times", "rarities")
     # Only the lists of the block's terms are loaded. A term that the shard lacks gets an empty one.
     wanted = pc.index_in(block["terms"].values, shard["terms"].values).fill_null(len(list_sizes)).to_numpy()
     starts, list_sizes = offsets_of(list_sizes)[wanted], np.append(list_sizes, 0)[wanted]
     places = ranges(starts, list_sizes)
-    postings, counts = (np.frombuffer(shard[name].as_buffer(), np.int32)[places] for name in ("postings", "frequencies"))
-    impacts = counts / (counts + (k1 * (1 - b + b * lengths / mean))[postings])
+    postings, tf = (np.frombuffer(shard[name].as_buffer(), np.int32)[places] for name in ("postings", "frequencies"))
+    impacts = tf / (tf + (k1 * (1 - b + b * lengths / mean_length))[postings])
     impacts *= np.repeat(rarities * (k1 + 1) / _SCORE_UNIT, list_sizes)
     index = BlockMaxIndex(doc_ids, offsets_of(list_sizes), postings, np.ceil(impacts, out=impacts))
 
@@ -194,7 +198,8 @@ def _rankings(shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float,
     for query, (best, units) in enumerate(index.search(queries, k)):
         ids[query, : len(best)], scores[query, : len(best)] = best, units * _SCORE_UNIT
     cuts = np.append(np.arange(0, len(query_ids), _QUERIES_PER_RANKING), len(query_ids))
-    columns = [query_ids[cuts[:-1]], lists(query_ids, cuts), lists(ids.ravel(), k * cuts), lists(scores.ravel(), k * cuts)]
+    matrices = (lists(values.ravel(), k * cuts) for values in (ids, scores))
+    columns = [query_ids[cuts[:-1]], lists(query_ids, cuts), *matrices]
     return pa.record_batch(columns, ["first_query", "query_ids", "ids", "scores"])
 
 
@@ -208,4 +213,5 @@ def _merged(rankings: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch:
         best = [np.take_along_axis(values, order, 1) for values in (ids, scores)]
     ids, scores = best
     queries, ranks = used = np.nonzero(scores)
-    return pa.record_batch({"query_id": query_ids[queries], "rank": ranks + 1, "doc_id": ids[used], "score": scores[used]})
+    columns = [query_ids[queries], ranks + 1, ids[used], scores[used]]
+    return pa.record_batch(columns, ["query_id", "rank", "doc_id", "score"])

@@ -64,7 +64,7 @@ class BlockMaxIndex:
                 yield self._top(self._short_sums(*short_part), possible, own_times, k)
 
     def _top(self, known: np.ndarray, possible: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Short lists have added ``known`` to each document, and long ones can add what is ``possible`` in its block."""
+        """Short lists have added ``known`` to each document; long ones add at most what is ``possible`` per block."""
         bounds = known + possible.repeat(BLOCK_DOCUMENTS)[: len(known)]
         best, scores, threshold, step = np.zeros(0, np.intp), np.zeros(0), 1, _FIRST_STEP * k
         while len(pivots := (bounds >= threshold).nonzero()[0]):

@@ -18,7 +18,9 @@ def terms_of(text):
 
 def brute_force(rows, queries, k):
     docs, asked = [(doc_id, terms_of(text)) for doc_id, text in rows], defaultdict(Counter)
-    mean, spread = sum(terms.total() for _, terms in docs) / len(docs), Counter(term for _, terms in docs for term in terms)
+    mean = sum(terms.total() for _, terms in docs) / len(docs)
+    spread = Counter(term for _, terms in docs for term in terms)
+    rarity = {term: math.log1p((len(docs) - df + 0.5) / (df + 0.5)) for term, df in spread.items()}
     for query_id, text in queries:
         asked[query_id] += terms_of(text)
     for query_id in sorted(asked.keys() - {None}):
@@ -26,8 +28,8 @@ def brute_force(rows, queries, k):
         for doc_id, terms in docs:
             damping = 1.2 * (0.25 + 0.75 * terms.total() / mean)
             score = math.fsum(
-                times * math.log1p((len(docs) - spread[term] + 0.5) / (spread[term] + 0.5)) * 2.2 * terms[term] / (terms[term] + damping)
-                for term, times in asked[query_id].items()
+                asked[query_id][term] * rarity[term] * 2.2 * terms[term] / (terms[term] + damping)
+                for term in asked[query_id].keys() & terms.keys()
             )
             scored += [(-score, doc_id is None, doc_id)] if score else []
         for rank, (score, _, doc_id) in enumerate(sorted(scored)[:k], 1):
