@@ -3,32 +3,32 @@
 One suffix array of a whole corpus would take many times its size in shuffles. So suffixes are dealt into
 shards by their anchor, which keeps equal strings together, and only if another document has that anchor:
 
-1. The rows are stored as compressed blocks, within which a byte offset names a place for good.
+1. The rows are stored as compressed blocks.
 2. The blocks tally their anchors, and learn which ones are shared.
 3. They send the segments of shared anchors to the shards, each wording once.
 4. Each shard sorts its suffixes, and reports the strings that have a neighbour with a smaller id.
 5. The blocks cut those strings out.
-
-Messages travel as lists, one row for each block and bucket.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from dialhouse.llm.anchors import Segments, segments_of
 from dialhouse.llm.arrays import changes, joined, lists, offsets_of, parted, portions, ranges, runs
-from dialhouse.llm.documents import NO_ID, by_position, position, text_blocks
+from dialhouse.llm.blocks import deliver, entries, messages, senders, store_blocks, unpack
+from dialhouse.llm.documents import NO_ID, by_position, position
 from dialhouse.llm.suffix_array import number_strings
 from dialhouse.session import materialize
 
@@ -36,12 +36,14 @@ MATCH_BYTES = 50
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 
-_ADDED = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-_TALLIES = "bucket long, block long, anchors array<int>, weights array<int>, in_several array<boolean>"
-_SHARED = "block long, anchors array<long>, crowded array<boolean>, weight long"
+_LONG, _LONGS, _INTS, _FLAGS = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_())
+_SPANS = pa.list_(pa.struct({"start": _LONG, "end": _LONG}))
+_ADDED = pa.schema({"n_bytes": _LONG, "n_removed": _LONG, "spans": _SPANS, "kept": pa.binary()})
+_TALLIES = pa.schema({"bucket": pa.int32(), "block": _LONG, "anchors": _INTS, "weights": _INTS, "in_several": _FLAGS})
+_SHARED = pa.schema({"block": _LONG, "anchors": _LONGS, "crowded": _FLAGS, "weight": _LONG})
 # Runs of strings that are repeats or, given a source, are repeats wherever the run at that offset is.
-_MARKS = "block long, starts array<long>, counts array<long>, sources array<long>"
-_PIECES = f"shard long, {_MARKS}, owners array<long>, wordings array<binary>"
+_MARKS = pa.schema({"block": _LONG, "starts": _INTS, "counts": _INTS, "sources": _INTS})
+_PIECES = pa.schema([("shard", _LONG), *_MARKS, ("owners", _LONGS), ("wordings", pa.binary())])
 _NO_SOURCE = -1
 
 
@@ -62,19 +64,20 @@ def remove_repeated_substrings(
     """
     if length < 8:
         raise ValueError(f"matches must have at least 8 bytes, not {length}")
-    neutral, text, added = by_position(docs), position(docs, "text"), StructType.fromDDL(_ADDED)
+    neutral, text, added = by_position(docs), position(docs, "text"), from_arrow_schema(_ADDED)
     kept = [place for place, name in enumerate(docs.columns) if name.lower() not in added.names]
     result = StructType([neutral.schema[place] for place in kept] + added.fields)
 
-    blocks = materialize(neutral.mapInArrow(lambda rows: _pack(rows, text, block_bytes), "block long, size long, rows binary"))
+    blocks = store_blocks(neutral, text, block_bytes)
     steps = _Steps(position(docs, "doc_id"), text, length, shard_bytes, _parts(blocks, "size", shard_bytes))
-    tallies = blocks.mapInArrow(steps.tally_anchors, _TALLIES)
-    shared = materialize(tallies.groupBy("bucket").applyInArrow(lambda rows: steps.shared_anchors(rows), _SHARED))
-
-    shards, piece_schema = _parts(shared, "weight", shard_bytes / length), to_arrow_schema(StructType.fromDDL(_PIECES))
-    pieces = _delivered(blocks, shared.drop("weight")).mapInArrow(lambda rows: steps.deal(rows, shards, piece_schema), _PIECES)
-    marks = pieces.groupBy("shard").applyInArrow(lambda rows: steps.find_repeats(rows), _MARKS)
-    cut = _delivered(blocks, marks).mapInArrow(lambda rows: steps.cut(rows, kept, to_arrow_schema(added)), result)
+    tallies = blocks.mapInArrow(steps.tally_anchors, from_arrow_schema(_TALLIES))
+    shared = materialize(_per_group(tallies, "bucket", steps.shared_anchors, _SHARED))
+
+    shards = _parts(shared, "weight", shard_bytes / length)
+    deal = partial(steps.deal, shards=shards)
+    pieces = deliver(blocks, shared.drop("weight")).mapInArrow(deal, from_arrow_schema(_PIECES))
+    marks = _per_group(pieces, "shard", steps.find_repeats, _MARKS)
+    cut = deliver(blocks, marks).mapInArrow(partial(steps.cut, columns=kept), result)
     return cut.toDF(*(docs.columns[place] for place in kept), *added.names)
 
 
@@ -82,45 +85,8 @@ def _parts(rows: DataFrame, column: str, size: float) -> int:
     return math.ceil((rows.agg(F.sum(column)).first()[0] or 1) / size)
 
 
-def _delivered(blocks: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each block with all lists addressed to it. They hold at most one entry for each of its bytes."""
-    inboxes = messages.groupBy("block").agg(F.collect_list(F.struct(*messages.columns[1:])).alias("inbox"))
-    columns = (F.coalesce(F.flatten(f"inbox.{name}"), F.array()).alias(name) for name in messages.columns[1:])
-    return blocks.select("block", "rows").join(inboxes.hint("merge"), "block", "left").select("block", "rows", *columns)
-
-
-def _pack(batches: Iterator[pa.RecordBatch], text: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for number, slices in enumerate(text_blocks(batches, text, block_bytes), TaskContext.get().partitionId() << 32):
-        rows, packed = pa.concat_batches(slices), pa.BufferOutputStream()
-        with pa.ipc.new_stream(packed, rows.schema, options=options) as writer:
-            writer.write(rows)
-        yield pa.record_batch({"block": [number], "size": [rows[text].nbytes], "rows": [packed.getvalue().to_pybytes()]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.RecordBatch]]:
-    """Each block's number, its rows, and the row that it came in."""
-    for envelope in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-        reader = pa.ipc.open_stream(envelope["rows"][0].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-        yield envelope["block"][0].as_py(), reader.read_next_batch(), envelope
-
-
-def _flat(rows: pa.Table | pa.RecordBatch, *columns: str) -> list[np.ndarray]:
-    return [pc.list_flatten(rows[column]).to_numpy(zero_copy_only=False) for column in columns]
-
-
-def _senders(rows: pa.Table, column: str) -> np.ndarray:
-    """The block that each entry of a column of lists came from."""
-    return np.repeat(rows["block"].to_numpy(), pc.list_value_length(rows[column]).to_numpy())
-
-
-def _messages(address: str, addresses: np.ndarray, **columns: np.ndarray | pa.Array | int) -> dict:
-    """One row for each run of equal ``addresses``. Arrays are cut into lists, and a number stands in every row."""
-    starts, sizes = runs(changes(addresses))
-    return {address: addresses[starts]} | {
-        name: np.full(len(starts), values) if isinstance(values, int) else lists(values, offsets_of(sizes))
-        for name, values in columns.items()
-    }
+def _per_group(rows: DataFrame, key: str, reply: Callable[[pa.Table], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(reply(group)), from_arrow_schema(schema))
 
 
 def _least_by(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -146,54 +112,52 @@ class _Steps:
     buckets: int
 
     def tally_anchors(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows, _ in _unpack(blocks):
+        for block, rows, _ in unpack(blocks):
             segments = segments_of(*joined(rows[self.text_column]), self.length, self.buckets)
             segments = segments[np.argsort(segments.anchors)]
             begins = changes(segments.anchors)
             anchors, numbers = segments.anchors[begins], np.cumsum(begins) - 1
-            tallies = _messages(
-                "bucket",
+            yield messages(
+                _TALLIES,
                 anchors >> 32,
                 block=block,
                 anchors=anchors.astype(np.int32),
                 weights=np.bincount(numbers, 1 + segments.counts // self.length).astype(np.int32),
                 in_several=np.bincount(numbers[changes(segments.rows) & ~begins], minlength=len(anchors)) > 0,
             )
-            yield pa.record_batch(tallies)
 
-    def shared_anchors(self, tallies: pa.Table) -> pa.Table:
-        anchors, weights, in_several = _flat(tallies, "anchors", "weights", "in_several")
+    def shared_anchors(self, tallies: pa.Table) -> pa.RecordBatch:
+        anchors, weights, in_several = entries(tallies, "anchors", "weights", "in_several")
         _, numbers, blocks_with = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(in_several | (blocks_with > 1)[numbers])
-        senders = _senders(tallies, "anchors")[shared]
-        replies = _messages(
-            "block",
-            senders,
+        blocks = senders(tallies, "anchors")[shared]
+        return messages(
+            _SHARED,
+            blocks,
             anchors=tallies["bucket"][0].as_py() << 32 | anchors[shared].view(np.uint32).astype(np.int64),
             crowded=np.bincount(numbers, weights)[numbers[shared]] * self.length > self.shard_bytes / 4,
+            weight=np.add.reduceat(weights[shared], np.flatnonzero(changes(blocks)), dtype=np.int64).tolist(),
         )
-        return pa.table(replies | {"weight": np.add.reduceat(weights[shared], np.flatnonzero(changes(senders)), dtype=np.int64)})
 
-    def deal(self, blocks: Iterator[pa.RecordBatch], shards: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def deal(self, blocks: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
         """Of equal pieces only the first owner's travels. The marks for the others go to a shard of their own."""
-
-        def padded(columns: dict) -> pa.RecordBatch:
-            return pa.record_batch([columns.get(field.name, pa.nulls(len(columns["shard"]), field.type)) for field in schema], schema)
-
-        for block, rows, envelope in _unpack(blocks):
+        compress = ZstdCompressor(level=1).compress
+        for block, rows, envelope in unpack(blocks):
             ids = rows[self.id_column].cast(pa.int64()).fill_null(NO_ID).to_numpy()
-            for pieces, wordings in self._pieces(rows, *_flat(envelope, "anchors", "crowded")):
+            for pieces, wordings in self._pieces(rows, *entries(envelope, "anchors", "crowded")):
                 numbers, owners = wordings.dictionary_encode().indices.to_numpy(), ids[pieces.rows]
                 is_first = owners == _least_by(numbers, owners)[numbers]
                 sources = np.where(is_first, _least_by(numbers[is_first], pieces.starts[is_first])[numbers], _NO_SOURCE)
                 stay = np.flatnonzero(sources != pieces.starts)
                 marks = {"starts": pieces.starts[stay], "counts": pieces.counts[stay], "sources": sources[stay]}
-                yield padded(_messages("shard", np.full(len(stay), -1 - block), block=block, **marks))
+                yield messages(_PIECES, np.full(len(stay), -1 - block), block=block, **marks)
 
                 go = np.flatnonzero(sources == pieces.starts)
                 go = go[np.argsort(pieces.anchors[go] % shards, kind="stable")]
-                cargo = {"starts": pieces.starts[go], "owners": owners[go], "wordings": wordings.take(go)}
-                yield padded(_messages("shard", pieces.anchors[go] % shards, block=block, **cargo))
+                homes, (data, offsets) = pieces.anchors[go] % shards, joined(wordings.take(go))
+                packed = list(map(compress, np.split(data, offsets[:-1][changes(homes)])[1:]))
+                cargo = {"starts": pieces.starts[go], "counts": pieces.counts[go], "owners": owners[go]}
+                yield messages(_PIECES, homes, block=block, wordings=packed, **cargo)
 
     def _pieces(self, rows: pa.RecordBatch, shared: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[Segments, pa.Array]]:
         """The segments of shared anchors and their bytes. Each string of a crowded one is anchored by its own hash."""
@@ -210,11 +174,12 @@ class _Steps:
             whole.anchors[alone] = [xxh32_intdigest(wordings[place]) for place in np.flatnonzero(alone)]
             yield Segments(starts, counts, whole.rows, whole.anchors), pa.array(wordings, pa.binary())
 
-    def find_repeats(self, shard: pa.Table) -> pa.Table:
+    def find_repeats(self, shard: pa.Table) -> pa.RecordBatch:
         if shard["shard"][0].as_py() < 0:
-            return shard.select(["block", "starts", "counts", "sources"])
-        starts, owners = _flat(shard, "starts", "owners")
-        wordings = pc.list_flatten(shard["wordings"]).combine_chunks().dictionary_encode()
+            return pa.concat_batches(shard.select(_MARKS.names).to_batches())
+        starts, counts, owners = entries(shard, "starts", "counts", "owners")
+        text = b"".join(map(ZstdDecompressor().decompress, shard["wordings"].to_pylist()))
+        wordings = parted(np.frombuffer(text, np.uint8), offsets_of(counts + self.length - 1)).dictionary_encode()
         numbers, (data, offsets) = wordings.indices.to_numpy(), joined(wordings.dictionary)
         counts, first_owners = np.diff(offsets) - self.length + 1, _least_by(numbers, owners)
 
@@ -228,19 +193,18 @@ class _Steps:
         first_run, is_first = np.searchsorted(begins, offsets), owners == first_owners[numbers]
         times = np.where(is_first, np.diff(first_run)[numbers], 1)
         lost = ranges(np.where(is_first, first_run[numbers], len(begins) + numbers), times)
-        marks = _messages(
-            "block",
-            np.repeat(_senders(shard, "starts"), times),
+        return messages(
+            _MARKS,
+            np.repeat(senders(shard, "starts"), times),
             starts=np.append(begins, offsets[:-1])[lost] + np.repeat(starts - offsets[numbers], times),
             counts=np.append(ends - begins, counts)[lost],
             sources=np.full(len(lost), _NO_SOURCE),
         )
-        return pa.table(marks)
 
-    def cut(self, blocks: Iterator[pa.RecordBatch], columns: list[int], added: pa.Schema) -> Iterator[pa.RecordBatch]:
-        for _, rows, envelope in _unpack(blocks):
+    def cut(self, blocks: Iterator[pa.RecordBatch], columns: list[int]) -> Iterator[pa.RecordBatch]:
+        for _, rows, envelope in unpack(blocks):
             data, offsets = joined(rows[self.text_column])
-            begins, ends = _true_runs(self._repeats(len(data), *_flat(envelope, "starts", "counts", "sources")))
+            begins, ends = _true_runs(self._repeats(len(data), *entries(envelope, "starts", "counts", "sources")))
             ends, owners = ends + self.length - 1, np.searchsorted(offsets, begins, "right") - 1
             opens = changes(owners) | (begins > np.roll(ends, 1))
             begins, ends, owners = begins[opens], ends[np.roll(opens, -1)], owners[opens]
@@ -251,7 +215,7 @@ class _Steps:
             spans = pa.StructArray.from_arrays([begins - offsets[owners], ends - offsets[owners]], ["start", "end"])
             new = [sizes, removed, lists(spans, np.searchsorted(begins, offsets)), parted(remaining, offsets_of(sizes - removed))]
             old = rows.select(columns)
-            yield pa.record_batch([*old.columns, *pa.record_batch(new, added).columns], old.schema.names + added.names)
+            yield pa.record_batch([*old.columns, *pa.record_batch(new, _ADDED).columns], old.schema.names + _ADDED.names)
 
     def _repeats(self, size: int, starts: np.ndarray, counts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """For each byte of a block, whether a repeated string starts there."""
