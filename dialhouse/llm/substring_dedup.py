@@ -43,7 +43,7 @@ _TALLIES = pa.schema({"bucket": pa.int32(), "block": _LONG, "anchors": _INTS, "w
 _SHARED = pa.schema({"block": _LONG, "anchors": _LONGS, "crowded": _FLAGS, "weight": _LONG})
 # Runs of strings that are repeats or, given a source, are repeats wherever the run at that offset is.
 _MARKS = pa.schema({"block": _LONG, "starts": _INTS, "counts": _INTS, "sources": _INTS})
-_PIECES = pa.schema([("shard", _LONG), *_MARKS, ("owners", _LONGS), ("wordings", pa.binary())])
+_PIECES = pa.schema([("shard", pa.int32()), *_MARKS, ("owners", _LONGS), ("wordings", pa.binary())])
 _NO_SOURCE = -1
 
 
@@ -71,12 +71,12 @@ def remove_repeated_substrings(
     blocks = store_blocks(neutral, text, block_bytes)
     steps = _Steps(position(docs, "doc_id"), text, length, shard_bytes, _parts(blocks, "size", shard_bytes))
     tallies = blocks.mapInArrow(steps.tally_anchors, from_arrow_schema(_TALLIES))
-    shared = materialize(_per_group(tallies, "bucket", steps.shared_anchors, _SHARED))
+    shared = materialize(_per_group(tallies, "bucket", steps.buckets, steps.shared_anchors, _SHARED))
 
     shards = _parts(shared, "weight", shard_bytes / length)
     deal = partial(steps.deal, shards=shards)
     pieces = deliver(blocks, shared.drop("weight")).mapInArrow(deal, from_arrow_schema(_PIECES))
-    marks = _per_group(pieces, "shard", steps.find_repeats, _MARKS)
+    marks = _per_group(pieces, "shard", shards, steps.find_repeats, _MARKS)
     cut = deliver(blocks, marks).mapInArrow(partial(steps.cut, columns=kept), result)
     return cut.toDF(*(docs.columns[place] for place in kept), *added.names)
 
@@ -85,8 +85,10 @@ def _parts(rows: DataFrame, column: str, size: float) -> int:
     return math.ceil((rows.agg(F.sum(column)).first()[0] or 1) / size)
 
 
-def _per_group(rows: DataFrame, key: str, reply: Callable[[pa.Table], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(reply(group)), from_arrow_schema(schema))
+def _per_group(rows: DataFrame, key: str, tasks: int, reply: Callable, schema: pa.Schema) -> DataFrame:
+    """Groups are dealt to the tasks in turn. By hash, some task would always get several large ones."""
+    groups = rows.repartitionById(tasks, key).groupBy(key)
+    return groups.applyInArrow(lambda group: pa.table(reply(group)), from_arrow_schema(schema))
 
 
 def _least_by(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -144,13 +146,14 @@ class _Steps:
         compress = ZstdCompressor(level=1).compress
         for block, rows, envelope in unpack(blocks):
             ids = rows[self.id_column].cast(pa.int64()).fill_null(NO_ID).to_numpy()
+            own_shard = -1 - (xxh32_intdigest(block.to_bytes(8)) >> 1)
             for pieces, wordings in self._pieces(rows, *entries(envelope, "anchors", "crowded")):
                 numbers, owners = wordings.dictionary_encode().indices.to_numpy(), ids[pieces.rows]
                 is_first = owners == _least_by(numbers, owners)[numbers]
                 sources = np.where(is_first, _least_by(numbers[is_first], pieces.starts[is_first])[numbers], _NO_SOURCE)
                 stay = np.flatnonzero(sources != pieces.starts)
                 marks = {"starts": pieces.starts[stay], "counts": pieces.counts[stay], "sources": sources[stay]}
-                yield messages(_PIECES, np.full(len(stay), -1 - block), block=block, **marks)
+                yield messages(_PIECES, np.full(len(stay), own_shard), block=block, **marks)
 
                 go = np.flatnonzero(sources == pieces.starts)
                 go = go[np.argsort(pieces.anchors[go] % shards, kind="stable")]
