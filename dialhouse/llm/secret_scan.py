@@ -33,6 +33,7 @@ SHAPES = {
 RANDOM = "random"
 
 _CANDIDATE = "[A-Za-z0-9+/_-]{20,}={0,2}"
+_LONGEST_WORD = 1024
 # Strings that may tokenize badly but are no secrets.
 _HEX = "[0-9A-Fa-f]"
 _NAME_PART = "(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]{0,4}+|[0-9]++"
@@ -77,9 +78,14 @@ class _Scanner:
             is_known = reach[bisect_left(known, match.start() + 1, key=_start)] >= match.end()
             if is_known or _HARMLESS.fullmatch(match[0].rstrip("=")):
                 continue
-            if len(match[0]) < self.max_ratio * len(self._encoding.encode_ordinary(match[0])):
+            if len(match[0]) < self.max_ratio * self._tokens_in(match[0]):
                 yield RANDOM, *match.span()
 
+    def _tokens_in(self, candidate: str) -> int:
+        """Counted piece by piece, since the tokenizer breaks down on a very long word."""
+        pieces = (candidate[start : start + _LONGEST_WORD] for start in range(0, len(candidate), _LONGEST_WORD))
+        return sum(len(self._encoding.encode_ordinary(piece)) for piece in pieces)
+
 
 def _start(span: Span) -> int:
     return span[1]

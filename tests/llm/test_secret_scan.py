@@ -35,6 +35,11 @@ def test_random_strings_are_found_without_any_cue(spark):
     assert sum(spans == [("random", key)] for spans, key in zip(results, keys)) >= 196
 
 
+def test_a_random_string_of_megabytes_is_one_span(spark):
+    blob = "".join(random.Random(5).choices(string.ascii_letters, k=2_000_000))
+    assert found(spark, [blob]) == [[("random", blob)]]
+
+
 def test_digests_identifiers_and_words_are_no_random_strings(spark):
     harmless = [
         "9E107D9D372BB6826BD81D3542A419D6",
