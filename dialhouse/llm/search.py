@@ -19,7 +19,7 @@ from dialhouse.operators.joins import join_skewed
 from dialhouse.session import materialize
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 40 << 20
+SHARD_BYTES = 20 << 20
 # Queries meet the shards in blocks of about this many terms.
 QUERY_BLOCK_TERMS = 1 << 20
 # What a word adds to a score is rounded up to this, so that equal documents tie whichever shard they are in.
