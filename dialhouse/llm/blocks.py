@@ -26,7 +26,8 @@ def store_blocks(rows: DataFrame, text_column: int, block_bytes: int) -> DataFra
 
 
 def _pack(batches: Iterator[pa.RecordBatch], text_column: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    options, first = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), TaskContext.get().partitionId() << 32
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    first = TaskContext.get().partitionId() << 32
     for number, slices in enumerate(text_blocks(batches, text_column, block_bytes), first):
         rows, packed = pa.concat_batches(slices), pa.BufferOutputStream()
         with pa.ipc.new_stream(packed, rows.schema, options=options) as writer:

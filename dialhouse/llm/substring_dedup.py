@@ -26,7 +26,7 @@ from xxhash import xxh32_intdigest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from dialhouse.llm.anchors import Segments, segments_of
-from dialhouse.llm.arrays import changes, joined, lists, offsets_of, parted, portions, ranges, runs
+from dialhouse.llm.arrays import changes, joined, lists, offsets_of, parted, portions, ranges
 from dialhouse.llm.blocks import deliver, entries, messages, senders, store_blocks, unpack
 from dialhouse.llm.documents import NO_ID, by_position, position
 from dialhouse.llm.suffix_array import number_strings
@@ -85,8 +85,9 @@ def _parts(rows: DataFrame, column: str, size: float) -> int:
     return math.ceil((rows.agg(F.sum(column)).first()[0] or 1) / size)
 
 
-def _per_group(rows: DataFrame, key: str, tasks: int, reply: Callable, schema: pa.Schema) -> DataFrame:
-    """Groups are dealt to the tasks in turn. By hash, some task would always get several large ones."""
+def _per_group(rows: DataFrame, key: str, count: int, reply: Callable, schema: pa.Schema) -> DataFrame:
+    """The ``count`` groups are dealt to the tasks in turn. By hash, some task would always get several large ones."""
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = rows.repartitionById(tasks, key).groupBy(key)
     return groups.applyInArrow(lambda group: pa.table(reply(group)), from_arrow_schema(schema))
 
@@ -103,6 +104,62 @@ def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@dataclass(frozen=True)
+class _Dealer:
+    """Turns segments of one block's ``text`` into messages, working on ``step_bytes`` of them at a time."""
+
+    block: int
+    text: bytes
+    ids: np.ndarray
+    length: int
+    shards: int
+    step_bytes: int
+
+    def deal(self, segments: Segments, singly: bool = False) -> Iterator[pa.RecordBatch]:
+        """Of equal segments only the first owner's first travels, whole or ``singly``. The others get marks."""
+        for part in portions(segments.counts + self.length, self.step_bytes):
+            pieces = segments[part]
+            wordings = pa.array(self._wordings(pieces.starts, pieces.counts), pa.binary())
+            numbers, owners = wordings.dictionary_encode().indices.to_numpy(), self.ids[pieces.rows]
+            is_first = owners == _least_by(numbers, owners)[numbers]
+            sources = np.where(is_first, _least_by(numbers[is_first], pieces.starts[is_first])[numbers], _NO_SOURCE)
+            travels = sources == pieces.starts
+            yield self._marks(pieces[~travels], sources[~travels])
+            if singly:
+                for strings in self._single_strings(pieces[travels]):
+                    yield from self.deal(strings)
+            else:
+                yield self._cargo(pieces[travels], wordings.filter(travels))
+
+    def _wordings(self, starts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
+        ends = starts + counts + self.length - 1
+        return [self.text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+    def _single_strings(self, segments: Segments) -> Iterator[Segments]:
+        """Each string as a segment, anchored by a hash of all its bytes."""
+        for part in portions(segments.counts * self.length, self.step_bytes):
+            some = segments[part]
+            starts = ranges(some.starts, some.counts)
+            anchors = np.fromiter(map(xxh32_intdigest, self._wordings(starts, 1)), np.int64)
+            yield Segments(starts, np.ones_like(starts), some.rows.repeat(some.counts), anchors)
+
+    def _marks(self, copies: Segments, sources: np.ndarray) -> pa.RecordBatch:
+        """Neighbouring copies make one mark. Marks pass through a shard of their own, which has a negative number."""
+        distances = np.where(sources == _NO_SOURCE, 0, copies.starts - sources)
+        firsts = np.flatnonzero(changes(distances) | (copies.starts != np.roll(copies.starts + copies.counts, 1)))
+        marks = {"starts": copies.starts[firsts], "counts": np.add.reduceat(copies.counts, firsts)}
+        shard = -1 - (xxh32_intdigest(self.block.to_bytes(8)) >> 1)
+        return messages(_PIECES, np.full(len(firsts), shard), block=self.block, sources=sources[firsts], **marks)
+
+    def _cargo(self, pieces: Segments, wordings: pa.Array) -> pa.RecordBatch:
+        order = np.argsort(pieces.anchors % self.shards, kind="stable")
+        pieces, (data, offsets) = pieces[order], joined(wordings.take(order))
+        shards = pieces.anchors % self.shards
+        packed = list(map(ZstdCompressor(level=1).compress, np.split(data, offsets[:-1][changes(shards)])[1:]))
+        places = {"starts": pieces.starts, "counts": pieces.counts, "owners": self.ids[pieces.rows]}
+        return messages(_PIECES, shards, block=self.block, wordings=packed, **places)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do in steps 2 to 5. A weight is a size in units of ``length``, and at least one a segment."""
@@ -114,6 +171,7 @@ class _Steps:
     buckets: int
 
     def tally_anchors(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each anchor once per block, with its weight there and whether several rows have it."""
         for block, rows, _ in unpack(blocks):
             segments = segments_of(*joined(rows[self.text_column]), self.length, self.buckets)
             segments = segments[np.argsort(segments.anchors)]
@@ -129,55 +187,35 @@ class _Steps:
             )
 
     def shared_anchors(self, tallies: pa.Table) -> pa.RecordBatch:
+        """Tell each block which of its anchors another row has too, and which of those would crowd a shard."""
         anchors, weights, in_several = entries(tallies, "anchors", "weights", "in_several")
         _, numbers, blocks_with = np.unique(anchors, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(in_several | (blocks_with > 1)[numbers])
         blocks = senders(tallies, "anchors")[shared]
+        crowded = np.bincount(numbers, weights)[numbers[shared]] * self.length > self.shard_bytes / 4
+        # A crowded segment travels as single strings, of which it has about a quarter of their length.
+        loads = weights[shared] * np.where(crowded, self.length // 4, 1)
         return messages(
             _SHARED,
             blocks,
             anchors=tallies["bucket"][0].as_py() << 32 | anchors[shared].view(np.uint32).astype(np.int64),
-            crowded=np.bincount(numbers, weights)[numbers[shared]] * self.length > self.shard_bytes / 4,
-            weight=np.add.reduceat(weights[shared], np.flatnonzero(changes(blocks)), dtype=np.int64).tolist(),
+            crowded=crowded,
+            weight=np.add.reduceat(loads, np.flatnonzero(changes(blocks))).tolist(),
         )
 
     def deal(self, blocks: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-        """Of equal pieces only the first owner's travels. The marks for the others go to a shard of their own."""
-        compress = ZstdCompressor(level=1).compress
+        """Send each block's segments of shared anchors to the shards."""
         for block, rows, envelope in unpack(blocks):
+            (data, offsets), (shared, crowded) = joined(rows[self.text_column]), entries(envelope, "anchors", "crowded")
+            segments = segments_of(data, offsets, self.length, self.buckets)
             ids = rows[self.id_column].cast(pa.int64()).fill_null(NO_ID).to_numpy()
-            own_shard = -1 - (xxh32_intdigest(block.to_bytes(8)) >> 1)
-            for pieces, wordings in self._pieces(rows, *entries(envelope, "anchors", "crowded")):
-                numbers, owners = wordings.dictionary_encode().indices.to_numpy(), ids[pieces.rows]
-                is_first = owners == _least_by(numbers, owners)[numbers]
-                sources = np.where(is_first, _least_by(numbers[is_first], pieces.starts[is_first])[numbers], _NO_SOURCE)
-                stay = np.flatnonzero(sources != pieces.starts)
-                marks = {"starts": pieces.starts[stay], "counts": pieces.counts[stay], "sources": sources[stay]}
-                yield messages(_PIECES, np.full(len(stay), own_shard), block=block, **marks)
-
-                go = np.flatnonzero(sources == pieces.starts)
-                go = go[np.argsort(pieces.anchors[go] % shards, kind="stable")]
-                homes, (data, offsets) = pieces.anchors[go] % shards, joined(wordings.take(go))
-                packed = list(map(compress, np.split(data, offsets[:-1][changes(homes)])[1:]))
-                cargo = {"starts": pieces.starts[go], "counts": pieces.counts[go], "owners": owners[go]}
-                yield messages(_PIECES, homes, block=block, wordings=packed, **cargo)
-
-    def _pieces(self, rows: pa.RecordBatch, shared: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[Segments, pa.Array]]:
-        """The segments of shared anchors and their bytes. Each string of a crowded one is anchored by its own hash."""
-        data, offsets = joined(rows[self.text_column])
-        segments, text = segments_of(data, offsets, self.length, self.buckets), data.tobytes()
-        places = pc.index_in(segments.anchors, pa.array(shared)).fill_null(-1).to_numpy()
-        segments, crowded = segments[places >= 0], crowded[places[places >= 0]]
-        times = np.where(crowded, segments.counts, 1)
-        for part in portions(times * self.length + segments.counts, self.shard_bytes):
-            origins = np.repeat(np.arange(part.start, part.stop), times[part])
-            starts, whole, alone = ranges(segments.starts[part], times[part]), segments[origins], crowded[origins]
-            counts = np.where(alone, 1, whole.counts)
-            wordings = [text[start:end] for start, end in zip(starts.tolist(), (starts + counts + self.length - 1).tolist())]
-            whole.anchors[alone] = [xxh32_intdigest(wordings[place]) for place in np.flatnonzero(alone)]
-            yield Segments(starts, counts, whole.rows, whole.anchors), pa.array(wordings, pa.binary())
+            dealer = _Dealer(block, data.tobytes(), ids, self.length, shards, self.shard_bytes)
+            for singly in (False, True):
+                chosen = pc.is_in(segments.anchors, pa.array(shared[crowded == singly]))
+                yield from dealer.deal(segments[chosen.to_numpy(zero_copy_only=False)], singly)
 
     def find_repeats(self, shard: pa.Table) -> pa.RecordBatch:
+        """Sort the suffixes of a shard's distinct wordings, and mark the strings that have an earlier owner."""
         if shard["shard"][0].as_py() < 0:
             return pa.concat_batches(shard.select(_MARKS.names).to_batches())
         starts, counts, owners = entries(shard, "starts", "counts", "owners")
@@ -205,6 +243,7 @@ class _Steps:
         )
 
     def cut(self, blocks: Iterator[pa.RecordBatch], columns: list[int]) -> Iterator[pa.RecordBatch]:
+        """Merge the marked strings into spans, and give out the rows with what remains of them."""
         for _, rows, envelope in unpack(blocks):
             data, offsets = joined(rows[self.text_column])
             begins, ends = _true_runs(self._repeats(len(data), *entries(envelope, "starts", "counts", "sources")))
@@ -216,14 +255,15 @@ class _Steps:
             remaining = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
             sizes, removed = np.diff(offsets), np.bincount(owners, ends - begins, len(rows)).astype(np.int64)
             spans = pa.StructArray.from_arrays([begins - offsets[owners], ends - offsets[owners]], ["start", "end"])
-            new = [sizes, removed, lists(spans, np.searchsorted(begins, offsets)), parted(remaining, offsets_of(sizes - removed))]
-            old = rows.select(columns)
-            yield pa.record_batch([*old.columns, *pa.record_batch(new, _ADDED).columns], old.schema.names + _ADDED.names)
+            spans, kept = lists(spans, np.searchsorted(begins, offsets)), parted(remaining, offsets_of(sizes - removed))
+            old, new = rows.select(columns), pa.record_batch([sizes, removed, spans, kept], _ADDED)
+            yield pa.record_batch(old.columns + new.columns, old.schema.names + new.schema.names)
 
     def _repeats(self, size: int, starts: np.ndarray, counts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """For each byte of a block, whether a repeated string starts there."""
         is_repeat, direct = np.zeros(size, bool), sources == _NO_SOURCE
-        for marks in (np.flatnonzero(direct), np.flatnonzero(~direct)):
+        # A segment's source may have travelled as single strings, some of which have sources in turn.
+        for marks in map(np.flatnonzero, (direct, ~direct, ~direct)):
             for some in (marks[part] for part in portions(counts[marks], self.shard_bytes // 8)):
                 values = True if direct[some[0]] else is_repeat[ranges(sources[some], counts[some])]
                 is_repeat[ranges(starts[some], counts[some])] = values

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from dialhouse.llm.substring_dedup import remove_repeated_substrings
 from dialhouse.llm.suffix_array import COVER, PERIOD, SuffixSorter, number_strings
@@ -60,6 +61,28 @@ def test_equals_brute_force(spark, options):
     assert in_order(row[:4] for row in result) == in_order((*row, "mine", "mine") for row in rows)
 
 
+def test_copies_within_copies_of_a_crowded_passage(spark):
+    dice = random.Random(1)
+    rows = [(1, "ab" * 30), (2, "ab" * 40_000), (3, "cd" * 40_000), (4, "cd" * 30)]
+    rows += [(n, f"{prose(dice, 3)} a notice of forty bytes on every page {prose(dice, 3)}") for n in range(5, 600)]
+    result = remove_repeated_substrings(documents(spark, rows), shard_bytes=60_000)
+    found = result.select("doc_id", "n_bytes", "n_removed").collect()
+    assert in_order(found) == in_order(row[:3] for row in brute_force(rows, 50))
+
+
+def test_tasks_that_die_and_are_run_again_change_nothing(spark):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = [(number, f"{number} {prose(random.Random(number % 7), 30)}") for number in range(60)]
+    docs = documents(spark, rows)
+    result = remove_repeated_substrings(docs.mapInArrow(die_once_at_the_end, docs.schema), block_bytes=1000)
+    found = result.select("doc_id", "n_bytes", "n_removed").collect()
+    assert in_order(found) == in_order(row[:3] for row in brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [(1, "x" * 60), (1, "x" * 60)]], ids=str)
 def test_tables_with_nothing_to_remove(spark, rows):
     assert [row.n_removed for row in remove_repeated_substrings(documents(spark, rows)).collect()] == [0] * len(rows)
