@@ -28,6 +28,9 @@ _UP_TO_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 )
+_END_OF_FRAGILE_NUMBER = r"\d(?<=[-+.eE].)\d*+\s*+[,\]}]"
+# How Spark starts to write an emoji within an object or list.
+_SURROGATE = "\\uD"
 
 # The type of a marked value (see ``_strings_marked``) by its first character; any other is a number.
 _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -56,10 +59,16 @@ def json_fields(text: Column | str, keys: Iterable[str]) -> Column:
     """The given keys of an object as a struct of strings, in one parse that skips all other keys."""
     keys = list(keys)
 
+    def named(values: Column) -> Column:
+        return F.struct(*(values[place].alias(key) for place, key in enumerate(keys)))
+
+    def is_altered(values: Column) -> Column:
+        return values.contains(_MARK) | values.contains(_SURROGATE)
+
     def as_delivered(fields: Column) -> Column:
-        values = F.transform(F.array(*(fields[key] for key in keys)), _unprotected)
-        named = computed_once(values, lambda found: F.struct(*(found[n].alias(key) for n, key in enumerate(keys))))
-        return F.when(fields.isNotNull(), named)
+        values = F.array(*(fields[key] for key in keys))
+        restored = computed_once(F.transform(values, _unprotected), named)
+        return F.when(computed_once(F.array_join(values, ""), is_altered), restored).otherwise(fields)
 
     sql_type = "struct<" + ", ".join(f"{identifier(key)}: string" for key in keys) + ">"
     return parsed(_protected(text), sql_type, as_delivered)
@@ -135,9 +144,18 @@ def json_member_types(text: Column | str) -> Column:
 
 
 def _protected(text: Column | str) -> Column:
-    """JSON that Spark can read without changing a value. A backslash of the content gets a mark as well."""
-    numbers_quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"<{_MARK}$2\\{_MARK}>"')
-    return F.regexp_replace(numbers_quoted, r"\\(?:\\|u005[cC])", f"$0~{_MARK}")
+    """JSON that Spark can read without changing a value. A backslash of the content gets a mark as well.
+
+    Most documents need neither step, which a much cheaper search shows.
+    """
+
+    def protect(document: Column) -> Column:
+        quoted = F.regexp_replace(document, _UP_TO_FRAGILE_NUMBER, f'$1"<{_MARK}$2\\{_MARK}>"')
+        safe_numbers = F.when(document.rlike(_END_OF_FRAGILE_NUMBER), quoted).otherwise(document)
+        marked = F.regexp_replace(safe_numbers, r"\\(?:\\|u005[cC])", f"$0~{_MARK}")
+        return F.when(document.contains("\\u"), marked).otherwise(safe_numbers)
+
+    return computed_once(as_column(text), protect)
 
 
 def _unprotected(value: Column) -> Column:
@@ -150,7 +168,7 @@ def _unprotected(value: Column) -> Column:
     reread = F.get(F.from_json(F.concat(F.lit('["'), others_escaped, F.lit('"]')), "array<string>", _STRICT), 0)
     marks = f'"?<{_MARK}|{_MARK}>"?|~{_MARK}'
     return (
-        F.when(value.contains("\\uD"), F.regexp_replace(reread, marks, ""))
+        F.when(value.contains(_SURROGATE), F.regexp_replace(reread, marks, ""))
         .when(value.contains(_MARK), F.regexp_replace(value, marks, ""))
         .otherwise(value)
     )
