@@ -12,6 +12,7 @@ from dialhouse.feeds.contacts import HANDLING_COLUMNS, ID, LOADED, UPDATED, with
 from dialhouse.functions.text import cleaned
 from dialhouse.operators.ranking import content_rank, filled_count, keep_greatest
 from dialhouse.operators.schema import text_columns
+from dialhouse.session import session_settings
 from dialhouse.validation.catalog import schema_differences
 from dialhouse.warehouse.setup import catalog_columns
 from dialhouse.warehouse.table import Table
@@ -19,6 +20,8 @@ from dialhouse.warehouse.table import Table
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 << 20
+# Left alone, Spark would rather keep all cores busy than fill its files.
+_FULL_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
 def add_hierarchy_columns(target: Table) -> int:
@@ -64,6 +67,7 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> int:
     scattered = (folders for folders in small_by_partition.values() if sum(folders.values()) > 1)
     small = {folder: files for folders in scattered for folder, files in folders.items()}
     if small:
-        table.exchange(small, table.read(small).hint("rebalance"))
+        with session_settings(table.warehouse.spark, _FULL_FILES):
+            table.exchange(small, table.read(small).hint("rebalance"))
         log.info("%s: combined %d small files", table.name, sum(small.values()))
     return sum(small.values())

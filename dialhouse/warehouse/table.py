@@ -178,17 +178,18 @@ class Table:
         The batch is read several times, so it should be a stored table.
         """
         incoming, columns = rule.incoming(_fitted(batch, self.layout)), rule.deciding_columns
-        matched, replaced_in = self.folders, {}
+        matched, outdated = self.folders, []
         if matched and rule.replaces:
-            verdicts = rule.verdicts(self._index(matched, columns), incoming).where("matched")
-            matched = dict(verdicts.groupBy("folder").agg(F.count_if("replaced")).collect())
-            replaced_in = {folder: replaced for folder, replaced in matched.items() if replaced}
+            verdicts = rule.verdicts(self._index(matched, columns), incoming).groupBy("folder")
+            counts = verdicts.agg(*(F.count_if(name).alias(name) for name in ("matched", "replaced")), F.count("*"))
+            touched = counts.where("matched > 0").collect()
+            matched, outdated = [row.folder for row in touched], [row for row in touched if row.replaced]
         new_rows = rule.absent(self._index(matched, columns), incoming) if matched else incoming
-        if not replaced_in:
+        if not outdated:
             return LoadReport(inserted_rows=self.exchange([], new_rows))
-        outdated = self.read(replaced_in)
-        written = self.exchange(replaced_in, rule.updated(outdated, incoming).unionByName(new_rows))
-        return LoadReport(inserted_rows=written - outdated.count(), replaced_rows=sum(replaced_in.values()))
+        folders, _, replaced, stored = zip(*outdated)
+        written = self.exchange(folders, rule.updated(self.read(folders), incoming).unionByName(new_rows))
+        return LoadReport(inserted_rows=written - sum(stored), replaced_rows=sum(replaced))
 
     def load(
         self,
