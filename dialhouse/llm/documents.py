@@ -29,7 +29,8 @@ def id_or_last(column: str = "doc_id") -> Column:
 
 def document_key() -> Column:
     """Orders documents by id, null last, then by a hash of the text. Rows that agree in both are one document."""
-    return F.struct(id_or_last().alias("id"), F.xxhash64("text").alias("text_hash"))
+    # The cast gives it the very type that it has once stored. A join would add its own, and shuffle again for it.
+    return F.struct(id_or_last(), F.xxhash64("text")).cast("struct<id: long, text_hash: long>")
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
