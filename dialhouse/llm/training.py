@@ -79,8 +79,8 @@ def balanced_batches(targets: np.ndarray, size: int, steps: int, dice: np.random
     """For each step, the numbers of ``size`` examples, half of each label. All examples get their turn."""
     halves = []
     for members in (np.flatnonzero(targets == label) for label in (0, 1)):
-        rounds = [dice.permutation(members) for _ in range(steps * (size // 2) // len(members) + 1)]
-        halves.append(np.concatenate(rounds)[: steps * (size // 2)].reshape(steps, -1))
+        shuffles = [dice.permutation(members) for _ in range(steps * (size // 2) // len(members) + 1)]
+        halves.append(np.concatenate(shuffles)[: steps * (size // 2)].reshape(steps, -1))
     yield from np.hstack(halves)
 
 

@@ -19,7 +19,7 @@ _LONG_SHARE = 10
 # Long lists are unpacked for direct access, the longest first, as far as this many cells allow.
 _MOST_CELLS = 6 << 20
 _BOUNDS_AT_ONCE = 1 << 18
-# The most promising pivots are scored first: this many times k, and then this many times more in each round.
+# The most promising pivots are scored first: this many times k, and in each later step this many times more.
 _FIRST_STEP, _GROWTH = 4, 8
 
 # Distinct terms, and how many times the query has each.
