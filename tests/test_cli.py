@@ -30,6 +30,7 @@ def test_from_landing_files_to_the_warehouse(spark, dialhouse, tmp_path, databas
     dialhouse(f"chain analytics --landing ~/analytics --folder ~/out --table {database}.feed @ --run-time 2026-09-02")
     land(tmp_path / "analytics", "2020/01/01/b.json", {"CustomerMetadata": {"ContactId": "b"}})
     dialhouse("preprocess analytics --landing ~/analytics --folder ~/out --initial-load true")
+    dialhouse("stream-landing analytics --landing ~/analytics --folder ~/out")
     dialhouse(f"discover --folder ~/out --table {database}.feed")
     dialhouse(f"load-analytics --source table:{database}.feed @ --initial-load")
     dialhouse("compact analytics_target @")
