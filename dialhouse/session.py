@@ -23,8 +23,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Wide rows make for long generated methods, and the JVM never compiles one of over 8000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A megabyte of wide rows is a second of work, so even small shuffles are worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A job to list a few dozen folders takes longer than listing them directly.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
