@@ -60,7 +60,8 @@ def json_fields(text: Column | str, keys: Iterable[str]) -> Column:
     keys = list(keys)
 
     def named(values: Column) -> Column:
-        return F.struct(*(values[place].alias(key) for place, key in enumerate(keys)))
+        # Not aliases: Spark drops those inside a lambda that is selected beside a generator.
+        return F.named_struct(*(part for place, key in enumerate(keys) for part in (F.lit(key), values[place])))
 
     def is_altered(values: Column) -> Column:
         return values.contains(_MARK) | values.contains(_SURROGATE)

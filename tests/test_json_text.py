@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialhouse.functions.json_text import (
     first_json_object,
@@ -112,3 +113,8 @@ def test_member_types_tell_a_string_from_what_it_spells(spark):
         *(("s", "string"), ("e", "string"), ("q", "string"), ("n", "number")),
         *(("t", "boolean"), ("f", "boolean"), ("o", "object"), ("a", "array"), ("z", "null")),
     ]
+
+
+def test_a_value_can_be_selected_beside_a_generator(spark):
+    documents = spark.sql("""SELECT '{"id": "a"}' AS document, array(1, 2) AS parts""")
+    assert documents.select(F.explode("parts"), json_value("document", "id")).collect() == [(1, "a"), (2, "a")]
