@@ -30,7 +30,7 @@ class FileFeed:
 
     @property
     def schema(self) -> StructType:
-        """The preprocessed layout. Fields that are not known yet are kept by name in one map column."""
+        """The preprocessed layout. Fields without a column of their own are kept by name in one map column."""
         known = [StructField(field.lower(), StringType()) for field in self.fields]
         unknown = StructField(UNKNOWN_FIELDS, MapType(StringType(), StringType()))
         origin = ("source_file", *DAY_KEYS) if self.keeps_source_file else DAY_KEYS

@@ -106,6 +106,8 @@ def target_form(
             return json_column(row, column)
         if column in keys:
             return metadata.child(keys[column]).as_type(COLUMN_TYPES[column])
+        if column == "schema_version":
+            return row.child("schemaversion", column).as_text()
         return row.child(column, column.replace("_", "")).as_text()
 
     return records.select(*carry, *(value(column).alias(column) for column in columns))
