@@ -95,7 +95,8 @@ def target_rows(*layouts: DataFrame, latest_only: bool, run_time: datetime | Non
     """All flat columns of every version's best copy or, if ``latest_only``, of every current row.
 
     The records are ranked before they are flattened, so no JSON is parsed for a copy that loses. If they
-    come in several layouts, the winners of each are ranked once more in their common flat form.
+    come in several layouts, the winners of each are ranked once more in their common flat form, and a
+    remaining tie goes to the layout with more columns, which is the newer one.
     """
     keys, ranking = (["_id"], ["_updated", "_rank"]) if latest_only else (["_id", "_updated"], ["_rank"])
     helpers, run_time = [*keys, *ranking], in_utc(run_time)
@@ -106,8 +107,12 @@ def target_rows(*layouts: DataFrame, latest_only: bool, run_time: datetime | Non
 
     if len(layouts) == 1:
         return flatten(winners(*layouts), run_time=run_time)
-    flat = reduce(DataFrame.union, (flatten(winners(records), run_time=run_time, carry=helpers) for records in layouts))
-    return keep_greatest(flat, keys, ranking).drop(*helpers)
+    oldest_first = sorted(layouts, key=lambda records: (len(records.columns), records.schema.json()))
+    flat = (
+        flatten(winners(records), run_time=run_time, carry=[*helpers, F.lit(place).alias("_layout")])
+        for place, records in enumerate(oldest_first)
+    )
+    return keep_greatest(reduce(DataFrame.union, flat), keys, [*ranking, "_layout"]).drop(*helpers, "_layout")
 
 
 def ranked_copies(records: DataFrame, *columns: str, carry: Sequence[Column | str] = ()) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dialhouse.quoting import is_one_of
+from dialhouse.sources.footers import alike_files
 from dialhouse.sources.new_files import FILES_PER_BATCH
 from dialhouse.sources.windows import HOUR_KEYS, PartitionWindow
 from dialhouse.storage import Storage, escape_glob
@@ -92,9 +93,15 @@ class FeedFolder:
 
     def layouts(self, window: PartitionWindow | None = None, files: Sequence[str] = ()) -> list[DataFrame]:
         """The rows of the window or of all partitions, or else just those of ``files``, as one table per layout."""
-        keys, paths_of = self._partition_keys(), defaultdict(list)
-        for schema, paths in self._by_schema(files or self._partitions(keys, window)):
-            paths_of[schema] += map(escape_glob, paths)
+        keys = self._partition_keys()
+        paths = list(map(escape_glob, files or self._partitions(keys, window)))
+        try:
+            schema = self.schema or combined_schema(self.spark, paths)
+            paths_of = {schema: paths} if schema and paths else {}
+        except ClashingSchemas:
+            paths_of = defaultdict(list)
+            for schema, alike in self._with_schemas(alike_files(self.spark, files or list(self.files(window)))):
+                paths_of[schema] += map(escape_glob, alike)
         return [self._load(self.spark.read, schema, keys, paths) for schema, paths in paths_of.items()]
 
     def files(self, window: PartitionWindow | None = None) -> Iterator[str]:
@@ -135,14 +142,13 @@ class FeedFolder:
     def _data_files(self, folder: str) -> Iterator[str]:
         return (file for file in self._storage.files_in(folder) if not re.search("/[_.][^/]*$", file))
 
-    def _by_schema(self, paths: Sequence[str]) -> list[tuple[StructType, Sequence[str]]]:
-        """Halves the files or folders until each part has one schema. A change of layout takes few steps to find."""
+    def _with_schemas(self, groups: Sequence[list[str]]) -> list[tuple[StructType, list[str]]]:
+        """A schema for each group of alike files. The groups are halved until one file of each can be combined."""
         try:
-            schema = self.schema or combined_schema(self.spark, list(map(escape_glob, paths)))
-            return [(schema, paths)] if schema and paths else []
+            schema = combined_schema(self.spark, [escape_glob(alike[0]) for alike in groups])
         except ClashingSchemas:
-            paths = paths if len(paths) > 1 else list(self._data_files(paths[0]))
-        return self._by_schema(paths[: len(paths) // 2]) + self._by_schema(paths[len(paths) // 2 :])
+            return self._with_schemas(groups[: len(groups) // 2]) + self._with_schemas(groups[len(groups) // 2 :])
+        return [(schema, alike) for alike in groups if schema]
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, schema: StructType, keys: Sequence[str], paths: Sequence[str]

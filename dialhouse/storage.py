@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def escape_glob(text: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as Arrow spells it."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+
+
 @dataclass(frozen=True)
 class WorkFolder:
     """A folder that this run has named afresh: the only kind of path that the library ever removes."""

@@ -8,6 +8,7 @@ from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.plans.contact_load import backfill_contacts, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
 from dialhouse.plans.staged_load import switch
+from dialhouse.sources import folders, footers
 from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.snapshot import read_tables
 from dialhouse.validation.acceptance import acceptance_counts
@@ -130,6 +131,33 @@ def test_a_history_of_both_layouts_gives_one_current_row_per_contact(spark, snap
     assert set(rows(target.read(), *shown)) <= of_each_layout
 
 
+def test_a_full_tie_between_layouts_goes_to_the_newer_one_in_any_order(spark):
+    old = frame(spark, "row_id bigint, contactid string, channel int", [(1, "a", 7)])
+    new = frame(spark, "row_id bigint, contactid string, channel string, instancearn string", [(1, "a", "CHAT", None)])
+    for layouts in ((old, new), (new, old)):
+        assert rows(contacts.target_rows(*layouts, latest_only=True), "channel") == [("CHAT",)]
+
+
+def _deliver_two_layouts(spark, folder, days: int) -> None:
+    for sql_type, value in (("string", "text"), ("array<int>", [1])):
+        records = [(value, "2026", "08", f"{day:02}") for day in range(1, days + 1)]
+        deliver(frame(spark, f"value {sql_type}, year string, month string, day string", records), folder)
+
+
+def test_finding_layouts_takes_few_jobs_however_many_partitions_mix_them(spark, source, tmp_path, monkeypatch):
+    _deliver_two_layouts(spark, tmp_path, days=20)
+    combine, tries = folders.combined_schema, []
+    monkeypatch.setattr(folders, "combined_schema", lambda *arguments: tries.append(1) or combine(*arguments))
+    assert [layout.count() for layout in source.layouts()] == [20, 20]
+    assert len(tries) == 4
+
+
+def test_layouts_are_found_in_a_store_that_only_spark_can_read(spark, source, tmp_path, monkeypatch):
+    _deliver_two_layouts(spark, tmp_path, days=2)
+    monkeypatch.setattr(footers, "arrow_uri", lambda path: path.replace("file:", "unknown:"))
+    assert [layout.count() for layout in source.layouts()] == [2, 2]
+
+
 def test_metadata_may_be_text_in_some_files_and_a_struct_in_others(spark, warehouse, source, tmp_path):
     deliver(frame(spark, "evaluationid string, metadata string", [("a", '{"contactId": "text"}')]), tmp_path)
     nested = frame(spark, "evaluationId string, metadata struct<contactId string>", [("b", {"contactId": "struct"})])
