@@ -25,7 +25,7 @@ from dialhouse.plans.document_loads import EVALUATION_MODES, load_analytics, loa
 from dialhouse.plans.preprocess import preprocess
 from dialhouse.plans.staged_load import switch
 from dialhouse.reports import queries as report_queries
-from dialhouse.session import build_session
+from dialhouse.session import build_session, materialize
 from dialhouse.sources.discovery import discover_partitions
 from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.landing import LandingFolder
@@ -33,7 +33,7 @@ from dialhouse.streaming.landing import stream_landing
 from dialhouse.streaming.loads import stream_analytics, stream_contacts, stream_evaluations
 from dialhouse.streaming.metrics import stream_hourly_metrics
 from dialhouse.validation import queries as check_queries
-from dialhouse.validation.acceptance import acceptance_counts, check_reports
+from dialhouse.validation.acceptance import CHECKS, acceptance_counts, check_reports, finding_counts
 from dialhouse.warehouse import queries as warehouse_queries
 from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.maintenance import add_hierarchy_columns, compact, repair_contacts
@@ -86,6 +86,7 @@ OPTIONS = {
     "--like": {"required": True, "choices": TARGETS, "help": "the standard target whose columns it gets"},
     "--target": {"metavar": "NAME", "help": "the target table, if it is not the feed's standard one"},
     "--history": {"help": "an independent copy of the contact versions: a Parquet folder, or table:NAME"},
+    "--checks": {"nargs": "+", "choices": CHECKS, "metavar": "CHECK", "help": "only these of: %(choices)s"},
     "--source": {"required": True, "help": "the feed's Parquet folder, or table:NAME for a catalog table"},
     "--landing": {"required": True, "help": "the folder that the feed's JSON-lines files land in"},
     "--folder": {"required": True, "help": "the preprocessed, day-partitioned Parquet folder"},
@@ -174,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     load("stream-analytics", stream_analytics, analytics.TARGET, "--files-per-batch --every")
     command("stream-metrics", _stream_metrics, "--source --warehouse --database --files-per-batch --every")
     on_target("verify-contacts", _verify_contacts, contacts.TARGET, "--source")
-    on_target("check-contacts", _check_contacts, contacts.TARGET, "--history --run-time --output")
+    on_target("check-contacts", _check_contacts, contacts.TARGET, "--checks --history --run-time --output")
     on_target("add-hierarchy-columns", add_hierarchy_columns, contacts.TARGET)
     on_target("repair-contacts", repair_contacts, contacts.TARGET)
     command("compact", _compact, "name --warehouse --database")
@@ -232,11 +233,13 @@ def _check_contacts(
     target: Table,
     history: FeedFolder | FeedTable | None = None,
     run_time: datetime | None = None,
+    checks: Sequence[str] = (),
     output: str | None = None,
 ) -> None:
-    """Show the full check reports on a loaded contact table, or write each to a folder of its own."""
+    """Show the check reports on a live contact table and their summary, or write each to a folder of its own."""
     versions = history and reduce(DataFrame.unionByName, _layouts(history))
-    for name, rows in check_reports(target, versions, run_time).items():
+    reports = {name: materialize(rows) for name, rows in check_reports(target, versions, run_time, checks).items()}
+    for name, rows in (reports | {"summary": finding_counts(target, reports)}).items():
         print(name)
         _deliver(rows, output and f"{output}/{name}")
 

@@ -1,16 +1,19 @@
 """The loads, run from a snapshot's feeds into scratch copies of its targets. Each shows the written table."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.operators.ranking import filled_count
+from dialhouse.operators.schema import union_labelled
 from dialhouse.plans.contact_load import backfill_contacts, load_and_verify, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
 from dialhouse.plans.traceability import write_traceable_batches
 from dialhouse.session import scratch_folder
-from dialhouse.sources.snapshot import SNAPSHOT_TIME, read_table
+from dialhouse.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables
+from dialhouse.validation.acceptance import check_reports, finding_counts
 from dialhouse.warehouse.queries import copy_of_target
 from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.table import Table, Warehouse
@@ -94,6 +97,21 @@ def contacts_load_and_verify(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_and_verify(records, target, SNAPSHOT_TIME)
 
 
+def live_tables_acceptance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load one table of current contacts and one of all their versions, and count every check's findings in each."""
+    records, stored, history = read_tables(spark, sf_dir, "contact_records", "contact_target", "contact_history")
+    warehouse = Warehouse.scratch(spark)
+
+    def loaded_and_checked(name: str, keep_versions: bool) -> DataFrame:
+        target = create_target(warehouse, replace(contacts.TARGET, name=name), stored)
+        options = {"latest_only": not keep_versions, "keep_versions": keep_versions}
+        load_contacts(records, target, initial_load=True, run_time=SNAPSHOT_TIME, **options)
+        return finding_counts(target, check_reports(target, history, SNAPSHOT_TIME))
+
+    tables = {"contacts_current": False, "contacts_versions": True}
+    return union_labelled("target_name", {name: loaded_and_checked(name, keep) for name, keep in tables.items()})
+
+
 def _evaluations_loaded(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
     target = copy_of_target(spark, sf_dir, evaluations.TARGET)
     records = read_table(spark, sf_dir, "evaluation_records")

@@ -1,5 +1,7 @@
 """The checks that a contact table must pass before it is signed off."""
 
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -17,6 +19,52 @@ from dialhouse.warehouse.setup import catalog_columns
 from dialhouse.warehouse.table import Table
 
 
+@dataclass(frozen=True)
+class _Subject:
+    """What the checks look at. ``stored`` is the table as any reader of the catalog sees it."""
+
+    table: Table
+    stored: DataFrame
+    history: DataFrame | None
+    run_time: datetime | None
+
+
+@dataclass(frozen=True)
+class Check:
+    """How to get a check's full report, and the SQL for the number of findings in one row of it."""
+
+    report: Callable[[_Subject], DataFrame]
+    findings: str
+    needs_history: bool = False
+
+
+CHECKS = {
+    "check_schema_diff": Check(lambda it: _staging_differences(it.table), "1"),
+    "check_load_coverage": Check(lambda it: content.load_coverage(it.stored), "total_rows - distinct_contacts"),
+    "check_duplicate_keys": Check(lambda it: content.duplicate_keys(it.stored, contacts.ID), "1"),
+    "check_hierarchy_columns": Check(lambda it: content.hierarchy_mismatches(it.stored), "1"),
+    "check_hierarchy_population": Check(
+        lambda it: content.hierarchy_population(it.stored), " + ".join(f"level_{n}_empty" for n in LEVEL_COLUMNS)
+    ),
+    "blank_string_report": Check(lambda it: content.blank_strings(it.stored, JSON_COLUMNS), "empty_value_count"),
+    "check_latest_status": Check(
+        lambda it: reconcile.latest_status(it.history, it.stored),
+        "if(validation_status = 'LATEST MATCHES', 0, contact_count)",
+        needs_history=True,
+    ),
+    "check_full_reconcile": Check(
+        lambda it: reconcile.full_reconciliation(it.history, it.stored),
+        "if(validation_status = 'LATEST_MATCHES', 0, contact_count)",
+        needs_history=True,
+    ),
+    "check_local_shift_summary": Check(
+        lambda it: reconcile.local_shift_summary(reconcile.local_shift_pairs(it.history, it.stored, it.run_time)),
+        "if(validation_status = 'MATCH', 0, record_count)",
+        needs_history=True,
+    ),
+}
+
+
 def acceptance_counts(target: Table, *layouts: DataFrame) -> DataFrame:
     """The ``faults`` that each ``check_name`` finds in the target as it stands now, given its source's records."""
     stored, in_source, target_rows = target.read(), F.col("in_source"), F.col("target_rows")
@@ -29,7 +77,7 @@ def acceptance_counts(target: Table, *layouts: DataFrame) -> DataFrame:
         total(target_rows - F.col("matching_rows"), where=in_source).alias("timestamp_mismatches"),
     )
     faulty_rows = {
-        "schema_differences": schema_differences(catalog_columns(target, target.staging), [target.name]),
+        "schema_differences": _staging_differences(target),
         "blank_levels": stored.where(any_of(map(is_blank, LEVEL_COLUMNS.values()))),
     }
     counts = {name: rows.agg(F.count("*").alias("faults")) for name, rows in faulty_rows.items()}
@@ -37,21 +85,34 @@ def acceptance_counts(target: Table, *layouts: DataFrame) -> DataFrame:
 
 
 def check_reports(
-    target: Table, history: DataFrame | None = None, run_time: datetime | None = None
+    target: Table, history: DataFrame | None = None, run_time: datetime | None = None, checks: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """The full reports on a loaded contact table by name; with a ``history`` of versions, also its reconciliations."""
-    stored = target.read()
-    reports = {
-        "schema_differences": schema_differences(catalog_columns(target, target.staging), [target.name]),
-        "load_coverage": content.load_coverage(stored),
-        "duplicate_keys": content.duplicate_keys(stored, contacts.ID),
-        "hierarchy_mismatches": content.hierarchy_mismatches(stored),
-        "blank_strings": content.blank_strings(stored, except_for=JSON_COLUMNS),
-    }
-    if history is None:
-        return reports
-    return reports | {
-        "latest_status": reconcile.latest_status(history, stored),
-        "full_reconciliation": reconcile.full_reconciliation(history, stored),
-        "local_shift": reconcile.local_shift_summary(reconcile.local_shift_pairs(history, stored, run_time)),
-    }
+    """The full reports of the named ``CHECKS`` on a live contact table. No table is changed.
+
+    By default all run, or without a ``history`` of versions all that need none.
+    """
+    possible = [name for name, check in CHECKS.items() if history is not None or not check.needs_history]
+    for name in checks:
+        if name not in possible:
+            raise ValueError(f"{name} needs a history" if name in CHECKS else f"there is no check named {name}")
+    subject = _Subject(target, _as_readers_see(target), history, run_time)
+    return {name: CHECKS[name].report(subject) for name in checks or possible}
+
+
+def finding_counts(target: Table, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of a table's ``check_reports`` the number of findings and the verdict, beside the table's size."""
+    counts = {name: report.agg(total(F.expr(CHECKS[name].findings)).alias("found")) for name, report in reports.items()}
+    size = _as_readers_see(target).select(F.count("*")).scalar()
+    return (
+        union_labelled("check_name", counts)
+        .selectExpr("check_name", "found AS finding_count", "found = 0 AS passed")
+        .withColumn("target_rows", size)
+    )
+
+
+def _as_readers_see(target: Table) -> DataFrame:
+    return target.warehouse.spark.table(target.catalog_name)
+
+
+def _staging_differences(target: Table) -> DataFrame:
+    return schema_differences(catalog_columns(target, target.staging), [target.name])

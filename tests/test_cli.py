@@ -60,14 +60,27 @@ def test_a_named_target_is_loaded_and_checked(spark, dialhouse, tmp_path, databa
 
     dialhouse("check-contacts @ --target versions --history ~/history --run-time 2026-09-02 --output ~/checks")
     reports = {folder.name: rows(spark.read.parquet(str(folder))) for folder in (tmp_path / "checks").iterdir()}
-    assert reports.pop("load_coverage")[0][:2] == (1, 1)
+    assert reports.pop("summary") == [(name, 0, True, 1) for name in sorted(reports)]
+    assert reports.pop("check_load_coverage")[0][:2] == (1, 1)
     assert reports == {
-        "latest_status": [("LATEST MATCHES", 1)],
-        "full_reconciliation": [("LATEST_MATCHES", 1)],
-        "local_shift": [("MATCH", 1)],
-        **dict.fromkeys(["schema_differences", "duplicate_keys", "hierarchy_mismatches", "blank_strings"], []),
+        "check_latest_status": [("LATEST MATCHES", 1)],
+        "check_full_reconcile": [("LATEST_MATCHES", 1)],
+        "check_local_shift_summary": [("MATCH", 1)],
+        "check_hierarchy_population": [(1, *[0] * 11)],
+        "check_schema_diff": [],
+        "check_duplicate_keys": [],
+        "check_hierarchy_columns": [],
+        "blank_string_report": [],
     }
 
+    deliver(contact_records(spark, contact("a", 11)), tmp_path / "contacts")
+    dialhouse("load-contacts --source ~/contacts @ --target versions --initial-load --keep-versions")
+    dialhouse("check-contacts @ --target versions --checks check_duplicate_keys --output ~/later")
+    reports = {folder.name: rows(spark.read.parquet(str(folder))) for folder in (tmp_path / "later").iterdir()}
+    assert reports == {"check_duplicate_keys": [("a", 2)], "summary": [("check_duplicate_keys", 1, False, 2)]}
+    with pytest.raises(ValueError, match="check_latest_status needs a history"):
+        dialhouse("check-contacts @ --target versions --checks check_latest_status")
+
 
 def test_the_chain_repairs_bad_bytes_and_logs_new_fields(spark, dialhouse, tmp_path, database, caplog):
     # A deliberately corrupted line, made up for this test.
