@@ -121,6 +121,27 @@ SELECT queue_name, {clean(json_value("item", "ParticipantId"))} AS speaker,
 FROM items LEFT JOIN current_contacts USING (contact_id) WHERE json_type(item) = 'OBJECT' GROUP BY 1, 2
 """
 
+_AUDIO_SIDES = " UNION ALL ".join(
+    f"""SELECT contact_id, '{side}' AS side, agent_device_operating_system AS operating_system,
+        agent_device_platform_name AS platform_name, agent_device_platform_version AS platform_version,
+        CASE WHEN isfinite(quality_{side}_audio_score) THEN quality_{side}_audio_score END AS score,
+        list_distinct([{clean("name")} FOR name IN json_extract_string(quality_{side}_audio_issues, '$[*]')]) AS issues
+    FROM current_contacts"""
+    for side in ("agent", "customer")
+)
+_SETUP = "side, operating_system, platform_name, platform_version"
+
+AUDIO_QUALITY_BY_DEVICE = f"""
+WITH {CURRENT_CONTACTS},
+measured AS (
+    SELECT *, count(*) OVER (PARTITION BY {_SETUP}) AS measured_contacts FROM ({_AUDIO_SIDES})
+    WHERE score IS NOT NULL OR len(issues) > 0)
+SELECT {_SETUP}, issue, count(*) AS contacts, measured_contacts, count(*) / measured_contacts AS issue_share,
+       avg(score) AS mean_score
+FROM (SELECT *, unnest(IF(len(issues) > 0, issues, [NULL])) AS issue FROM measured)
+GROUP BY {_SETUP}, issue, measured_contacts
+"""
+
 CONTACT_VERSION_HISTORY = f"""
 WITH {FLAT_CONTACTS},
 versions AS (

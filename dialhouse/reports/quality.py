@@ -1,6 +1,8 @@
 """How well contacts went, by the evaluators' scores and by what the conversations were like."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
@@ -13,6 +15,8 @@ from dialhouse.sources.windows import DAY_KEYS
 _QUESTION = "struct<questionRefId: string, answer: struct<value: string>>"
 _SECTION = "struct<sectionRefId: string, score: string>"
 _TURN = "struct<ParticipantId: string, Sentiment: string>"
+_DEVICE = {f"agent_device_{name}": name for name in ("operating_system", "platform_name", "platform_version")}
+_SIDES = ("agent", "customer")
 
 
 def scorecard(contact_records: DataFrame, evaluation_records: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def section_scores(evaluation_records: DataFrame) -> DataFrame:
 def category_days(analytics_records: DataFrame) -> DataFrame:
     """Per day of delivery and matched category, the conversations and how their customers felt."""
     matched = parsed(json_value("categories", "MatchedCategories"), "array<string>")
-    names = F.array_distinct(F.array_compact(F.transform(matched, cleaned))).alias("names")
+    names = _distinct_names(matched).alias("names")
     return (
         analytics.current(analytics_records, *DAY_KEYS, names, analytics.customer_sentiment().alias("sentiment"))
         .withColumn("category", F.explode("names"))
@@ -96,6 +100,46 @@ def sentiment_by_queue(analytics_records: DataFrame, contact_records: DataFrame)
     )
 
 
+def audio_by_device(contact_records: DataFrame) -> DataFrame:
+    """Per side of the call and agent device setup, how many contacts had each audio issue and how they scored.
+
+    A side is *measured* if it has a finite score or an issue. One without issues counts under a null issue.
+    """
+
+    def audio(side: str) -> Column:
+        score, issues = F.col(f"quality_{side}_audio_score"), f"quality_{side}_audio_issues"
+        return F.struct(
+            F.lit(side).alias("side"),
+            F.when(F.abs(score) < math.inf, score).alias("score"),
+            _distinct_names(F.from_json(issues, "array<string>")).alias("issues"),
+        )
+
+    stored = [f"quality_{side}_audio_{part}" for side in _SIDES for part in ("score", "issues")]
+    setup = ["side", *_DEVICE.values()]
+    per_issue = (
+        contacts.current(contact_records, *_DEVICE, *stored)
+        .withColumnsRenamed(_DEVICE)
+        .select(*_DEVICE.values(), F.inline(F.array(*map(audio, _SIDES))))
+        .select(*setup, "score", F.posexplode_outer("issues").alias("place", "issue"))
+        .where("score IS NOT NULL OR issue IS NOT NULL")
+        .groupBy(*setup, "issue")
+        .agg(
+            F.count("*").alias("contacts"),
+            F.avg("score").alias("mean_score"),
+            F.expr("count_if(coalesce(place, 0) = 0)").alias("first_mentions"),
+        )
+    )
+    # Every measured side has exactly one first row, so the setup's total needs no second pass over the contacts.
+    measured = F.sum("first_mentions").over(Window.partitionBy(*setup))
+    return per_issue.withColumn("measured_contacts", measured).selectExpr(
+        *setup, "issue", "contacts", "measured_contacts", "contacts / measured_contacts AS issue_share", "mean_score"
+    )
+
+
+def _distinct_names(names: Column) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(names, cleaned)))
+
+
 def _form_items(evaluation_records: DataFrame, column: str, item_type: str) -> DataFrame:
     """``form_id`` and each object ``item`` in a JSON list column of the current evaluations."""
     return (

@@ -61,6 +61,11 @@ def transcript_sentiment_by_queue(spark: SparkSession, sf_dir: str) -> DataFrame
     return quality.sentiment_by_queue(*read_tables(spark, sf_dir, "analytics_records", "contact_records"))
 
 
+def audio_quality_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which agent device setups have poor sound, with the customer's side for comparison."""
+    return quality.audio_by_device(read_table(spark, sf_dir, "contact_records"))
+
+
 def contact_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contact's numbered versions with their periods of validity."""
     return journeys.version_history(read_table(spark, sf_dir, "contact_records"))

@@ -14,6 +14,7 @@ from tests.helpers import (
     contact_records,
     evaluation,
     evaluation_records,
+    frame,
     local,
     rows,
 )
@@ -35,6 +36,29 @@ def test_a_contact_counts_once_on_its_local_day(spark):
     assert rows(service.queue_days(records)) == [(date(2026, 9, 1), "q", 2, 1, 1, None, None, 30.0)]
 
 
+def test_a_contact_with_several_audio_issues_is_measured_once(spark):
+    audio = "struct<Audio struct<QualityScore double, PotentialQualityIssues array<string>>>"
+    ddl = f"contactid string, qualitymetrics struct<Agent {audio}, Customer {audio}>"
+
+    def heard(side: str, score: float | None, issues: list | None) -> dict:
+        return {side: {"Audio": {"QualityScore": score, "PotentialQualityIssues": issues}}}
+
+    calls = [
+        ("a", heard("Agent", 2.0, ["Jitter", " Jitter ", "Loss", " ", None]) | heard("Customer", 5.0, [])),
+        ("b", heard("Agent", float("nan"), ["Loss"])),
+        ("c", heard("Agent", 4.0, None)),
+        ("d", heard("Agent", 3.0, [""])),
+        ("not measured", heard("Agent", float("-inf"), [])),
+        ("no audio", None),
+    ]
+    assert rows(quality.audio_by_device(frame(spark, ddl, calls))) == [
+        ("agent", None, None, None, None, 2, 4, 0.5, 3.5),
+        ("agent", None, None, None, "Jitter", 1, 4, 0.25, 2.0),
+        ("agent", None, None, None, "Loss", 2, 4, 0.5, 2.0),
+        ("customer", None, None, None, None, 1, 1, 1.0, 5.0),
+    ]
+
+
 def test_the_longest_line_agrees_with_counting_at_every_arrival(spark):
     chance, midnight = random.Random(9), datetime.fromisoformat(AFTER)
     waits = [(start, start + chance.randrange(-5, 200)) for start in chance.choices(range(-300, 30), k=200)]
