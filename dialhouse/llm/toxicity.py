@@ -16,8 +16,8 @@ from dialhouse.llm.arrays import as_bytes
 from dialhouse.llm.training import MAX_EXAMPLE_BYTES, MAX_EXAMPLES, Adam, TextModel, balanced_batches, fit_on_sample
 
 # An n-gram has from three to this many characters.
-LONGEST_GRAM = 7
-BUCKET_BITS, DIMENSIONS = 20, 4
+LONGEST_GRAM = 9
+BUCKET_BITS, DIMENSIONS = 22, 4
 
 _STEPS, _BATCH, _RATE, _LABEL_NOISE = 150, 64, 0.1, 0.02
 # An n-gram is learnt if this many texts have it, and one with full evidence moves at this multiple of the rate.

@@ -76,6 +76,18 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(subwords):
     assert (subwords.scores(pa.array(toxic)) > 0.7).mean() >= 0.9
 
 
+def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_parts():
+    dice, harmless = random.Random(8), ["blockhelm", "clockheavy", "rockhead"]
+
+    def text(toxic: bool) -> str:
+        return " ".join([insulting(dice, "blockhead" * toxic), *harmless * dice.randint(1, 4)])
+
+    targets = (np.arange(400) % 5 == 0).astype(int)
+    model = SubwordClassifier.fit(pa.array(map(text, map(bool, targets))), targets)
+    predicted = model.scores(pa.array(map(text, map(bool, targets)))) >= 0.7
+    assert (predicted == targets).mean() >= 0.98
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(subwords):
     filler, rant = prose(random.Random(1), 50_000), " ".join(INSULTS * 100)
     first, last, neither = subwords.scores(pa.array([f"{rant} {filler}", f"{filler} {rant}", filler]))
