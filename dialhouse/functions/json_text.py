@@ -5,10 +5,11 @@ JSON, with numbers spelled as they came. Text that is not exactly one well-forme
 whole, never a partial result.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from dialhouse.functions.logic import as_column, computed_once
 from dialhouse.quoting import identifier
@@ -60,8 +61,7 @@ def json_fields(text: Column | str, keys: Iterable[str]) -> Column:
     keys = list(keys)
 
     def named(values: Column) -> Column:
-        # Not aliases: Spark drops those inside a lambda that is selected beside a generator.
-        return F.named_struct(*(part for place, key in enumerate(keys) for part in (F.lit(key), values[place])))
+        return _struct_of({key: values[place] for place, key in enumerate(keys)})
 
     def is_altered(values: Column) -> Column:
         return values.contains(_MARK) | values.contains(_SURROGATE)
@@ -100,16 +100,9 @@ def json_value(text: Column | str, key: str, *steps: str | int) -> Column:
 
 
 def json_objects(text: Column | str, struct_type: str) -> Column:
-    """The elements of a list as structs, with null for each element that is not an object.
-
-    A regular list takes one parse. Only one that holds stray values is taken apart element by element.
-    """
-    one_by_one = F.zip_with(
-        parsed(text, "array<string>"),
-        F.from_json(_strings_marked(text), "array<string>"),
-        lambda item, marked: F.when(marked.startswith("{"), F.from_json(item, struct_type)),
-    )
-    return F.coalesce(parsed(text, f"array<{struct_type}>"), one_by_one)
+    """The elements of a list as structs of strings and structs, with null for each one that is not an object."""
+    objects = computed_once(_protected(text), lambda document: _listed_objects(document, struct_type))
+    return F.transform(objects, lambda item: _unprotected_fields(item, StructType.fromDDL(struct_type)))
 
 
 def first_json_object(text: Column | str, struct_type: str) -> Column:
@@ -117,7 +110,7 @@ def first_json_object(text: Column | str, struct_type: str) -> Column:
     is_list = F.regexp_like(text, F.lit(r"\A\s*\["))
     irregular = F.when(is_json_object(text), F.from_json(text, struct_type))
     alone = F.coalesce(parsed(text, struct_type), irregular)
-    return F.when(is_list, F.get(json_objects(text, struct_type), 0)).otherwise(alone)
+    return F.when(is_list, F.get(_listed_objects(text, struct_type), 0)).otherwise(alone)
 
 
 def string_valued_objects(text: Column | str) -> Column:
@@ -144,6 +137,21 @@ def json_member_types(text: Column | str) -> Column:
     )
 
 
+def _struct_of(fields: Mapping[str, Column]) -> Column:
+    """Not by aliases: Spark drops those inside a lambda that is selected beside a generator."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
+def _listed_objects(text: Column | str, struct_type: str) -> Column:
+    """A regular list takes one parse. Only one that holds stray values is taken apart element by element."""
+    one_by_one = F.zip_with(
+        parsed(text, "array<string>"),
+        F.from_json(_strings_marked(text), "array<string>"),
+        lambda item, marked: F.when(marked.startswith("{"), F.from_json(item, struct_type)),
+    )
+    return F.coalesce(parsed(text, f"array<{struct_type}>"), one_by_one)
+
+
 def _protected(text: Column | str) -> Column:
     """JSON that Spark can read without changing a value. A backslash of the content gets a mark as well.
 
@@ -175,6 +183,13 @@ def _unprotected(value: Column) -> Column:
     )
 
 
+def _unprotected_fields(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return _unprotected(value)
+    fields = {field.name: _unprotected_fields(value[field.name], field.dataType) for field in data_type}
+    return F.when(value.isNotNull(), _struct_of(fields))
+
+
 def _unprotected_members(members: Column) -> Column:
     return F.transform_values(members, lambda _, value: _unprotected(value))
 

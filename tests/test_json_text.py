@@ -86,6 +86,13 @@ def test_stray_list_elements_do_not_hide_the_objects(spark):
     assert applied(spark, lambda text: json_objects(text, "struct<a: string>"), expected) == expected
 
 
+def test_values_in_listed_objects_stay_as_delivered(spark):
+    values = ["12345678.5", "1.50", "1e2", '{"mood":"😀","amount":0.10}']
+    expected = {f'[{stray}{{"answer": {{"value": {value}}}}}]': value for value in values for stray in ("", "2.5, ")}
+    shape = "struct<answer: struct<value: string>>"
+    assert applied(spark, lambda text: F.element_at(json_objects(text, shape), -1).answer.value, expected) == expected
+
+
 def test_an_object_or_the_first_of_a_list(spark):
     expected = {
         **dict.fromkeys(['{"a": {"n": "x"}}', ' [{"a": {"n": "x"}}, {"a": {"n": "y"}}]'], "x"),
