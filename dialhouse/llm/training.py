@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dialhouse.llm.arrays import as_bytes
 from dialhouse.llm.documents import annotate, share
 from dialhouse.operators.joins import join_skewed
-from dialhouse.session import materialize
 
 # Models are fitted in one process, on at most this many labelled texts of at most this size in all.
 MAX_EXAMPLES = 4000
@@ -42,7 +41,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_byt
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"), F.octet_length(text).alias("size"))
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     copies = join_skewed(texts, labels, "doc_id").groupBy("lot", "size")
-    labelled = materialize(copies.agg(F.max("label").alias("label")))
+    labelled = copies.agg(F.max("label").alias("label"))
 
     def first_lots(label: int) -> DataFrame:
         eligible = labelled.where((F.col("label") == label) & (F.col("size") <= max_bytes // 20))
