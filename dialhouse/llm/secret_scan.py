@@ -55,6 +55,7 @@ Span = tuple[str, int, int]
 class _Scanner:
     ranks: dict[bytes, int]
     max_ratio: float
+    whole_matches: bool
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -65,8 +66,8 @@ class _Scanner:
         spans = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in SHAPES.items():
             for row, matches in _matches(texts, pattern):
-                places = (match.span(match.lastindex) for match in matches)
-                spans[row] += [(kind, start, end) for start, end in places if end - start >= least]
+                kept = (match for match in matches if len(match[match.lastindex]) >= least)
+                spans[row] += [(kind, *match.span(0 if self.whole_matches else match.lastindex)) for match in kept]
         for row, matches in _matches(texts, _CANDIDATE):
             spans[row] += list(self._random_strings(matches, spans[row]))
         return [sorted(found, key=_start) for found in spans]
@@ -110,19 +111,21 @@ def scan_secrets(
     vocabulary: str = VOCABULARY,
     max_characters_per_token: float = MAX_CHARACTERS_PER_TOKEN,
     redact: bool = False,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``docs`` with ``secrets``: a list of ``(kind, start, end)`` in code points, by start and then by kind.
 
     The kinds are those of ``SHAPES`` and then ``random``: twenty or more characters of the base64 alphabets
     with fewer than ``max_characters_per_token`` under the tiktoken rank file ``vocabulary``. Digests, UUIDs,
     ULIDs, names, paths, numbers and what lies within a secret of known shape are not put to that test.
+    The span of an assignment is its value or, with ``whole_matches``, runs from its keyword to the value's end.
 
     With ``redact``, ``redacted_text`` is added too, with ``<kind>`` in place of each secret. A null text
     counts as empty and has no secrets. Every row is scanned whole and on its own.
     """
     lines = Path(tokenizer_file(vocabulary)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    scanner = share(docs.sparkSession, _Scanner(ranks, max_characters_per_token))
+    scanner = share(docs.sparkSession, _Scanner(ranks, max_characters_per_token, whole_matches))
 
     def scan(texts: pa.LargeBinaryArray) -> list[list]:
         spans = scanner.value.scan(texts)

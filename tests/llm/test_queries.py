@@ -55,7 +55,7 @@ def test_digest_columns_of_a_tiny_snapshot(spark, tmp_path):
     documents(spark, [(1, text), (2, f"<{text}>"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
 
     first, _, last = in_order(queries.secret_spans(spark, str(tmp_path)).collect())
-    assert first == (1, 1, 0, 1, digest("assign:8:40,hex:8:40"), "assign:8:40,hex:8:40,random:45:69")
+    assert first == (1, 1, 0, 1, digest("assign:2:40,hex:8:40"), "assign:2:40,hex:8:40,random:45:69")
     assert last == (3, 0, 0, 0, digest(""), "")
     assert in_order(queries.substring_dedup(spark, str(tmp_path)).collect()) == [
         (1, 70, 0, 0, digest(text)),
@@ -65,3 +65,14 @@ def test_digest_columns_of_a_tiny_snapshot(spark, tmp_path):
     components = in_order(queries.simhash_components(spark, str(tmp_path)).collect())
     assert components[2] == (3, "0" * 16, 3)
     assert all(re.fullmatch("[0-9a-f]{16}", fingerprint) for _, fingerprint, _ in components)
+
+
+def test_an_assignment_is_listed_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    # The keys and the password are made up for the test.
+    texts = ['😀 my_API_KEY" : "abc.defgh" x', "secret=AKIAABCDEFGH1234", "password=1234567"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert in_order(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (0, 1, 0, 0, digest("assign:5:26"), "assign:5:26"),
+        (1, 1, 1, 0, digest("assign:0:23,access:7:23"), "assign:0:23,access:7:23"),
+        (2, 0, 0, 0, digest(""), ""),
+    ]
