@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from dialhouse.llm.documents import NO_ID, SLICE_BYTES, id_or_last, text_blocks,
 from dialhouse.llm.wand import BlockMaxIndex, best_first
 from dialhouse.llm.words import Words
 from dialhouse.operators.joins import join_skewed
-from dialhouse.session import materialize
+from dialhouse.session import materialize, session_settings
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 20 << 20
@@ -30,14 +30,28 @@ _SHARDS = (
     "documents long, words long, ids array<long>, lengths array<long>,"
     " terms array<binary>, sizes array<long>, postings binary, frequencies binary"
 )
-# So is a block of queries. Query q has the next sizes[q] of the numbers, which are places in terms and rarities.
+# Spark reads thousands of rows at once, but never beyond a row group. So each large row ends its row group.
+_LARGE_ROWS = {
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.enable.dictionary": "false",
+}
+# A block of queries is one row too.
+# Query q has the next sizes[q] of the numbers, which are places in terms and rarities.
 _QUERY_BLOCKS = (
-    "query_ids array<long>, sizes array<long>, numbers array<int>, times array<int>,"
+    "number int, query_ids array<long>, sizes array<long>, numbers array<int>, times array<int>,"
     " terms array<binary>, rarities array<double>"
 )
 # The best k for each of a few queries, row after row. Unused places have the score zero.
 _RANKINGS = "first_query long, query_ids array<long>, ids array<long>, scores array<double>"
 _QUERIES_PER_RANKING = 64
+# The shards are dealt to just enough tasks for each core to get this many.
+_TASKS_PER_CORE = 8
+
+# The ids and the scores of the best documents, one row for each query.
+_Best = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -70,7 +84,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         return map(_shard, text_blocks(batches, "text", shard_bytes))
 
     texts = docs.select(id_or_last().alias("id"), F.make_valid_utf8("text").alias("text"))
-    return materialize(texts.mapInArrow(index, _SHARDS))
+    return materialize(texts.mapInArrow(index, _SHARDS), options=_LARGE_ROWS)
 
 
 def search(
@@ -87,28 +101,31 @@ def search(
     length / mean length))``. Equal scores rank by id, null last. Only documents that share a term are listed,
     so a query without words has no rows. Rows with the same id are one query; those without an id are ignored.
 
-    Queries may be as many as documents. Each block of them meets each shard, both read from shared storage,
-    and the rankings are merged as a stream, so no task holds more than one of either.
+    Queries may be as many as documents. Each block of them meets each shard. A task holds one block, takes its
+    shards one at a time, and sends on only the best documents of them all.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     documents, words = (total or 1 for total in index.agg(F.sum("documents"), F.sum("words")).first())
 
-    def rank(meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in meetings:
-            for shard, block in zip(batch["shard"], batch["block"]):
-                yield _rankings(shard, block, k, k1, b, words / documents)
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meetings = (meeting for batch in batches for meeting in zip(batch["shard"], batch["block"]))
+        for _, of_one_block in groupby(meetings, lambda meeting: meeting[1]["number"].as_py()):
+            best = None
+            for shard, block in of_one_block:
+                best = _with_shard(best, shard, block, k, k1, b, words / documents)
+            yield _rankings(*_arrays(block, "query_ids"), best)
 
     def merge(rankings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merged(rankings, k)
 
-    blocks = _query_blocks(index, queries, documents, block_terms).select(F.struct("*").alias("block"))
-    meetings = index.select(F.struct("*").alias("shard")).join(blocks.hint("shuffle_replicate_nl"))
-    merged = (
-        meetings.mapInArrow(rank, _RANKINGS)
-        .groupBy("first_query")
-        .applyInArrow(merge, "query_id long, rank long, doc_id long, score double")
-    )
+    blocks, block_count = _query_blocks(index, queries, documents, block_terms)
+    tasks = _TASKS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism
+    shards = index.coalesce(math.ceil(tasks / block_count)).select(F.struct("*").alias("shard"))
+    meetings = shards.join(blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl"))
+    with session_settings(index.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        rankings = materialize(meetings.mapInArrow(rank, _RANKINGS))
+    merged = rankings.groupBy("first_query").applyInArrow(merge, "query_id long, rank long, doc_id long, score double")
     return merged.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
@@ -141,20 +158,25 @@ def _shard(slices: list[pa.RecordBatch]) -> pa.RecordBatch:
     )
 
 
-def _query_blocks(index: DataFrame, queries: DataFrame, documents: int, block_terms: int) -> DataFrame:
-    """The queries' known terms, each with its count and its rarity in the whole corpus."""
+def _query_blocks(index: DataFrame, queries: DataFrame, documents: int, block_terms: int) -> tuple[DataFrame, int]:
+    """The queries' known terms, each with its count and its rarity in the whole corpus, and the number of blocks.
+
+    Each block is a partition of its own, since a cross join keeps a whole partition of them in memory.
+    """
     texts = queries.selectExpr("bigint(query_id) AS query_id", "make_valid_utf8(text) AS text").dropna()
     asked = materialize(texts.mapInArrow(_query_terms, "query_id long, term binary, times int"))
     listed = index.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
     spread = listed.groupBy("term").agg(F.sum("size").alias("df"))
     rarity = F.log1p((documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(max(asked.count(), 1) / block_terms)))
-    return materialize(
+    count = math.ceil(max(asked.count(), 1) / block_terms)
+    block = F.pmod(F.xxhash64("query_id"), F.lit(count)).cast("int")
+    blocks = (
         join_skewed(asked.groupBy("query_id", "term").agg(F.sum("times").cast("int").alias("times")), spread, "term")
         .select(block.alias("block"), "query_id", "term", "times", rarity.alias("rarity"))
         .groupBy("block")
         .applyInArrow(_query_block, _QUERY_BLOCKS)
     )
+    return materialize(blocks, options=_LARGE_ROWS).repartitionById(count, "number"), count
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +193,18 @@ def _query_block(rows: pa.Table) -> pa.Table:
     rarities = np.zeros(len(terms.dictionary))
     rarities[terms.indices.to_numpy()] = rows["rarity"].to_numpy()
     columns = [query_ids, sizes, terms.indices, rows["times"].to_numpy(), terms.dictionary, rarities]
-    return pa.table(list(map(_one_list, columns)), ["query_ids", "sizes", "numbers", "times", "terms", "rarities"])
+    names = ["number", "query_ids", "sizes", "numbers", "times", "terms", "rarities"]
+    return pa.table([rows["block"][:1], *map(_one_list, columns)], names)
 
 
 def _arrays(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
     return [row[name].values.to_numpy() for name in names]
 
 
-def _rankings(
-    shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float, b: float, mean_length: float
-) -> pa.RecordBatch:
-    """The best ``k`` documents of one shard for each query of one block."""
+def _with_shard(
+    best: _Best | None, shard: pa.StructScalar, block: pa.StructScalar, k: int, k1: float, b: float, mean_length: float
+) -> _Best:
+    """For each query of one block, the best ``k`` among the ``best`` so far and the documents of one more shard."""
     doc_ids, lengths, list_sizes = _arrays(shard, "ids", "lengths", "sizes")
     query_ids, sizes, numbers, times, rarities = _arrays(block, "query_ids", "sizes", "numbers", "times", "rarities")
     # Only the lists of the block's terms are loaded. A term that the shard lacks gets an empty one.
@@ -195,22 +218,31 @@ def _rankings(
 
     queries = ((numbers[start:end], times[start:end]) for start, end in pairwise(offsets_of(sizes)))
     ids, scores = np.zeros((len(query_ids), k), np.int64), np.zeros((len(query_ids), k))
-    for query, (best, units) in enumerate(index.search(queries, k)):
-        ids[query, : len(best)], scores[query, : len(best)] = best, units * _SCORE_UNIT
+    floors = best[1][:, -1] / _SCORE_UNIT if best else None
+    for query, (found, units) in enumerate(index.search(queries, k, floors)):
+        ids[query, : len(found)], scores[query, : len(found)] = found, units * _SCORE_UNIT
+    return _better_of(best, (ids, scores), k)
+
+
+def _better_of(best: _Best | None, found: _Best, k: int) -> _Best:
+    ids, scores = map(np.hstack, zip(best, found)) if best else found
+    order = best_first(scores, ids, k)
+    return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+
+
+def _rankings(query_ids: np.ndarray, best: _Best) -> pa.RecordBatch:
     cuts = np.append(np.arange(0, len(query_ids), _QUERIES_PER_RANKING), len(query_ids))
-    matrices = (lists(values.ravel(), k * cuts) for values in (ids, scores))
+    matrices = (lists(values.ravel(), values.shape[1] * cuts) for values in best)
     columns = [query_ids[cuts[:-1]], lists(query_ids, cuts), *matrices]
     return pa.record_batch(columns, ["first_query", "query_ids", "ids", "scores"])
 
 
 def _merged(rankings: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch:
     """The best of all shards' rankings for the same few queries."""
-    best = []
+    best = None
     for ranking in (row for batch in rankings for row in batch.to_struct_array()):
-        query_ids, *found = _arrays(ranking, "query_ids", "ids", "scores")
-        ids, scores = (np.hstack([values.reshape(-1, k), *best[side : side + 1]]) for side, values in enumerate(found))
-        order = best_first(scores, ids, k)
-        best = [np.take_along_axis(values, order, 1) for values in (ids, scores)]
+        query_ids, ids, scores = _arrays(ranking, "query_ids", "ids", "scores")
+        best = _better_of(best, (ids.reshape(-1, k), scores.reshape(-1, k)), k)
     ids, scores = best
     queries, ranks = used = np.nonzero(scores)
     columns = [query_ids[queries], ranks + 1, ids[used], scores[used]]

@@ -7,7 +7,7 @@ pivot test is taken for all documents at once, and again whenever the threshold
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, repeat
 
 import numpy as np
 
@@ -51,8 +51,14 @@ class BlockMaxIndex:
         self._block_maxima = self._unpacked.reshape(blocks, BLOCK_DOCUMENTS, len(long)).max(1)
         self.scored = 0
 
-    def search(self, queries: Iterable[Query], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and scores of the best ``k`` documents that have any of its terms."""
+    def search(
+        self, queries: Iterable[Query], k: int, floors: Iterable[float] | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of the best ``k`` documents that have any of its terms.
+
+        Given ``floors``, one for each query, documents that score less are left out.
+        """
+        floors = repeat(0) if floors is None else iter(floors)
         for some in batched(queries, max(_BOUNDS_AT_ONCE // len(self._block_maxima), 1)):
             long_times, short_parts = np.zeros((len(some), self._unpacked.shape[1])), []
             for own_times, (terms, times) in zip(long_times, some):
@@ -61,12 +67,14 @@ class BlockMaxIndex:
                 own_times[columns[is_long]] = times[is_long]
                 short_parts.append((terms[~is_long], times[~is_long]))
             for own_times, possible, short_part in zip(long_times, long_times @ self._block_maxima.T, short_parts):
-                yield self._top(self._short_sums(*short_part), possible, own_times, k)
+                yield self._top(self._short_sums(*short_part), possible, own_times, k, next(floors))
 
-    def _top(self, known: np.ndarray, possible: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _top(
+        self, known: np.ndarray, possible: np.ndarray, times: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Short lists have added ``known`` to each document; long ones add at most what is ``possible`` per block."""
         bounds = known + possible.repeat(BLOCK_DOCUMENTS)[: len(known)]
-        best, scores, threshold, step = np.zeros(0, np.intp), np.zeros(0), 1, _FIRST_STEP * k
+        best, scores, threshold, step = np.zeros(0, np.intp), np.zeros(0), max(floor, 1), _FIRST_STEP * k
         while len(pivots := (bounds >= threshold).nonzero()[0]):
             if len(pivots) > step:
                 pivots = pivots[bounds[pivots].argpartition(-step)[-step:]]

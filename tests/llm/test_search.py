@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dialhouse.llm.arrays import offsets_of
@@ -50,6 +51,45 @@ def test_equals_brute_force_however_it_is_sharded(spark, shard_bytes, block_term
     assert list(map(tuple, result.orderBy("query_id", "rank").collect())) == list(brute_force(rows, queries, 5))
 
 
+def test_a_task_gets_one_query_block_and_one_shard_at_a_time(spark, monkeypatch):
+    dice = random.Random(9)
+    rows = [(n, prose(dice, 40)) for n in range(60)]
+    index = build_index(documents(spark, rows), shard_bytes=1000)
+    met, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(index).mapInArrow
+
+    def watched(batches):
+        blocks = set()
+        for batch in batches:
+            if "shard" in batch.schema.names:
+                blocks.update(block["query_ids"][0].as_py() for block in batch["block"])
+                met.add(len(batch))
+                crowded.add(len(batch) > 1 or len(blocks) > 1)
+            yield batch
+
+    def watched_map(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(watched(batches)), schema)
+
+    monkeypatch.setattr(type(index), "mapInArrow", watched_map)
+    result = search(index, asking(spark, rows[::3]), k=3, block_terms=150)
+    assert sorted(map(tuple, result.collect())) == list(brute_force(rows, rows[::3], 3))
+    assert met.value > index.count()
+    assert crowded.value == 0
+
+
+def test_large_shards_are_stored_so_that_they_are_read_one_by_one(spark):
+    text = "array_join(transform(sequence(1, 40000), n -> md5(concat(id, '-', n))), ' ') AS text"
+    (file,) = build_index(spark.range(0, 3, 1, 1).selectExpr("id AS doc_id", text), shard_bytes=1).inputFiles()
+    stored = pq.read_metadata(file)
+    assert (stored.num_rows, stored.num_row_groups) == (3, 3)
+
+
+def test_a_floor_keeps_the_documents_that_tie_with_it():
+    index = BlockMaxIndex(np.arange(4), np.array([0, 4]), np.arange(4), np.array([5.0, 7.0, 9.0, 7.0]))
+    ((best, _),) = index.search([(np.array([0]), np.array([1]))], 10, [7])
+    assert best.tolist() == [2, 1, 3]
+
+
 def test_most_documents_are_pruned_unscored():
     dice = np.random.default_rng(9)
     shares = np.array([0.9, 0.5, 0.3, 0.02, 0.01, 0.01])
