@@ -135,7 +135,8 @@ def local_shift_pairs(history: DataFrame, target: DataFrame, run_time: datetime
     )
     stored = target.select(ID, begun.alias("flattened_timestamp"))
     status = F.when(F.col("flattened_timestamp") == F.col("expected_local"), "MATCH").otherwise("MISMATCH")
-    pairs = join_skewed(stored, starts, ID)
+    # Both sides grow, and Spark takes two columns of the wide target for small enough to broadcast.
+    pairs = join_skewed(stored, starts.hint("merge"), ID)
     return pairs.select(*starts.columns, "flattened_timestamp", status.alias("validation_status"))
 
 

@@ -7,11 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dialhouse.operators.merge import upsert
+from dialhouse.session import materialize, session_settings
 from dialhouse.warehouse import table as stored_tables
 from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.table import ConcurrentChange, Warehouse
-from tests.helpers import Stopped, frame, rows, stop
+from tests.helpers import Stopped, final_plan, frame, rows, stop
 
 LAYOUT = TableLayout("notes", {"id": "string", "note": "string"}, required=("id",), indexed=("id",))
 
@@ -171,3 +172,14 @@ def test_the_folder_may_have_spaces_and_quotes(spark, notes, tmp_path):
     table = create_target(warehouse, LAYOUT, notes(("a", "old")))
     table.load(notes(("a", "new")), upsert("id"))
     assert seen_by_readers(table) == [("a", "new")]
+
+
+@pytest.mark.parametrize("most_keys, is_broadcast", [(2, True), (1, False)])
+def test_only_a_small_merge_broadcasts_keys_on_a_guess(spark, table, notes, monkeypatch, most_keys, is_broadcast):
+    plans, exchange = [], table.exchange
+    monkeypatch.setattr(stored_tables, "MAX_BROADCAST_KEYS", most_keys, raising=False)
+    monkeypatch.setattr(table, "exchange", lambda old, new: plans.append(final_plan(new)) or exchange(old, new))
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        table.merge(materialize(notes(("a", "new"), ("b", "new"))), upsert("id"))
+    assert ("Broadcast" in plans[0]) == is_broadcast
+    assert seen_by_readers(table) == [("a", "new"), ("b", "new")]

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from dialhouse.feeds import evaluations
+from dialhouse.session import materialize
 from dialhouse.validation import catalog, content, reconcile
 from tests.helpers import (
     RUN_TIME,
@@ -130,3 +131,10 @@ def test_blanks_are_found_in_whatever_text_columns_a_table_has(spark):
 def test_an_empty_table_has_zero_counts(spark):
     coverage = only_row(content.load_coverage(frame(spark, f"{TIMES}, etl_loaded_timestamp timestamp_ntz", [])))
     assert (coverage["total_rows"], coverage["latest_update"], coverage["one_row_per_contact"]) == (0, None, True)
+
+
+def test_start_times_are_compared_without_broadcasting_either_table(spark):
+    history, target = (materialize(frame(spark, TIMES, [("a", None, local(hour))])) for hour in (10, 12))
+    pairs = reconcile.local_shift_pairs(history, target, RUN_TIME)
+    assert "Broadcast" not in final_plan(pairs)
+    assert rows(pairs, "contact_id", "validation_status") == [("a", "MATCH")]
