@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
@@ -183,3 +184,13 @@ def test_only_a_small_merge_broadcasts_keys_on_a_guess(spark, table, notes, monk
         table.merge(materialize(notes(("a", "new"), ("b", "new"))), upsert("id"))
     assert ("Broadcast" in plans[0]) == is_broadcast
     assert seen_by_readers(table) == [("a", "new"), ("b", "new")]
+
+
+def test_indexing_does_not_slow_down_under_a_long_path(spark, tmp_path):
+    def seconds_to_create(folder: Path) -> float:
+        warehouse, start = Warehouse(spark, str(folder), f"paths_{uuid4().hex}"), time.monotonic()
+        warehouse.table("notes").create(LAYOUT, spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS id"))
+        return time.monotonic() - start
+
+    usual = seconds_to_create(tmp_path / "short")
+    assert seconds_to_create(tmp_path.joinpath(*["long" * 60] * 8)) < 3 * usual + 5
