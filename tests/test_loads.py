@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialhouse.feeds import analytics, contacts, evaluations
+from dialhouse.plans import staged_load
 from dialhouse.plans.contact_load import backfill_contacts, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
 from dialhouse.plans.staged_load import switch
+from dialhouse.session import session_settings
 from dialhouse.sources import folders, footers
 from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.snapshot import read_tables
@@ -233,3 +235,16 @@ def test_the_analytics_log_has_counts_and_a_sample_but_no_conversation(spark, wa
     assert "3 read, 1 without id, 1 duplicates" in caplog.text
     assert "'contact_id': 'c'" in caplog.text
     assert "secret" not in caplog.text
+
+
+def test_a_larger_source_is_ranked_in_more_tasks(spark, target, tmp_path, monkeypatch):
+    records = (contact(f"c{n}", 9, arrived=f"2026-09-01-{n % 12:02}") for n in range(240))
+    deliver(contact_records(spark, *records), tmp_path)
+    file_size = max(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr(staged_load, "SOURCE_BYTES_PER_TASK", file_size, raising=False)
+    few_partitions = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, few_partitions):
+        load_contacts(FeedFolder(spark, str(tmp_path)), target, initial_load=True, staging_only=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    staged = target.staging.read()
+    assert (staged.count(), len(staged.inputFiles())) == (240, 12)
