@@ -13,6 +13,7 @@ from dialhouse.session import session_settings
 from dialhouse.sources import folders, footers
 from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.snapshot import read_tables
+from dialhouse.streaming.loads import stream_contacts
 from dialhouse.validation.acceptance import acceptance_counts
 from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.target import LoadReport
@@ -248,3 +249,17 @@ def test_a_larger_source_is_ranked_in_more_tasks(spark, target, tmp_path, monkey
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     staged = target.staging.read()
     assert (staged.count(), len(staged.inputFiles())) == (240, 12)
+
+
+def test_a_stream_reads_a_large_batch_in_small_tasks(spark, target, tmp_path, monkeypatch):
+    deliver(contact_records(spark, *(contact(f"c{n}", 9, arrived=f"2026-09-01-{n:02}") for n in range(12))), tmp_path)
+    file_size, tasks = max(file.stat().st_size for file in tmp_path.rglob("*.parquet")), []
+
+    def count_tasks(_, batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return LoadReport()
+
+    monkeypatch.setattr(staged_load, "SOURCE_BYTES_PER_TASK", file_size, raising=False)
+    monkeypatch.setattr(staged_load.StagedLoad, "load_batch", count_tasks)
+    stream_contacts(FeedFolder(spark, str(tmp_path)), target, keep_versions=True)
+    assert tasks == [12]
