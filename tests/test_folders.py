@@ -3,7 +3,9 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
+from dialhouse.session import session_settings, split_settings
 from dialhouse.sources.discovery import Discovery, discover_partitions
 from dialhouse.sources.folders import FeedFolder, FeedTable, append_once
 from dialhouse.sources.new_files import FileBatch, FileLedger
@@ -110,3 +112,12 @@ def test_discovery_reports_vanished_partitions_and_clashing_files(spark, tmp_pat
     assert found.vanished == [("2026", "08", "30")]
     assert found.schema_changes == ["the new files disagree with each other about a column's type"]
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 3
+
+
+def test_the_one_file_of_a_busy_day_is_shared_among_tasks(spark, tmp_path):
+    day = spark.range(30_000).selectExpr("md5(string(id)) AS a", "'2026' AS year", "'09' AS month", "'01' AS day")
+    append_once(day, str(tmp_path / "feed"), str(tmp_path / "receipt"), DAY_KEYS)
+    (file,) = tmp_path.rglob("*.parquet")
+    with session_settings(spark, split_settings(spark, file.stat().st_size // 3)):
+        per_task = FeedFolder(spark, str(tmp_path / "feed")).read().groupBy(F.spark_partition_id()).count()
+        assert rows(per_task, "count") == [(10_000,)] * 3

@@ -1,6 +1,7 @@
 import logging
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,13 +9,14 @@ from dialhouse.feeds import analytics, contacts, evaluations
 from dialhouse.plans import staged_load
 from dialhouse.plans.contact_load import backfill_contacts, load_contacts
 from dialhouse.plans.document_loads import load_analytics, load_evaluations
-from dialhouse.plans.staged_load import switch
-from dialhouse.session import session_settings
+from dialhouse.plans.staged_load import StagedLoad, switch
+from dialhouse.session import materialize, session_settings
 from dialhouse.sources import folders, footers
 from dialhouse.sources.folders import FeedFolder, FeedTable
 from dialhouse.sources.snapshot import read_tables
 from dialhouse.streaming.loads import stream_contacts
 from dialhouse.validation.acceptance import acceptance_counts
+from dialhouse.warehouse.layout import TableLayout
 from dialhouse.warehouse.setup import create_target
 from dialhouse.warehouse.target import LoadReport
 from tests.helpers import (
@@ -27,6 +29,7 @@ from tests.helpers import (
     deliver,
     evaluation,
     evaluation_records,
+    final_plan,
     frame,
     rows,
     stop,
@@ -263,3 +266,30 @@ def test_a_stream_reads_a_large_batch_in_small_tasks(spark, target, tmp_path, mo
     monkeypatch.setattr(staged_load.StagedLoad, "load_batch", count_tasks)
     stream_contacts(FeedFolder(spark, str(tmp_path)), target, keep_versions=True)
     assert tasks == [12]
+
+
+@pytest.mark.parametrize(("width", "fused"), [(5, True), (90, False)])
+def test_a_load_fuses_its_steps_only_for_narrow_records(spark, warehouse, width, fused):
+    layout, plans = TableLayout("records", {f"c{n}": "bigint" for n in range(width)}), []
+    records = materialize(spark.range(3).select(*(F.col("id").alias(name) for name in layout.columns)))
+
+    def prepare(batch):
+        plans.append(final_plan(records.select("*")))
+        return batch
+
+    report = StagedLoad(create_target(warehouse, layout), lambda batch: batch.c0, prepare, None).load_batch(records)
+    assert report.staged_rows == 3
+    assert ["*(1)" in plan for plan in plans] == [fused]
+    assert "*(1)" in final_plan(records.select("*"))
+
+
+def test_only_the_target_pays_for_dictionaries_and_statistics(spark, warehouse):
+    def extras(table):
+        (file,) = table.read().inputFiles()
+        chunk = pq.read_metadata(file).row_group(0).column(list(table.layout.columns).index("year"))
+        return chunk.num_values, chunk.has_dictionary_page, chunk.is_stats_set
+
+    target = create_target(warehouse, evaluations.TARGET)
+    batch = evaluation_records(spark, *(evaluation(f"e{n}", 9) for n in range(50)))
+    load_evaluations(batch, target, run_time=RUN_TIME)
+    assert (extras(target.staging), extras(target)) == ((50, False, False), (50, True, True))
